@@ -24,11 +24,15 @@ def audit(listings: DataFrame, cleaning: Cleaning, scope: Scope = HOME_SALES) ->
     """
     judged = repair(listings, scope).selectExpr("id", *_BLANKED, f"{first_failed_step(scope)} AS failed")
     tally = summarize(
-        judged, ["failed", *_BLANKED], size="count(*)", ids="count(DISTINCT IF(failed IS NULL, id, NULL))"
+        judged,
+        ["failed"],
+        size="count(*)",
+        ids="count(DISTINCT IF(failed IS NULL, id, NULL))",
+        **{flag: f"count_if({flag})" for flag in _BLANKED},
     )
 
-    def left_after(step: Step, condition: str = "true") -> str:
-        return f"coalesce(sum(size) FILTER (WHERE coalesce(failed > {step:d}, true) AND {condition}), 0)"
+    def left_after(step: Step, counted: str = "size") -> str:
+        return f"coalesce(sum({counted}) FILTER (WHERE failed IS NULL OR failed > {step:d}), 0)"
 
     tails = cleaning.properties.selectExpr(f"array(count(*), count_if({cleaning.within_limits}))")
     counts = summarize(

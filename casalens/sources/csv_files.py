@@ -12,7 +12,7 @@ from casalens.schema import EXPORT, TABLES, ddl
 from casalens.sources import files
 from casalens.sources.tables import SourceError, nan_to_null, require_columns
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 FILE_PATTERN = "*.csv*"
 
 # The spellings of a missing value in an export.

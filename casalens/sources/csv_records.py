@@ -1,23 +1,25 @@
 """Checking and typing CSV records that arrive one per row.
 
 Spark's `from_csv` silently mends unbalanced quotes, so it cannot tell a record that was cut short.
-Records are matched against the dialect with regular expressions instead, inside the JVM.
+Records are therefore matched against the dialect first, and only those that conform are parsed.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from casalens.functions.sql import literal, one_of
-from casalens.schema import EXPORT
+from casalens.schema import EXPORT, ddl
 from casalens.sources.csv_files import BYTE_ORDER_MARK, MISSING_TOKENS, present
 
 ACCEPTED, QUARANTINED, HEADER = "accepted", "quarantined", "header"
 
 _HEADER_LINE = ",".join(EXPORT)
+_DIALECT = r"""map('escape', '"', 'lineSep', '\n')"""
 
 # Possessive quantifiers never backtrack, so matching takes linear time and no stack, at any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _NO_VALUE = "|".join(map(re.escape, MISSING_TOKENS))
 
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -44,29 +46,24 @@ def classify(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"{status} AS status").selectExpr("*", f"{reason} AS reason")
 
 
-def with_fields(classified: DataFrame) -> DataFrame:
-    """Add the typed export columns to classified records; they are null unless the record is accepted."""
-    fields = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')}, 1)"
-    split = classified.selectExpr("*", f"IF(status = '{ACCEPTED}', {fields}, NULL) AS fields")
-    text = split.selectExpr(
-        *classified.columns, *(f"{_unquoted(f'fields[{at}]')} AS {name}" for at, name in enumerate(EXPORT))
+def parse(records: DataFrame, keep: Sequence[str], record: str = "record") -> DataFrame:
+    """The columns `keep`, then the typed export columns of `record`, which must be accepted or null."""
+    as_text = ddl(dict.fromkeys(EXPORT, "STRING"))
+    split = records.selectExpr(*keep, f"from_csv({record}, '{as_text}', {_DIALECT}) AS fields")
+    typed = (
+        f"{(present if kind == 'STRING' else _number)(f'fields.{name}')} AS {name}"
+        for name, kind in EXPORT.items()
     )
-    typed = (f"{present(name) if kind == 'STRING' else _number(name)} AS {name}" for name, kind in EXPORT.items())
-    return text.selectExpr(*classified.columns, *typed)
-
-
-def _unquoted(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    return split.selectExpr("*", *typed).drop("fields")
 
 
 def _number(text: str) -> str:
     return f"IF({text} RLIKE {literal(_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
 
 
-def accepted_listings(parsed: DataFrame) -> DataFrame:
-    """The typed table, from the result of `with_fields`."""
-    return parsed.where(f"status = '{ACCEPTED}'").selectExpr("record_no", *EXPORT)
+def accepted_listings(classified: DataFrame) -> DataFrame:
+    """The accepted records as typed listings."""
+    return parse(classified.where(f"status = '{ACCEPTED}'"), ["record_no"])
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def ingest_listing_csv(spark: SparkSession, source: str, output: str | None = No
     """
     records, store = read_table(spark, source, "export_records"), Store(spark, output)
     classified = csv_records.classify(records)
-    typed = csv_records.accepted_listings(csv_records.with_fields(classified))
+    typed = csv_records.accepted_listings(classified)
     with store.publishing("typed_listings") as typed_path, store.publishing("quarantine") as quarantine_path:
         accepted, quarantined, (headers, total) = concurrently(
             spark,

@@ -15,8 +15,7 @@ from casalens.operators.reports import summarize
 from casalens.pricing import flags, requests
 from casalens.pricing.boosted import ESTIMATE
 from casalens.pricing.features import PHYSICAL, TARGET
-from casalens.schema import EXPORT
-from casalens.sources.csv_records import ACCEPTED, HEADER, QUARANTINED, classify, with_fields
+from casalens.sources.csv_records import ACCEPTED, HEADER, QUARANTINED, classify, parse
 from casalens.sources.store import Store
 from casalens.sources.tables import read_listings, stream_table
 from casalens.streaming.monitors import track_daily_quality, track_supply
@@ -30,9 +29,11 @@ def stream_ingest_csv(spark: SparkSession, source: str, output: str | None = Non
     The typed table and the quarantine are the partitions `status=accepted` and `status=quarantined`
     of `landed_records`. They commit together, and the account is counted from what they hold.
     """
-    parsed = with_fields(classify(stream_table(spark, source, "export_records")))
-    raw_if_rejected = f"IF(status = '{QUARANTINED}', record, NULL) AS record"
-    kept = parsed.selectExpr("record_no", "file_name", *EXPORT, "reason", raw_if_rejected, "status")
+    kept = parse(
+        classify(stream_table(spark, source, "export_records")),
+        ["record_no", "file_name", "status", "reason", f"IF(status = '{QUARANTINED}', record, NULL) AS record"],
+        record=f"IF(status = '{ACCEPTED}', record, NULL)",
+    )
     return summarize(
         append_once(kept, Store(spark, output), "landed_records", partition_by=["status"]),
         ["file_name"],

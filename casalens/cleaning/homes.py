@@ -14,8 +14,8 @@ from casalens.scope import HOME_SALES, Range, Scope
 from casalens.sources.scratch import materialize
 from casalens.sources.tables import read_listings
 
-# Listings equal in these columns advertise the same property. The most varied lead, for sorting speed.
-PROPERTY_KEY = ("price", "area", "l3", "l4", "bedrooms", "bathrooms")
+# Listings equal in these columns advertise the same property.
+PROPERTY_KEY = ("l3", "l4", "area", "bedrooms", "bathrooms", "price")
 
 # A constant, a copy of start_date and two nearly empty place names.
 UNUSED_COLUMNS = ("ad_type", "created_on", "l5", "l6")

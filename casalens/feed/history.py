@@ -1,10 +1,15 @@
-"""The asking prices of each advertisement as periods of validity."""
+"""How the asking prices of advertisements move in the change feed."""
 
 from pyspark.sql import DataFrame
 
-from casalens.functions.sql import records
+from casalens.cleaning.rules import usable
+from casalens.functions.listing import or_unknown
+from casalens.functions.sql import percent, records
+from casalens.operators.medians import summarize_with_medians
 from casalens.operators.ordering import add_carry, with_slabs
 from casalens.operators.reports import summarize
+from casalens.scope import HOME_SALES, Scope
+from casalens.sources.scratch import materialize
 
 
 def price_periods(updates: DataFrame) -> DataFrame:
@@ -52,3 +57,23 @@ def _numbered_runs(updates: DataFrame) -> DataFrame:
     linked = edges.selectExpr("*", f"int(opening <=> lag(closing) {along_id}) AS continues")
     carries = linked.selectExpr("*", f"sum(runs - continues) {along_id} - runs AS carry")
     return add_carry(runs, carries, ["id"], "version")
+
+
+def price_moves_by_city(updates: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
+    """Per city: advertisements whose last usable price is below or above their first, and the median cut."""
+    when = "struct(changed_at, update_id)"
+    moves = summarize(
+        usable(updates, scope),
+        ["id"],
+        ciudad=f"max_by({or_unknown('l3')}, {when})",
+        opening=f"min_by(price, {when})",
+        closing=f"max_by(price, {when})",
+    )
+    return summarize_with_medians(
+        materialize(moves.drop("id")),
+        ["ciudad"],
+        {"median_cut_pct": f"IF(closing < opening, {percent('opening - closing', 'opening')}, NULL)"},
+        advertisements="count(*)",
+        lowered="count_if(closing < opening)",
+        raised="count_if(closing > opening)",
+    )

@@ -1,9 +1,9 @@
-"""Change-feed jobs. Each reads the tables in the folder `source` and writes to the folder `output`."""
+"""Change-feed jobs. Each reads the tables in the folder `source`; those that write do so in `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import clean
-from casalens.feed.history import price_periods
+from casalens.feed.history import price_moves_by_city, price_periods
 from casalens.feed.merge import initial_state, merge
 from casalens.feed.refresh import changes, refreshed_homes
 from casalens.session import concurrently
@@ -38,3 +38,8 @@ def price_history(spark: SparkSession, source: str, output: str | None = None) -
     """Store each advertisement's prices with the times they held, so any past price can be looked up."""
     periods = price_periods(read_table(spark, source, "listing_updates"))
     return Store(spark, output).write("price_history", periods)
+
+
+def price_cuts_by_city(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how often and how far sellers lower their price, a hint of how asking and closing differ."""
+    return price_moves_by_city(read_table(spark, source, "listing_updates"))

@@ -1,14 +1,2 @@
-WITH homes AS ${clean_listings}, spells AS (
-    SELECT ciudad, esta_activo,
-        CASE WHEN esta_activo THEN (SELECT greatest(max(start_date), max(end_date)) FROM homes) - start_date
-            ELSE dias_publicado END::INT AS days
-    FROM homes
-), closings AS (
-    SELECT ciudad, days, count(*) AS closed FROM spells WHERE NOT esta_activo AND days >= 0 GROUP BY ALL
-), risks AS (
-    SELECT ciudad, days,
-        (SELECT count(*) FROM spells WHERE spells.ciudad = closings.ciudad AND spells.days >= closings.days) AS at_risk,
-        closed
-    FROM closings
-)
-SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY ciudad ORDER BY days) AS still_listed FROM risks
+WITH homes AS (SELECT *, ciudad AS label FROM ${clean_listings})
+SELECT * RENAME (label AS ciudad) FROM ${survival_steps}

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 
 from casalens.operators.joins import lookup
 from casalens.operators.reports import summarize
+from casalens.sources.scratch import materialize
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """The first `count` whole rows of each key in the SQL sort order `order`.
 
     Spark applies a small rank limit before the shuffle as well as after it, so each input partition
-    sends at most `count` rows of a key, however many it holds. Sorting is fastest with the most
-    varied key first.
+    sends at most `count` rows of a key, however many it holds.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    group = ", ".join(keys)
+    if len(keys) > 1:
+        # Spark sorts fast only as far as the leading column tells rows apart, and a hash nearly always does.
+        group = f"xxhash64({group}), {group}"
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
     return frame.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {count}").drop("_rank")
 
 
@@ -26,4 +30,5 @@ def later_copies(frame: DataFrame, keys: Sequence[str], position: str) -> DataFr
     """
     kept = f"kept_{position}"
     repeated = summarize(frame, keys, **{kept: f"min({position})"}, copies="count(*)").where("copies > 1")
-    return lookup(frame, repeated.drop("copies"), keys, spread_by=position).where(f"{position} <> {kept}")
+    firsts = materialize(repeated.drop("copies"))
+    return lookup(frame, firsts, keys, spread_by=position).where(f"{position} <> {kept}")

@@ -1,11 +1,12 @@
 """Joining many rows to one row per key, without sending a frequent key to a single task."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casalens.sources.scratch import materialize
+from casalens.sources import files
 
 BROADCAST_BYTES = 64 * 2**20
 BATCH_SALTS = 1024
@@ -22,16 +23,14 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Add to `facts`, a batch or a stream, the columns of `table`, which has one row per key.
+    """Add to `facts`, a batch or a stream, the columns of a stored `table` that has one row per key.
 
-    The table is computed once and measured. Up to `BROADCAST_BYTES` it is broadcast. Beyond that the
-    facts are salted by a hash of `spread_by`, which should differ among the rows of one key, and a
-    table row is repeated for each salt that its key uses. A stream cannot tell these in advance, so
-    it takes fewer salts and repeats the table for all of them.
+    The table is measured, and broadcast up to `BROADCAST_BYTES`. Beyond that the facts are salted by
+    a hash of `spread_by`, which should differ among the rows of one key, and a table row is repeated
+    for each salt that its key uses. A stream cannot tell these in advance, so it takes fewer salts
+    and repeats the table for all of them.
     """
-    table = materialize(table)
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
+    if _fits_broadcast(table):
         return join_nulls_equal(facts, F.broadcast(table), keys, how)
 
     salts = STREAM_SALTS if facts.isStreaming else BATCH_SALTS
@@ -41,3 +40,11 @@ def lookup(
     else:
         copies = join_nulls_equal(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
     return join_nulls_equal(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Files rule a large table out unread, but compression hides the true size of a seemingly small one."""
+    folders = {unquote(path).rpartition("/")[0] for path in table.inputFiles()}
+    if sum(files.megabytes(table.sparkSession, folder) for folder in folders) * 1e6 > BROADCAST_BYTES:
+        return False
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from casalens.cleaning.audit import audit
 from casalens.cleaning.homes import clean
-from casalens.functions.sql import literal
 from casalens.market.exploration import store_market_tables
 from casalens.market.prices import CAPITAL
 from casalens.operators.reports import summarize
@@ -54,7 +53,7 @@ def analyse(store: Store, listings: DataFrame, megabytes: float, design: Design
     homes = cleaning.homes
     raw_tables = partial(
         store.write_all,
-        dataset_card=lambda: export_card(listings).selectExpr("*", f"{literal(float(megabytes))} AS megabytes"),
+        dataset_card=lambda: export_card(listings, megabytes),
         quality_report=lambda: diagnose(listings, design.scope),
         cleaning_audit=lambda: audit(listings, cleaning, design.scope),
     )

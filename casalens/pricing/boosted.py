@@ -9,7 +9,7 @@ counts, but the number of cells levels off as the data grows.
 import json
 import math
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -42,9 +42,9 @@ _LOWEST_ESTIMATE = 1.0
 class Boosting:
     """The size of the ensemble. Spark's squared loss moves by twice `step_size` per tree."""
 
-    trees: int = 15
-    depth: int = 4
-    step_size: float = 0.3
+    trees: int = 12
+    depth: int = 3
+    step_size: float = 0.35
     homes_per_leaf: int = 20
     seed: int = 42
 
@@ -96,10 +96,15 @@ def fit_per_fold(
 def estimate_out_of_fold(
     homes: DataFrame, features: Features, boosting: Boosting = Boosting(), folds: int = FOLDS
 ) -> DataFrame:
-    """Add to every home the estimate of the one model whose training left out the home's `fold`."""
-    models = fit_per_fold(homes, features, boosting, folds)
-    scored = (model.estimate(homes.where(f"fold = {fold}")) for fold, model in enumerate(models))
-    return reduce(DataFrame.unionByName, scored)
+    """Add to every home the estimate of the one model whose training left out the home's `fold`.
+
+    Spark moves each model into its branch of the choice, so one scan evaluates one model per home.
+    """
+    scored = homes
+    for fold, model in enumerate(fit_per_fold(homes, features, boosting, folds)):
+        scored = model.estimate(scored, f"_without_{fold}")
+    branches = " ".join(f"WHEN {fold} THEN _without_{fold}" for fold in range(folds))
+    return scored.selectExpr("*", f"CASE fold {branches} END AS {ESTIMATE}").select(*homes.columns, ESTIMATE)
 
 
 def _bins(features: Features) -> dict[str, str]:

@@ -32,14 +32,15 @@ def price_from_comparables(requests: DataFrame, homes: DataFrame, count: int = 1
     placed = materialize(running_total(both, MARKET, ["area", "row_no"], "int(row_no IS NOT NULL)", "place"))
 
     points = placed.where("row_no IS NULL").selectExpr(*_POINT, f"{_block('place')} AS block")
-    surrounded = lookup(points, _blocks(placed.where("row_no IS NOT NULL"), count), [*MARKET, "block"], "area")
+    blocks = materialize(_blocks(placed.where("row_no IS NOT NULL"), count))
+    surrounded = lookup(points, blocks, [*MARKET, "block"], spread_by="area")
     by_gap = "transform(homes, home -> struct(abs(home.area - area) AS gap, home.row_no, home.id, home.precio_m2))"
     nearest = surrounded.selectExpr(*_POINT, f"slice(sort_array({by_gap}), 1, {count}) AS nearest")
     rates = nearest.selectExpr(*_POINT, "nearest[0].id AS nearest_id", "sort_array(nearest.precio_m2) AS rates")
     median = "(rates[int((size(rates) - 1) / 2)] + rates[int(size(rates) / 2)]) / 2"
     priced = rates.selectExpr(*_POINT, "size(rates) AS found", "nearest_id", f"area * ({median}) / 1e6 AS {ESTIMATE}")
 
-    answered = lookup(requests.select("request_id", *_POINT), priced, _POINT, "request_id", how="left")
+    answered = lookup(requests.select("request_id", *_POINT), materialize(priced), _POINT, "request_id", how="left")
     return answered.selectExpr("request_id", "coalesce(found, 0) AS comparables", "nearest_id", ESTIMATE)
 
 

@@ -12,7 +12,9 @@ from casalens.pricing import boosted, linear
 from casalens.pricing.boosted import ESTIMATE, Boosting, PriceModel
 from casalens.pricing.features import TARGET, Features
 from casalens.pricing.metrics import accuracy, scoreboard
+from casalens.scope import Range
 from casalens.session import concurrently
+from casalens.sources.scratch import materialize
 
 # The lower limits of the price bands, in millions.
 PRICE_BANDS = (0, 200, 500, 1000)
@@ -59,6 +61,16 @@ def errors_by_band(estimated: DataFrame, bands: Sequence[int] = PRICE_BANDS) ->
     )
 
 
+def with_price_range(estimated: DataFrame, calibration: DataFrame, shares: Range = Range(0.1, 0.9)) -> DataFrame:
+    """Add `low` and `high`, between which the price of a home like each `estimated` one usually lies.
+
+    The estimate is scaled by the `shares` quantiles of price over estimate among `calibration` homes,
+    which the model must not have been trained on. This is split conformal prediction.
+    """
+    low, high = quantiles(materialize(calibration.selectExpr(f"{TARGET} / {ESTIMATE} AS ratio")), "ratio", shares)
+    return estimated.selectExpr("*", f"{ESTIMATE} * {literal(low)} AS low", f"{ESTIMATE} * {literal(high)} AS high")
+
+
 def with_donors(homes: DataFrame, columns: Sequence[str], repeats: int, seed: int) -> DataFrame:
     """Each home once per `repeat`, with the `columns` of a random other home as the struct `donor`.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import read_homes
-from casalens.market.rotation import DURATION
+from casalens.market.rotation import DURATION, survival_curve
 from casalens.operators.reports import constant_table, summarize
 from casalens.pricing import boosted, evaluation, extensions, flags, linear, requests
 from casalens.pricing.boosted import ESTIMATE, PriceModel
@@ -11,6 +11,7 @@ from casalens.pricing.comparables import COMPARED_COLUMNS, price_from_comparable
 from casalens.pricing.features import CITY, MODEL_COLUMNS, PHYSICAL, TARGET, prepare
 from casalens.pricing.metrics import accuracy, scoreboard
 from casalens.pricing.splits import train_and_test, with_folds, with_holdout
+from casalens.sources.scratch import materialize
 from casalens.sources.store import Store
 from casalens.sources.tables import read_table
 
@@ -85,6 +86,16 @@ def error_by_price_band(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.errors_by_band(model.estimate(test))
 
 
+def price_ranges(spark: SparkSession, source: str) -> DataFrame:
+    """Give each held-out home a range meant to hold 80% of prices, since one figure overstates the model."""
+    prepared, features = prepare(read_homes(spark, source, *MODEL_COLUMNS))
+    known, test = train_and_test(prepared)
+    train, calibration = train_and_test(known)
+    model = boosted.fit(train, features)
+    ranged = evaluation.with_price_range(model.estimate(test), model.estimate(calibration))
+    return ranged.selectExpr("id", TARGET, ESTIMATE, "low", "high", f"{TARGET} BETWEEN low AND high AS inside")
+
+
 def zone_price_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Predict held-out homes with and without their zone, and store both models' accuracy."""
     scored = extensions.zone_trial(read_homes(spark, source, *MODEL_COLUMNS, "zona"))
@@ -105,7 +116,7 @@ def _store_flagged_homes(spark: SparkSession, source: str, output: str | None) -
 
 
 def price_flags(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store every home with an estimate from a model trained without it, flagged if 15% off or more."""
+    """Store every home with an estimate from a model trained without it, flagged if over 15% off."""
     return _store_flagged_homes(spark, source, output).select("id", "fold", *_FLAG_COLUMNS)
 
 
@@ -126,7 +137,7 @@ def rotation_by_flag(spark: SparkSession, source: str, output: str | None = None
 
 def _flag_by_own_city(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     homes = read_homes(spark, source, "id", "ciudad", "area", TARGET, *columns)
-    return flags.flag_by_city_rate(homes, flags.city_rates(homes))
+    return flags.flag_by_city_rate(homes, materialize(flags.city_rates(homes)))
 
 
 def median_price_flags(spark: SparkSession, source: str) -> DataFrame:
@@ -139,6 +150,11 @@ def median_flag_rotation(spark: SparkSession, source: str) -> DataFrame:
     return flags.rotation_by_label(_flag_by_own_city(spark, source, *DURATION)).drop("total_closed")
 
 
+def time_on_market_by_flag(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate the share still listed by day for each city-rate flag, so unsold overpriced homes count too."""
+    return survival_curve(_flag_by_own_city(spark, source, "start_date", "end_date", *DURATION), "estado_precio")
+
+
 def score_price_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Train and store the model on all homes, load it back, and store its price for each request."""
     submitted, store = read_table(spark, source, "price_requests"), Store(spark, output)

@@ -16,7 +16,7 @@ def with_holdout(homes: DataFrame, one_in: int = 5) -> DataFrame:
 def train_and_test(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training homes and the held-out homes of `with_holdout`."""
     marked = with_holdout(homes)
-    return marked.where("NOT is_test"), marked.where("is_test")
+    return marked.where("NOT is_test").drop("is_test"), marked.where("is_test").drop("is_test")
 
 
 def with_folds(homes: DataFrame, folds: int = FOLDS) -> DataFrame:

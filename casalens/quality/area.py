@@ -36,7 +36,7 @@ def coverage_by_city(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFram
         f"AND {scope.price.holds('price')}"
     )
     sides = summarize_with_medians(
-        priced.selectExpr(f"{or_unknown('l3')} AS ciudad", f"{HAS_AREA} AS has_area", "price"),
+        materialize(priced.selectExpr(f"{or_unknown('l3')} AS ciudad", f"{HAS_AREA} AS has_area", "price")),
         ["ciudad", "has_area"],
         {"millions": "price / 1e6"},
         size="count(*)",

@@ -25,12 +25,11 @@ def quality_report(spark: SparkSession, source: str, output: str | None = None)
     return Store(spark, output).write("quality_report", diagnose(read_listings(spark, source)))
 
 
-def dataset_card(spark: SparkSession, source: str) -> DataFrame:
-    """State the export's rows, columns and period, and log its size in megabytes."""
-    card = profile.export_card(read_listings(spark, source))
-    path = locate(spark, source, "listings")
-    log.info("The export at %s takes %.1f MB", path, files.megabytes(spark, path))
-    return card
+def dataset_card(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """State the export's rows, columns and period; the stored card and the log add its megabytes."""
+    listings, megabytes = read_listings(spark, source), files.megabytes(spark, locate(spark, source, "listings"))
+    log.info("The export in %s takes %.1f MB", source, megabytes)
+    return Store(spark, output).write("dataset_card", profile.export_card(listings, megabytes)).drop("megabytes")
 
 
 def support_card(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,7 @@ def missing(column: str) -> str:
     return f"count(*) - count({column})"
 
 
-def export_card(listings: DataFrame) -> DataFrame:
+def export_card(listings: DataFrame, megabytes: float) -> DataFrame:
     """One row with the export's size and the period of its valid publication dates."""
     return summarize(
         listings.selectExpr(f"{strict_date('start_date')} AS published"),
@@ -26,6 +26,7 @@ def export_card(listings: DataFrame) -> DataFrame:
         first_date="min(published)",
         last_date="max(published)",
         invalid_dates=missing("published"),
+        megabytes=literal(float(megabytes)),
     )
 
 

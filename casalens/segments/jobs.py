@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import read_homes
 from casalens.segments.kmeans import AGREED_CENTRES, assign, settle, step
-from casalens.segments.profiles import PROFILED_COLUMNS, SEGMENTS, describe
+from casalens.segments.profiles import PROFILED_COLUMNS, SEGMENTS, describe, mix_by_city
 from casalens.segments.scaling import AXES, FEATURES, standardize, z_scores
 from casalens.segments.silhouette import compare_group_counts, silhouettes
 from casalens.segments.starts import GROUP_COUNTS, learn_centres
@@ -63,6 +63,12 @@ def fixed_segment_profile(spark: SparkSession, source: str) -> DataFrame:
     return describe(homes, z_scores(homes), AGREED_CENTRES).profile.drop("position")
 
 
+def segment_mix_by_city(spark: SparkSession, source: str) -> DataFrame:
+    """Break each city's homes down by agreed segment, to choose which campaign to run where."""
+    homes = read_homes(spark, source, "ciudad", *PROFILED_COLUMNS)
+    return mix_by_city(describe(homes, z_scores(homes), AGREED_CENTRES).label(homes))
+
+
 def segment_silhouette(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how clearly each segment of the agreed centres stands apart from its neighbours."""
     points = standardize(read_homes(spark, source, *FEATURES))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from casalens.functions.sql import literal
+from casalens.functions.sql import literal, percent
 from casalens.operators.reports import constant_table, summarize
 from casalens.segments.kmeans import assign
 from casalens.segments.scaling import AXES, FEATURES
@@ -77,3 +77,9 @@ def describe(homes: DataFrame, z_scores: list[str], centres: np.ndarray) -> Segm
     profile = constant_table(homes.sparkSession, rows, _PROFILE)
     shown = ("grupo", "segmento", "position", "avisos", "pct", *_MEANS)
     return Segmentation(z_scores, centres, names, profile.select(*shown))
+
+
+def mix_by_city(labelled: DataFrame) -> DataFrame:
+    """Per city and segment: its homes, their mean price and their percentage of the city's homes."""
+    mix = summarize(labelled, ["ciudad", "grupo", "segmento"], avisos="count(*)", precio="avg(precio_millones)")
+    return mix.selectExpr("*", f"{percent('avisos', 'sum(avisos) OVER (PARTITION BY ciudad)')} AS pct")

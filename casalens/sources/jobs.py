@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casalens.operators.reports import constant_table
 from casalens.session import concurrently
 from casalens.sources import csv_records
 from casalens.sources.csv_files import find_export, read_export
@@ -50,10 +51,14 @@ def load_export(
 ) -> DataFrame:
     """Convert the first CSV export found among `candidates` into the table `listings`.
 
-    `output` can then serve as the source folder of every other job. Rows and megabytes read are
-    logged, and a rerun replaces the table. See `read_export` for `numbered`.
+    `output` can then serve as the source folder of every other job. The rows and megabytes read go to
+    the log and to `load_report`. A rerun replaces both tables. See `read_export` for `numbered`.
     """
     path, megabytes = find_export(spark, candidates)
-    listings = Store(spark, output).write("listings", read_export(spark, path, numbered))
-    log.info("Read %d rows, %.1f MB, from %s", listings.count(), megabytes, path)
+    store = Store(spark, output)
+    listings = store.write("listings", read_export(spark, path, numbered))
+    figures = (listings.count(), megabytes, path)
+    log.info("Read %d rows, %.1f MB, from %s", *figures)
+    layout = {"n_rows": "BIGINT", "megabytes": "DOUBLE", "path": "STRING"}
+    store.write("load_report", constant_table(spark, [figures], layout))
     return listings

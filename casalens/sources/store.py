@@ -52,6 +52,13 @@ class Store:
         yield path
         files.write_text(self.spark, f"{path}/{_MARKER}", "")
 
+    def open_for_appends(self, name: str) -> str:
+        """The folder of the published version of `name`; if there is none, an empty one is published."""
+        if not self.current(name):
+            with self.publishing(name):
+                pass
+        return self.require(name)
+
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the table `name` by `frame`, and return it as stored."""
         with self.publishing(name) as path:

@@ -61,7 +61,7 @@ def _verdicts(batch: DataFrame, exported: DataFrame, stored: DataFrame) -> DataF
     open_to_change = in_feed.selectExpr(*_SIGHTING, "original_no AS previous_no")
     judged = lookup(
         arrived.unionByName(open_to_change, allowMissingColumns=True),
-        first_per_key(claims, PROPERTY_KEY, _EARLIEST_FIRST),
+        materialize(first_per_key(claims, PROPERTY_KEY, _EARLIEST_FIRST)),
         PROPERTY_KEY,
         spread_by="update_id",
     )

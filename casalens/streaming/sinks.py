@@ -42,7 +42,7 @@ def _drain(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 def append_once(stream: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the stream's rows, exactly once, to the Parquet table `name`, and return the whole table."""
-    path = f"{store.folder}/{name}"
+    path = store.open_for_appends(name)
     _drain(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), store, name)
     return store.spark.read.schema(stream.schema).parquet(path)
 

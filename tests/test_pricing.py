@@ -58,7 +58,8 @@ def test_linear_coefficients(spark, sample, train):
 
 def test_linear_predictions_are_not_clipped(spark, sample, train, held_out):
     found = jobs.linear_test_predictions(spark, sample).toPandas().set_index("id")
-    assert found.predicted.to_dict() == pytest.approx(dict(zip(held_out.index, design(held_out) @ least_squares(train))))
+    wanted = dict(zip(held_out.index, design(held_out) @ least_squares(train)))
+    assert found.predicted.to_dict() == pytest.approx(wanted)
     assert found.negative.any() and found.negative.equals(found.predicted < 0)
 
 
@@ -121,6 +122,13 @@ def test_shuffling_in_decks_is_a_permutation(spark, monkeypatch):
     assert donors[1].eq(donors[2]).mean() < 0.01
 
 
+def test_price_ranges_hold_four_in_five_unseen_prices(spark, sample, held_out):
+    found = jobs.price_ranges(spark, sample).toPandas()
+    assert sorted(found.id) == sorted(held_out.index) and found.precio_estimado.between(found.low, found.high).all()
+    assert found.inside.equals(found.precio_millones.between(found.low, found.high))
+    assert found.inside.mean() == pytest.approx(0.8, abs=0.05)
+
+
 def test_zone_does_no_harm(spark, sample, held_out, baseline, tmp_path):
     found = jobs.zone_price_model(spark, sample, str(tmp_path)).toPandas()
     errors = {name: expected.accuracy(found.actual, found[name])["mape"] for name in found.columns[2:]}

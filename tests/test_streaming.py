@@ -7,6 +7,7 @@ import pytest
 from casalens.pricing import flags
 from casalens.pricing.jobs import score_price_requests
 from casalens.schema import EXPORT
+from casalens.sources.store import Store
 from casalens.streaming import jobs, sinks
 from tests import expected
 from tests.rows import deliver, odd_tables, update, write_source
@@ -50,7 +51,7 @@ def test_restarts_and_replays_lose_and_double_nothing(spark, odd, tmp_path, monk
 
 def test_streamed_records_equal_the_batch_ingestion(spark, odd, tmp_path):
     jobs.stream_ingest_csv(spark, odd, str(tmp_path))
-    landed = spark.read.parquet(f"{tmp_path}/landed_records")
+    landed = Store(spark, str(tmp_path)).read("landed_records")
     accepted = landed.where("status = 'accepted'").select("record_no", *EXPORT)
     expected.assert_same(accepted, expected.result(odd, "ingest_listing_csv"))
     assert landed.where("(status = 'quarantined') <> (reason IS NOT NULL)").isEmpty()
@@ -84,5 +85,5 @@ def test_streamed_answers_equal_those_of_the_stored_model(spark, odd, tmp_path):
         else:
             ratio = row.asking_millions / row.precio_estimado
             assert row.estado_precio == (flags.BELOW if ratio < 0.85 else flags.ABOVE if ratio > 1.15 else flags.NEAR)
-    set_aside = spark.read.parquet(f"{tmp_path}/out/price_answers").where("valid = 'false'").collect()
+    set_aside = Store(spark, f"{tmp_path}/out").read("price_answers").where("valid = 'false'").collect()
     assert sorted(row.request_id for row in set_aside) == sorted(row.request_id for row in suggested if not row.valid)

@@ -105,7 +105,8 @@ def test_findings_follow_the_outcome_and_skip_what_is_unmeasured(spark, days, ad
 def test_rerun_replaces_the_outputs_and_keeps_awkward_text(spark, odd, small_sample, tmp_path):
     design = Design(boosting=Boosting(trees=2, depth=2), group_counts=())
     for source in (small_sample, odd):
-        rows = run_study(spark, f"{source}/listings.parquet", f"{source}/support_listings.parquet", str(tmp_path), design)
+        paths = (f"{source}/{table}.parquet" for table in ("listings", "support_listings"))
+        rows = run_study(spark, *paths, str(tmp_path), design)
     expected.assert_same(rows.drop(*MODELLED), exported_homes(odd))
 
 

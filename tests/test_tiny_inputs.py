@@ -14,6 +14,7 @@ ROW_COUNTS = {
     "linear_price_model": (5, 5),
     "market_study": (0, 3),
     "most_underpriced": (0, 0),
+    "price_ranges": (0, 1),
     "rotation_by_flag": (0, 1),
     "segment_silhouette": (0, 1),
     "stream_score_requests": (0, 1),

@@ -8,7 +8,7 @@ from casalens.cleaning.homes import PROPERTY_KEY, Cleaning, advertisements, clea
 from casalens.cleaning.rules import RULES, Step, first_failed_step, repair, usable
 from casalens.functions.listing import strict_date
 from casalens.functions.sql import literal, percent
-from casalens.operators.dedup import later_copies
+from casalens.operators.dedup import first_per_key, later_copies
 from casalens.operators.reports import ranked, summarize, tabulate
 from casalens.scope import HOME_SALES, Scope
 from casalens.session import concurrently
@@ -76,11 +76,12 @@ def costliest_rules(steps: DataFrame, count: int = 6) -> DataFrame:
 def rejections(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
     """Every discarded listing with the step that removed it and, for a duplicate, the row kept."""
     identity = ("row_no", "id")
-    unique = materialize(advertisements(listings, scope).select(*identity, *PROPERTY_KEY))
+    candidates = materialize(usable(listings, scope).select(*identity, *PROPERTY_KEY))
+    unique = materialize(first_per_key(candidates, ["id"], "row_no"))
     repeated, republished, cleaning = concurrently(
         listings.sparkSession,
         [
-            lambda: later_copies(usable(listings, scope).select(*identity), ["id"], "row_no"),
+            lambda: later_copies(candidates, ["id"], "row_no"),
             lambda: later_copies(unique, PROPERTY_KEY, "row_no"),
             lambda: clean_advertisements(unique, identity, scope),
         ],
@@ -107,8 +108,8 @@ def republished_properties(listings: DataFrame, scope: Scope = HOME_SALES) -> Da
         first_date="min(published)",
         last_date="max(published)",
     )
-    shown = "kept_id l3 l4 area bedrooms bathrooms price advertisements first_date last_date"
-    return groups.where("advertisements > 1").select(*shown.split())
+    shown = ("kept_id", *PROPERTY_KEY, "advertisements", "first_date", "last_date")
+    return groups.where("advertisements > 1").select(*shown)
 
 
 def tail_report(cleaning: Cleaning) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from casalens.functions.listing import is_known, month_of, or_unknown
 from casalens.functions.sql import literal, percent, records
 from casalens.operators.medians import summarize_with_medians
-from casalens.operators.reports import ranked, summarize, tabulate
+from casalens.operators.reports import for_sketching, ranked, summarize, tabulate
 
 CAPITAL = "Bogotá D.C"
 
@@ -15,8 +15,9 @@ CAPITAL = "Bogotá D.C"
 CITY_FLOOR = 100
 ZONE_FLOOR = 30
 
-# An approximate quantile is off by at most this fraction of the rows.
-RANK_ERROR = 1 / 5000
+# An approximate quantile is off by at most this fraction of the rows. Tails need more precision than medians.
+TAIL_RANK_ERROR = 1 / 4000
+MEDIAN_RANK_ERROR = 1 / 500
 
 _MILLIONS_PER_M2 = "precio_m2 / 1e6"
 
@@ -99,16 +100,16 @@ def supply_rollup(homes: DataFrame) -> DataFrame:
     )
 
 
-def _approximate(value: str, shares: str) -> str:
-    return f"percentile_approx({value}, {shares}, {round(1 / RANK_ERROR)})"
+def _approximate(value: str, shares: str, rank_error: float) -> str:
+    return f"percentile_approx({value}, {shares}, {round(1 / rank_error)})"
 
 
 def approximate_percentiles(usable: DataFrame, percentiles: Sequence[int] = (1, 50, 99)) -> DataFrame:
     """Percentiles of the price per m² of `usable` listings, from one mergeable sketch."""
     shares = ", ".join(literal(percentile / 100) for percentile in percentiles)
-    estimates = _approximate("price / area", f"array({shares})")
+    estimates = _approximate("price / area", f"array({shares})", TAIL_RANK_ERROR)
     return tabulate(
-        usable,
+        for_sketching(usable),
         (
             {"percentile": str(percentile), "n_rows": "count(*)", "value": f"{estimates}[{at}]"}
             for at, percentile in enumerate(percentiles)
@@ -119,4 +120,5 @@ def approximate_percentiles(usable: DataFrame, percentiles: Sequence[int] = (1,
 def approximate_city_medians(usable: DataFrame) -> DataFrame:
     """Each named city's median price per m² over `usable` listings, from mergeable sketches."""
     named = usable.where(is_known("l3")).withColumnRenamed("l3", "ciudad")
-    return summarize(named, ["ciudad"], avisos="count(*)", m2=_approximate("price / area / 1e6", "0.5"))
+    median = _approximate("price / area / 1e6", "0.5", MEDIAN_RANK_ERROR)
+    return summarize(for_sketching(named), ["ciudad"], avisos="count(*)", m2=median)

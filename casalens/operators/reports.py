@@ -9,18 +9,30 @@ from pyspark.sql import functions as F
 from casalens.functions.sql import records
 from casalens.schema import ddl
 
+MOST_SKETCHES = 8192
+
 
 def summarize(frame: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
     """One row per key, with one column per named SQL aggregate."""
     return frame.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
 
 
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """All rows of `frame`, read by at most `MOST_SKETCHES` tasks.
+
+    Every task hands on a sketch of many kilobytes, and a single task merges those of a group. That
+    merge would outlast the scan if each of a million file splits had its own.
+    """
+    return frame.coalesce(MOST_SKETCHES)
+
+
 def tabulate(frame: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """A table with the given rows, whose cells are SQL aggregates computed in one pass over `frame`.
 
     Every row is there even if `frame` is empty. For a one-row `frame`, cells may be plain expressions.
     """
-    return frame.selectExpr(f"{records(rows)} AS cells").selectExpr("inline(cells)")
+    # A plain inline would add a filter on the whole array, whose inferred constraints double with each column used.
+    return frame.selectExpr(f"{records(rows)} AS cells").selectExpr("inline_outer(cells)")
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: dict[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ Wording that depends on an outcome is chosen by the measured value, and a statem
 not be measured is left out.
 """
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,184 +13,230 @@ from casalens.cleaning.rules import Step
 from casalens.functions.sql import literal, percent
 from casalens.operators.reports import ranked, tabulate
 from casalens.plans.summary import entry
+from casalens.pricing.features import CITY
 from casalens.pricing.flags import ABOVE, BELOW, NEAR, THRESHOLD_PCT
 from casalens.segments.profiles import SEGMENTS
 
-# From these values on, a gap between zones, a gain in R² and a silhouette count as clear.
-WIDE_ZONE_RATIO = 1.25
-CLEAR_R2_GAIN = 0.02
-CLEAR_SILHOUETTE = 0.5
+
+class Reading(NamedTuple):
+    """What a result means and what follows from it, provided that the SQL condition `when` holds."""
+
+    interpretation: str
+    decision: str
+    when: str = "true"
 
 
 class Statement(NamedTuple):
-    """One row of the report. All fields but the topic are SQL over the summary document."""
+    """A result, with its `value` as SQL over the `FIGURES`, and its readings; the first that holds is given.
+
+    Texts quote a figure as `{name}`, or as `{name:format}` with a printf format.
+    """
 
     topic: str
     value: str
     result: str
-    interpretation: str
-    decision: str
-
-
-def _text(template: str, *figures: str) -> str:
-    return f"format_string({', '.join([literal(template), *figures])})"
-
-
-def _either(condition: str, if_true: str, if_false: str) -> str:
-    return f"IF({condition}, {literal(if_true)}, {literal(if_false)})"
-
-
-_BEST = entry("model_metrics", model="boosted_city")
-_SILHOUETTE = f"{entry('k_scan', k=SEGMENTS)}.silhouette"
-
-
-def _quality(section: str, metric: str) -> str:
-    return f"{entry('quality_report', section=section, metric=metric)}.value"
-
-
-def _findings() -> list[Statement]:
-    first, second = (entry("importances", position=position) for position in (1, 2))
-    city = entry("city_prices", position=1)
-    cheapest, dearest = "array_min(zone_prices.m2)", "array_max(zone_prices.m2)"
-    zone_ratio = f"try_divide({dearest}, {cheapest})"
-    zones_differ = f"{zone_ratio} >= {WIDE_ZONE_RATIO}"
-    without_city = f"{entry('model_metrics', model='boosted')}.r2"
-    city_helps = f"{_BEST}.r2 - {without_city} >= {CLEAR_R2_GAIN}"
-    below = entry("flag_counts", estado_precio=BELOW)
-    above, near = (entry("flag_rotation", estado_precio=label) for label in (ABOVE, NEAR))
-    slower = f"{above}.overpriced_slower"
-    return [
-        Statement(
-            "main_features",
-            f"{first}.share_pct",
-            _text("%s carries %.0f%% of the model's importance, and %s comes next",
-                  f"{first}.feature", f"{first}.share_pct", f"{second}.feature"),
-            _text("An estimate is only as good as its %s", f"{first}.feature"),
-            _text("Make %s and %s required fields of the listing form", f"{first}.feature", f"{second}.feature"),
-        ),
-        Statement(
-            "dearest_city",
-            f"{city}.m2",
-            _text("%s has the dearest square metre, at a median of %.1f million", f"{city}.ciudad", f"{city}.m2"),
-            _text("That is %.1f times the cheapest ranked city", f"try_divide({city}.m2, array_min(city_prices.m2))"),
-            literal("Never compare rates across cities without adjusting them"),
-        ),
-        Statement(
-            "zone_gap",
-            zone_ratio,
-            _text("Zones of the studied city range from %.1f to %.1f million per m²", cheapest, dearest),
-            _either(zones_differ, "One rate per city misprices whole zones", "The city's rate suits its zones"),
-            _either(zones_differ, "Set price guidance per zone", "Keep price guidance per city"),
-        ),
-        Statement(
-            "city_effect",
-            f"{_BEST}.r2 - {without_city}",
-            _text("With the city, held-out R² goes from %.2f to %.2f", without_city, f"{_BEST}.r2"),
-            _either(city_helps, "Location tells what size and rooms cannot", "Location adds little to size"),
-            _either(city_helps, "Give no estimate without a location", "An estimate may do without the city"),
-        ),
-        Statement(
-            "model_error",
-            f"{_BEST}.mape",
-            _text("Estimates miss by %.0f million, or %.0f%%, on average", f"{_BEST}.mae", f"{_BEST}.mape"),
-            _either(
-                f"{_BEST}.mape > {THRESHOLD_PCT}",
-                "The usual error exceeds the flag threshold, so many flags are noise",
-                "The usual error is within the flag threshold, so most flags mean something",
+    readings: list[Reading]
+
+
+def _feature_name(position: int) -> str:
+    feature = f"{entry('importances', position=position)}.feature"
+    return f"CASE {feature} WHEN '{CITY}' THEN 'city' WHEN 'es_casa' THEN 'property type' ELSE {feature} END"
+
+
+# The figures that the statements quote, and where the summary document has them.
+FIGURES = {
+    "first_day": "string(dataset_card.first_date)",
+    "last_day": "string(dataset_card.last_date)",
+    "no_area_pct": entry("quality_report", section="area", metric="without_area_pct") + ".value",
+    "recoverable": entry("quality_report", section="area", metric="recoverable") + ".value",
+    "no_zone_pct": entry("quality_report", section="nulls", metric="l4") + ".value",
+    "exported": entry("cleaning_audit", step=Step.RAW) + ".rows_left",
+    "homes": entry("cleaning_audit", step=Step.TAILS) + ".rows_left",
+    "dearest_city": f"replace({entry('city_prices', position=1)}.ciudad, ' D.C')",
+    "highest_city_m2": "array_max(city_prices.m2)",
+    "lowest_city_m2": "array_min(city_prices.m2)",
+    "highest_zone_m2": "array_max(zone_prices.m2)",
+    "lowest_zone_m2": "array_min(zone_prices.m2)",
+    "active_pct": "listing_status.active_pct",
+    "r2_without_city": entry("model_metrics", model="boosted") + ".r2",
+    "r2": entry("model_metrics", model="boosted_city") + ".r2",
+    "mae": entry("model_metrics", model="boosted_city") + ".mae",
+    "mape": entry("model_metrics", model="boosted_city") + ".mape",
+    "first_feature": _feature_name(1),
+    "second_feature": _feature_name(2),
+    "first_feature_pct": entry("importances", position=1) + ".share_pct",
+    "segments": "array_join(segment_profiles.segmento, ', ')",
+    "silhouette": entry("k_scan", k=SEGMENTS) + ".silhouette",
+    "threshold": str(THRESHOLD_PCT),
+    "underpriced": entry("flag_counts", estado_precio=BELOW) + ".avisos",
+    "underpriced_pct": entry("flag_counts", estado_precio=BELOW) + ".pct",
+    "days_above": entry("flag_rotation", estado_precio=ABOVE) + ".dias_mediana",
+    "days_near": entry("flag_rotation", estado_precio=NEAR) + ".dias_mediana",
+    "overpriced_slower": entry("flag_rotation", estado_precio=ABOVE) + ".overpriced_slower",
+}
+
+FINDINGS = [
+    Statement(
+        "main_features",
+        "first_feature_pct",
+        "The {first_feature} carries {first_feature_pct:.0f}% of the model's weight, and the {second_feature} is next",
+        [
+            Reading(
+                "An estimate is only as good as the {first_feature} it is given",
+                "Make {first_feature} and {second_feature} required fields of the listing form",
+            )
+        ],
+    ),
+    Statement(
+        "dearest_city",
+        "highest_city_m2",
+        "{dearest_city} has the dearest square metre, at a median of {highest_city_m2:.1f} million",
+        [Reading("The cheapest ranked city asks {lowest_city_m2:.1f} million", "Judge a rate against its own city's")],
+    ),
+    Statement(
+        "zone_gap",
+        "try_divide(highest_zone_m2, lowest_zone_m2)",
+        "Zones of the studied city range from {lowest_zone_m2:.1f} to {highest_zone_m2:.1f} million per m²",
+        [
+            Reading(
+                "One rate per city misprices whole zones",
+                "Set price guidance per zone",
+                when="highest_zone_m2 >= 1.25 * lowest_zone_m2",
             ),
-            literal("Show estimates as guidance, and let a person judge each flag"),
-        ),
-        Statement(
-            "underpriced",
-            f"{below}.pct",
-            _text(f"%,d homes (%.0f%%) ask over {THRESHOLD_PCT}%% less than their estimate",
-                  f"{below}.avisos", f"{below}.pct"),
-            literal("Some are bargains; others have flaws that the model cannot see"),
-            literal("Hand them to the sales team, widest gap first"),
-        ),
-        Statement(
-            "segments",
-            _SILHOUETTE,
-            _text("The market falls into these segments: %s", "array_join(segment_profiles.segmento, ', ')"),
-            literal("A home can be expensive for its size or for its location"),
-            literal("Address each segment with its own campaign"),
-        ),
-        Statement(
-            "overpricing",
-            f"{above}.dias_mediana - {near}.dias_mediana",
-            _text("Overpriced homes stay listed a median of %.0f days, fairly priced ones %.0f",
-                  f"{above}.dias_mediana", f"{near}.dias_mediana"),
-            _either(slower, "Asking too much goes with a longer wait", "The data shows no wait for asking too much"),
-            _either(slower, "Warn sellers who ask well above the estimate", "Promise no faster sale for a price cut"),
-        ),
-    ]
-
-
-def _limitations() -> list[Statement]:
-    exported, kept = (f"{entry('cleaning_audit', step=int(step))}.rows_left" for step in (Step.RAW, Step.TAILS))
-    no_area, no_zone = _quality("area", "without_area_pct"), _quality("nulls", "l4")
-    first_day, last_day = "dataset_card.first_date", "dataset_card.last_date"
-    distinct = f"{_SILHOUETTE} >= {CLEAR_SILHOUETTE}"
-    return [
-        Statement(
-            "missing_area",
-            no_area,
-            _text("%.1f%% of home sales give no area", no_area),
-            literal("Those sales are absent from every price figure"),
-            _text("Recover the area from the %,.0f texts that state one", _quality("area", "recoverable")),
-        ),
-        Statement(
-            "coverage",
-            percent(kept, exported),
-            _text("%,d of %,d exported rows reach the analysis", kept, exported),
-            literal("The export itself may be a cut, so the homes are not the whole market"),
-            literal("Confirm with the portal that the export is complete"),
-        ),
-        Statement(
-            "asking_prices",
-            f"nullif({kept}, 0)",
-            _text("All %,d prices are asking prices, and a take-down need not be a sale", kept),
-            literal("The study describes what is offered, not what is bought"),
-            literal("Obtain closing prices and sale dates"),
-        ),
-        Statement(
-            "period",
-            f"datediff({last_day}, {first_day}) + 1",
-            _text("The listings were published from %s to %s", f"string({first_day})", f"string({last_day})"),
-            literal("Prices may have moved since"),
-            literal("Rerun the study on each new export"),
-        ),
-        Statement(
-            "few_features",
-            no_zone,
-            _text("The zone is missing in %.0f%% of listings, and stratum and age are not exported", no_zone),
-            literal("The model cannot tell apart homes of one size in one city, so it is no appraisal"),
-            literal("Collect zone, stratum and age, and add them to the model"),
-        ),
-        Statement(
-            "still_listed",
-            "listing_status.active_pct",
-            _text("%.1f%% of homes are still listed and have no duration yet", "listing_status.active_pct"),
-            literal("Days counted on closed homes alone understate the wait"),
-            literal("Plan with the time-on-market curve, which counts them"),
-        ),
-        Statement(
-            "segment_overlap",
-            _SILHOUETTE,
-            _text(f"The {SEGMENTS} segments have a silhouette of %.2f", _SILHOUETTE),
-            _either(distinct, "They stand clearly apart", "They shade into each other; their number is a choice"),
-            _either(distinct, "Segments can drive automatic rules", "Use segments to describe, not to decide"),
-        ),
-    ]
+            Reading("The city's rate suits its zones", "Keep price guidance per city"),
+        ],
+    ),
+    Statement(
+        "city_effect",
+        "r2 - r2_without_city",
+        "With the city, held-out R² goes from {r2_without_city:.2f} to {r2:.2f}",
+        [
+            Reading(
+                "Location tells what size and rooms cannot",
+                "Give no estimate without a location",
+                when="r2 >= r2_without_city + 0.02",
+            ),
+            Reading("Location adds little to size and rooms", "An estimate may do without the city"),
+        ],
+    ),
+    Statement(
+        "model_error",
+        "mape",
+        "Estimates miss by {mae:.0f} million, or {mape:.0f}%, on average",
+        [
+            Reading(
+                "That exceeds the {threshold}% threshold, so many flags are noise",
+                "Show estimates as guidance, and let a person judge each flag",
+                when="mape > threshold",
+            ),
+            Reading("That is within the {threshold}% threshold, so most flags mean something", "Act on the flags"),
+        ],
+    ),
+    Statement(
+        "underpriced",
+        "underpriced_pct",
+        "{underpriced:,d} homes ({underpriced_pct:.0f}%) ask over {threshold}% less than their estimate",
+        [Reading("Some are bargains, others have flaws that the model cannot see", "Visit them, widest gap first")],
+    ),
+    Statement(
+        "segments",
+        "silhouette",
+        "The market falls into these segments: {segments}",
+        [Reading("A home can be expensive for its size or for its location", "Give each segment its own campaign")],
+    ),
+    Statement(
+        "overpricing",
+        "days_above - days_near",
+        "Overpriced homes stay listed a median of {days_above:.0f} days, fairly priced ones {days_near:.0f}",
+        [
+            Reading(
+                "Asking too much goes with a longer wait",
+                "Warn sellers who ask well above the estimate",
+                when="overpriced_slower",
+            ),
+            Reading("The data shows no longer wait for asking too much", "Promise no faster sale for a price cut"),
+        ],
+    ),
+]
+
+LIMITATIONS = [
+    Statement(
+        "missing_area",
+        "no_area_pct",
+        "{no_area_pct:.1f}% of home sales give no area",
+        [Reading("They are absent from every price figure", "Take it from the {recoverable:,.0f} texts that have it")],
+    ),
+    Statement(
+        "coverage",
+        percent("homes", "exported"),
+        "{homes:,d} of {exported:,d} exported rows reach the analysis",
+        [Reading("The export may itself be a cut of the market", "Confirm with the portal that it is complete")],
+    ),
+    Statement(
+        "asking_prices",
+        "nullif(homes, 0)",
+        "All {homes:,d} prices are asking prices, and a take-down need not be a sale",
+        [Reading("The study describes what is offered, not what is bought", "Obtain closing prices and sale dates")],
+    ),
+    Statement(
+        "period",
+        "datediff(date(last_day), date(first_day)) + 1",
+        "The listings were published from {first_day} to {last_day}",
+        [Reading("Prices may have moved since", "Rerun the study on each new export")],
+    ),
+    Statement(
+        "few_features",
+        "no_zone_pct",
+        "The zone is missing in {no_zone_pct:.0f}% of listings, and stratum and age are not exported",
+        [Reading("Homes of one size in one city look alike to the model", "Collect zone, stratum and age for it")],
+    ),
+    Statement(
+        "still_listed",
+        "active_pct",
+        "{active_pct:.1f}% of homes are still listed and have no duration yet",
+        [Reading("Days counted on closed homes alone understate the wait", "Plan with the time-on-market curve")],
+    ),
+    Statement(
+        "segment_overlap",
+        "silhouette",
+        "The segments have a silhouette of {silhouette:.2f}",
+        [
+            Reading("They stand clearly apart", "Segments can drive automatic rules", when="silhouette >= 0.5"),
+            Reading("They shade into each other, and their number is a choice", "Use them to describe, not to decide"),
+        ],
+    ),
+]
+
+_QUOTED_FIGURE = re.compile(r"\{(\w+):?([^}]*)\}")
 
 
 def report(document: DataFrame) -> DataFrame:
     """The study's findings and then its limitations, each with its figure, from the summary document."""
-    statements = [("finding", row) for row in _findings()] + [("limitation", row) for row in _limitations()]
+    figures = document.selectExpr(*(f"{source} AS {name}" for name, source in FIGURES.items()))
     rows = (
-        {"place": str(place), "kind": literal(kind), **row._asdict()}
-        | {"topic": literal(row.topic), "value": f"double({row.value})"}
-        for place, (kind, row) in enumerate(statements)
+        {
+            "place": str(place),
+            "kind": literal("finding" if statement in FINDINGS else "limitation"),
+            "topic": literal(statement.topic),
+            "value": f"double({statement.value})",
+            "result": _text(statement.result),
+            "reading": _first_that_holds(statement.readings),
+        }
+        for place, statement in enumerate(FINDINGS + LIMITATIONS)
+    )
+    measured = tabulate(figures, rows).where("value IS NOT NULL")
+    return ranked(measured, "place").select("position", "kind", "topic", "value", "result", "reading.*")
+
+
+def _text(template: str) -> str:
+    """SQL that fills the figures into a text."""
+    pattern = _QUOTED_FIGURE.sub(lambda figure: f"%{figure[2] or 's'}", template.replace("%", "%%"))
+    return f"format_string({', '.join([literal(pattern), *(name for name, _ in _QUOTED_FIGURE.findall(template))])})"
+
+
+def _first_that_holds(readings: list[Reading]) -> str:
+    branches = (
+        f"WHEN {when} THEN struct({_text(interpretation)} AS interpretation, {_text(decision)} AS decision)"
+        for interpretation, decision, when in readings
     )
-    measured = tabulate(document, rows).where("value IS NOT NULL")
-    return ranked(measured, "place").select("position", "kind", *Statement._fields)
+    return f"CASE {' '.join(branches)} END"

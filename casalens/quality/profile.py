@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from casalens.functions.listing import HAS_AREA, month_of, or_unknown, strict_date
 from casalens.functions.sql import literal, percent
-from casalens.operators.reports import ranked, summarize, tabulate
+from casalens.operators.reports import for_sketching, ranked, summarize, tabulate
 from casalens.schema import EXPORT
 from casalens.scope import HOME_SALES, Scope
 
@@ -100,7 +100,7 @@ def cardinalities(listings: DataFrame) -> DataFrame:
         return f"least(count({column}), hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})))"
 
     return tabulate(
-        listings,
+        for_sketching(listings),
         (
             {"column_name": literal(name), "present": f"count({name})", "distinct_estimate": estimate(name)}
             for name in EXPORT

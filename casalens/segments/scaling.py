@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from casalens.functions.sql import literal, varies
+from casalens.operators.reports import summarize
 
 FEATURES = ("area", "precio_m2", "bedrooms", "bathrooms")
 AXES = tuple(f"z_{name}" for name in FEATURES)
@@ -25,10 +26,14 @@ def standardize(homes: DataFrame) -> DataFrame:
     return homes.selectExpr("*", *z_scores(homes))
 
 
-def grid_cell(steps: int) -> str:
-    """The number of a point's cell in a grid of at most (steps + 2) ** 4 cells.
+def grid_cells(points: DataFrame, steps: int, *keys: str, **aggregates: str) -> DataFrame:
+    """Reduce points to one row per key and grid `cell`: its `homes`, their mean and any `aggregates`.
 
-    Cells are narrowest around the mean, where the homes are, and the outermost are open-ended.
+    The grid has (steps + 2) ** 4 cells whatever the data, and few of them are occupied. They are
+    narrowest around the mean, where the homes are, and the outermost are open-ended.
     """
     digits = (f"width_bucket(asinh({axis}), -3, 3, {steps})" for axis in AXES)
-    return " + ".join(f"{digit} * {(steps + 2) ** place}" for place, digit in enumerate(digits))
+    cell = " + ".join(f"{digit} * {(steps + 2) ** place}" for place, digit in enumerate(digits))
+    means = {axis: f"avg({axis})" for axis in AXES}
+    placed = points.selectExpr("*", f"{cell} AS cell")
+    return summarize(placed, [*keys, "cell"], homes="count(*)", **aggregates, **means)

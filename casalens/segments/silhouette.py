@@ -2,7 +2,7 @@
 
 The exact value needs every pair of homes, and Spark ML's evaluator measures something else, on
 squared distances. Here Spark reduces each group to the count, mean and variance of its homes in the
-cells of a fixed grid. These give the mean distance between two cells closely, so every home counts
+cells of a bounded grid. These give the mean distance between two cells closely, so every home counts
 while the work after the scan doesn't grow with the data.
 """
 
@@ -11,7 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from casalens.operators.reports import summarize
-from casalens.segments.scaling import AXES, grid_cell
+from casalens.segments.scaling import AXES, grid_cells
+from casalens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 GRID_STEPS = 16
 
@@ -26,19 +29,13 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
 
     Both are null for a clustering that has only one non-empty group.
     """
-    cells = summarize(
-        assigned.selectExpr("*", f"{grid_cell(GRID_STEPS)} AS cell"),
-        ["k", "grupo", "cell"],
-        homes="count(*)",
-        inertia="sum(squared_distance)",
-        spread=" + ".join(f"var_pop({axis})" for axis in AXES),
-        **{axis: f"avg({axis})" for axis in AXES},
-    )
+    spread = " + ".join(f"var_pop({axis})" for axis in AXES)
     scored = (
-        cells.selectExpr("*", f"explode(sequence(0, {SHARES - 1})) AS share")
-        .repartition(assigned.sparkSession.sparkContext.defaultParallelism, "k", "share")
+        grid_cells(assigned, GRID_STEPS, "k", "grupo", inertia="sum(squared_distance)", spread=spread)
+        .selectExpr("*", f"explode(sequence(0, {SHARES - 1})) AS share")
+        .repartition(SHARES, "k", "share")
         .groupBy("k", "share")
-        .applyInPandas(_share_scorer(), "k INT, grupo INT, homes BIGINT, inertia DOUBLE, score DOUBLE")
+        .applyInPandas(_score_share, "k INT, grupo INT, homes BIGINT, inertia DOUBLE, score DOUBLE")
     )
     groups = summarize(scored, ["k", "grupo"], size="sum(homes)", inertia="sum(inertia)", total="sum(homes * score)")
     return groups.selectExpr(
@@ -58,35 +55,40 @@ def compare_group_counts(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _share_scorer():
-    """The task for one share of cells. It is self-contained, so executors need not have this package."""
-    axes, shares, block = list(AXES), SHARES, _CELLS_PER_BLOCK
-
-    def score_share(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["grupo", "cell"])
-        means, spread = cells[axes].to_numpy().T.copy(), cells["spread"].to_numpy()
-        homes, group = cells["homes"].to_numpy(float), pd.factorize(cells["grupo"])[0]
-        members = (group[:, None] == np.unique(group)) * homes[:, None]
-        sizes = members.sum(axis=0)
-
-        def scores(rows: np.ndarray) -> np.ndarray:
-            each, own = np.arange(len(rows)), group[rows]
-            gap = sum(np.square(axis[rows, None] - axis) for axis in means)
-            mean_square = gap + spread[rows, None] + spread
-            # A mean distance is below the root of the mean square, by up to an eighth where cells overlap.
-            apart = np.divide(gap, mean_square, out=np.ones_like(gap), where=mean_square > 0)
-            distance = np.sqrt(mean_square) * (7 + np.square(apart)) / 8
-            distance[each, rows] *= np.sqrt(1 - 1 / homes[rows])
-            sums = distance @ members
-            within = sums[each, own] / np.maximum(sizes[own] - 1, 1)
-            sums[each, own] = np.inf
-            between = (sums / sizes).min(axis=1)
-            return np.where(sizes[own] > 1, (between - within) / np.maximum(within, between), 0)
-
-        mine = np.arange(key[1], len(cells), shares)
-        result = cells.iloc[mine][["k", "grupo", "homes", "inertia"]].assign(score=np.nan)
-        if len(sizes) > 1 and len(mine):
-            result["score"] = np.concatenate([scores(mine[at : at + block]) for at in range(0, len(mine), block)])
-        return result
-
-    return score_share
+def _score_share(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """One share of a clustering's cells, each with the silhouette `score` of its homes."""
+    _, share = key
+    cells = cells.sort_values(["grupo", "cell"])
+    rows = np.arange(share, len(cells), SHARES)
+    scores = np.full(len(rows), np.nan)
+    if cells["grupo"].nunique() > 1:
+        for start in range(0, len(rows), _CELLS_PER_BLOCK):
+            block = slice(start, start + _CELLS_PER_BLOCK)
+            scores[block] = _scores(cells, rows[block])
+    return cells.iloc[rows][["k", "grupo", "homes", "inertia"]].assign(score=scores)
+
+
+def _scores(cells: pd.DataFrame, rows: np.ndarray) -> np.ndarray:
+    """(b - a) / max(a, b) for a home in each of the cells `rows`; 0 if it is alone in its group."""
+    group = pd.factorize(cells["grupo"])[0]
+    members = (group[:, None] == np.unique(group)) * cells["homes"].to_numpy(float)[:, None]
+    sizes, own = members.sum(axis=0), (np.arange(len(rows)), group[rows])
+    others = sizes[group[rows]] - 1
+    sums = _mean_distances(cells, rows) @ members
+    within = sums[own] / np.maximum(others, 1)
+    sums[own] = np.inf
+    between = (sums / sizes).min(axis=1)
+    return np.where(others > 0, (between - within) / np.maximum(within, between), 0)
+
+
+def _mean_distances(cells: pd.DataFrame, rows: np.ndarray) -> np.ndarray:
+    """The mean distance from a home in each of the cells `rows` to the homes of every cell."""
+    spread = cells["spread"].to_numpy()
+    gap = sum(np.square(mean[rows, None] - mean) for mean in (cells[axis].to_numpy() for axis in AXES))
+    mean_square = gap + spread[rows, None] + spread
+    # A mean distance is below the root of the mean square, by up to an eighth where two cells overlap.
+    apart = np.divide(gap, mean_square, out=np.ones_like(gap), where=mean_square > 0)
+    distances = np.sqrt(mean_square) * (7 + np.square(apart)) / 8
+    # Within its own cell, one of the homes is the home itself.
+    distances[np.arange(len(rows)), rows] *= np.sqrt(1 - 1 / cells["homes"].to_numpy()[rows])
+    return distances

@@ -1,8 +1,8 @@
 """Choosing good k-means centres from many random starts, at the cost of one scan.
 
 Trying ten starts for each of seven group counts on the homes themselves would take thousands of
-passes. Instead Spark reduces all homes to the weighted means of a fixed grid, every start runs on
-that grid in a task of its own, and only the best per group count is then refined on the homes.
+passes. Instead Spark reduces all homes to the weighted means of a bounded grid, the starts run on
+that grid in parallel tasks, and only the best per group count is then refined on the homes.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from casalens.functions.sql import records
-from casalens.operators.reports import summarize
-from casalens.segments.kmeans import MAX_ITERATIONS, settle
-from casalens.segments.scaling import AXES, grid_cell
+from casalens.segments.kmeans import MAX_ITERATIONS, TOLERANCE, settle
+from casalens.segments.scaling import AXES, grid_cells
+from casalens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 GROUP_COUNTS = tuple(range(2, 9))
 GRID_STEPS = 32
@@ -23,61 +25,75 @@ STARTS = 10
 # Each further starting centre is the best of this many k-means++ draws.
 _DRAWS = 4
 
+# A start has this many centres too many and sheds the least useful, which avoids most poor local optima.
+_SPARE_CENTRES = 2
+
+# Iterations are cheap on the grid, so it goes further than the refinement on the homes has to.
+_GRID_TOLERANCE = TOLERANCE / 4
+
 
 def learn_centres(
     points: DataFrame, group_counts: Sequence[int], starts: int = STARTS, seed: int = 42
 ) -> list[np.ndarray]:
-    """For each group count, the settled centres of its best start, in order of their area."""
-    cells = summarize(
-        points.selectExpr(*AXES, f"{grid_cell(GRID_STEPS)} AS cell"),
-        ["cell"],
-        homes="count(*)",
-        **{axis: f"avg({axis})" for axis in AXES},
-    )
-    runs = [{"k": str(k), "start": str(start)} for k in group_counts for start in range(starts)]
-    tasks = min(len(runs), points.sparkSession.sparkContext.defaultParallelism)
+    """For each group count, the settled centres of its best start. The same `seed` gives the same ones."""
+    runs = [{"k": str(k), "seed": str(seed + start)} for k in group_counts for start in range(starts)]
     results = (
-        cells.selectExpr("*", f"inline({records(runs)})")
-        .repartition(tasks, "k", "start")
-        .groupBy("k", "start")
-        .applyInPandas(_start_runner(seed), "k INT, start INT, inertia DOUBLE, centres ARRAY<DOUBLE>")
+        grid_cells(points, GRID_STEPS)
+        .selectExpr("*", f"inline({records(runs)})")
+        .repartition(min(len(runs), points.sparkSession.sparkContext.defaultParallelism), "k", "seed")
+        .groupBy("k", "seed")
+        .applyInPandas(_run_start, "k INT, seed INT, inertia DOUBLE, centres ARRAY<ARRAY<DOUBLE>>")
+        .collect()
     )
-    best = {k: np.zeros((k, len(AXES))) for k in group_counts}
-    for run in sorted(results.collect(), key=lambda run: (run.inertia, run.start), reverse=True):
-        best[run.k] = np.array(sorted(np.reshape(run.centres, (run.k, -1)).tolist()))
-    return [settled.centres for settled in settle(points, list(best.values()))]
-
-
-def _start_runner(seed: int):
-    """The task for one start. It is self-contained, so executors need not have this package."""
-    axes, draws, max_iterations = list(AXES), _DRAWS, MAX_ITERATIONS
-
-    def run(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        k, start = key
-        cells = cells.sort_values("cell")
-        means, weights = cells[axes].to_numpy().T.copy(), cells["homes"].to_numpy(float)
-        random = np.random.default_rng([seed, k, start])
-
-        def squared_distances(centres: np.ndarray) -> np.ndarray:
-            return sum(np.square(axis - position[:, None]) for axis, position in zip(means, centres.T))
-
-        def draw(mass: np.ndarray, count: int) -> np.ndarray:
-            return means.T[random.choice(len(mass), count, p=mass / mass.sum() if mass.any() else None)]
-
-        centres = draw(weights, 1)
-        while len(centres) < k:
-            nearest = squared_distances(centres).min(axis=0)
-            drawn = draw(weights * nearest, draws)
-            left = np.minimum(squared_distances(drawn), nearest) @ weights
-            centres = np.vstack([centres, drawn[left.argmin()]])
-
-        for _ in range(max_iterations):
-            members = (squared_distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            before, centres = centres, np.divide(members @ means.T, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(before, centres):
-                break
-        inertia = squared_distances(centres).min(axis=0) @ weights
-        return pd.DataFrame({"k": k, "start": start, "inertia": inertia, "centres": [centres.ravel()]})
-
-    return run
+
+    def best(k: int) -> np.ndarray:
+        own = [(run.inertia, sorted(run.centres)) for run in results if run.k == k]
+        return np.array(min(own)[1]) if own else np.zeros((k, len(AXES)))
+
+    return [settled.centres for settled in settle(points, [best(k) for k in group_counts])]
+
+
+def _run_start(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """One weighted k-means run on the grid."""
+    k, seed = key
+    cells = cells.sort_values("cell")
+    means, weights = np.asfortranarray(cells[list(AXES)]), cells["homes"].to_numpy(float)
+
+    def inertia(centres: np.ndarray) -> float:
+        return _squared_distances(centres, means).min(axis=0) @ weights
+
+    random = np.random.default_rng([k, seed])
+    centres = _converge(_starting_centres(means, weights, k + _SPARE_CENTRES, random), means, weights)
+    while len(centres) > k:
+        fewer = min((np.delete(centres, spare, axis=0) for spare in range(len(centres))), key=inertia)
+        centres = _converge(fewer, means, weights)
+    return pd.DataFrame({"k": k, "seed": seed, "inertia": inertia(centres), "centres": [centres.tolist()]})
+
+
+def _converge(centres: np.ndarray, means: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    for _ in range(MAX_ITERATIONS):
+        members = (_squared_distances(centres, means).argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
+        sizes = members.sum(axis=1, keepdims=True)
+        before, centres = centres, np.divide(members @ means, sizes, out=centres.copy(), where=sizes > 0)
+        if np.square(centres - before).sum() <= _GRID_TOLERANCE:
+            break
+    return centres
+
+
+def _starting_centres(means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: cells far from the centres so far are the likeliest to be drawn next."""
+
+    def draw(mass: np.ndarray, count: int) -> np.ndarray:
+        return random.choice(means, count, p=mass / mass.sum() if mass.any() else None)
+
+    centres = draw(weights, 1)
+    while len(centres) < k:
+        nearest = _squared_distances(centres, means).min(axis=0)
+        drawn = draw(weights * nearest, _DRAWS)
+        inertia_left = np.minimum(_squared_distances(drawn, means), nearest) @ weights
+        centres = np.vstack([centres, drawn[inertia_left.argmin()]])
+    return centres
+
+
+def _squared_distances(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
+    return sum(np.square(centre[:, None] - mean) for centre, mean in zip(centres.T, means.T))

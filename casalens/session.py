@@ -1,10 +1,11 @@
-"""Creating a Spark session, and running independent Spark jobs side by side in one."""
+"""Creating a Spark session and running work in it."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -28,3 +29,8 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors needn't have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -10,6 +10,7 @@ from casalens.operators.joins import lookup
 from casalens.operators.reports import ranked
 from casalens.schema import EXPORT, TABLES, ddl
 from casalens.sources import files
+from casalens.sources.scratch import materialize
 from casalens.sources.tables import SourceError, nan_to_null, require_columns
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -86,7 +87,7 @@ def read_export(spark: SparkSession, path: str, numbered: bool = True) -> DataFr
             "_metadata.file_path AS path",
             f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS place",
         )
-        file_order = ranked(files.inventory(spark, path, pattern=FILE_PATTERN).select("path"), "path")
+        file_order = materialize(ranked(files.inventory(spark, path, pattern=FILE_PATTERN), "path"))
         text = lookup(placed, file_order, ["path"], spread_by="place").selectExpr(
             f"string(shiftleft(bigint(position), {_POSITION_BITS}) + place) AS row_no", *EXPORT
         )

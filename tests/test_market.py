@@ -25,7 +25,7 @@ def test_approximate_percentiles(spark, source, usable):
     found = jobs.approx_tail_bounds(spark, source).collect()
     assert [(row.percentile, row.n_rows) for row in found] == [(1, len(usable)), (50, len(usable)), (99, len(usable))]
     for row in found:
-        assert_rank_within(usable.price / usable.area, row.value, row.percentile / 100, prices.RANK_ERROR)
+        assert_rank_within(usable.price / usable.area, row.value, row.percentile / 100, prices.TAIL_RANK_ERROR)
 
 
 def test_approximate_city_medians(spark, source, usable):
@@ -33,7 +33,8 @@ def test_approximate_city_medians(spark, source, usable):
     found = jobs.approx_city_price_m2(spark, source).collect()
     assert {row.ciudad: row.avisos for row in found} == {name: len(rows) for name, rows in cities.items()}
     for row in found:
-        assert_rank_within(cities[row.ciudad].price / cities[row.ciudad].area / 1e6, row.m2, 0.5, prices.RANK_ERROR)
+        own = cities[row.ciudad]
+        assert_rank_within(own.price / own.area / 1e6, row.m2, 0.5, prices.MEDIAN_RANK_ERROR)
 
 
 def test_approximations_without_rows(spark, empty):

@@ -86,7 +86,8 @@ def test_findings_quote_the_measured_figures(store, document_text):
     document, report = json.loads(document_text), store.read("business_findings").toPandas().set_index("topic")
     assert report.kind.value_counts().to_dict() == {"finding": 8, "limitation": 7}
     assert report.notna().all(axis=None) and not report.result.str.contains("null").any()
-    assert document["city_prices"][0]["ciudad"] in report.result.dearest_city
+    rate = document["city_prices"][0]["m2"]
+    assert report.result.dearest_city == f"Bogotá has the dearest square metre, at a median of {rate:.1f} million"
     assert report.value.still_listed == document["listing_status"]["active_pct"]
 
 

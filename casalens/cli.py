@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casalens.plans.analysis import Design
 from casalens.plans.study import run_study
 from casalens.session import build_session
 from casalens.sources.csv_files import read_support_export
@@ -42,14 +43,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run_study(spark, options.listings, options.support, options.output)
+    run_study(spark, options.listings, options.support, options.output, Design(city=options.city))
     return Store(spark, options.output).read("written_files")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = Store(spark, options.output)
     if options.support:
-        Store(spark, options.output).write("support_listings", read_support_export(spark, options.support))
-    return load_export(spark, options.export, options.output, options.numbered).groupBy().count()
+        store.write("support_listings", read_support_export(spark, options.support))
+    load_export(spark, options.export, options.output, options.numbered)
+    return store.read("load_report")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--listings", required=True, help="path of the main export")
     study.add_argument("--support", required=True, help="path of the second source")
     study.add_argument("--output", required=True, help="folder for the results")
+    study.add_argument("--city", default=Design.city, help="the city whose zones are ranked")
     study.set_defaults(action=_study)
 
     load = commands.add_parser("load", help="convert CSV files into a source folder")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import clean
 from casalens.feed.history import price_moves_by_city, price_periods
-from casalens.feed.merge import initial_state, merge
+from casalens.feed.merge import initial_state, merge, newer_rows
 from casalens.feed.refresh import changes, refreshed_homes
 from casalens.session import concurrently
 from casalens.sources.store import Store
@@ -19,7 +19,10 @@ def upsert_listings(spark: SparkSession, source: str, output: str | None = None)
     """
     updates, store = read_table(spark, source, "listing_updates"), Store(spark, output)
     stored = store.read_or_write("current_listings", lambda: initial_state(read_listings(spark, source)))
-    return store.write("current_listings", merge(stored, updates)).drop("changed_at")
+    newer = newer_rows(stored, updates)
+    if not newer.isEmpty():
+        stored = store.write("current_listings", merge(stored, newer))
+    return stored.drop("changed_at")
 
 
 def refresh_clean_listings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

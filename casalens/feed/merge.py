@@ -1,7 +1,6 @@
 """Merging updates into stored listings, with the same result in any order of delivery."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casalens.operators.dedup import first_per_key
 from casalens.schema import EXPORT
@@ -24,17 +23,21 @@ def initial_state(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """`stored` with each id at its newest known state.
+def newer_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that change `stored`, in its layout, as a table.
 
-    Rows remember which update they came from, so a repeated or late delivery loses to them. Both
-    joins are one-to-one on id against a narrow side. The delivery is written out first, so Spark
-    knows its size and, if it is small, leaves the wide stored rows unshuffled.
+    Stored rows remember which update they came from, so a repeated or late delivery loses to them.
     """
-    offered = materialize(latest_updates(updates))
     held = stored.selectExpr("id", f"{_VERSION} AS held_version", "origin")
-    winners = offered.join(held, "id", "left").where(f"origin IS NULL OR {_VERSION} > held_version")
-    newer = offered.selectExpr("id AS offered_id", f"{_VERSION} AS offered_version")
-    unchanged = stored.join(newer, F.expr(f"id = offered_id AND offered_version > {_VERSION}"), "left_anti")
+    winners = latest_updates(updates).join(held, "id", "left").where(f"origin IS NULL OR {_VERSION} > held_version")
     origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
-    return unchanged.unionByName(winners.selectExpr(*EXPORT, "update_id", origin, "changed_at"))
+    return materialize(winners.selectExpr(*EXPORT, "update_id", origin, "changed_at"))
+
+
+def merge(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """`stored` with the `newer` rows added in place of those of the same id.
+
+    Both sides have one row per id. Spark knows the size of `newer` and, while its ids are few enough
+    to broadcast, leaves the wide stored rows unshuffled.
+    """
+    return stored.join(newer.select("id"), "id", "left_anti").unionByName(newer)

@@ -19,24 +19,23 @@ ZONE_FLOOR = 30
 TAIL_RANK_ERROR = 1 / 4000
 MEDIAN_RANK_ERROR = 1 / 500
 
-_MILLIONS_PER_M2 = "precio_m2 / 1e6"
+
+def _rates(homes: DataFrame, keys: Sequence[str], **medians: str) -> DataFrame:
+    """Per key: its homes as `avisos`, their median millions per m² as `m2`, and any further `medians`."""
+    # Dividing after the median keeps rounding from separating two places whose medians are equal.
+    groups = summarize_with_medians(homes, keys, {"pesos": "precio_m2", **medians}, avisos="count(*)")
+    return groups.selectExpr(*keys, "avisos", "pesos / 1e6 AS m2", *medians)
 
 
 def city_ranking(homes: DataFrame, floor: int = CITY_FLOOR) -> DataFrame:
     """Cities with at least `floor` homes, from the highest median price per m² down."""
-    cities = summarize_with_medians(
-        homes.where(is_known("ciudad")),
-        ["ciudad"],
-        {"m2": _MILLIONS_PER_M2, "precio": "precio_millones"},
-        avisos="count(*)",
-    )
+    cities = _rates(homes.where(is_known("ciudad")), ["ciudad"], precio="precio_millones")
     return ranked(cities.where(f"avisos >= {floor}"), "m2 DESC, ciudad")
 
 
 def _zones(homes: DataFrame, floor: int) -> DataFrame:
     located = homes.where(f"{is_known('ciudad')} AND {is_known('zona')}")
-    zones = summarize_with_medians(located, ["ciudad", "zona"], {"m2": _MILLIONS_PER_M2}, avisos="count(*)")
-    return zones.where(f"avisos >= {floor}")
+    return _rates(located, ["ciudad", "zona"]).where(f"avisos >= {floor}")
 
 
 def zone_ranking(homes: DataFrame, city: str = CAPITAL, floor: int = ZONE_FLOOR) -> DataFrame:
@@ -62,20 +61,14 @@ def zone_spread(homes: DataFrame, floor: int = ZONE_FLOOR) -> DataFrame:
 def monthly_trend(homes: DataFrame) -> DataFrame:
     """Each city's median price per m² by month, indexed on the calendar month just before."""
     dated = homes.where(f"{is_known('ciudad')} AND start_date IS NOT NULL")
-    months = summarize_with_medians(
-        dated.selectExpr("ciudad", "trunc(start_date, 'month') AS first_day", "precio_m2"),
-        ["ciudad", "first_day"],
-        {"m2": _MILLIONS_PER_M2},
-        avisos="count(*)",
-    )
+    months = _rates(dated.selectExpr("*", "trunc(start_date, 'month') AS first_day"), ["ciudad", "first_day"])
     previous = "lag(struct(first_day, m2)) OVER (PARTITION BY ciudad ORDER BY first_day)"
     return months.selectExpr("*", f"{previous} AS previous").selectExpr(
         "ciudad",
         f"{month_of('first_day')} AS month",
         "avisos",
         "m2",
-        f"IF(add_months(previous.first_day, 1) = first_day, {percent('m2', 'previous.m2')}, NULL) "
-        "AS price_index",
+        f"IF(add_months(previous.first_day, 1) = first_day, {percent('m2', 'previous.m2')}, NULL) AS price_index",
     )
 
 
@@ -93,7 +86,7 @@ def supply_rollup(homes: DataFrame) -> DataFrame:
     return summarize_with_medians(
         dated.selectExpr(f"inline({levels})", "esta_activo", "precio_millones", "precio_m2"),
         ["level", *dimensions],
-        {"median_m2": _MILLIONS_PER_M2},
+        {"median_m2": "precio_m2 / 1e6"},
         homes="count(*)",
         active="count_if(esta_activo)",
         mean_price="avg(precio_millones)",

@@ -140,9 +140,9 @@ def _odd_advertisement(draw: random.Random) -> dict:
     return values | {column: draw.choice(dirt) for column, dirt in _DIRT.items() if draw.random() < 0.06}
 
 
-def odd_tables() -> dict[str, list[dict]]:
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables, with every kind of dirt, repeated rows, and one id and one property that are hot."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
 
     def with_copies(rows: list[dict]) -> list[dict]:
         return draw.sample(rows + rows[::9] + rows[:1] * 20, len(rows) + len(rows[::9]) + 20)

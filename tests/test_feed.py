@@ -15,13 +15,14 @@ def test_deliveries_in_any_order_and_repeated_give_the_same_table(spark, odd, tm
         source = write_source(tmp_path / str(at), listings=tables["listings"], listing_updates=delivery)
         merged = jobs.upsert_listings(spark, source, f"{tmp_path}/out")
     expected.assert_same(merged, expected.result(odd, "upsert_listings"))
+    assert len(Store(spark, f"{tmp_path}/out").superseded("current_listings")) == 3
 
 
 def test_failed_merge_leaves_the_table_whole(spark, odd, tmp_path, monkeypatch):
     jobs.upsert_listings(spark, odd, str(tmp_path))
     monkeypatch.setattr(jobs, "merge", lambda stored, _: stored.where("assert_true(id <> 'hot', 'stop') IS NULL"))
     with pytest.raises(Exception, match="stop"):
-        jobs.upsert_listings(spark, odd, str(tmp_path))
+        jobs.upsert_listings(spark, write_source(tmp_path, listing_updates=[update(1, id="new")]), str(tmp_path))
     stored = Store(spark, str(tmp_path)).read("current_listings")
     expected.assert_same(stored.drop("changed_at"), expected.result(odd, "upsert_listings"))
 

@@ -47,6 +47,14 @@ def test_equally_priced_zones_go_by_name_at_both_ends(spark):
     assert prices.zone_spread(homes, floor=1).collect() == [("Cali", 2, "Norte", 2, "Norte", 2, 1)]
 
 
+def test_cities_with_equal_medians_go_by_name(spark):
+    homes = spark.sql(
+        """SELECT *, 100D AS precio_millones
+        FROM VALUES ('A', 1.2e6), ('B', 1.1e6), ('B', 1.3e6), ('C', 1.2e6) AS t(ciudad, precio_m2)"""
+    )
+    assert {row.ciudad: row.position for row in prices.city_ranking(homes, floor=1).collect()} == dict(A=1, B=2, C=3)
+
+
 def test_price_index_needs_the_month_just_before(spark):
     homes = spark.sql(
         """SELECT 'Cali' AS ciudad, * FROM VALUES

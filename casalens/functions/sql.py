@@ -40,6 +40,11 @@ def percent(part: str, whole: str = "count(*)") -> str:
     return f"try_divide(100D * ({part}), {whole})"
 
 
+def log_bucket(value: str, steps: int) -> str:
+    """A whole number that rises with `value`, by one for each 1 / `steps` of its size; no bounds are needed."""
+    return f"floor(signum({value}) * log1p(abs(double({value}))) * {steps})"
+
+
 def varies(value: str) -> str:
     """Aggregate condition that `value` is not constant. A computed variance need not be exactly 0."""
     return f"min({value}) < max({value})"

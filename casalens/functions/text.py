@@ -17,10 +17,11 @@ _PHONE = rf"(?U)3(?<!{_ANY_DIGIT}3)\d{{2}}[\s.-]?\d{{3}}[\s.-]?\d{{4}}(?!\d)"
 _AREA_HINT = rf"(?iU)\d\d\s*+{_UNIT}"
 
 # Stricter than the hint, because the number is used: the tail of "1.200 m2" is not an area.
-_AREA_FIGURE = rf"(?iU)([0-9](?<![0-9.,][0-9])[0-9]{{1,3}})\s*+{_UNIT}"
+_AREA_FIGURE = rf"[0-9](?<![0-9.,][0-9])[0-9]{{1,3}}(?=(?iU)\s*+{_UNIT})"
 
-HAS_PHONE = f"{_TEXT} RLIKE {literal(_PHONE)}"
+# Most texts have no 3 at all, which a byte search finds out much faster than the pattern.
+HAS_PHONE = f"((contains(title, '3') OR contains(description, '3')) IS TRUE AND {_TEXT} RLIKE {literal(_PHONE)})"
 MENTIONS_AREA = f"{_TEXT} RLIKE {literal(_AREA_HINT)}"
 
 # The first area stated in the text, in square metres; null if there is none.
-TEXT_AREA = f"double(get(regexp_extract_all({_TEXT}, {literal(_AREA_FIGURE)}, 1), 0))"
+TEXT_AREA = f"double(get(regexp_extract_all({_TEXT}, {literal(_AREA_FIGURE)}, 0), 0))"

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from casalens.functions.sql import literal
+from casalens.functions.sql import literal, log_bucket
 from casalens.operators.reports import summarize
 
 FAN_OUT = 4096
@@ -34,8 +34,8 @@ class Spot(NamedTuple):
 
 
 def magnitude_cell(value: str) -> str:
-    """A histogram bar that needs no known bounds: about 1.6% wide, and in the order of the values."""
-    return f"floor(signum({value}) * log1p(abs(double({value}))) * 64)"
+    """The bar of a value in a first histogram, for which no bounds are known yet."""
+    return log_bucket(value, 64)
 
 
 def linear_cell(value: str, low: str, high: str) -> str:

@@ -110,30 +110,28 @@ def entry(section: str, /, **fields: str | int) -> str:
 
 def all_figures(document: DataFrame) -> DataFrame:
     """The document as a long table: `section`, `item` within it, `figure`, and a `number` or a `text`."""
-
-    def flattened(name: str, section: Section) -> str:
-        figures = records(
-            {
-                "section": literal(name),
-                "item": "at + 1",
-                "figure": literal(field),
-                "number": f"double({f'entry.{field}' if is_number else 'NULL'})",
-                "text": f"string({'NULL' if is_number else f'entry.{field}'})",
-            }
-            for field, kind in section.fields.items()
-            for is_number in [kind in ("INT", "BIGINT", "DOUBLE")]
-        )
-        return f"flatten(transform({name if section.is_list else f'array({name})'}, (entry, at) -> {figures}))"
-
-    sections = (f"IF({name} IS NULL, array(), {flattened(name, section)})" for name, section in SECTIONS.items())
+    sections = (f"IF({name} IS NULL, array(), {_flattened(name)})" for name in SECTIONS)
     return document.selectExpr(f"inline(concat({', '.join(sections)}))")
 
 
+def _flattened(name: str) -> str:
+    def figure(field: str, kind: str) -> dict[str, str]:
+        value = f"entry.{field}"
+        number, text = (value, "NULL") if kind in ("INT", "BIGINT", "DOUBLE") else ("NULL", value)
+        place = {"section": literal(name), "item": "at + 1", "figure": literal(field)}
+        return place | {"number": f"double({number})", "text": f"string({text})"}
+
+    section = SECTIONS[name]
+    entries = name if section.is_list else f"array({name})"
+    figures = records(figure(field, kind) for field, kind in section.fields.items())
+    return f"flatten(transform({entries}, (entry, at) -> {figures}))"
+
+
 def cleaning_headlines(document: DataFrame) -> DataFrame:
     """The ten numbers with which a report sums up data quality and cleaning."""
 
     def audited(step: Step, field: str) -> str:
-        return f"{entry('cleaning_audit', step=int(step))}.{field}"
+        return f"{entry('cleaning_audit', step=step)}.{field}"
 
     initial, final = audited(Step.RAW, "rows_left"), audited(Step.TAILS, "rows_left")
     figures = {

@@ -16,8 +16,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casalens.functions.sql import literal
-from casalens.operators.quantiles import magnitude_cell
+from casalens.functions.sql import literal, log_bucket
 from casalens.operators.reports import summarize
 from casalens.pricing.features import TARGET, Features
 from casalens.pricing.splits import FOLDS
@@ -34,7 +33,11 @@ CELLS_PER_TASK = 50_000
 # of steps, and a few of them do the work of a hundred.
 _STARTING_SCORE = "log1p(area)"
 
+# Bins of 1/64, which gives plausible areas just under MAX_BINS of them. Stored models depend on both values.
+_BIN_STEPS = 64
 _MISSING_BIN = -1_000_000
+
+# A floor in millions that keeps an estimate positive for features unlike any seen in training.
 _LOWEST_ESTIMATE = 1.0
 
 
@@ -109,7 +112,7 @@ def estimate_out_of_fold(
 
 def _bins(features: Features) -> dict[str, str]:
     """Each feature as a whole number: steps of about 1.6% for numbers, a position for categories."""
-    bins = {name: f"coalesce({magnitude_cell(name)}, {_MISSING_BIN})" for name in features.numeric}
+    bins = {name: f"coalesce({log_bucket(name, _BIN_STEPS)}, {_MISSING_BIN})" for name in features.numeric}
     for name, values in features.categories.items():
         listed = f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
         bins[name] = f"coalesce(array_position({listed}, {name}), 0)"

@@ -26,22 +26,20 @@ def price_from_comparables(requests: DataFrame, homes: DataFrame, count: int = 1
 
     Homes equally near go by their position in the export.
     """
+    line = _line_up(requests, homes, count)
+    points = line.where("row_no IS NULL").selectExpr(*_POINT, f"{_block('place')} AS block")
+    blocks = materialize(_blocks(line.where("row_no IS NOT NULL"), count))
+    priced = materialize(_price_points(lookup(points, blocks, [*MARKET, "block"], spread_by="area"), count))
+    answered = lookup(requests.select("request_id", *_POINT), priced, _POINT, spread_by="request_id", how="left")
+    return answered.selectExpr("request_id", "coalesce(found, 0) AS comparables", "nearest_id", ESTIMATE)
+
+
+def _line_up(requests: DataFrame, homes: DataFrame, count: int) -> DataFrame:
+    """Homes and distinct requested points, which have no `row_no`; `place` counts the homes up to each."""
     # Of homes with the same area, only the first `count` can ever be chosen.
     offers = first_per_key(homes.where("l3 IS NOT NULL").select(*COMPARED_COLUMNS), _POINT, "row_no", count)
     both = offers.unionByName(requests.select(*_POINT).distinct(), allowMissingColumns=True)
-    placed = materialize(running_total(both, MARKET, ["area", "row_no"], "int(row_no IS NOT NULL)", "place"))
-
-    points = placed.where("row_no IS NULL").selectExpr(*_POINT, f"{_block('place')} AS block")
-    blocks = materialize(_blocks(placed.where("row_no IS NOT NULL"), count))
-    surrounded = lookup(points, blocks, [*MARKET, "block"], spread_by="area")
-    by_gap = "transform(homes, home -> struct(abs(home.area - area) AS gap, home.row_no, home.id, home.precio_m2))"
-    nearest = surrounded.selectExpr(*_POINT, f"slice(sort_array({by_gap}), 1, {count}) AS nearest")
-    rates = nearest.selectExpr(*_POINT, "nearest[0].id AS nearest_id", "sort_array(nearest.precio_m2) AS rates")
-    median = "(rates[int((size(rates) - 1) / 2)] + rates[int(size(rates) / 2)]) / 2"
-    priced = rates.selectExpr(*_POINT, "size(rates) AS found", "nearest_id", f"area * ({median}) / 1e6 AS {ESTIMATE}")
-
-    answered = lookup(requests.select("request_id", *_POINT), materialize(priced), _POINT, "request_id", how="left")
-    return answered.selectExpr("request_id", "coalesce(found, 0) AS comparables", "nearest_id", ESTIMATE)
+    return materialize(running_total(both, MARKET, ["area", "row_no"], "int(row_no IS NOT NULL)", "place"))
 
 
 def _block(place: str) -> str:
@@ -57,3 +55,12 @@ def _blocks(offers: DataFrame, count: int) -> DataFrame:
     first, last = _block(f"greatest(place - {count}, 0)"), _block(f"place + {2 * (count - 1)}")
     reached = offers.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
     return summarize(reached, ["block", *MARKET], homes="collect_list(struct(area, row_no, id, precio_m2))")
+
+
+def _price_points(surrounded: DataFrame, count: int) -> DataFrame:
+    """Each requested point's estimate, from the `count` nearest among the `homes` of its block."""
+    by_gap = "transform(homes, home -> struct(abs(home.area - area) AS gap, home.row_no, home.id, home.precio_m2))"
+    nearest = surrounded.selectExpr(*_POINT, f"slice(sort_array({by_gap}), 1, {count}) AS nearest")
+    rates = nearest.selectExpr(*_POINT, "nearest[0].id AS nearest_id", "sort_array(nearest.precio_m2) AS rates")
+    median = "(rates[int((size(rates) - 1) / 2)] + rates[int(size(rates) / 2)]) / 2"
+    return rates.selectExpr(*_POINT, "size(rates) AS found", "nearest_id", f"area * ({median}) / 1e6 AS {ESTIMATE}")

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def quality_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the full diagnosis of the raw export, as figures only, before anything is cleaned."""
+    """Check that the raw export has all its columns, and store its full diagnosis, as figures only."""
     return Store(spark, output).write("quality_report", diagnose(read_listings(spark, source)))
 
 
@@ -33,7 +33,7 @@ def dataset_card(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def support_card(spark: SparkSession, source: str) -> DataFrame:
-    """State how complete the second source is, since it serves to double-check the first."""
+    """Check that the second source has area, price and stratum, and is complete enough to double-check the first."""
     return profile.second_source_card(read_table(spark, source, "support_listings"))
 
 

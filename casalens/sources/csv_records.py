@@ -50,10 +50,8 @@ def parse(records: DataFrame, keep: Sequence[str], record: str = "record") -> Da
     """The columns `keep`, then the typed export columns of `record`, which must be accepted or null."""
     as_text = ddl(dict.fromkeys(EXPORT, "STRING"))
     split = records.selectExpr(*keep, f"from_csv({record}, '{as_text}', {_DIALECT}) AS fields")
-    typed = (
-        f"{(present if kind == 'STRING' else _number)(f'fields.{name}')} AS {name}"
-        for name, kind in EXPORT.items()
-    )
+    readers = {"STRING": present, "DOUBLE": _number}
+    typed = (readers[kind](f"fields.{name}") + f" AS {name}" for name, kind in EXPORT.items())
     return split.selectExpr("*", *typed).drop("fields")
 
 

@@ -24,7 +24,7 @@ from casalens.streaming.sinks import append_once
 
 
 def stream_ingest_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Type CSV records as they land, and return per file how many were accepted or quarantined.
+    """Type CSV records as they land, and keep per file how many were accepted or quarantined.
 
     The typed table and the quarantine are the partitions `status=accepted` and `status=quarantined`
     of `landed_records`. They commit together, and the account is counted from what they hold.
@@ -34,14 +34,16 @@ def stream_ingest_csv(spark: SparkSession, source: str, output: str | None = Non
         ["record_no", "file_name", "status", "reason", f"IF(status = '{QUARANTINED}', record, NULL) AS record"],
         record=f"IF(status = '{ACCEPTED}', record, NULL)",
     )
-    return summarize(
-        append_once(kept, Store(spark, output), "landed_records", partition_by=["status"]),
+    store = Store(spark, output)
+    accounts = summarize(
+        append_once(kept, store, "landed_records", partition_by=["status"]),
         ["file_name"],
         records="count(*)",
         headers=f"count_if(status = '{HEADER}')",
         quarantined=f"count_if(status = '{QUARANTINED}')",
         accepted=f"count_if(status = '{ACCEPTED}')",
     )
+    return store.write("file_accounts", accounts)
 
 
 def stream_quality_daily(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -50,7 +52,7 @@ def stream_quality_daily(spark: SparkSession, source: str, output: str | None =
 
 
 def stream_current_supply(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep each advertisement's latest state, and return every city's homes on offer and their rate."""
+    """Keep each advertisement's latest state, and from it every city's homes on offer and their rate."""
     return track_supply(stream_table(spark, source, "listing_updates"), Store(spark, output))
 
 

@@ -39,11 +39,12 @@ def track_daily_quality(updates: DataFrame, store: Store, scope: Scope = HOME_SA
     daily = summarize(marked.dropDuplicates(["update_id"]), ["day"], **counts)
     # A day's total only ever grows, so its largest is its newest.
     columns = {"day": "DATE", **dict.fromkeys(counts, "BIGINT")}
-    return KeyedTable(store, "daily_quality", columns, ["day"], "updates DESC").maintain(daily)
+    log = KeyedTable(store, "daily_quality_log", columns, ["day"], "updates DESC")
+    return store.write("daily_quality", log.maintain(daily))
 
 
 def track_supply(updates: DataFrame, store: Store, scope: Scope = HOME_SALES) -> DataFrame:
-    """Keep `offers`, the latest state of every id, and return the homes on offer per city."""
+    """Keep the latest state of every id in `offer_log`, and the homes on offer per city in `current_supply`."""
     states = repair(updates, scope).selectExpr(
         "id",
         "changed_at",
@@ -52,5 +53,6 @@ def track_supply(updates: DataFrame, store: Store, scope: Scope = HOME_SALES) ->
         f"({passes(scope)} AND {IS_ACTIVE}) IS TRUE AS is_on_offer",
         "try_divide(price, area) / 1e6 AS m2",
     )
-    offers = KeyedTable(store, "offers", _OFFER, ["id"], NEWEST_FIRST).maintain(states)
-    return summarize(offers.where("is_on_offer"), ["ciudad"], on_offer="count(*)", mean_m2="avg(m2)")
+    offers = KeyedTable(store, "offer_log", _OFFER, ["id"], NEWEST_FIRST).maintain(states)
+    supply = summarize(offers.where("is_on_offer"), ["ciudad"], on_offer="count(*)", mean_m2="avg(m2)")
+    return store.write("current_supply", supply)

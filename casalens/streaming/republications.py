@@ -36,22 +36,23 @@ def exported_originals(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFr
 def track_republications(
     updates: DataFrame, exported: DataFrame, store: Store, scope: Scope = HOME_SALES
 ) -> DataFrame:
-    """Keep `property_sightings`, each usable update with its original; return those under another id."""
-    table = KeyedTable(store, "property_sightings", {**_SIGHTING, **_ORIGINAL}, ["update_id"], _EARLIEST_FIRST)
+    """Keep each usable update with its original in `sighting_log`, and those under another id in `republications`."""
+    table = KeyedTable(store, "sighting_log", {**_SIGHTING, **_ORIGINAL}, ["update_id"], _EARLIEST_FIRST)
     sightings = table.maintain(
         usable(updates, scope).select(*_SIGHTING), lambda batch: _verdicts(batch, exported, table.entries())
     )
-    return sightings.where("id <> original_id").select("update_id", "id", "original_id", "found_in")
+    republished = sightings.where("id <> original_id").select("update_id", "id", "original_id", "found_in")
+    return store.write("republications", republished)
 
 
 def _verdicts(batch: DataFrame, exported: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's sightings with their original, and the stored ones whose original the batch displaces."""
     arrived = materialize(batch)
+    properties = materialize(first_per_key(arrived, PROPERTY_KEY, "update_id"))
 
     def touched(frame: DataFrame) -> DataFrame:
         return join_nulls_equal(frame, properties, PROPERTY_KEY, "left_semi")
 
-    properties = materialize(first_per_key(arrived, PROPERTY_KEY, "update_id"))
     in_feed = stored.where("found_in = 'feed'")
     claims = (
         properties.selectExpr(*PROPERTY_KEY, "'feed' AS found_in", "update_id AS original_no", "id AS original_id")

@@ -4,10 +4,11 @@ A run takes whatever has arrived, in as many batches as needed, and then stops.
 beside its tables, so the next run with the same output folder goes on from there.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from casalens.operators.dedup import first_per_key
@@ -17,23 +18,33 @@ from casalens.sources.store import Store
 
 COMPACT_EVERY = 20
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No late row may be dropped, so no stream has a watermark, and state must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those `settings` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _drain(writer: DataStreamWriter, store: Store, name: str) -> None:
-    """Process all available input. State goes to RocksDB unless the session chooses otherwise.
-
-    No watermark is set anywhere, because no late row may be dropped, so state must not live on the heap.
-    """
-    settings = store.spark.conf
-    chosen = settings.get(_STATE_STORE, None)
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    """Process all input that is available now."""
+    with _defaults(store.spark, _STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{store.folder}/progress/{name}")
-    finally:
-        if not chosen:
-            settings.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casalens.cleaning.homes import read_homes
 from casalens.pricing import boosted, evaluation, flags, jobs, linear, requests
 from casalens.pricing.boosted import Boosting, PriceModel
+from casalens.pricing.comparables import price_from_comparables
 from casalens.pricing.features import MODEL_COLUMNS, PHYSICAL, Features, prepare
 from casalens.pricing.splits import with_folds
 from casalens.sources.store import Store
@@ -213,3 +214,16 @@ def test_suggestions_are_near_the_sellers_own_prices(spark, sample, tmp_path):
     cities = requests.load_model(Store(spark, str(tmp_path))).features.categories["ciudad_ml"]
     named = submitted.l3.fillna("Sin dato")
     assert found.ciudad_ml.to_dict() == named.where(named.isin(cities), "Otras").to_dict() and len(cities) == 20
+
+
+def test_comparables_among_many_equal_areas(spark, as_if_large):
+    random = np.random.default_rng(5)
+    areas = np.repeat(np.arange(40.0, 160.0), random.integers(0, 14, 120))
+    market = {"l3": "Cali", "property_type": "Casa", "bedrooms": 2.0}
+    homes = pd.DataFrame({**market, "area": areas, "row_no": random.permutation(len(areas))})
+    homes = homes.assign(id=homes.row_no.astype(str), precio_m2=random.uniform(1e6, 9e6, len(homes)))
+    asked = pd.DataFrame({**market, "area": np.arange(30, 170, 0.25)}).reset_index(names="request_id")
+    found = sorted(price_from_comparables(spark.createDataFrame(asked), spark.createDataFrame(homes)).collect())
+    for row, area in zip(found, asked.area, strict=True):
+        nearest = homes.assign(gap=(homes.area - area).abs()).sort_values(["gap", "row_no"]).head(10)
+        assert row[1:] == (10, nearest.id.iloc[0], pytest.approx(area * nearest.precio_m2.median() / 1e6))

@@ -12,12 +12,13 @@ from casalens.streaming import jobs, sinks
 from tests import expected
 from tests.rows import deliver, odd_tables, update, write_source
 
-STREAMED_TABLES = {
-    "stream_ingest_csv": "export_records",
-    "stream_quality_daily": "listing_updates",
-    "stream_current_supply": "listing_updates",
-    "stream_republications": "listing_updates",
-    "stream_price_alerts": "listing_updates",
+# The table that each job streams, and the one in which it keeps its result.
+STREAMS = {
+    "stream_ingest_csv": ("export_records", "file_accounts"),
+    "stream_quality_daily": ("listing_updates", "daily_quality"),
+    "stream_current_supply": ("listing_updates", "current_supply"),
+    "stream_republications": ("listing_updates", "republications"),
+    "stream_price_alerts": ("listing_updates", "price_alerts"),
 }
 
 
@@ -41,12 +42,14 @@ def run_in_pieces(spark, job, table: str, folder: Path):
     return result
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
+@pytest.mark.parametrize("name", STREAMS)
 def test_restarts_and_replays_lose_and_double_nothing(spark, odd, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     job, wanted = getattr(jobs, name), expected.result(odd, name)
-    expected.assert_same(run_in_pieces(spark, job, STREAMED_TABLES[name], tmp_path), wanted)
+    streamed, kept = STREAMS[name]
+    expected.assert_same(run_in_pieces(spark, job, streamed, tmp_path), wanted)
     expected.assert_same(job(spark, str(tmp_path), f"{tmp_path}/out"), wanted)
+    expected.assert_same(Store(spark, f"{tmp_path}/out").read(kept), wanted)
 
 
 def test_streamed_records_equal_the_batch_ingestion(spark, odd, tmp_path):

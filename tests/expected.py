@@ -42,15 +42,15 @@ def accuracy(actual: pd.Series, predicted: pd.Series | float) -> dict[str, float
     }
 
 
-def assert_same(actual: DataFrame, wanted: pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows, with floats equal to nine digits."""
 
     def ordered(table: pa.Table) -> list[dict]:
         exact = [field.name for field in wanted.schema if not pa.types.is_floating(field.type)]
         return sorted(table.to_pylist(), key=lambda row: [str(row[name]) for name in exact])
 
-    assert actual.columns == wanted.column_names
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert found.column_names == wanted.column_names
     assert found.num_rows == wanted.num_rows
     for got, want in zip(ordered(found), ordered(wanted)):
         if got != want:

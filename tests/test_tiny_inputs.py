@@ -3,6 +3,7 @@
 import pytest
 
 from casalens.cli import jobs
+from tests.background import running
 from tests.rows import listing, request, write_source
 
 # The rows that each job returns without homes, and with three that differ in their city alone.
@@ -33,9 +34,15 @@ def three_homes(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty, three_homes):
+    with running(spark, empty, ROW_COUNTS) as on_none, running(spark, three_homes, ROW_COUNTS) as on_three:
+        yield on_none, on_three
+
+
 @pytest.mark.parametrize("name", ROW_COUNTS)
-def test_job_runs(spark, empty, three_homes, name):
-    assert tuple(len(jobs()[name](spark, source).collect()) for source in (empty, three_homes)) == ROW_COUNTS[name]
+def test_job_runs(results, name):
+    assert tuple(futures[name].result().num_rows for futures in results) == ROW_COUNTS[name]
 
 
 def test_reports_of_an_empty_export_claim_nothing(spark, empty):

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from casalens.sources import files
 
 BROADCAST_BYTES = 64 * 2**20
-BATCH_SALTS = 1024
-STREAM_SALTS = 64
+SALTS = 1024
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -23,22 +22,16 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Add to `facts`, a batch or a stream, the columns of a stored `table` that has one row per key.
+    """Add to `facts` the columns of a stored `table` that has one row per key.
 
     The table is measured, and broadcast up to `BROADCAST_BYTES`. Beyond that the facts are salted by
     a hash of `spread_by`, which should differ among the rows of one key, and a table row is repeated
-    for each salt that its key uses. A stream cannot tell these in advance, so it takes fewer salts
-    and repeats the table for all of them.
+    for each salt that its key uses.
     """
     if _fits_broadcast(table):
         return join_nulls_equal(facts, F.broadcast(table), keys, how)
-
-    salts = STREAM_SALTS if facts.isStreaming else BATCH_SALTS
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
-    if facts.isStreaming:
-        copies = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    else:
-        copies = join_nulls_equal(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALTS})) AS _salt")
+    copies = join_nulls_equal(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
     return join_nulls_equal(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -49,7 +49,7 @@ def city_rates(homes: DataFrame) -> DataFrame:
 
 
 def flag_by_city_rate(offers: DataFrame, rates: DataFrame, spread_by: str = "id") -> DataFrame:
-    """Flag offers, a batch or a stream, against their area at their city's stored rate; other cities drop out.
+    """Flag offers against their area at their city's stored rate; other cities drop out.
 
     Prices in whole millions often lie exactly on the threshold, so the difference is rounded before it is judged.
     """

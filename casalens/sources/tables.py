@@ -67,5 +67,6 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
         # A file stream takes a folder or a pattern, so a lone file is named as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.parquet(path))
+    # By default Spark would skip a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return nan_to_null(reader.schema(ddl(TABLES[table])).parquet(path))

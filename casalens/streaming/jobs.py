@@ -8,19 +8,17 @@ change that result, and no row is too late.
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import read_homes
-from casalens.cleaning.rules import usable
-from casalens.functions.listing import IS_ACTIVE, is_known
-from casalens.functions.sql import literal
+from casalens.functions.listing import is_known
 from casalens.operators.reports import summarize
 from casalens.pricing import flags, requests
-from casalens.pricing.boosted import ESTIMATE
 from casalens.pricing.features import PHYSICAL, TARGET
 from casalens.sources.csv_records import ACCEPTED, HEADER, QUARANTINED, classify, parse
 from casalens.sources.store import Store
 from casalens.sources.tables import read_listings, stream_table
 from casalens.streaming.monitors import track_daily_quality, track_supply
 from casalens.streaming.republications import exported_originals, track_republications
-from casalens.streaming.sinks import append_once
+from casalens.streaming.sinks import append_all
+from casalens.streaming.valuation import answer_requests, raise_alerts
 
 
 def stream_ingest_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -36,7 +34,7 @@ def stream_ingest_csv(spark: SparkSession, source: str, output: str | None = Non
     )
     store = Store(spark, output)
     accounts = summarize(
-        append_once(kept, store, "landed_records", partition_by=["status"]),
+        append_all(kept, store, "landed_records", partition_by=["status"]),
         ["file_name"],
         records="count(*)",
         headers=f"count_if(status = '{HEADER}')",
@@ -72,27 +70,15 @@ def stream_price_alerts(spark: SparkSession, source: str, output: str | None = N
     rates = store.read_or_write(
         "city_rates", lambda: flags.city_rates(read_homes(spark, source, "ciudad").where(is_known("ciudad")))
     )
-    offers = usable(updates).where(IS_ACTIVE)
-    priced = offers.selectExpr("update_id", "id", "l3 AS ciudad", "area", f"price / 1e6 AS {TARGET}")
-    flagged = flags.flag_by_city_rate(priced, rates, spread_by="update_id")
-    alerts = flagged.where(f"estado_precio <> {literal(flags.NEAR)}").dropDuplicates(["update_id"])
-    columns = ("update_id", "id", ESTIMATE, "diferencia_pct", "estado_precio")
-    return append_once(alerts.select(*columns), store, "price_alerts")
+    return raise_alerts(updates, rates, store)
 
 
 def stream_score_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer each request once with the stored model, and say how the seller's own price compares.
 
-    A model is trained only if `output` has none. Invalid requests are set aside in the partition
-    `valid=false` of `price_answers`.
+    A model is trained only if `output` has none. Invalid requests are set aside in a table of their own.
     """
     submitted, store = stream_table(spark, source, "price_requests"), Store(spark, output)
     if not store.current(requests.MODEL):
         requests.publish_model(store, read_homes(spark, source, "ciudad", *PHYSICAL, TARGET))
-    suggested = requests.suggest_prices(submitted.dropDuplicates(["request_id"]), requests.load_model(store))
-    compared = flags.with_flags(
-        suggested.selectExpr("*", "asking_price / 1e6 AS asking_millions"), price="asking_millions"
-    )
-    columns = ("request_id", "asking_millions", ESTIMATE, "estado_precio")
-    answers = append_once(compared.select(*columns, *requests.DESCRIBED, "valid"), store, "price_answers", ["valid"])
-    return answers.where("valid").select(*columns)
+    return answer_requests(submitted, requests.load_model(store), store)

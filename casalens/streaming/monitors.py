@@ -8,7 +8,7 @@ from casalens.functions.listing import COVERED_OVER_TOTAL, HAS_AREA, IS_ACTIVE,
 from casalens.operators.reports import summarize
 from casalens.scope import HOME_SALES, Scope
 from casalens.sources.store import Store
-from casalens.streaming.sinks import KeyedTable
+from casalens.streaming.sinks import KeyedTable, OnceTable, within_span
 
 # The UTC day of an update, whatever the session's time zone.
 _DAY = "date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))"
@@ -36,11 +36,16 @@ def track_daily_quality(updates: DataFrame, store: Store, scope: Scope = HOME_SA
         "update_id", f"{_DAY} AS day", *(f"{found} AS is_{name}" for name, found in faults.items())
     )
     counts = {"updates": "count(*)", **{name: f"count_if(is_{name})" for name in faults}}
-    daily = summarize(marked.dropDuplicates(["update_id"]), ["day"], **counts)
+    seen = OnceTable(store, "update_log", dict(marked.dtypes), "update_id")
+
+    def recount_days(batch: DataFrame) -> DataFrame:
+        arrived = seen.add(batch)
+        return summarize(within_span(seen.entries(), arrived, "day"), ["day"], **counts)
+
     # A day's total only ever grows, so its largest is its newest.
     columns = {"day": "DATE", **dict.fromkeys(counts, "BIGINT")}
     log = KeyedTable(store, "daily_quality_log", columns, ["day"], "updates DESC")
-    return store.write("daily_quality", log.maintain(daily))
+    return store.write("daily_quality", log.maintain(marked, recount_days))
 
 
 def track_supply(updates: DataFrame, store: Store, scope: Scope = HOME_SALES) -> DataFrame:

@@ -47,7 +47,7 @@ def track_republications(
 
 def _verdicts(batch: DataFrame, exported: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's sightings with their original, and the stored ones whose original the batch displaces."""
-    arrived = materialize(batch)
+    arrived = materialize(batch.distinct())
     properties = materialize(first_per_key(arrived, PROPERTY_KEY, "update_id"))
 
     def touched(frame: DataFrame) -> DataFrame:

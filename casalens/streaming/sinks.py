@@ -1,84 +1,99 @@
-"""Two ways to end a stream in a table, both safe to stop and resume at any point.
+"""Ways to end a stream in a table, all safe to stop and resume at any point.
 
 A run takes whatever has arrived, in as many batches as needed, and then stops. Its progress is kept
 beside its tables, so the next run with the same output folder goes on from there.
+
+What a stream must remember lives in these tables, not in Spark's state store. No late row may be
+dropped, so there is no watermark that would ever let the store forget a key, and its de-duplication
+would send every copy of a much-repeated row to one task.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casalens.operators.dedup import first_per_key
-from casalens.operators.reports import constant_table
 from casalens.schema import ddl
+from casalens.sources.scratch import materialize
 from casalens.sources.store import Store
 
 COMPACT_EVERY = 20
 
-# No late row may be dropped, so no stream has a watermark, and state must not live on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those `settings` that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
 
 def _drain(writer: DataStreamWriter, store: Store, name: str) -> None:
-    """Process all input that is available now."""
-    with _defaults(store.spark, _STATE_SETTINGS):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{store.folder}/progress/{name}")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{store.folder}/progress/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_once(stream: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def for_each_batch(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]) -> None:
+    """Call `handle` on every batch not yet processed under `name`. After a stop, the last may come again."""
+    _drain(stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), store, name)
+
+
+def append_all(stream: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the stream's rows, exactly once, to the Parquet table `name`, and return the whole table."""
     path = store.open_for_appends(name)
     _drain(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), store, name)
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
+def within_span(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of `table` between the least and greatest `column` of `batch`; other row groups are skipped."""
+    low, high = batch.selectExpr(f"min({column})", f"max({column})").first()
+    return table.where(F.col(column).between(low, high))
+
+
+@dataclass(frozen=True)
+class _Table:
+    store: Store
+    name: str
+    columns: dict[str, str]
+
+    @property
+    def path(self) -> str:
+        return self.store.open_for_appends(self.name)
+
+    def entries(self) -> DataFrame:
+        """All stored rows."""
+        return self.store.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
+
+
+@dataclass(frozen=True)
+class OnceTable(_Table):
+    """A table that takes each `key` once, however often it is delivered or replayed."""
+
+    key: str
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Append those `rows` whose key is new, and return all of them without their exact copies.
+
+        Keys are issued in ascending order, so only the recent part of the table has to be searched.
+        """
+        distinct = materialize(rows.select(*self.columns).distinct())
+        new = distinct.join(within_span(self.entries(), distinct, self.key), self.key, "left_anti")
+        # A folder per attempt keeps what a stopped one left unfinished out of the next one's commit.
+        new.write.parquet(f"{self.path}/attempt={uuid.uuid4()}")
+        return distinct
+
+
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(_Table):
     """A table with one current row per key: the one that comes first in the SQL order `newest_first`.
 
     A batch appends only its own rows. Replaying it, whole or in part, adds copies that change
     nothing, and so does an outdated row. Every `COMPACT_EVERY` batches the losers are left behind.
     """
 
-    store: Store
-    name: str
-    columns: dict[str, str]
     keys: Sequence[str]
     newest_first: str
 
-    def entries(self) -> DataFrame:
-        """All stored rows, outdated ones included."""
-        path, spark = self.store.current(self.name), self.store.spark
-        if path is None:
-            return constant_table(spark, [], self.columns)
-        return spark.read.schema(ddl(self.columns)).parquet(path)
-
     def current(self) -> DataFrame:
         """The current row of each key."""
         return self._winners(self.entries())
@@ -90,12 +105,12 @@ class KeyedTable:
 
         def record(batch: DataFrame, number: int) -> None:
             rows = rows_of(batch).select(*self.columns)
-            if number % COMPACT_EVERY == 0:
-                self.store.write(self.name, self._winners(rows.unionByName(self.entries())))
+            if (number + 1) % COMPACT_EVERY:
+                self._winners(rows).write.mode("append").parquet(self.path)
             else:
-                self._winners(rows).write.mode("append").parquet(self.store.require(self.name))
+                self.store.write(self.name, self._winners(rows.unionByName(self.entries())))
 
-        _drain(stream.writeStream.outputMode("update").foreachBatch(record), self.store, self.name)
+        _drain(stream.writeStream.foreachBatch(record), self.store, self.name)
         return self.current()
 
     def _winners(self, rows: DataFrame) -> DataFrame:

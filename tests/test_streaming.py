@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, ordered, stopped and replayed."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -49,7 +50,7 @@ def test_restarts_and_replays_lose_and_double_nothing(spark, odd, tmp_path, monk
     streamed, kept = STREAMS[name]
     expected.assert_same(run_in_pieces(spark, job, streamed, tmp_path), wanted)
     expected.assert_same(job(spark, str(tmp_path), f"{tmp_path}/out"), wanted)
-    expected.assert_same(Store(spark, f"{tmp_path}/out").read(kept), wanted)
+    expected.assert_same(Store(spark, f"{tmp_path}/out").read(kept).select(wanted.column_names), wanted)
 
 
 def test_streamed_records_equal_the_batch_ingestion(spark, odd, tmp_path):
@@ -65,6 +66,24 @@ def test_days_are_utc_in_any_session(spark, odd, configure):
     expected.assert_same(jobs.stream_quality_daily(spark, odd), expected.result(odd, "stream_quality_daily"))
 
 
+def test_file_with_an_old_date_is_still_read(spark, tmp_path):
+    folder = tmp_path / "with a space"
+    source = write_source(folder, listing_updates=[update(1)])
+    jobs.stream_current_supply(spark, source, f"{folder}/out")
+    deliver(folder, "listing_updates", [update(2)])
+    os.utime(folder / "listing_updates.parquet" / "part-1.parquet", (1e9, 1e9))
+    assert jobs.stream_current_supply(spark, source, f"{folder}/out").first().on_offer == 2
+
+
+def test_keys_of_a_half_committed_batch_are_not_appended_again(spark, tmp_path):
+    table = sinks.OnceTable(Store(spark, str(tmp_path)), "numbers", {"id": "BIGINT"}, "id")
+    table.add(spark.range(0, 100, 2))
+    for _ in range(2):
+        table.add(spark.range(300).selectExpr("id % 100 AS id"))
+    table.add(spark.range(0))
+    assert sorted(row.id for row in table.entries().collect()) == list(range(100))
+
+
 def test_late_original_corrects_earlier_verdicts(spark, tmp_path):
     def republications() -> dict[int, str]:
         found = jobs.stream_republications(spark, str(tmp_path), f"{tmp_path}/out").collect()
@@ -88,5 +107,5 @@ def test_streamed_answers_equal_those_of_the_stored_model(spark, odd, tmp_path):
         else:
             ratio = row.asking_millions / row.precio_estimado
             assert row.estado_precio == (flags.BELOW if ratio < 0.85 else flags.ABOVE if ratio > 1.15 else flags.NEAR)
-    set_aside = Store(spark, f"{tmp_path}/out").read("price_answers").where("valid = 'false'").collect()
+    set_aside = Store(spark, f"{tmp_path}/out").read("invalid_requests").collect()
     assert sorted(row.request_id for row in set_aside) == sorted(row.request_id for row in suggested if not row.valid)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casalens.sources import files
+from casalens.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 1024
+ROWS_PER_SALT = 50_000
+MOST_HEAVY_KEYS = 100_000
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,15 +26,29 @@ def lookup(
 ) -> DataFrame:
     """Add to `facts` the columns of a stored `table` that has one row per key.
 
-    The table is measured, and broadcast up to `BROADCAST_BYTES`. Beyond that the facts are salted by
-    a hash of `spread_by`, which should differ among the rows of one key, and a table row is repeated
-    for each salt that its key uses.
+    The table is measured, and broadcast up to `BROADCAST_BYTES`. Beyond that it is a `salted_join`.
     """
     if _fits_broadcast(table):
         return join_nulls_equal(facts, F.broadcast(table), keys, how)
-    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALTS})) AS _salt")
-    copies = join_nulls_equal(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
-    return join_nulls_equal(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted_join(facts, table, keys, spread_by, how)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join to a `table` with one row per key, in which only the keys measured as heavy are split.
+
+    A key gets one salt for every `ROWS_PER_SALT` facts, and its table row is repeated for each. Facts are
+    dealt by a hash of `spread_by`, which should differ among the rows of one key. Only the `MOST_HEAVY_KEYS`
+    heaviest keys are split, which bounds their broadcast; any other key holds less than that part of the facts.
+    """
+    counts = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    heavy = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_HEAVY_KEYS)))
+    salts = "coalesce(_salts, 1)"
+    salted = join_nulls_equal(facts, heavy, keys, "left").selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
+    copies = join_nulls_equal(table, heavy, keys, "left").selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+    joined = join_nulls_equal(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

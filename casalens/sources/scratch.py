@@ -1,7 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.sources import files
@@ -10,14 +8,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. A single-machine session without it uses its SQL warehouse."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="casalens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -27,13 +27,13 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(values)])]
 
 
-def sliced_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def sliced_udf(compute: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that calls `compute` on `slices` of its first argument, so memory follows the slice."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in slices(columns[0]):
+            for rows in slices(columns[0], limit):
                 yield compute(*(column[rows] for column in columns))
 
     return F.arrow_udf(run, returns)

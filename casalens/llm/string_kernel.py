@@ -1,7 +1,10 @@
 """The gap-weighted subsequence kernel on words (Lodhi et al., 2002), and its Nyström approximation."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow.compute as pc
 from casalens.llm.batches import expand, offsets, run_starts, scramble, sum_by
 
 # An occurrence is packed into 63 bits: its word's place in the block, the hash of its letters, and its gaps.
-_WORD_BITS, _KEY_BITS, _GAP_BITS = 10, 50, 3
+_WORD_BITS, _KEY_BITS, _GAP_BITS = 9, 50, 3
 _BLOCK = 2**_WORD_BITS
 
 
@@ -42,29 +45,40 @@ class SubsequenceKernel:
 
     def embed(self, words: pa.Array) -> Subsequences:
         """The words as vectors whose dot products are the kernel."""
-        blocks = [self._embed_block(words[first : first + _BLOCK], first) for first in range(0, len(words) or 1, _BLOCK)]
+        blocks = [block._replace(words=block.words + places.start) for places, block in self.in_blocks(words)]
         return Subsequences(*map(np.concatenate, zip(*blocks)))
 
-    def _embed_block(self, words: pa.Array, first_word: int) -> Subsequences:
-        edged = "".join(f" {word} " for word in words.to_pylist())
+    def in_blocks(self, words: pa.Array) -> Iterator[tuple[slice, Subsequences]]:
+        """`embed` for a bounded number of words at a time, each block with its place among the `words`."""
+        for first in range(0, len(words) or 1, _BLOCK):
+            places = slice(first, min(first + _BLOCK, len(words)))
+            yield places, self._embed_block(words[places])
+
+    def _embed_block(self, words: pa.Array) -> Subsequences:
+        edged = "  ".join(["", *words.to_numpy(zero_copy_only=False), ""])[1:-1]
         characters = np.frombuffer(edged.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        owners, _ = expand(pc.utf8_length(words).to_numpy() + 2)
-        hashed = [scramble(characters * self.order + place) >> 64 - _KEY_BITS << _GAP_BITS for place in range(self.order)]
+        lengths = pc.utf8_length(words).to_numpy() + 2
+        owners, places = expand(lengths)
+        room = lengths[owners] - places
+        hashed = [scramble(characters * self.order + at) >> 64 - _KEY_BITS << _GAP_BITS for at in range(self.order)]
         leading = hashed[0] | owners.view(np.uint64) << _KEY_BITS + _GAP_BITS
         occurrences = []
-        for steps in combinations(range(1, self.order + self.max_gaps), self.order - 1):
-            fitting = max(len(characters) - steps[-1], 0)
-            packed = leading[:fitting] | steps[-1] + 1 - self.order
-            for later, step in zip(hashed[1:], steps):
-                packed ^= later[step : step + fitting]
-            occurrences.append(packed[owners[:fitting] == owners[steps[-1] :]])
-        packed = np.sort(np.concatenate(occurrences)).view(np.int64)
-        firsts = np.flatnonzero(run_starts(packed >> _GAP_BITS))
-        values = np.add.reduceat((self.decay ** np.arange(2**_GAP_BITS))[packed & 2**_GAP_BITS - 1], firsts)
+        for gaps in range(self.max_gaps + 1):
+            last = self.order + gaps - 1
+            starts = np.flatnonzero(room > last)
+            ends = leading[starts] ^ hashed[-1][last:][starts] | gaps
+            for steps in combinations(range(1, last), self.order - 2):
+                occurrences.append(reduce(xor, (inner[step:][starts] for inner, step in zip(hashed[1:], steps)), ends))
+        packed = np.concatenate(occurrences).view(np.int64)
+        packed.sort()
+        is_first = run_starts(packed >> _GAP_BITS)
+        firsts = np.flatnonzero(is_first)
+        decayed = (self.decay ** np.arange(2**_GAP_BITS))[packed & 2**_GAP_BITS - 1]
+        values = sum_by(np.cumsum(is_first), decayed, len(firsts) + 1)[1:]
         entries = packed[firsts] >> _GAP_BITS
         owners = entries >> _KEY_BITS
         values /= np.sqrt(sum_by(owners, values**2, len(words)))[owners]
-        return Subsequences(owners + first_word, entries & 2**_KEY_BITS - 1, values)
+        return Subsequences(owners, entries & 2**_KEY_BITS - 1, values)
 
 
 class Landmarks:
@@ -81,18 +95,22 @@ class Landmarks:
         self._postings = Subsequences(*(part[by_key] for part in embedded))
         keys, self._counts = np.unique(embedded.keys, return_counts=True)
         self._keys, self._firsts = pd.Index(keys), offsets(self._counts)
+        # Most subsequences are in no landmark, and a look at their low bits is enough to tell.
+        self._key_filter = np.bincount(keys % 2**19, minlength=2**19) > 0
         spectrum, basis = np.linalg.eigh(self.similarities(words))
         spanned = spectrum > 1e-6
         self.whitening = basis[:, spanned] / np.sqrt(spectrum[spanned])
 
-    def similarities(self, words: pa.Array) -> np.ndarray:
-        """The kernel between each of `words` and each landmark."""
-        shared, slots = self._shared(words)
+    def similarities(self, words: pa.Array, groups: np.ndarray | None = None) -> np.ndarray:
+        """The kernel between each of `words` and each landmark; or its sum over each of the words' `groups`."""
+        groups = np.arange(len(words)) if groups is None else groups
+        shape = groups.max(initial=-1) + 1, len(self.words)
+        shared, slots = self._shared(self.kernel.embed(words))
         entries, numbers = expand(self._counts[slots])
         postings = self._firsts[slots][entries] + numbers
-        cells = shared.words[entries] * len(self.words) + self._postings.words[postings]
+        cells = (groups[shared.words] * len(self.words))[entries] + self._postings.words[postings]
         products = shared.values[entries] * self._postings.values[postings]
-        return sum_by(cells, products, len(words) * len(self.words)).reshape(len(words), len(self.words))
+        return sum_by(cells, products, np.prod(shape)).reshape(shape)
 
     def project(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """Each word's Nyström features times `weights`.
@@ -102,15 +120,13 @@ class Landmarks:
         weighted = (self.whitening @ weights)[self._postings.words] * self._postings.values
         folded = np.add.reduceat(weighted, self._firsts[:-1])
         projected = np.zeros(len(words))
-        for first in range(0, len(words), _BLOCK):
-            block = words[first : first + _BLOCK]
+        for places, block in self.kernel.in_blocks(words):
             shared, slots = self._shared(block)
-            projected[first : first + _BLOCK] = sum_by(shared.words, shared.values * folded[slots], len(block))
+            np.add.at(projected[places], shared.words, shared.values * folded[slots])
         return projected
 
-    def _shared(self, words: pa.Array) -> tuple[Subsequences, np.ndarray]:
-        """The subsequences of `words` that some landmark has too, and their places among the landmarks' keys."""
-        embedded = self.kernel.embed(words)
-        slots = self._keys.get_indexer(embedded.keys)
-        found = np.flatnonzero(slots >= 0)
-        return Subsequences(*(part[found] for part in embedded)), slots[found]
+    def _shared(self, embedded: Subsequences) -> tuple[Subsequences, np.ndarray]:
+        """The subsequences that some landmark has too, and their places among the landmarks' keys."""
+        likely = np.flatnonzero(self._key_filter[embedded.keys & len(self._key_filter) - 1])
+        slots = self._keys.get_indexer(embedded.keys[likely])
+        return Subsequences(*(part[likely[slots >= 0]] for part in embedded)), slots[slots >= 0]

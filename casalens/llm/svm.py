@@ -15,6 +15,8 @@ from casalens.sources.scratch import materialize
 Example = tuple[np.ndarray | slice, np.ndarray]
 
 SCORE_STEEPNESS = 4.0
+TOLERANCE = 0.02
+EPOCHS_PER_FULL_PASS = 8
 
 
 @dataclass(frozen=True)
@@ -47,20 +49,21 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
 
 
 def fit_hinge(
-    examples: Sequence[Example], labels: np.ndarray, n_features: int, cost: float, max_epochs: int = 40
+    examples: Sequence[Example], labels: np.ndarray, n_features: int, cost: float, max_epochs: int = 64
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept that minimise half their squared length plus `cost` times the summed hinge loss.
 
     This is dual coordinate descent (Hsieh et al., 2008): each step sets one example's multiplier to its best
-    value between 0 and `cost`. It ends once no example breaks the optimality conditions by over 0.01.
+    value between 0 and `cost`. Between full passes only the examples that last moved are visited, and it ends when a
+    full pass finds the optimality conditions met to within `TOLERANCE`.
     """
     signs = np.where(labels == 1, 1.0, -1.0).tolist()
     curvatures = [float(values @ values) + 1 for _, values in examples]
     multipliers, weights, intercept = [0.0] * len(signs), np.zeros(n_features), 0.0
-    order = np.random.default_rng(0)
-    for _ in range(max_epochs):
-        worst = 0.0
-        for row in order.permutation(len(signs)).tolist():
+    random, active = np.random.default_rng(0), range(len(signs))
+    for epoch in range(max_epochs):
+        moved, worst = [], 0.0
+        for row in random.permutation(active).tolist():
             columns, values = examples[row]
             gradient = signs[row] * (float(weights[columns] @ values) + intercept) - 1
             best = min(max(multipliers[row] - gradient / curvatures[row], 0.0), cost)
@@ -69,8 +72,10 @@ def fit_hinge(
                 weights[columns] += step * values
                 intercept += step
                 multipliers[row], worst = best, max(worst, abs(gradient))
-        if worst < 0.01:
+                moved.append(row)
+        if worst < TOLERANCE and len(active) == len(signs):
             break
+        active = moved if worst >= TOLERANCE and (epoch + 1) % EPOCHS_PER_FULL_PASS else range(len(signs))
     return weights, intercept
 
 

@@ -1,14 +1,16 @@
 """Toxicity by a support vector machine on sentences, with a string kernel that sees through altered spellings.
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of distinct words, approximated
-with Nyström landmarks. A text is as toxic as its worst sentence, however long it is.
+with Nyström landmarks. A text's margin is the mean of two: that of its worst sentence, so length hides nothing, and
+that of a linear verdict on its few worst, which tells repeated insults from a chance look-alike.
 
 Labels may be given to single sentences or to whole documents. Every sentence of a clean text is a clean example.
-A toxic text lends its label to the sentence that the model so far finds worst (Andrews et al., "Support Vector
-Machines for Multiple-Instance Learning", 2002).
+A toxic text lends its label to the sentences that the model so far finds worst (Andrews et al., "Support Vector
+Machines for Multiple-Instance Learning", 2002). Their worst word, with a letter inserted, is one more example.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,10 @@ from casalens.llm.svm import SampleBound, fit_hinge, to_score, training_sample
 
 SENTENCE_WORDS = 24
 MIN_SPELLED_LETTERS = 4
+WORST_SENTENCES = 3
+EVIDENCE_SLOTS = 2**21
+# The kernel is evaluated once per distinct word of a slice, so large slices pay.
+SCORING_SLICE_BYTES = 2**24
 
 
 @dataclass(frozen=True)
@@ -60,31 +66,39 @@ class Sentences(NamedTuple):
         """For each sentence, the sum over its words of a value given per vocabulary entry."""
         return sum_by(self.owners, values[self.words], len(self.texts))
 
-    def worst(self, margins: np.ndarray) -> np.ndarray:
-        """For each text that has sentences, the first one with the highest margin."""
+    def worst(self, margins: np.ndarray) -> list[np.ndarray]:
+        """The sentence of each text with the highest margin, then each text's second, up to `WORST_SENTENCES`."""
         ranked = np.lexsort((-margins, self.texts))
-        return ranked[run_starts(self.texts[ranked])]
+        _, places = expand(np.bincount(self.texts))
+        return [ranked[places == place] for place in range(WORST_SENTENCES)]
 
-    def spelled(self, chosen: np.ndarray) -> list[tuple[str, ...]]:
-        """The sorted words of the `chosen` sentences."""
-        bounds = zip(np.searchsorted(self.owners, chosen), np.searchsorted(self.owners, chosen + 1))
-        return [tuple(sorted(self.vocabulary.take(self.words[start:stop]).to_pylist())) for start, stop in bounds]
+    def worst_margins(self, word_margins: np.ndarray, n_texts: int) -> np.ndarray:
+        """One row per text with the margins of its `worst` sentences; a missing one counts as having no words."""
+        margins = self.total(word_margins)
+        return np.column_stack([sum_by(self.texts[chosen], margins[chosen], n_texts) for chosen in self.worst(margins)])
+
+    def spelled(self, chosen: np.ndarray, word_margins: np.ndarray) -> list[tuple[str, ...]]:
+        """The words of the `chosen` sentences, worst first."""
+        starts, stops = np.searchsorted(self.owners, np.array([chosen, chosen + 1], self.owners.dtype))
+        owners, numbers = expand(stops - starts)
+        words = self.words[starts[owners] + numbers]
+        ordered = self.vocabulary.take(words[np.lexsort((-word_margins[words], owners))])
+        return list(map(tuple, pa.LargeListArray.from_arrays(offsets(stops - starts), ordered).to_pylist()))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear decision on the Nyström features of a sentence."""
+    """`weights` on the Nyström features of a sentence, and a linear verdict on the margins of a text's worst ones."""
 
     landmarks: Landmarks
     weights: np.ndarray
+    pooling: np.ndarray
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The score of each text's worst sentence; without any, that of a sentence with no words."""
-        sentences = split_sentences(texts)
-        margins = sentences.total(self.landmarks.project(sentences.vocabulary, self.weights))
-        worst = sentences.worst(margins)
-        return to_score(sum_by(sentences.texts[worst], margins[worst], len(texts)) + self.intercept)
+        sentences = _split_in_slices(texts)
+        worst = sentences.worst_margins(self.landmarks.project(sentences.vocabulary, self.weights), len(texts))
+        return to_score((worst * self.pooling).sum(axis=1) + self.intercept)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
@@ -101,29 +115,31 @@ def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
     Only the text counts, so repeated rows score alike and other columns don't matter, whatever their names or nulls.
     Null and empty texts score as a sentence without words does, which is low. An empty table stays empty.
     """
-    return sliced_udf(lambda texts: pa.array(model.scores(texts)), "double")(text)
+    return sliced_udf(lambda texts: pa.array(model.scores(texts)), "double", SCORING_SLICE_BYTES)(text)
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Fit on labelled texts that are held in memory."""
     if len(set(labels)) < 2:
-        return ToxicityModel(Landmarks(training.kernel, pa.array([], pa.string())), np.zeros(0), 0.0)
+        return ToxicityModel(Landmarks(training.kernel, pa.array([], pa.string())), np.zeros(0), np.zeros(WORST_SENTENCES), 0.0)
     sentences = _split_in_slices(texts)
-    evidence, spread = _word_statistics(sentences, labels)
-    telling = np.argsort(-evidence, kind="stable")[: training.landmarks // 2]
-    landmarks = _choose_landmarks(sentences.vocabulary, telling, spread, training)
+    word_margins = _evidence(sentences, labels, training.kernel)
+    landmarks = _choose_landmarks(sentences, labels, word_margins, training)
 
-    word_margins, clean = evidence**4, {}
+    random, clean = np.random.default_rng(0), {}
     for _ in range(training.refits):
-        worst = sentences.worst(sentences.total(word_margins))
-        is_toxic = labels[sentences.texts[worst]] == 1
-        clean |= dict.fromkeys(sentences.spelled(worst[~is_toxic]))
-        toxic = [sentence for sentence in dict.fromkeys(sentences.spelled(worst[is_toxic])) if sentence not in clean]
-        examples = [(slice(None), row) for row in _features(landmarks, [*clean, *toxic])]
+        hardest, toxic = _label_sentences(sentences, labels, word_margins)
+        clean |= {frozenset(sentence): sentence for sentence in hardest}
+        toxic = [sentence for sentence in dict.fromkeys(toxic) if frozenset(sentence) not in clean]
+        toxic += [(_misspelt(sentence[0], random),) for sentence in toxic]
+        examples = [(slice(None), row) for row in _features(landmarks, [*clean.values(), *toxic])]
         classes = np.repeat([0, 1], [len(clean), len(toxic)])
         weights, intercept = fit_hinge(examples, classes, landmarks.whitening.shape[1], training.cost)
         word_margins = landmarks.project(sentences.vocabulary, weights)
-    return ToxicityModel(landmarks, weights, intercept)
+    documents = [(slice(None), row) for row in sentences.worst_margins(word_margins, len(texts))]
+    pooling, pooled_intercept = fit_hinge(documents, labels, WORST_SENTENCES, training.cost)
+    worst_alone = np.eye(WORST_SENTENCES)[0]
+    return ToxicityModel(landmarks, weights, (worst_alone + pooling) / 2, (intercept + pooled_intercept) / 2)
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -177,22 +193,48 @@ def _split_in_slices(texts: pa.Array) -> Sentences:
     )
 
 
-def _word_statistics(sentences: Sentences, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per word: how strongly its presence points to a toxic text, and how many clean texts hold it."""
+def _evidence(sentences: Sentences, labels: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
+    """A first guess at each word's part in toxicity: how much likelier toxic texts are to hold its subsequences."""
     pairs = sorted_distinct(sentences.texts[sentences.owners] << 32 | sentences.words)
     is_toxic = (labels == 1)[pairs >> 32]
-    toxic, clean = (np.bincount(pairs[side] & 0xFFFFFFFF, minlength=len(sentences.vocabulary)) for side in (is_toxic, ~is_toxic))
-    prior = (toxic.sum() + 1) / (len(pairs) + 2)
-    log_odds_gain = np.log((toxic + prior) / (clean + 1 - prior) * (1 - prior) / prior)
-    return np.maximum(log_odds_gain, 0) * np.log1p(toxic), clean
-
-
-def _choose_landmarks(vocabulary: pa.Array, telling: np.ndarray, spread: np.ndarray, training: ToxicityTraining) -> Landmarks:
-    """The `telling` words, and as many widespread clean words that resemble them and must be told apart."""
-    suspects = Landmarks(training.kernel, vocabulary.take(telling))
-    likeness = suspects.project(vocabulary, suspects.whitening.sum(axis=0))
-    confusable = np.argsort(-likeness * np.log1p(spread), kind="stable")[: training.landmarks - len(telling)]
-    return Landmarks(training.kernel, vocabulary.take(np.union1d(telling, confusable)))
+    holders = [np.bincount(pairs[side] & 0xFFFFFFFF, minlength=len(sentences.vocabulary)) for side in (~is_toxic, is_toxic)]
+    clean, toxic = tallies = np.zeros((2, EVIDENCE_SLOTS))
+    for places, block in kernel.in_blocks(sentences.vocabulary):
+        for tally, counts in zip(tallies, holders):
+            np.add.at(tally, block.keys % EVIDENCE_SLOTS, counts[places][block.words].astype(float))
+    expected = (clean + 1) * (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
+    surprise = np.log(np.maximum(toxic / (expected + 1), 1)) ** 2
+    evidence = np.zeros(len(sentences.vocabulary))
+    for places, block in kernel.in_blocks(sentences.vocabulary):
+        np.add.at(evidence[places], block.words, block.values**2 * surprise[block.keys % EVIDENCE_SLOTS])
+    # Squaring lets one telling word outweigh a sentence of slightly suspect ones.
+    return evidence**2
+
+
+def _choose_landmarks(
+    sentences: Sentences, labels: np.ndarray, evidence: np.ndarray, training: ToxicityTraining
+) -> Landmarks:
+    """The most suspect words of toxic texts, and as many of clean texts, which the model has to tell from them."""
+    is_toxic = (labels == 1)[sentences.texts][sentences.owners]
+    uses = (np.bincount(sentences.words[side], minlength=len(evidence)) for side in (~is_toxic, is_toxic))
+    chosen = (np.argsort(-evidence * np.log1p(count), kind="stable")[: training.landmarks // 2] for count in uses)
+    return Landmarks(training.kernel, sentences.vocabulary.take(np.union1d(*chosen)))
+
+
+def _label_sentences(sentences: Sentences, labels: np.ndarray, word_margins: np.ndarray) -> tuple[list, list]:
+    """The worst sentence of each clean text; and of each toxic text, with a few more if hardly a clean one is as bad."""
+    margins, is_toxic = sentences.total(word_margins), (labels == 1)[sentences.texts]
+    worst, *following = sentences.worst(margins)
+    further = np.concatenate(following)
+    clean = worst[~is_toxic[worst]]
+    bar = np.quantile(margins[clean], 0.99) if len(clean) else -np.inf
+    toxic = np.union1d(worst, further[margins[further] > bar])
+    return sentences.spelled(clean, word_margins), sentences.spelled(toxic[is_toxic[toxic]], word_margins)
+
+
+def _misspelt(word: str, random: np.random.Generator) -> str:
+    place = random.integers(len(word) + 1)
+    return word[:place] + ascii_lowercase[random.integers(len(ascii_lowercase))] + word[place:]
 
 
 def _features(landmarks: Landmarks, sentences: list[tuple[str, ...]], step: int = 256) -> np.ndarray:
@@ -200,6 +242,6 @@ def _features(landmarks: Landmarks, sentences: list[tuple[str, ...]], step: int
     features = np.empty((len(sentences), landmarks.whitening.shape[1]), np.float32)
     for first in range(0, len(sentences), step):
         block = pa.array(sentences[first : first + step], pa.list_(pa.string()))
-        summed = np.add.reduceat(landmarks.similarities(block.flatten()), block.offsets.to_numpy()[:-1])
+        summed = landmarks.similarities(block.flatten(), pc.list_parent_indices(block).to_numpy())
         features[first : first + step] = summed @ landmarks.whitening
     return features

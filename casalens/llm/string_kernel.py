@@ -101,16 +101,19 @@ class Landmarks:
         spanned = spectrum > 1e-6
         self.whitening = basis[:, spanned] / np.sqrt(spectrum[spanned])
 
-    def similarities(self, words: pa.Array, groups: np.ndarray | None = None) -> np.ndarray:
-        """The kernel between each of `words` and each landmark; or its sum over each of the words' `groups`."""
-        groups = np.arange(len(words)) if groups is None else groups
-        shape = groups.max(initial=-1) + 1, len(self.words)
+    def similarities(self, words: pa.Array) -> np.ndarray:
+        """The kernel between each of `words` and each landmark."""
         shared, slots = self._shared(self.kernel.embed(words))
         entries, numbers = expand(self._counts[slots])
         postings = self._firsts[slots][entries] + numbers
-        cells = (groups[shared.words] * len(self.words))[entries] + self._postings.words[postings]
+        cells = shared.words[entries] * len(self.words) + self._postings.words[postings]
         products = shared.values[entries] * self._postings.values[postings]
-        return sum_by(cells, products, np.prod(shape)).reshape(shape)
+        return sum_by(cells, products, len(words) * len(self.words)).reshape(len(words), len(self.words))
+
+    def features(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The Nyström features of each word."""
+        for first in range(0, len(words), _BLOCK):
+            yield from (self.similarities(words[first : first + _BLOCK]) @ self.whitening).astype(np.float32)
 
     def project(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """Each word's Nyström features times `weights`.

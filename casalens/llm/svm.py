@@ -49,15 +49,16 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
 
 
 def fit_hinge(
-    examples: Sequence[Example], labels: np.ndarray, n_features: int, cost: float, max_epochs: int = 64
+    examples: Sequence[Example], labels: np.ndarray, n_features: int, cost: float | np.ndarray, max_epochs: int = 64
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept that minimise half their squared length plus `cost` times the summed hinge loss.
+    """Weights and intercept that minimise half their squared length plus each hinge loss times its `cost`.
 
     This is dual coordinate descent (Hsieh et al., 2008): each step sets one example's multiplier to its best
     value between 0 and `cost`. Between full passes only the examples that last moved are visited, and it ends when a
     full pass finds the optimality conditions met to within `TOLERANCE`.
     """
     signs = np.where(labels == 1, 1.0, -1.0).tolist()
+    costs = np.broadcast_to(cost, len(signs)).tolist()
     curvatures = [float(values @ values) + 1 for _, values in examples]
     multipliers, weights, intercept = [0.0] * len(signs), np.zeros(n_features), 0.0
     random, active = np.random.default_rng(0), range(len(signs))
@@ -66,7 +67,7 @@ def fit_hinge(
         for row in random.permutation(active).tolist():
             columns, values = examples[row]
             gradient = signs[row] * (float(weights[columns] @ values) + intercept) - 1
-            best = min(max(multipliers[row] - gradient / curvatures[row], 0.0), cost)
+            best = min(max(multipliers[row] - gradient / curvatures[row], 0.0), costs[row])
             if best != multipliers[row]:
                 step = (best - multipliers[row]) * signs[row]
                 weights[columns] += step * values

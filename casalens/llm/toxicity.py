@@ -1,40 +1,31 @@
 """Toxicity by a support vector machine on sentences, with a string kernel that sees through altered spellings.
 
-The kernel of two sentences is the sum of the subsequence kernel over their pairs of distinct words, approximated
-with Nyström landmarks. A text's margin is the mean of two: that of its worst sentence, so length hides nothing, and
-that of a linear verdict on its few worst, which tells repeated insults from a chance look-alike.
-
-Labels may be given to single sentences or to whole documents. Every sentence of a clean text is a clean example.
-A toxic text lends its label to the sentences that the model so far finds worst (Andrews et al., "Support Vector
-Machines for Multiple-Instance Learning", 2002). Their worst word, with a letter inserted, is one more example.
+The machine works on the subsequence kernel, approximated with Nyström landmarks. A sentence's margin is that of its
+worst word, so harmless words around an insult neither hide it nor add up to one. Training alternates between finding
+the worst word of every labelled sentence and refitting on those (Andrews et al., "Support Vector Machines for
+Multiple-Instance Learning", 2002). Each toxic word is also shown with letters inserted.
+
+Labels may be given to single sentences or to whole documents. Every sentence of a clean text is clean, and a toxic
+text lends its label to the sentences that the model so far finds worst. A text's margin is the mean of two: that of
+its worst sentence, and that of a linear verdict on its few worst, which tells repeated insults from a chance
+look-alike.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from string import ascii_lowercase
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from casalens.llm.batches import (
-    expand,
-    factorize,
-    offsets,
-    run_starts,
-    sliced_udf,
-    slices,
-    sorted_distinct,
-    split_words,
-    sum_by,
-)
+from casalens.llm.batches import expand, sliced_udf, sorted_distinct
+from casalens.llm.sentences import Sentences, split_sentences
 from casalens.llm.string_kernel import Landmarks, SubsequenceKernel
 from casalens.llm.svm import SampleBound, fit_hinge, to_score, training_sample
 
-SENTENCE_WORDS = 24
-MIN_SPELLED_LETTERS = 4
-WORST_SENTENCES = 3
+POOLED_SENTENCES = 3
+CLEAN_MARGIN = -1.0
 EVIDENCE_SLOTS = 2**21
 # The kernel is evaluated once per distinct word of a slice, so large slices pay.
 SCORING_SLICE_BYTES = 2**24
@@ -47,61 +38,31 @@ class ToxicityTraining:
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
     cost: float = 1.0
-    refits: int = 4
+    refits: int = 3
+    misspellings: int = 6
     sample: SampleBound = SampleBound()
 
 
-class Sentences(NamedTuple):
-    """Sentences as sets of words: sentence `owners[i]` has the word `vocabulary[words[i]]`.
-
-    `owners` ascends, and `texts` says which text each sentence is from.
-    """
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    owners: np.ndarray
-    texts: np.ndarray
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum over its words of a value given per vocabulary entry."""
-        return sum_by(self.owners, values[self.words], len(self.texts))
-
-    def worst(self, margins: np.ndarray) -> list[np.ndarray]:
-        """The sentence of each text with the highest margin, then each text's second, up to `WORST_SENTENCES`."""
-        ranked = np.lexsort((-margins, self.texts))
-        _, places = expand(np.bincount(self.texts))
-        return [ranked[places == place] for place in range(WORST_SENTENCES)]
-
-    def worst_margins(self, word_margins: np.ndarray, n_texts: int) -> np.ndarray:
-        """One row per text with the margins of its `worst` sentences; a missing one counts as having no words."""
-        margins = self.total(word_margins)
-        return np.column_stack([sum_by(self.texts[chosen], margins[chosen], n_texts) for chosen in self.worst(margins)])
-
-    def spelled(self, chosen: np.ndarray, word_margins: np.ndarray) -> list[tuple[str, ...]]:
-        """The words of the `chosen` sentences, worst first."""
-        starts, stops = np.searchsorted(self.owners, np.array([chosen, chosen + 1], self.owners.dtype))
-        owners, numbers = expand(stops - starts)
-        words = self.words[starts[owners] + numbers]
-        ordered = self.vocabulary.take(words[np.lexsort((-word_margins[words], owners))])
-        return list(map(tuple, pa.LargeListArray.from_arrays(offsets(stops - starts), ordered).to_pylist()))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`weights` on the Nyström features of a sentence, and a linear verdict on the margins of a text's worst ones."""
+    """A linear decision on Nyström features, and a linear verdict on the margins of a text's worst sentences."""
 
     landmarks: Landmarks
     weights: np.ndarray
-    pooling: np.ndarray
     intercept: float
+    pooling: np.ndarray
+    pooling_intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        sentences = _split_in_slices(texts)
-        worst = sentences.worst_margins(self.landmarks.project(sentences.vocabulary, self.weights), len(texts))
-        return to_score((worst * self.pooling).sum(axis=1) + self.intercept)
+        sentences = split_sentences(texts)
+        word_margins = self.landmarks.project(sentences.vocabulary, self.weights) + self.intercept
+        worst = _worst_margins(sentences, word_margins, len(texts))
+        return to_score((worst * self.pooling).sum(axis=1) + self.pooling_intercept)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
     """Fit on a sample, bounded by `training.sample`, of the `docs` that have a `label` (1: toxic) in `labels`.
 
     Unless both classes occur, nothing can be learnt and the model scores every text 0.5.
@@ -113,7 +74,7 @@ def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
     """A score from 0 to 1, higher the likelier it is that the whole `text`, of any length, is toxic.
 
     Only the text counts, so repeated rows score alike and other columns don't matter, whatever their names or nulls.
-    Null and empty texts score as a sentence without words does, which is low. An empty table stays empty.
+    Null and empty texts score as clean ones do. An empty table stays empty.
     """
     return sliced_udf(lambda texts: pa.array(model.scores(texts)), "double", SCORING_SLICE_BYTES)(text)
 
@@ -121,127 +82,90 @@ def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Fit on labelled texts that are held in memory."""
     if len(set(labels)) < 2:
-        return ToxicityModel(Landmarks(training.kernel, pa.array([], pa.string())), np.zeros(0), np.zeros(WORST_SENTENCES), 0.0)
-    sentences = _split_in_slices(texts)
-    word_margins = _evidence(sentences, labels, training.kernel)
-    landmarks = _choose_landmarks(sentences, labels, word_margins, training)
-
-    random, clean = np.random.default_rng(0), {}
-    for _ in range(training.refits):
-        hardest, toxic = _label_sentences(sentences, labels, word_margins)
-        clean |= {frozenset(sentence): sentence for sentence in hardest}
-        toxic = [sentence for sentence in dict.fromkeys(toxic) if frozenset(sentence) not in clean]
-        toxic += [(_misspelt(sentence[0], random),) for sentence in toxic]
-        examples = [(slice(None), row) for row in _features(landmarks, [*clean.values(), *toxic])]
-        classes = np.repeat([0, 1], [len(clean), len(toxic)])
-        weights, intercept = fit_hinge(examples, classes, landmarks.whitening.shape[1], training.cost)
-        word_margins = landmarks.project(sentences.vocabulary, weights)
-    documents = [(slice(None), row) for row in sentences.worst_margins(word_margins, len(texts))]
-    pooling, pooled_intercept = fit_hinge(documents, labels, WORST_SENTENCES, training.cost)
-    worst_alone = np.eye(WORST_SENTENCES)[0]
-    return ToxicityModel(landmarks, weights, (worst_alone + pooling) / 2, (intercept + pooled_intercept) / 2)
-
-
-def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut texts at line ends, closing punctuation and every `SENTENCE_WORDS` words.
-
-    Words are lower-cased and keep only their letters, and letters that are spelled out one by one form one word.
-    """
-    tokens = split_words(pc.replace_substring(texts, "\n", ". "))
-    closes = np.asarray(pc.match_substring_regex(tokens.vocabulary, "[.!?]$"))[tokens.ids]
-    letters = pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"\PL+", "")
-    letters, ids, standing = _join_spelled_out(letters, tokens.ids, tokens.rows)
-    vocabulary, renumbered = factorize(letters)
-    words, rows, closes = renumbered[ids[standing]], tokens.rows[standing], closes[standing]
-
-    opens = run_starts(rows)
-    opens[1:] |= closes[:-1]
-    _, places = expand(np.diff(np.flatnonzero(opens), append=len(opens)))
-    opens = places % SENTENCE_WORDS == 0
-    pairs = sorted_distinct(np.cumsum(opens) - 1 << 32 | words)
-    return Sentences(vocabulary, (pairs & 0xFFFFFFFF).astype(np.int32), (pairs >> 32).astype(np.int32), rows[opens])
-
-
-def _join_spelled_out(vocabulary: pa.Array, ids: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Put each long run of single letters, joined, in its last letter's place; also say which places still count."""
-    singles = np.flatnonzero((pc.utf8_length(vocabulary).to_numpy() == 1)[ids])
-    firsts = np.flatnonzero(run_starts(singles - np.arange(len(singles))) | run_starts(rows[singles]))
-    lengths = np.diff(firsts, append=len(singles))
-    long = lengths >= MIN_SPELLED_LETTERS
-    members, bounds = singles[long.repeat(lengths)], offsets(lengths[long])
-    runs = pa.LargeListArray.from_arrays(bounds, vocabulary.take(ids[members]))
-    lasts = members[bounds[1:] - 1]
-    replaced, standing = ids.copy(), np.ones(len(ids), bool)
-    replaced[lasts] = len(vocabulary) + np.arange(len(lasts))
-    standing[members] = False
-    standing[lasts] = True
-    return pa.concat_arrays([vocabulary, pc.binary_join(runs, pa.scalar("", vocabulary.type))]), replaced, standing
-
-
-def _split_in_slices(texts: pa.Array) -> Sentences:
-    """`split_sentences` for more text than should be split at once."""
-    ranges = slices(texts)
-    parts = [split_sentences(texts[rows]) for rows in ranges]
-    vocabulary, renumbered = factorize(pa.concat_arrays([part.vocabulary for part in parts]))
-    first_words = offsets([len(part.vocabulary) for part in parts]).tolist()
-    first_sentences = offsets([len(part.texts) for part in parts]).tolist()
-    return Sentences(
-        vocabulary,
-        np.concatenate([renumbered[part.words + first].astype(np.int32) for part, first in zip(parts, first_words)]),
-        np.concatenate([part.owners + first for part, first in zip(parts, first_sentences)]),
-        np.concatenate([part.texts + rows.start for part, rows in zip(parts, ranges)]),
-    )
-
-
-def _evidence(sentences: Sentences, labels: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
-    """A first guess at each word's part in toxicity: how much likelier toxic texts are to hold its subsequences."""
-    pairs = sorted_distinct(sentences.texts[sentences.owners] << 32 | sentences.words)
-    is_toxic = (labels == 1)[pairs >> 32]
-    holders = [np.bincount(pairs[side] & 0xFFFFFFFF, minlength=len(sentences.vocabulary)) for side in (~is_toxic, is_toxic)]
+        nothing = Landmarks(training.kernel, pa.array([], pa.string()))
+        return ToxicityModel(nothing, np.zeros(0), 0.0, np.zeros(POOLED_SENTENCES), 0.0)
+    sentences = split_sentences(texts)
+    holders = _count_holders(sentences, labels)
+    word_margins = _evidence(sentences.vocabulary, holders, training.kernel)
+    # The most suspect words of toxic texts are landmarks, and as many of clean texts, to be told apart from them.
+    suspects = np.argsort(-(word_margins**2) * np.log1p(holders), kind="stable")[:, : training.landmarks // 2]
+    landmarks = Landmarks(training.kernel, sentences.vocabulary.take(np.unique(suspects)))
+
+    is_toxic, hashes = (labels == 1)[sentences.texts], sentences.hashes()
+    clean = np.zeros(len(is_toxic), bool)
+    for refit in range(training.refits):
+        witnesses = sentences.highest_words(word_margins)
+        margins = word_margins[witnesses]
+        worst = _places(sentences.texts, margins) == 0
+        clean |= worst & ~is_toxic
+        # The first guesses have no scale of their own, so they are held against those of the clean texts.
+        bar = 0 if refit else np.quantile(np.append(margins[clean], 0), 0.99)
+        toxic = is_toxic & (worst | (margins > bar))
+        # A sentence that many near copies share counts once.
+        sides = [witnesses[side][np.unique(hashes[side], return_index=True)[1]] for side in (clean, toxic)]
+        weights, intercept = _fit_words(landmarks, *map(sentences.vocabulary.take, sides), training)
+        word_margins = landmarks.project(sentences.vocabulary, weights) + intercept
+
+    documents = [(slice(None), row) for row in _worst_margins(sentences, word_margins, len(texts))]
+    pooling, pooling_intercept = fit_hinge(documents, labels, POOLED_SENTENCES, training.cost)
+    worst_alone = np.eye(POOLED_SENTENCES)[0]
+    return ToxicityModel(landmarks, weights, intercept, (worst_alone + pooling) / 2, pooling_intercept / 2)
+
+
+def _places(texts: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Each sentence's place in its text by falling margin, from 0."""
+    places = np.empty(len(texts), np.int64)
+    places[np.lexsort((-margins, texts))] = expand(np.bincount(texts))[1]
+    return places
+
+
+def _worst_margins(sentences: Sentences, word_margins: np.ndarray, n_texts: int) -> np.ndarray:
+    """One row per text with the margins of its worst sentences; a missing one counts as clean."""
+    margins = np.maximum.reduceat(word_margins[sentences.words], sentences.starts)
+    places = _places(sentences.texts, margins)
+    pooled = np.flatnonzero(places < POOLED_SENTENCES)
+    worst = np.full((n_texts, POOLED_SENTENCES), CLEAN_MARGIN)
+    worst[sentences.texts[pooled], places[pooled]] = margins[pooled]
+    return worst
+
+
+def _count_holders(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
+    """For clean and for toxic texts, how many hold each word."""
+    size = len(sentences.vocabulary)
+    labelled_texts = sentences.texts * 2 + labels[sentences.texts]
+    pairs = sorted_distinct(labelled_texts.repeat(sentences.lengths()) * size + sentences.words)
+    return np.bincount(pairs % max(2 * size, 1), minlength=2 * size).reshape(2, size)
+
+
+def _evidence(vocabulary: pa.Array, holders: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
+    """A first guess at each word's margin: how much likelier toxic texts are to hold its subsequences."""
     clean, toxic = tallies = np.zeros((2, EVIDENCE_SLOTS))
-    for places, block in kernel.in_blocks(sentences.vocabulary):
-        for tally, counts in zip(tallies, holders):
-            np.add.at(tally, block.keys % EVIDENCE_SLOTS, counts[places][block.words].astype(float))
-    expected = (clean + 1) * (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
+    for places, block in kernel.in_blocks(vocabulary):
+        for tally, counts in zip(tallies, holders[:, places].astype(float)):
+            np.add.at(tally, block.keys & EVIDENCE_SLOTS - 1, counts[block.words])
+    expected = (clean + 1) * (holders[1].sum() + 1) / (holders[0].sum() + 1)
     surprise = np.log(np.maximum(toxic / (expected + 1), 1)) ** 2
-    evidence = np.zeros(len(sentences.vocabulary))
-    for places, block in kernel.in_blocks(sentences.vocabulary):
-        np.add.at(evidence[places], block.words, block.values**2 * surprise[block.keys % EVIDENCE_SLOTS])
-    # Squaring lets one telling word outweigh a sentence of slightly suspect ones.
-    return evidence**2
-
-
-def _choose_landmarks(
-    sentences: Sentences, labels: np.ndarray, evidence: np.ndarray, training: ToxicityTraining
-) -> Landmarks:
-    """The most suspect words of toxic texts, and as many of clean texts, which the model has to tell from them."""
-    is_toxic = (labels == 1)[sentences.texts][sentences.owners]
-    uses = (np.bincount(sentences.words[side], minlength=len(evidence)) for side in (~is_toxic, is_toxic))
-    chosen = (np.argsort(-evidence * np.log1p(count), kind="stable")[: training.landmarks // 2] for count in uses)
-    return Landmarks(training.kernel, sentences.vocabulary.take(np.union1d(*chosen)))
-
-
-def _label_sentences(sentences: Sentences, labels: np.ndarray, word_margins: np.ndarray) -> tuple[list, list]:
-    """The worst sentence of each clean text; and of each toxic text, with a few more if hardly a clean one is as bad."""
-    margins, is_toxic = sentences.total(word_margins), (labels == 1)[sentences.texts]
-    worst, *following = sentences.worst(margins)
-    further = np.concatenate(following)
-    clean = worst[~is_toxic[worst]]
-    bar = np.quantile(margins[clean], 0.99) if len(clean) else -np.inf
-    toxic = np.union1d(worst, further[margins[further] > bar])
-    return sentences.spelled(clean, word_margins), sentences.spelled(toxic[is_toxic[toxic]], word_margins)
-
-
-def _misspelt(word: str, random: np.random.Generator) -> str:
-    place = random.integers(len(word) + 1)
-    return word[:place] + ascii_lowercase[random.integers(len(ascii_lowercase))] + word[place:]
-
-
-def _features(landmarks: Landmarks, sentences: list[tuple[str, ...]], step: int = 256) -> np.ndarray:
-    """The Nyström features of sentences: the sums of those of their words."""
-    features = np.empty((len(sentences), landmarks.whitening.shape[1]), np.float32)
-    for first in range(0, len(sentences), step):
-        block = pa.array(sentences[first : first + step], pa.list_(pa.string()))
-        summed = landmarks.similarities(block.flatten(), pc.list_parent_indices(block).to_numpy())
-        features[first : first + step] = summed @ landmarks.whitening
-    return features
+    evidence = np.zeros(len(vocabulary))
+    for places, block in kernel.in_blocks(vocabulary):
+        np.add.at(evidence[places], block.words, block.values**2 * surprise[block.keys & EVIDENCE_SLOTS - 1])
+    return evidence
+
+
+def _fit_words(
+    landmarks: Landmarks, clean: pa.Array, toxic: pa.Array, training: ToxicityTraining
+) -> tuple[np.ndarray, float]:
+    """Fit the machine on the worst words of labelled sentences. A word's loss counts once for each of them."""
+    random = np.random.default_rng(0)
+
+    def misspelt(word: str) -> str:
+        place = random.integers(len(word) + 1)
+        return word[:place] + ascii_lowercase[random.integers(len(ascii_lowercase))] + word[place:]
+
+    examples = [(word, 0, count) for word, count in Counter(clean.to_pylist()).items()]
+    for word, count in Counter(toxic.to_pylist()).items():
+        examples.append((word, 1, count))
+        for _ in range(min(count - 1, training.misspellings)):
+            examples.append((misspelt(word), 1, count / training.misspellings))
+    words, labels, counts = zip(*examples) if examples else ((), (), ())
+    features = [(slice(None), row) for row in landmarks.features(pa.array(words, pa.string()))]
+    return fit_hinge(features, np.array(labels), landmarks.whitening.shape[1], training.cost * np.array(counts))

@@ -41,6 +41,7 @@ def as_if_large(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("casalens.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("casalens.operators.joins.ROWS_PER_SALT", 3)
     monkeypatch.setattr("casalens.operators.medians.VALUES_PER_GROUP", 8)
 
 

@@ -1,5 +1,7 @@
 """Joining many rows to one row per key, without sending a frequent key to a single task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -7,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casalens.sources import files
-from casalens.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 50_000
-MOST_HEAVY_KEYS = 100_000
+MOST_HEAVY_KEYS = 10_000
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -38,17 +39,24 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join to a `table` with one row per key, in which only the keys measured as heavy are split.
 
-    A key gets one salt for every `ROWS_PER_SALT` facts, and its table row is repeated for each. Facts are
-    dealt by a hash of `spread_by`, which should differ among the rows of one key. Only the `MOST_HEAVY_KEYS`
-    heaviest keys are split, which bounds their broadcast; any other key holds less than that part of the facts.
+    A key gets a salt for about every `ROWS_PER_SALT` facts, and its table row is repeated for each.
+    Facts are dealt by a hash of `spread_by`, which should differ among the rows of one key.
     """
-    counts = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    heavy = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MOST_HEAVY_KEYS)))
-    salts = "coalesce(_salts, 1)"
-    salted = join_nulls_equal(facts, heavy, keys, "left").selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
-    copies = join_nulls_equal(table, heavy, keys, "left").selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    joined = join_nulls_equal(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    salts = _salts_per_key(facts, keys)
+    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return join_nulls_equal(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a key's salts, a power of two. A key outside the `MOST_HEAVY_KEYS` holds under that part of the facts."""
+    key = f"xxhash64({', '.join(keys)})"
+    counts = facts.selectExpr(f"{key} AS hashed").groupBy("hashed").count().where(f"count > {ROWS_PER_SALT}")
+    by_salts = defaultdict(list)
+    for hashed, count in counts.orderBy(F.desc("count")).limit(MOST_HEAVY_KEYS).collect():
+        by_salts[2 ** math.ceil(math.log2(count / ROWS_PER_SALT))].append(f"{hashed}L")
+    branches = [f"WHEN {key} IN ({', '.join(heavy)}) THEN {salts}" for salts, heavy in by_salts.items()]
+    return f"CASE {' '.join(branches)} ELSE 1 END" if branches else "1"
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

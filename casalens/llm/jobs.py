@@ -22,7 +22,8 @@ GOOD_FROM = 0.3
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality signals, and whether it passes rules that are calibrated per language."""
-    verdicts = judge_documents(read(spark, source, "documents"), agreed_labels(read(spark, source, "labels"), "quality"))
+    holdout = agreed_labels(read(spark, source, "labels"), "quality")
+    verdicts = judge_documents(read(spark, source, "documents"), holdout)
     signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *signals, "base_failed", "kept", "stratum", "slack", "broken_rules")
 

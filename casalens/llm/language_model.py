@@ -187,7 +187,8 @@ def _choose_classes(counts: DataFrame, total_mass: float, training: LanguageTrai
     masses = counts.select("token", (F.col("count") + training.smoothing).alias("mass"))
     words = {END: training.smoothing} | heaviest(masses.where(F.col("token") == END), 1)
     words |= heaviest(masses.where(F.octet_length("token").between(1, MAX_HEAD_WORD_BYTES)), training.word_classes - 1)
-    others = masses.where(~F.col("token").isin(list(words))).groupBy(F.right("token", F.lit(ENDING_CHARS)).alias("token"))
+    ending = F.right("token", F.lit(ENDING_CHARS))
+    others = masses.where(~F.col("token").isin(list(words))).groupBy(ending.alias("token"))
     endings = heaviest(others.agg(F.sum("mass").alias("mass")), training.ending_classes - 1)
     rest = max(total_mass - sum(words.values()) - sum(endings.values()), 0)
     open_classes = np.array([*endings.values(), rest]) + training.smoothing

@@ -62,7 +62,8 @@ class LogBilinear:
     def train(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
         """One Adagrad pass over the examples, in random order; the last batch is filled up from the first."""
         order = np.resize(random.permutation(len(symbols)), -(-len(symbols) // NOISE_GROUP) * NOISE_GROUP)
-        noise = random.choice(len(self.unigram), (len(order) // NOISE_GROUP, self.network.noise_samples), p=self.unigram)
+        noise_shape = len(order) // NOISE_GROUP, self.network.noise_samples
+        noise = random.choice(len(self.unigram), noise_shape, p=self.unigram)
         parameters, squares = self.state
         for first in range(0, len(order), self.network.batch):
             rows = order[first : first + self.network.batch]

@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(html or "") for html in batch.to_pylist()], pa.string())
 
-    return pages.withColumn("text", sliced_udf(extract, "string")("html")).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = pages.withColumn("text", sliced_udf(extract, "string")("html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str) -> str:
@@ -150,7 +151,7 @@ def _furniture(tree: Tree, chars: list[int]) -> list[bool]:
 def _named_as_furniture(attributes: str) -> bool:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(value))):
+        if name in ("class", "id", "role") and FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(value))):
             return True
         if name == "hidden" or name == "style" and _INVISIBLE.search(value):
             return True

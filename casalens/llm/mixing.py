@@ -61,7 +61,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     may span many blocks. Ids may be null or repeat, and repeated rows lie side by side on the line as separate
     documents. Other columns are ignored, and no documents give no rows.
     """
-    sizes = materialize(docs.select("doc_id", "source", recipe.draw(), F.size(words(F.col("text"))).cast("long").alias("size")))
+    size = F.size(words(F.col("text"))).cast("long")
+    sizes = materialize(docs.select("doc_id", "source", recipe.draw(), size.alias("size")))
     targets = source_targets(summarize(sizes, ["source"], source_size="sum(size)"), weights, recipe)
     quotas = shard_quotas(targets, recipe)
     granted = summarize(quotas, ["source"], granted=f"sum(blocks) * {recipe.block_words}")
@@ -91,7 +92,8 @@ def source_targets(sources: DataFrame, weights: DataFrame, recipe: Recipe) -> Da
     in_full = f"sum(most) OVER ({order} UNBOUNDED PRECEDING AND CURRENT ROW) - most"
     weight_left = f"sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
     levels = weighted.selectExpr("*", f"({budget} - ({in_full})) / {weight_left} AS level")
-    return materialize(levels.selectExpr("source", "source_size", "least(double(most), weight * max(level) OVER ()) AS target"))
+    target = "least(double(most), weight * max(level) OVER ()) AS target"
+    return materialize(levels.selectExpr("source", "source_size", target))
 
 
 def shard_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
@@ -104,7 +106,8 @@ def shard_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
     block, per_shard = recipe.block_words, recipe.blocks_per_shard
     most = f"least(ceil(target / {block}), {recipe.max_epochs} * source_size DIV {block}) AS most"
     parties = targets.where("target > 0").selectExpr("source", "target", most)
-    n_sources, total, available = parties.selectExpr("count(*)", "coalesce(sum(target), 1)", "coalesce(sum(most), 0)").first()
+    totals = parties.selectExpr("count(*)", "coalesce(sum(target), 1)", "coalesce(sum(most), 0)")
+    n_sources, total, available = totals.first()
     n_blocks, share = min(round(total / block), available), f"target / {literal(total)}"
     shards = F.sequence(F.lit(0).cast("long"), F.lit(max(n_blocks - 1, 0) // per_shard))
     houses = parties.withColumn("shard", F.explode(shards)).repartition("shard").selectExpr(
@@ -137,11 +140,16 @@ def shard_contents(mix: Mix) -> DataFrame:
         return lookup(stretches, cell_sizes, ["source"], first).selectExpr("*", cells)
 
     epochs = mix.selection.where("taken > 0").selectExpr("*", "explode(sequence(0, (taken - 1) DIV size)) AS epoch")
-    copies = epochs.selectExpr("source", "doc_id", "epoch", "epoch * source_size + start AS first", "first + size AS stop")
-    quotas = filled.selectExpr("shard", "source", f"(blocks_so_far - blocks) * {block} AS opens", f"blocks_so_far * {block} AS closes")
-    met = join_nulls_equal(
-        on_cells(copies, "first", "stop"), on_cells(quotas, "opens", "closes").drop("cell_words"), ["source", "cell"], "inner"
-    ).selectExpr("*", "greatest(first, opens) AS begins", "least(stop, closes) - begins AS n_words")
+    copies = epochs.selectExpr(
+        "source", "doc_id", "epoch", "epoch * source_size + start AS first", "first + size AS stop"
+    )
+    quotas = filled.selectExpr(
+        "shard", "source", f"(blocks_so_far - blocks) * {block} AS opens", f"blocks_so_far * {block} AS closes"
+    )
+    sides = on_cells(copies, "first", "stop"), on_cells(quotas, "opens", "closes").drop("cell_words")
+    met = join_nulls_equal(*sides, ["source", "cell"], "inner").selectExpr(
+        "*", "greatest(first, opens) AS begins", "least(stop, closes) - begins AS n_words"
+    )
     once = met.where("n_words > 0 AND begins DIV cell_words = cell")
     return once.selectExpr("shard", "source", "doc_id", "epoch", "begins - first AS first_word", "n_words")
 

@@ -88,7 +88,7 @@ def _shared_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     suspects = _with_texts(_pivots(members).join(nodes.select("node", "digest", "weight"), "node"), docs)
     pivot_links = _pivot_links(suspects, similarity)
     roots = connected_components(pivot_links.union(_remaining_links(members, suspects, pivot_links, similarity)))
-    placed = nodes.join(roots, "node", "left").selectExpr("digest", "first_id", "n_rows", "coalesce(root, node) AS root")
+    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = summarize(placed, ["root"], class_id="min(first_id)", class_size="sum(n_rows)").where("class_size > 1")
     return materialize(lookup(placed.select("digest", "root"), materialize(sizes), ["root"], "digest"))
 
@@ -101,9 +101,9 @@ def _signed_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         signed = signatures(sets, similarity.bands * similarity.band_width, similarity.seed)
         return struct(weight=sets.totals().astype(np.int64), signature=pa.array(map(bytes, signed), pa.binary()))
 
-    signed = docs.select("doc_id", _digest("text"), sliced_udf(sign, "weight long, signature binary")("text").alias("signed"))
+    signed = sliced_udf(sign, "weight long, signature binary")("text")
     distinct = summarize(
-        signed,
+        docs.select("doc_id", _digest("text"), signed.alias("signed")),
         ["digest"],
         first_id="min(doc_id)",
         n_rows="count(*)",
@@ -116,7 +116,8 @@ def _signed_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored table of `bucket`, `node` and `bucket_size`, for the bands that several nodes share."""
     size = 4 * similarity.band_width
-    bands = (F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size)) for band in range(similarity.bands))
+    starts = range(1, similarity.bands * size, size)
+    bands = (F.xxhash64(F.lit(start), F.substring("signature", start, size)) for start in starts)
     banded = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node")
     shared = materialize(summarize(banded, ["bucket"], bucket_size="count(*)").where("bucket_size > 1"))
     return materialize(lookup(banded, shared, ["bucket"], "node"))
@@ -148,9 +149,12 @@ def _pivot_links(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(paired.where(near).selectExpr("node", "pivot AS other"))
 
 
-def _remaining_links(members: DataFrame, suspects: DataFrame, pivot_links: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_links(
+    members: DataFrame, suspects: DataFrame, pivot_links: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Links that join the near copies in a bucket whose `anchor` differs: a node's pivot if linked, else itself."""
-    anchored = suspects.join(pivot_links, "node", "left").selectExpr("node", "pivot", "weight", "coalesce(other, node) AS anchor")
+    anchor = "coalesce(other, node) AS anchor"
+    anchored = suspects.join(pivot_links, "node", "left").selectExpr("node", "pivot", "weight", anchor)
     unsettled = _in_open_buckets(members.select("bucket", "node").join(anchored, "node"))
     private = _private_weights(suspects.join(unsettled.select("node"), "node", "left_semi"), similarity)
     # Shingles that no other node has are in no overlap, and no partner is lighter than the bucket's lightest node.
@@ -175,7 +179,8 @@ def _private_weights(texts: DataFrame, similarity: Similarity) -> DataFrame:
         bounds = np.searchsorted(sets.rows, np.arange(len(batch) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, struct(shingle=sets.elements.view(np.int64), times=sets.weights))
 
-    shingles = texts.select("node", F.inline_outer(sliced_udf(listed, "array<struct<shingle: long, times: long>>")("text")))
+    shingle_list = sliced_udf(listed, "array<struct<shingle: long, times: long>>")("text")
+    shingles = texts.select("node", F.inline_outer(shingle_list))
     holders = summarize(shingles, ["shingle"], n_nodes="count(*)", node="min(node)", times="min(times)")
     return summarize(holders.where("n_nodes = 1"), ["node"], private="sum(times)")
 
@@ -208,6 +213,9 @@ def _compare_blocks(members: DataFrame, suspects: DataFrame, similarity: Similar
 
     def side(name: str) -> DataFrame:
         seats = tiles.selectExpr("tile", f"{name} AS block").join(blocks, "block")
-        return seats.join(suspects.select("node", "text"), "node").select("tile", "node", "text").toDF("tile", "node", "text")
+        seated = seats.join(suspects.select("node", "text"), "node").select("tile", "node", "text")
+        # Naming the columns anew lets Spark tell the two sides apart.
+        return seated.toDF(*seated.columns)
 
-    return side("first").groupBy("tile").cogroup(side("second").groupBy("tile")).applyInArrow(span, "node long, other long")
+    left, right = (side(name).groupBy("tile") for name in ("first", "second"))
+    return left.cogroup(right).applyInArrow(span, "node long, other long")

@@ -43,10 +43,11 @@ class OrderMinHash:
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of coordinates in which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
-        starts = F.sequence(F.lit(1), F.lit(self.coordinates * HEX_DIGITS), F.lit(HEX_DIGITS))
+        digits = F.lit(HEX_DIGITS)
+        starts = F.sequence(F.lit(1), digits * self.coordinates, digits)
 
         def agreeing(pair: Column) -> Column:
-            return F.filter(starts, lambda at: F.substring(pair[0], at, HEX_DIGITS) == F.substring(pair[1], at, HEX_DIGITS))
+            return F.filter(starts, lambda at: pair[0].substr(at, digits) == pair[1].substr(at, digits))
 
         return F.size(let(F.array(left, right), agreeing)) / self.coordinates
 
@@ -65,7 +66,7 @@ class OrderMinHash:
 
         def ordered_tuple(first: Column) -> Column:
             least = F.array(*(F.get(ring, (first + step) % F.size(ring)) for step in range(self.tuple_size)))
-            placed = F.transform(least, lambda kmer: F.struct(_position(kmer).alias("at"), _identity(kmer).alias("kmer")))
+            placed = F.transform(least, lambda kmer: F.struct(_position(kmer), _identity(kmer).alias("kmer")))
             digest = F.shiftrightunsigned(F.xxhash64(F.sort_array(placed).kmer), 64 - 4 * HEX_DIGITS)
             return F.lpad(F.hex(digest), HEX_DIGITS, "0")
 
@@ -73,7 +74,9 @@ class OrderMinHash:
         return F.transform(starting_points, lambda origin: let(count_below(ring, origin), ordered_tuple))
 
 
-def fingerprint_documents(docs: DataFrame, scheme: OrderMinHash = OrderMinHash(), text: str = "text", output: str = "fingerprint") -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, scheme: OrderMinHash = OrderMinHash(), text: str = "text", output: str = "fingerprint"
+) -> DataFrame:
     """Add or replace the column `output`, the fingerprint of the whole column `text`.
 
     Equal texts have equal fingerprints, and so have null, empty and, when k-mers are words, blank texts. Repeats of

@@ -56,7 +56,7 @@ def rotate_perspectives(
     views = episodes.withColumn("perspective", F.explode_outer(participants))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), template))
     masked = views.withColumn("messages", messages).withColumn("loss_spans", _loss_spans(F.col("messages"), template))
-    rendered = F.transform("messages", lambda message: F.concat(message.header, message.body, F.lit(template.separator)))
+    rendered = F.transform("messages", lambda part: F.concat(part.header, part.body, F.lit(template.separator)))
     loss_chars = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return masked.select(
         "conv_id",

@@ -141,7 +141,8 @@ def sample_pieces(vocabulary: Vocabulary, texts: pa.Array, seeds: np.ndarray, al
     piece_ending_at = np.full(len(data), -1, np.int32)
     nodes, ends = lattice.last_nodes[runs], run_bounds[1:] - 1
     while len(nodes):
-        edges = _draw_edges(lattice.first_edges[nodes], chances, uniform(scramble(salts + ends.view(np.uint64) * GOLDEN)))
+        draws = uniform(scramble(salts + ends.view(np.uint64) * GOLDEN))
+        edges = _draw_edges(lattice.first_edges[nodes], chances, draws)
         piece_ending_at[ends] = lattice.pieces[edges]
         nodes, ends = lattice.origins[edges], ends - lattice.lengths[edges]
         unfinished = np.flatnonzero(nodes)

@@ -106,7 +106,7 @@ def test_sample_is_bounded_whole_and_stable(spark):
     ("job", "column", "fold", "folds", "cutoff"),
     [(jobs.toxicity_scores, "toxic", 1, 3, 0.7), (jobs.quality_scores, "quality", 0, 5, 0.3)],
 )
-def test_held_out_rows_are_predicted_well_and_never_learnt_from(spark, sample, tmp_path, job, column, fold, folds, cutoff):
+def test_held_out_rows_are_predicted_well_but_not_learnt(spark, sample, tmp_path, job, column, fold, folds, cutoff):
     found, truth = job(spark, sample).toPandas(), pd.read_parquet(f"{sample}/labels.parquet")
     assert found.held_out.tolist() == [zlib.crc32(str(at).encode()) % folds == fold for at in found.doc_id]
     assert found.score.between(0, 1).all() and found.predicted.eq(found.score >= cutoff).all()
@@ -115,7 +115,8 @@ def test_held_out_rows_are_predicted_well_and_never_learnt_from(spark, sample, t
 
     truth.loc[truth.doc_id.isin(found.doc_id[found.held_out]), column] ^= 1
     truth.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(f"{sample}/documents.parquet").assign(lang="x", source="y").to_parquet(tmp_path / "documents.parquet")
+    relabelled = pd.read_parquet(f"{sample}/documents.parquet").assign(lang="x", source="y")
+    relabelled.to_parquet(tmp_path / "documents.parquet")
     assert job(spark, str(tmp_path)).toPandas().equals(found)
 
 

@@ -23,13 +23,15 @@ def test_densities_follow_the_formula():
     linked = 12 / 1 * math.log(12 / 2 * 1 / 1, math.log(12 / 10 * 2 + 2 / 20 * 12 + math.e))
     plain = 8 / 1 * math.log(8, math.log(1 + 2 / 20 * 8 + math.e))
     whole = 20 / 3 * math.log(20 / 2 * 3 / 1, math.log(20 / 18 * 2 + 2 / 20 * 20 + math.e))
-    assert page.density[1:] == pytest.approx([whole, linked, 0, plain]) and page.sums[1] == pytest.approx(linked + plain)
+    assert page.density[1:] == pytest.approx([whole, linked, 0, plain])
+    assert page.sums[1] == pytest.approx(linked + plain)
 
 
 def test_density_alone_finds_the_article_among_plain_boxes():
     page = f"""<div><ul>{LINKS}</ul></div><div>We use cookies to improve your visit to this site.</div>
         <div><div><h1>Title</h1><div>{BODY}<ul>{LINKS}</ul><p>End.</p></div></div>
-        <div><h3>Popular</h3><ul>{LINKS}</ul><p>Buy our almanac today.</p></div></div><div>© Nobody. <a href=/>Terms</a></div>"""
+        <div><h3>Popular</h3><ul>{LINKS}</ul><p>Buy our almanac today.</p></div></div>
+        <div>© Nobody. <a href=/>Terms</a></div>"""
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, "End."]
 
 

@@ -81,7 +81,7 @@ def test_shards_are_full_and_hold_what_is_taken(skewed):
 
 
 def test_sources_without_a_usable_weight_get_nothing(spark, skewed):
-    weights = spark.sql("SELECT * FROM VALUES ('big', 1D), ('mid', 0), ('small', NULL), ('gone', 5) AS t(source, weight)")
+    weights = spark.sql("VALUES ('big', 1D), ('mid', 0), ('small', NULL), ('gone', 5) AS t(source, weight)")
     taken = plan_mix(skewed, weights, Recipe(budget_share=0.5)).selection.toPandas()
     assert set(taken.source[taken.taken > 0]) == {"big"} and abs(taken.taken.sum() - taken["size"].sum() / 2) <= 32
 
@@ -92,6 +92,7 @@ def test_odd_rows(spark, rows):
     mix = plan_mix(docs, jobs.tiered_weights(docs))
     found, mixed = mix.selection.toPandas(), mixed_documents(docs, mix)
     assert sorted(found["size"]) == sorted(len(words_of(row[1])) for row in rows)
-    assert mixed.dtypes == docs.dtypes and {row[:4] for row in mixed.collect()} <= {row for row in rows if words_of(row[1])}
+    assert mixed.dtypes == docs.dtypes
+    assert {row[:4] for row in mixed.collect()} <= {row for row in rows if words_of(row[1])}
     if rows:
         assert_mixed(found)

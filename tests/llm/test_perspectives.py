@@ -20,7 +20,8 @@ def trained(view) -> list[str]:
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
     rows = [(1, 3, "Cy Lee", "Me too"), (1, 0, "system", "Be kind"), (1, 1, "Ana", "Hi 😀"), (1, 2, "Bo", "Hello")]
-    views = {view.perspective: view for view in rotate_perspectives(turns(spark, [*rows, (1, 4, "Bo", CLOSE)])).collect()}
+    rows.append((1, 4, "Bo", CLOSE))
+    views = {view.perspective: view for view in rotate_perspectives(turns(spark, rows)).collect()}
     assert set(views) == {"Ana", "Bo", "Cy Lee"}
     assert views["Bo"].text == (
         "<|im_start|>system\nBe kind<|im_end|>\n"

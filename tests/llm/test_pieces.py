@@ -32,7 +32,8 @@ def segmentations(tokenizer, text: str) -> list[tuple[int, ...]]:
     if not text:
         return [()]
     firsts = ((tokenizer.piece_to_id(text[:cut]), text[cut:]) for cut in range(1, len(text) + 1))
-    return [(piece, *more) for piece, rest in firsts if piece != tokenizer.unk_id() for more in segmentations(tokenizer, rest)]
+    known = ((piece, rest) for piece, rest in firsts if piece != tokenizer.unk_id())
+    return [(piece, *more) for piece, rest in known for more in segmentations(tokenizer, rest)]
 
 
 @pytest.mark.parametrize(("text", "alpha"), [("unrelated", 0.2), ("año, más", 0.5), ("to  be", 0.0)])

@@ -69,7 +69,8 @@ def test_true_risk_stays_within_the_limit_in_every_stratum(spark):
     symbols = random.exponential(typical * np.where(good, 1, 4)).astype(int)
     signals = pd.DataFrame({"stratum": stratum.astype(str), "n_words": 10_000, "n_symbols": symbols, "label": good})
     frame = spark.createDataFrame(signals.reset_index(names="doc_id"))
-    measured = measure(documents(spark, []), "lang").unionByName(frame.drop("label"), allowMissingColumns=True).fillna(0)
+    all_columns = measure(documents(spark, []), "lang")
+    measured = all_columns.unionByName(frame.drop("label"), allowMissingColumns=True).fillna(0)
     cutoffs = calibrate(measured, frame, RulePolicy(max_false_rejection=0.1)).toPandas()
     true_risk = np.exp(-cutoffs.max_symbols_per_word * 10_000 / (100 + 10 * cutoffs.stratum.astype(int)))
     assert len(cutoffs) == n_strata and true_risk.between(0.03, 0.1).all() and cutoffs.risk_bound.le(0.1).all()

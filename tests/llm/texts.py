@@ -69,4 +69,5 @@ def labels(spark: SparkSession, by_id: dict[int, int]) -> DataFrame:
 
 
 def is_native(frame: DataFrame) -> bool:
-    return not re.search("Python|Pandas|InArrow|NestedLoop|Cartesian", frame._jdf.queryExecution().executedPlan().toString())
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return not re.search("Python|Pandas|InArrow|NestedLoop|Cartesian", plan)

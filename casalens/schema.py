@@ -32,10 +32,26 @@ EXPORT = {
 # Free text may hold phone numbers, so no analysis output carries it.
 FREE_TEXT = ("title", "description")
 
+# The 12 columns of the second source.
+SUPPORT = {
+    "zone": "STRING",
+    "lat": "DOUBLE",
+    "lon": "DOUBLE",
+    "property_type": "STRING",
+    "price": "DOUBLE",
+    "bedrooms": "INT",
+    "bathrooms": "INT",
+    "area": "DOUBLE",
+    "admin_fee": "DOUBLE",
+    "age_years": "INT",
+    "garages": "INT",
+    "stratum": "INT",
+}
+
 # The columns that each input table must have. Further columns are allowed.
 TABLES = {
     "listings": {"row_no": "BIGINT", **EXPORT},
-    "support_listings": {"area": "DOUBLE", "price": "DOUBLE", "stratum": "INT"},
+    "support_listings": {name: SUPPORT[name] for name in ("area", "price", "stratum")},
     "export_records": {"record_no": "BIGINT", "file_name": "STRING", "record": "STRING"},
     "listing_updates": {
         "update_id": "BIGINT",

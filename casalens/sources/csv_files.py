@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casalens.functions.sql import one_of, quoted
+from casalens.functions.sql import literal, one_of, quoted
 from casalens.operators.joins import lookup
 from casalens.operators.reports import ranked
-from casalens.schema import EXPORT, TABLES, ddl
+from casalens.schema import EXPORT, SUPPORT, TABLES, ddl
 from casalens.sources import files
 from casalens.sources.scratch import materialize
 from casalens.sources.tables import SourceError, nan_to_null, require_columns
 
 BYTE_ORDER_MARK = "\ufeff"
-FILE_PATTERN = "*.csv*"
+
+# The end of a CSV file's name, plain or in a compression that Spark reads, in any case.
+CSV_NAME = r"(?i)\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$"
 
 # The spellings of a missing value in an export.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -50,15 +52,24 @@ def write_csv(frame: DataFrame, path: str, byte_order_mark: bool = False) -> Non
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The CSV files at `path`. A header that differs from `schema`, or a malformed record, is an error."""
-    return spark.read.options(**_STRICT_READING, pathGlobFilter=FILE_PATTERN).csv(path, schema=schema)
+    """All files under `path`. A header that differs from `schema`, or a malformed record, is an error."""
+    return spark.read.options(**_STRICT_READING, recursiveFileLookup=True).csv(path, schema=schema)
 
 
 def find_export(spark: SparkSession, candidates: Sequence[str]) -> tuple[str, float]:
-    """The first of the `candidates`, files or folders, that holds CSV data, and its megabytes."""
+    """The first of the `candidates`, files or folders, that holds CSV data, and its megabytes.
+
+    Any other data file beside the CSV files is an error: skipping it could lose rows, and reading it,
+    if it is a backup, would double them. Names that start with `_` or `.` are not data.
+    """
+    is_csv = f"path RLIKE {literal(CSV_NAME)}"
     for path in candidates:
         if files.exists(spark, path):
-            size = files.inventory(spark, path, pattern=FILE_PATTERN).selectExpr("sum(bytes)").first()[0]
+            size, strays, example = files.inventory(spark, path).selectExpr(
+                f"sum(IF({is_csv}, bytes, 0))", f"count_if(NOT {is_csv})", f"min(IF({is_csv}, NULL, path))"
+            ).first()
+            if size and strays:
+                raise SourceError(f"The export at {path} holds {strays} file(s) that are not CSV, such as {example}.")
             if size:
                 return path, size / 1e6
     raise SourceError(f"There is no CSV export at {', '.join(candidates)}.")
@@ -87,7 +98,7 @@ def read_export(spark: SparkSession, path: str, numbered: bool = True) -> DataFr
             "_metadata.file_path AS path",
             f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS place",
         )
-        file_order = materialize(ranked(files.inventory(spark, path, pattern=FILE_PATTERN), "path"))
+        file_order = materialize(ranked(files.inventory(spark, path), "path"))
         text = lookup(placed, file_order, ["path"], spread_by="place").selectExpr(
             f"string(shiftleft(bigint(position), {_POSITION_BITS}) + place) AS row_no", *EXPORT
         )
@@ -95,8 +106,8 @@ def read_export(spark: SparkSession, path: str, numbered: bool = True) -> DataFr
 
 
 def read_support_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file of the second source. Its required columns become numbers; others stay text."""
+    """The second source from CSV. Its numeric columns become doubles, null where unreadable; others stay text."""
     text = read_csv(spark, find_export(spark, [path])[0])
-    required = TABLES["support_listings"]
-    require_columns(text, required, f"The second source at {path}")
-    return _typed(text, dict.fromkeys(required, "DOUBLE"))
+    require_columns(text, TABLES["support_listings"], f"The second source at {path}")
+    # Tools write a count as 3.0 once its column has gaps, which a cast to INT would lose.
+    return _typed(text, {name: "DOUBLE" for name, kind in SUPPORT.items() if kind != "STRING"})

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,16 +55,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in `parent`. That folder alone is removed when Spark exits."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that doesn't exist yet."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder in `parent`; it is removed when Spark exits, or by the function returned."""
     path = f"{parent.rstrip('/')}/casalens-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+
+    def release() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return path, release
 
 
-def inventory(spark: SparkSession, *paths: str, pattern: str = "*") -> DataFrame:
-    """`path` and `bytes` of the data files under `paths` whose names match; no content is read."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(list(paths))
+def inventory(spark: SparkSession, path: str) -> DataFrame:
+    """`path` and `bytes` of the data files under `path`, at any depth; no content is read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return found.selectExpr("_metadata.file_path AS path", "length AS bytes")

@@ -1,11 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. A single-machine session without it uses its SQL warehouse."""
@@ -18,8 +24,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new, empty shared folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    path, release = files.make_temporary_folder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(release)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of the block the scratch folders that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:

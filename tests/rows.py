@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from casalens.schema import EXPORT, TABLES
+from casalens.schema import EXPORT, SUPPORT, TABLES
 
 NAN = float("nan")
 FEED_START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -23,12 +23,7 @@ _ARROW_TYPES = {
     "DATE": pa.date32(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
-_LAYOUTS = TABLES | {
-    "support_listings": TABLES["support_listings"]
-    | dict.fromkeys(["zone", "property_type"], "STRING")
-    | dict.fromkeys(["lat", "lon", "admin_fee"], "DOUBLE")
-    | dict.fromkeys(["bedrooms", "bathrooms", "age_years", "garages"], "INT")
-}
+_LAYOUTS = TABLES | {"support_listings": SUPPORT}
 
 
 def advertisement(number: int, **changes) -> dict:

@@ -1,6 +1,7 @@
 """Reading, ingesting and storing. The broken CSV records are made up for the test."""
 
 import csv
+import gzip
 import logging
 import random
 from pathlib import Path
@@ -8,10 +9,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from casalens.schema import EXPORT
+from casalens.pricing.boosted import Boosting
+from casalens.pricing.jobs import support_price_model
+from casalens.schema import EXPORT, SUPPORT
 from casalens.sources import csv_files
 from casalens.sources.jobs import ingest_listing_csv, load_export
-from casalens.sources.scratch import materialize, shared_folder
+from casalens.sources.scratch import materialize, scratch_scope, shared_folder
 from casalens.sources.store import Store
 from casalens.sources.tables import SourceError, read_listings
 from tests.rows import HEADER, advertisement, csv_line, landed, listing, write_source
@@ -129,3 +132,35 @@ def test_file_with_another_header_stops_the_load(spark, tmp_path):
 def test_load_without_any_export_says_where_it_looked(spark, tmp_path):
     with pytest.raises(SourceError, match="absent"):
         load_export(spark, [f"{tmp_path}/absent"])
+
+
+def test_csv_files_in_any_case_compression_and_folder_are_all_loaded(spark, tmp_path):
+    names = ["a.csv", "B.CSV", "c.csv.gz", "D.CSV.GZ", "march/e.csv"]
+    for at, name in enumerate(names):
+        write_export(path := tmp_path / "csv" / name, [listing(at)])
+        if name.lower().endswith(".gz"):
+            path.write_bytes(gzip.compress(path.read_bytes()))
+    assert sorted(row.row_no for row in load_export(spark, [f"{tmp_path}/csv"]).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_backup_beside_the_export_stops_the_load(spark, tmp_path):
+    for name in ("a.csv", "a.csv.bak"):
+        write_export(tmp_path / "csv" / name, [listing(1)])
+    with pytest.raises(SourceError, match="not CSV.*a.csv.bak"):
+        load_export(spark, [f"{tmp_path}/csv"])
+
+
+def test_unreadable_numbers_of_the_second_source_do_not_stop_its_model(spark, tmp_path):
+    home = dict.fromkeys(SUPPORT, "2") | {"price": "2e8", "age_years": "nuevo"}
+    write_export(tmp_path / "second.csv", [home | {"area": 50 + at} for at in range(9)])
+    typed = csv_files.read_support_export(spark, f"{tmp_path}/second.csv")
+    Store(spark, str(tmp_path)).write("support_listings", typed)
+    assert [name for name, kind in typed.dtypes if kind == "string"] == ["zone", "property_type"]
+    assert {row.n_rows for row in support_price_model(spark, str(tmp_path), Boosting(trees=1)).collect()} == {9}
+
+
+def test_scratch_scope_releases_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    assert outside.count() == 3 and not any(Path(path.removeprefix("file:")).exists() for path in inside)

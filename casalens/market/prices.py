@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from casalens.functions.listing import is_known, month_of, or_unknown
 from casalens.functions.sql import literal, percent, records
 from casalens.operators.medians import summarize_with_medians
-from casalens.operators.reports import for_sketching, ranked, summarize, tabulate
+from casalens.operators.reports import in_sketch_groups, ranked, summarize, tabulate
 
 CAPITAL = "Bogotá D.C"
 
@@ -19,6 +19,8 @@ ZONE_FLOOR = 30
 TAIL_RANK_ERROR = 1 / 4000
 MEDIAN_RANK_ERROR = 1 / 500
 
+_SKETCHED_ROWS = "coalesce(sum(size) FILTER (WHERE at = 0), 0)"
+
 
 def _rates(homes: DataFrame, keys: Sequence[str], **medians: str) -> DataFrame:
     """Per key: its homes as `avisos`, their median millions per m² as `m2`, and any further `medians`."""
@@ -93,25 +95,33 @@ def supply_rollup(homes: DataFrame) -> DataFrame:
     )
 
 
-def _approximate(value: str, shares: str, rank_error: float) -> str:
-    return f"percentile_approx({value}, {shares}, {round(1 / rank_error)})"
+def _weighted_points(rows: DataFrame, keys: Sequence[str], value: str, rank_error: float) -> DataFrame:
+    """Stand-ins for each key's values: evenly spaced quantiles of each sketch group as `point`, numbered by `at`.
+
+    Each is weighted by its group's `size`. The sketch and the spacing each take half of the `rank_error`.
+    """
+    count = round(1 / rank_error)
+    shares = f"CAST(split('{','.join(str((at + 0.5) / count) for at in range(count))}', ',') AS ARRAY<DOUBLE>)"
+    points = f"percentile_approx(value, {shares}, {2 * count})"
+    values = in_sketch_groups(rows.selectExpr(*keys, f"{value} AS value"))
+    sketches = summarize(values, [*keys, "sketch_group"], size="count(*)", points=points)
+    return sketches.selectExpr(*keys, "size", "posexplode(points) AS (at, point)")
 
 
 def approximate_percentiles(usable: DataFrame, percentiles: Sequence[int] = (1, 50, 99)) -> DataFrame:
-    """Percentiles of the price per m² of `usable` listings, from one mergeable sketch."""
-    shares = ", ".join(literal(percentile / 100) for percentile in percentiles)
-    estimates = _approximate("price / area", f"array({shares})", TAIL_RANK_ERROR)
+    """Percentiles of the price per m² of `usable` listings, from sketches that are merged in two stages."""
+    estimates = f"percentile(point, array({', '.join(literal(percentile / 100) for percentile in percentiles)}), size)"
     return tabulate(
-        for_sketching(usable),
+        _weighted_points(usable, [], "price / area", TAIL_RANK_ERROR),
         (
-            {"percentile": str(percentile), "n_rows": "count(*)", "value": f"{estimates}[{at}]"}
+            {"percentile": str(percentile), "n_rows": _SKETCHED_ROWS, "value": f"{estimates}[{at}]"}
             for at, percentile in enumerate(percentiles)
         ),
     )
 
 
 def approximate_city_medians(usable: DataFrame) -> DataFrame:
-    """Each named city's median price per m² over `usable` listings, from mergeable sketches."""
+    """Each named city's median price per m² over `usable` listings, from sketches merged in two stages."""
     named = usable.where(is_known("l3")).withColumnRenamed("l3", "ciudad")
-    median = _approximate("price / area / 1e6", "0.5", MEDIAN_RANK_ERROR)
-    return summarize(for_sketching(named), ["ciudad"], avisos="count(*)", m2=median)
+    points = _weighted_points(named, ["ciudad"], "price / area / 1e6", MEDIAN_RANK_ERROR)
+    return summarize(points, ["ciudad"], avisos=_SKETCHED_ROWS, m2="percentile(point, 0.5, size)")

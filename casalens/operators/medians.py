@@ -17,6 +17,9 @@ from casalens.sources.scratch import materialize
 
 VALUES_PER_GROUP = 50_000
 
+# A much-repeated value is spread by the task that read it.
+_SPREAD = "*, spark_partition_id()"
+
 
 def summarize_with_medians(
     frame: DataFrame, keys: Sequence[str], medians: Mapping[str, str], /, **aggregates: str
@@ -41,9 +44,9 @@ def _clamp_to_middle(frame: DataFrame, keys: Sequence[str], column: str) -> Data
         f"WHEN _low = _high THEN 0 ELSE {linear_cell('value', '_low', '_high')} END"
     )
     while not intervals.where("crowded").isEmpty():
-        intervals = _middle_intervals(lookup(values, intervals, keys, spread_by="value"), keys, finer_cell)
+        intervals = _middle_intervals(lookup(values, intervals, keys, _SPREAD), keys, finer_cell)
     clamped = f"CASE WHEN {column} < _low THEN _low WHEN {column} > _high THEN _high ELSE {column} END"
-    bounded = lookup(frame, intervals.drop("crowded"), keys, spread_by="*", how="left")
+    bounded = lookup(frame, intervals.drop("crowded"), keys, _SPREAD, how="left")
     return bounded.withColumn(column, F.expr(clamped)).drop("_low", "_high")
 
 

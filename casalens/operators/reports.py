@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casalens.functions.sql import records
 from casalens.schema import ddl
 
-MOST_SKETCHES = 8192
+SKETCH_GROUPS = 256
 
 
 def summarize(frame: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
@@ -17,13 +17,13 @@ def summarize(frame: DataFrame, keys: Sequence[str] = (), /, **aggregates: str)
     return frame.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
 
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """All rows of `frame`, read by at most `MOST_SKETCHES` tasks.
+def in_sketch_groups(frame: DataFrame) -> DataFrame:
+    """Add `sketch_group`, which deals the tasks of a scan, however many, into `SKETCH_GROUPS` groups.
 
-    Every task hands on a sketch of many kilobytes, and a single task merges those of a group. That
-    merge would outlast the scan if each of a million file splits had its own.
+    Every task hands on a sketch of many kilobytes. Merging them per group first keeps a million file
+    splits from meeting in one task, without narrowing the scan.
     """
-    return frame.coalesce(MOST_SKETCHES)
+    return frame.selectExpr("*", f"spark_partition_id() % {SKETCH_GROUPS} AS sketch_group")
 
 
 def tabulate(frame: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:

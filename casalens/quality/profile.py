@@ -4,30 +4,36 @@ from pyspark.sql import DataFrame
 
 from casalens.functions.listing import HAS_AREA, month_of, or_unknown, strict_date
 from casalens.functions.sql import literal, percent
-from casalens.operators.reports import for_sketching, ranked, summarize, tabulate
+from casalens.operators.reports import in_sketch_groups, ranked, summarize, tabulate
 from casalens.schema import EXPORT
 from casalens.scope import HOME_SALES, Scope
 
 # 2**14 registers give a standard error below 1%, in at most 16 kB per column.
 SKETCH_BITS = 14
 
+PUBLISHED = f"{strict_date('start_date')} AS published"
+
 
 def missing(column: str) -> str:
     """The number of rows without a value in `column`."""
     return f"count(*) - count({column})"
 
 
+def card_figures(megabytes: float) -> dict[str, str]:
+    """Aggregates for the export's size and period, over listings that have the column of `PUBLISHED`."""
+    return {
+        "n_rows": "count(*)",
+        "n_columns": str(len(EXPORT)),
+        "first_date": "min(published)",
+        "last_date": "max(published)",
+        "invalid_dates": missing("published"),
+        "megabytes": literal(float(megabytes)),
+    }
+
+
 def export_card(listings: DataFrame, megabytes: float) -> DataFrame:
     """One row with the export's size and the period of its valid publication dates."""
-    return summarize(
-        listings.selectExpr(f"{strict_date('start_date')} AS published"),
-        n_rows="count(*)",
-        n_columns=str(len(EXPORT)),
-        first_date="min(published)",
-        last_date="max(published)",
-        invalid_dates=missing("published"),
-        megabytes=literal(float(megabytes)),
-    )
+    return summarize(listings.selectExpr(PUBLISHED), **card_figures(megabytes))
 
 
 def second_source_card(support: DataFrame) -> DataFrame:
@@ -94,18 +100,18 @@ def redundancy(listings: DataFrame) -> DataFrame:
 def cardinalities(listings: DataFrame) -> DataFrame:
     """Per export column, the exact number of values and a HyperLogLog estimate of the distinct ones."""
 
-    def estimate(column: str) -> str:
+    def sketch(column: str) -> str:
         # The sketch takes no doubles and skips empty text, so it is fed hashes.
         hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-        return f"least(count({column}), hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})))"
+        return f"struct(count({column}) AS present, hll_sketch_agg({hashed}, {SKETCH_BITS}) AS sketch)"
 
-    return tabulate(
-        for_sketching(listings),
-        (
-            {"column_name": literal(name), "present": f"count({name})", "distinct_estimate": estimate(name)}
-            for name in EXPORT
-        ),
-    )
+    def merged(column: str) -> dict[str, str]:
+        present = f"coalesce(sum({column}.present), 0)"
+        estimate = f"least({present}, hll_sketch_estimate(hll_union_agg({column}.sketch)))"
+        return {"column_name": literal(column), "present": present, "distinct_estimate": estimate}
+
+    groups = summarize(in_sketch_groups(listings), ["sketch_group"], **{name: sketch(name) for name in EXPORT})
+    return tabulate(groups, map(merged, EXPORT))
 
 
 def gaps_by_month(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:

@@ -27,10 +27,9 @@ from casalens.sources.scratch import materialize
 ESTIMATE = "precio_estimado"
 
 MAX_BINS = 256
-CELLS_PER_TASK = 50_000
+CELLS_PER_TASK = 20_000
 
-# Boosting starts from a price proportional to the area. The trees then needn't build that slope out
-# of steps, and a few of them do the work of a hundred.
+# Boosting starts from a price proportional to the area. The trees then needn't build that slope out of steps.
 _STARTING_SCORE = "log1p(area)"
 
 # Bins of 1/64, which gives plausible areas just under MAX_BINS of them. Stored models depend on both values.
@@ -43,12 +42,18 @@ _LOWEST_ESTIMATE = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of the ensemble. Spark's squared loss moves by twice `step_size` per tree."""
+    """The most `trees` and their shape. Spark's squared loss moves by twice `step_size` per tree.
 
-    trees: int = 12
-    depth: int = 3
-    step_size: float = 0.35
+    One training home in `validate_one_in` is set aside, and boosting stops once a tree lowers the
+    error on those by less than the share `tolerance`.
+    """
+
+    trees: int = 100
+    depth: int = 5
+    step_size: float = 0.1
     homes_per_leaf: int = 20
+    validate_one_in: int = 10
+    tolerance: float = 0.001
     seed: int = 42
 
 
@@ -84,14 +89,14 @@ class PriceModel:
 
 def fit(homes: DataFrame, features: Features, boosting: Boosting = Boosting()) -> PriceModel:
     """Train a model on all of `homes`, reading them once."""
-    return _fit_cells(_cells(homes, features), features, boosting)
+    return _fit_cells(_cells(homes, features, boosting), features, boosting)
 
 
 def fit_per_fold(
     homes: DataFrame, features: Features, boosting: Boosting = Boosting(), folds: int = FOLDS
 ) -> list[PriceModel]:
     """For each `fold` of `homes`, a model trained on all the others. One scan serves them all."""
-    cells = _cells(homes, features, "fold")
+    cells = _cells(homes, features, boosting, "fold")
     fits = [partial(_fit_cells, cells.where(f"fold <> {fold}"), features, boosting) for fold in range(folds)]
     return concurrently(homes.sparkSession, fits)
 
@@ -119,23 +124,32 @@ def _bins(features: Features) -> dict[str, str]:
     return {name: f"double({value})" for name, value in bins.items()}
 
 
-def _cells(homes: DataFrame, features: Features, *keys: str) -> DataFrame:
+def _cells(homes: DataFrame, features: Features, boosting: Boosting, *keys: str) -> DataFrame:
     binned = homes.selectExpr(
         *keys,
         *(f"{value} AS {name}" for name, value in _bins(features).items()),
         f"log1p({TARGET}) - {_STARTING_SCORE} AS label",
+        f"pmod(xxhash64({boosting.seed}, area, {TARGET}), {boosting.validate_one_in}) = 0 AS validates",
     )
-    return materialize(summarize(binned, [*keys, *features.names], total="sum(label)", homes="count(*)"))
+    return materialize(summarize(binned, [*keys, *features.names, "validates"], total="sum(label)", homes="count(*)"))
 
 
 def _fit_cells(cells: DataFrame, features: Features, boosting: Boosting) -> PriceModel:
-    merged = summarize(cells, features.names, label="sum(total) / sum(homes)", weight="sum(homes)")
-    size, homes = merged.selectExpr("count(*)", "sum(weight)").first()
-    if not size:
+    merged = summarize(cells, [*features.names, "validates"], label="sum(total) / sum(homes)", weight="sum(homes)")
+    sides = summarize(merged, ["validates"], size="count(*)", homes="sum(weight)").collect()
+    if not sides:
         return PriceModel(features, None)
-    vector = array_to_vector(F.array(*features.names)).alias("features", metadata=_layout(features, size))
+    if len(sides) == 1:
+        # A handful of homes may all fall on one side, and must then serve as both.
+        merged = merged.withColumn("validates", F.explode(F.lit([False, True])))
+    _, size, homes = min(sides)
+    # Spark refuses a category with more values than there are rows. Equal parts of a cell fit the same trees.
+    parts = math.ceil(max([2, *(len(values) + 1 for values in features.categories.values())]) / size)
+    vector = array_to_vector(F.array(*features.names)).alias("features", metadata=_layout(features))
     regressor = GBTRegressor(
         weightCol="weight",
+        validationIndicatorCol="validates",
+        validationTol=boosting.tolerance,
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
         stepSize=boosting.step_size,
@@ -143,18 +157,16 @@ def _fit_cells(cells: DataFrame, features: Features, boosting: Boosting) -> Pric
         minWeightFractionPerNode=min(boosting.homes_per_leaf / homes, 0.49),
         seed=boosting.seed,
     )
-    training = merged.repartition(math.ceil(size / CELLS_PER_TASK), *features.names)
-    return PriceModel(features, regressor.fit(training.select(vector, "label", "weight")))
-
+    training = merged.repartition(math.ceil(size / CELLS_PER_TASK), *features.names).select(
+        vector, "label", "validates", F.expr(f"explode(array_repeat(weight / {parts}, {parts})) AS weight")
+    )
+    return PriceModel(features, regressor.fit(training))
 
-def _layout(features: Features, cells: int) -> dict:
-    """Spark ML's description of the feature vector, which marks the categories as unordered.
 
-    Spark refuses a category with more values than there are rows, so on tiny inputs it stays a number.
-    """
+def _layout(features: Features) -> dict:
+    """Spark ML's description of the feature vector, which marks the categories as unordered."""
     nominal = [
-        {"idx": features.names.index(name), "name": name, "num_vals": len(values) + 1}
+        {"idx": features.names.index(name), "name": name, "num_vals": max(len(values) + 1, 2)}
         for name, values in features.categories.items()
-        if 0 < len(values) < cells
     ]
     return {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(features.names)}}

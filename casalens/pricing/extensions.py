@@ -1,16 +1,18 @@
 """Trials of further predictors: the zone in the main export; zone, stratum and age in the second source."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from casalens.functions.sql import literal
 from casalens.market.correlations import plausible_support
+from casalens.operators.joins import lookup
 from casalens.operators.medians import summarize_with_medians
 from casalens.operators.reports import summarize
 from casalens.pricing import boosted
-from casalens.pricing.boosted import ESTIMATE, MAX_BINS, Boosting
-from casalens.pricing.features import TARGET, Features, most_frequent, prepare
+from casalens.pricing.boosted import ESTIMATE, Boosting
+from casalens.pricing.features import CITY, TARGET, Features, prepare
 from casalens.pricing.metrics import accuracy
 from casalens.pricing.splits import FOLDS, train_and_test
 from casalens.session import concurrently
@@ -18,19 +20,43 @@ from casalens.sources.scratch import materialize
 from casalens.sources.tables import require_columns
 
 
-def _with_zones(features: Features, rows: DataFrame, floor: int) -> Features:
-    """Add the column `zone`, pooling the zones with fewer than `floor` rows and any beyond the bins."""
-    return features.with_category("zone", most_frequent(rows, "zone", MAX_BINS - 1, floor))
+def zone_premiums(train: DataFrame, within: Sequence[str], floor: int) -> DataFrame:
+    """Each `zone`'s stored `zone_premium`: its mean log price per m² above that of the group it lies `within`.
+
+    As one number, any number of zones can enter a model. Zones of fewer than `floor` rows get none, and
+    the others are drawn towards 0 as if they had `floor` more rows of average price.
+    """
+    zones = materialize(summarize(train, [*within, "zone"], size="count(*)", total=f"sum(ln({TARGET} / area))"))
+    group = f"OVER (PARTITION BY {', '.join(within)})" if within else "OVER ()"
+    premium = f"(total - size * sum(total) {group} / sum(size) {group}) / (size + {floor}) AS zone_premium"
+    return materialize(zones.selectExpr(*within, "zone", "size", premium).where(f"size >= {floor}").drop("size"))
+
+
+def estimate_with_zones(
+    train: DataFrame, test: DataFrame, features: Features, boosting: Boosting, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add to `test` the estimate of a model with `features` and the zone's premium, both learnt from `train` alone."""
+    premiums = zone_premiums(train, within, boosting.homes_per_leaf)
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return lookup(rows, premiums, [*within, "zone"], f"area, {TARGET}", "left").fillna(0.0, "zone_premium")
+
+    model = boosted.fit(encoded(train), Features([*features.numeric, "zone_premium"], features.categories), boosting)
+    return model.estimate(encoded(test))
 
 
 def zone_trial(homes: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     """The held-out homes with `predicted_city` and with `predicted_zone`, which also knows the zone."""
-    prepared, by_city = prepare(homes.selectExpr("*", "concat(length(ciudad), ':', ciudad, zona) AS zone"))
+    prepared, features = prepare(homes.selectExpr("*", "concat(length(ciudad), ':', ciudad, zona) AS zone"))
     train, test = train_and_test(prepared)
-    by_zone = _with_zones(by_city, train, boosting.homes_per_leaf)
-    fits = [partial(boosted.fit, train, features, boosting) for features in (by_city, by_zone)]
-    city_model, zone_model = concurrently(homes.sparkSession, fits)
-    return zone_model.estimate(city_model.estimate(test, "predicted_city"), "predicted_zone")
+    city_model, by_zone = concurrently(
+        homes.sparkSession,
+        [
+            partial(boosted.fit, train, features, boosting),
+            partial(estimate_with_zones, train, test, features, boosting, [CITY]),
+        ],
+    )
+    return city_model.estimate(by_zone.withColumnRenamed(ESTIMATE, "predicted_zone"), "predicted_city")
 
 
 def second_source_trial(support: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
@@ -40,11 +66,10 @@ def second_source_trial(support: DataFrame, boosting: Boosting = Boosting()) ->
     rows = materialize(
         distinct.selectExpr("*", f"price / 1e6 AS {TARGET}", f"int(pmod(xxhash64(*), {FOLDS})) AS fold")
     )
-    full = _with_zones(Features(["area", "stratum", "age_years"]), rows, boosting.homes_per_leaf)
     models = {
         "baseline": partial(_with_training_median, rows),
         "area": partial(boosted.estimate_out_of_fold, rows, Features(["area"]), boosting),
-        "full": partial(boosted.estimate_out_of_fold, rows, full, boosting),
+        "full": partial(_with_zones_out_of_fold, rows, Features(["area", "stratum", "age_years"]), boosting),
     }
     errors = accuracy(ESTIMATE)
     scores = (
@@ -54,6 +79,12 @@ def second_source_trial(support: DataFrame, boosting: Boosting = Boosting()) ->
     return reduce(DataFrame.unionByName, scores)
 
 
+def _with_zones_out_of_fold(rows: DataFrame, features: Features, boosting: Boosting) -> DataFrame:
+    splits = ((rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")) for fold in range(FOLDS))
+    trials = [partial(estimate_with_zones, train, test, features, boosting) for train, test in splits]
+    return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, trials))
+
+
 def _with_training_median(rows: DataFrame) -> DataFrame:
     """Estimate each row as the median price of the folds that it is not in."""
     trained_for = f"explode(array_remove(sequence(0, {FOLDS - 1}), fold)) AS scored_fold"

@@ -19,7 +19,8 @@ MODEL_COLUMNS = ("id", "row_no", "ciudad", *PHYSICAL, TARGET)
 
 # Columns that are computed from the price, or known only once the advertisement has closed.
 LEAKING = frozenset(
-    {TARGET, "price", "asking_price", "precio_m2", "grupo", "segmento", "dias_publicado", "esta_activo"}
+    {TARGET, "price", "asking_price", "asking_millions", "precio_m2", "z_precio_m2", "grupo", "segmento"}
+    | {"precio_estimado", "diferencia_pct", "estado_precio", "end_date", "dias_publicado", "esta_activo"}
 )
 
 
@@ -43,9 +44,9 @@ class Features:
         return Features(self.numeric, {**self.categories, column: values})
 
 
-def most_frequent(frame: DataFrame, column: str, count: int, floor: int = 1) -> list[str]:
-    """The `count` commonest values of `column` that occur at least `floor` times; ties go by name."""
-    sizes = frame.where(f"{column} IS NOT NULL").groupBy(column).count().where(f"count >= {floor}")
+def most_frequent(frame: DataFrame, column: str, count: int) -> list[str]:
+    """The `count` commonest values of `column`; ties go by name."""
+    sizes = frame.where(f"{column} IS NOT NULL").groupBy(column).count()
     return [row[0] for row in sizes.orderBy(["count", column], ascending=[False, True]).limit(count).collect()]
 
 

@@ -6,7 +6,7 @@ from casalens.cleaning.homes import read_homes
 from casalens.market.rotation import DURATION, survival_curve
 from casalens.operators.reports import constant_table, summarize
 from casalens.pricing import boosted, evaluation, extensions, flags, linear, requests
-from casalens.pricing.boosted import ESTIMATE, PriceModel
+from casalens.pricing.boosted import ESTIMATE, Boosting, PriceModel
 from casalens.pricing.comparables import COMPARED_COLUMNS, price_from_comparables
 from casalens.pricing.features import CITY, MODEL_COLUMNS, PHYSICAL, TARGET, prepare
 from casalens.pricing.metrics import accuracy, scoreboard
@@ -56,83 +56,95 @@ def linear_cross_validation(spark: SparkSession, source: str) -> DataFrame:
     return linear.cross_validate(with_folds(read_homes(spark, source, "row_no", *PHYSICAL, TARGET)))
 
 
-def model_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store the held-out accuracy of the median, the linear model and trees without and with the city."""
     prepared, features = prepare(read_homes(spark, source, *MODEL_COLUMNS))
-    scores, _ = evaluation.compare_models(*train_and_test(prepared), features)
+    scores, _ = evaluation.compare_models(*train_and_test(prepared), features, boosting)
     return Store(spark, output).write("model_metrics", scores)
 
 
-def _best_model_and_test_homes(spark: SparkSession, source: str) -> tuple[PriceModel, DataFrame]:
+def _best_model_and_test_homes(spark: SparkSession, source: str, boosting: Boosting) -> tuple[PriceModel, DataFrame]:
     prepared, features = prepare(read_homes(spark, source, *MODEL_COLUMNS))
     train, test = train_and_test(prepared)
-    return boosted.fit(train, features), test
+    return boosted.fit(train, features, boosting), test
 
 
-def boosted_test_predictions(spark: SparkSession, source: str) -> DataFrame:
+def boosted_test_predictions(spark: SparkSession, source: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Set the best model's prediction beside the actual price of each held-out home."""
-    model, test = _best_model_and_test_homes(spark, source)
+    model, test = _best_model_and_test_homes(spark, source, boosting)
     return model.estimate(test, "predicted").selectExpr("id", CITY, f"{TARGET} AS actual", "predicted")
 
 
-def permutation_importance(spark: SparkSession, source: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, source: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Rank the best model's features by the accuracy lost when each is shuffled among held-out homes."""
-    return evaluation.importances(*_best_model_and_test_homes(spark, source))
+    return evaluation.importances(*_best_model_and_test_homes(spark, source, boosting))
 
 
-def error_by_price_band(spark: SparkSession, source: str) -> DataFrame:
+def error_by_price_band(spark: SparkSession, source: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Break the best model's held-out error down by price, to show where estimates are least safe."""
-    model, test = _best_model_and_test_homes(spark, source)
+    model, test = _best_model_and_test_homes(spark, source, boosting)
     return evaluation.errors_by_band(model.estimate(test))
 
 
-def price_ranges(spark: SparkSession, source: str) -> DataFrame:
+def price_ranges(spark: SparkSession, source: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Give each held-out home a range meant to hold 80% of prices, since one figure overstates the model."""
     prepared, features = prepare(read_homes(spark, source, *MODEL_COLUMNS))
     known, test = train_and_test(prepared)
     train, calibration = train_and_test(known)
-    model = boosted.fit(train, features)
+    model = boosted.fit(train, features, boosting)
     ranged = evaluation.with_price_range(model.estimate(test), model.estimate(calibration))
     return ranged.selectExpr("id", TARGET, ESTIMATE, "low", "high", f"{TARGET} BETWEEN low AND high AS inside")
 
 
-def zone_price_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def zone_price_model(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Predict held-out homes with and without their zone, and store both models' accuracy."""
-    scored = extensions.zone_trial(read_homes(spark, source, *MODEL_COLUMNS, "zona"))
+    scored = extensions.zone_trial(read_homes(spark, source, *MODEL_COLUMNS, "zona"), boosting)
     models, store = ["predicted_city", "predicted_zone"], Store(spark, output)
     predictions = store.write("zone_predictions", scored.select("id", TARGET, *models))
     store.write("zone_model_metrics", scoreboard(predictions, models))
     return predictions.withColumnRenamed(TARGET, "actual")
 
 
-def support_price_model(spark: SparkSession, source: str) -> DataFrame:
+def support_price_model(spark: SparkSession, source: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Use the second source to measure whether zone, stratum and age would be worth collecting."""
-    return extensions.second_source_trial(read_table(spark, source, "support_listings"))
+    return extensions.second_source_trial(read_table(spark, source, "support_listings"), boosting)
 
 
-def _store_flagged_homes(spark: SparkSession, source: str, output: str | None) -> DataFrame:
+def _store_flagged_homes(spark: SparkSession, source: str, output: str | None, boosting: Boosting) -> DataFrame:
     homes = read_homes(spark, source, *MODEL_COLUMNS, "zona", *DURATION)
-    return Store(spark, output).write("flagged_homes", flags.flag_by_model(homes))
+    return Store(spark, output).write("flagged_homes", flags.flag_by_model(homes, boosting))
 
 
-def price_flags(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def price_flags(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store every home with an estimate from a model trained without it, flagged if over 15% off."""
-    return _store_flagged_homes(spark, source, output).select("id", "fold", *_FLAG_COLUMNS)
+    return _store_flagged_homes(spark, source, output, boosting).select("id", "fold", *_FLAG_COLUMNS)
 
 
-def flag_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def flag_counts(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store the flagged homes and count them per label, to size the work of following flags up."""
-    return flags.label_counts(_store_flagged_homes(spark, source, output))
+    return flags.label_counts(_store_flagged_homes(spark, source, output, boosting))
 
 
-def most_underpriced(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def most_underpriced(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store the flagged homes and list the five cheapest for their estimate: bargains or data errors."""
-    return flags.furthest_below(_store_flagged_homes(spark, source, output))
+    return flags.furthest_below(_store_flagged_homes(spark, source, output, boosting))
 
 
-def rotation_by_flag(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def rotation_by_flag(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store the flagged homes and test whether those priced above the model stay listed longer."""
-    return flags.rotation_by_label(_store_flagged_homes(spark, source, output))
+    return flags.rotation_by_label(_store_flagged_homes(spark, source, output, boosting))
 
 
 def _flag_by_own_city(spark: SparkSession, source: str, *columns: str) -> DataFrame:
@@ -155,10 +167,12 @@ def time_on_market_by_flag(spark: SparkSession, source: str) -> DataFrame:
     return survival_curve(_flag_by_own_city(spark, source, "start_date", "end_date", *DURATION), "estado_precio")
 
 
-def score_price_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def score_price_requests(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Train and store the model on all homes, load it back, and store its price for each request."""
     submitted, store = read_table(spark, source, "price_requests"), Store(spark, output)
-    requests.publish_model(store, read_homes(spark, source, "ciudad", *PHYSICAL, TARGET))
+    requests.publish_model(store, read_homes(spark, source, "ciudad", *PHYSICAL, TARGET), boosting)
     suggested = requests.suggest_prices(requests.without_retries(submitted), requests.load_model(store))
     return store.write("price_suggestions", suggested.select("request_id", "valid", CITY, ESTIMATE))
 

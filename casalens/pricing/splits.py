@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from casalens.operators.quantiles import among_lowest, digest_order, values_at_ranks
+from casalens.sources.scratch import materialize
 
 FOLDS = 5
 
@@ -14,8 +15,8 @@ def with_holdout(homes: DataFrame, one_in: int = 5) -> DataFrame:
 
 
 def train_and_test(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training homes and the held-out homes of `with_holdout`."""
-    marked = with_holdout(homes)
+    """The training homes and the held-out homes of `with_holdout`, stored so that no later pass hashes ids."""
+    marked = materialize(with_holdout(homes))
     return marked.where("NOT is_test").drop("is_test"), marked.where("is_test").drop("is_test")
 
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from casalens.cleaning.homes import read_homes
-from casalens.pricing import boosted, evaluation, flags, jobs, linear, requests
+from casalens.pricing import boosted, evaluation, extensions, flags, jobs, linear, requests
 from casalens.pricing.boosted import Boosting, PriceModel
 from casalens.pricing.comparables import price_from_comparables
 from casalens.pricing.features import MODEL_COLUMNS, PHYSICAL, Features, prepare
-from casalens.pricing.splits import with_folds
+from casalens.pricing.splits import with_folds, with_holdout
 from casalens.sources.store import Store
 from tests import expected
 
@@ -183,7 +183,10 @@ def test_a_homes_own_price_never_reaches_its_estimate(odd_prepared):
     assert np.isclose(before.precio_estimado, after.precio_estimado).tolist() == before.fold.eq(2).tolist()
 
 
-@pytest.mark.parametrize("column", ["precio_m2", "segmento", "dias_publicado"])
+@pytest.mark.parametrize(
+    "column",
+    "precio_m2 segmento dias_publicado diferencia_pct estado_precio precio_estimado z_precio_m2 end_date".split(),
+)
 def test_features_that_give_the_price_away_are_refused(column):
     with pytest.raises(ValueError, match=column):
         Features(["area", column])
@@ -227,3 +230,35 @@ def test_comparables_among_many_equal_areas(spark, as_if_large):
     for row, area in zip(found, asked.area, strict=True):
         nearest = homes.assign(gap=(homes.area - area).abs()).sort_values(["gap", "row_no"]).head(10)
         assert row[1:] == (10, nearest.id.iloc[0], pytest.approx(area * nearest.precio_m2.median() / 1e6))
+
+
+def test_held_out_prices_change_no_model(spark, odd):
+    homes = with_holdout(read_homes(spark, odd, *MODEL_COLUMNS, "zona"))
+    inflated = homes.withColumn("precio_millones", F.expr("precio_millones * IF(is_test, 10, 1)"))
+    before, after = (
+        extensions.zone_trial(frame.drop("is_test"), QUICK).select("id", "predicted_city", "predicted_zone")
+        for frame in (homes, inflated)
+    )
+    expected.assert_same(after, before.toArrow())
+
+
+def test_boosting_stops_once_the_validation_homes_gain_nothing(spark):
+    price = "area * (2 + pmod(xxhash64(id), 100) / 50) AS precio_millones"
+    homes = spark.range(3000).selectExpr("20D + id % 200 AS area", price)
+    assert boosted.fit(homes, Features(["area"])).trees.getNumTrees < 5
+
+
+def test_hundreds_of_zones_are_told_apart(spark):
+    homes = spark.range(400 * 60).selectExpr(
+        "id", "string(id % 400) AS zone", "50D + id % 7 AS area", "area * IF(id % 2 = 0, 2, 6) AS precio_millones"
+    )
+    train, test = homes.where("id >= 400"), homes.where("id < 400")
+    scored = extensions.estimate_with_zones(train, test, Features(["area"]), QUICK)
+    assert scored.where("abs(precio_estimado / precio_millones - 1) < 0.02").count() == 400
+
+
+def test_cities_are_unordered_categories_even_among_a_few_homes(spark):
+    homes = spark.range(3).selectExpr("string(id) AS city", "50D AS area", "IF(id = 1, 900D, 100D) AS precio_millones")
+    features = Features(["area"], {"city": [str(at) for at in range(20)]})
+    model = boosted.fit(homes, features, Boosting(trees=1, depth=1, homes_per_leaf=0, validate_one_in=1))
+    assert [row.precio_estimado for row in model.estimate(homes).collect()] == pytest.approx([100, 900, 100])

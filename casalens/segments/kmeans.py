@@ -1,7 +1,7 @@
 """Lloyd's iteration from given centres, as Spark aggregations over all standardised homes.
 
 Spark ML's k-means takes no starting centres and fits one model per pass. Here `clusterings` is a list
-of centre arrays of different lengths, and one scan advances them all; `k` tells their rows apart.
+of centre arrays, and one scan advances them all; `run`, a clustering's place in it, tells their rows apart.
 """
 
 import math
@@ -51,7 +51,7 @@ class Settled(NamedTuple):
 
 
 def assign(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
-    """Each point once per clustering, with `k`, its nearest `grupo` and the `squared_distance` to it.
+    """Each point once per clustering, with `run`, `k`, its nearest `grupo` and the `squared_distance` to it.
 
     Ties go to the lower group. The centres enter as columns rather than as constants in the formula,
     so every iteration reuses the same compiled code; unused slots are infinitely far away.
@@ -59,6 +59,7 @@ def assign(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
     slots = range(max(map(len, clusterings)))
     columns = records(
         {
+            "run": str(run),
             "k": str(len(centres)),
             **{
                 f"_{axis}_{slot}": literal(float(centres[slot, at]) if slot < len(centres) else math.inf)
@@ -66,7 +67,7 @@ def assign(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
                 for at, axis in enumerate(AXES)
             },
         }
-        for centres in clusterings
+        for run, centres in enumerate(clusterings)
     )
     distances = {f"_to_{slot}": " + ".join(f"pow({axis} - _{axis}_{slot}, 2)" for axis in AXES) for slot in slots}
     least = f"least({', '.join(distances)}, {literal(math.inf)})"
@@ -75,7 +76,7 @@ def assign(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
         points.selectExpr("*", f"inline({columns})")
         .selectExpr("*", *(f"{distance} AS {name}" for name, distance in distances.items()))
         .selectExpr("*", f"{least} AS squared_distance")
-        .selectExpr(*points.columns, "k", f"CASE {nearest} END AS grupo", "squared_distance")
+        .selectExpr(*points.columns, "run", "k", f"CASE {nearest} END AS grupo", "squared_distance")
     )
 
 
@@ -83,15 +84,15 @@ def step(points: DataFrame, clusterings: Sequence[np.ndarray]) -> list[Groups]:
     """Assign all points and move each centre to the mean of its own; one without points stays."""
     totals = summarize(
         assign(points, clusterings),
-        ["k", "grupo"],
+        ["run", "grupo"],
         homes="count(*)",
         inertia="sum(squared_distance)",
         mean=f"array({', '.join(f'avg({axis})' for axis in AXES)})",
     )
-    moved = {len(c): Groups(np.zeros(len(c), int), np.zeros(len(c)), np.array(c, float)) for c in clusterings}
-    for k, group, homes, inertia, mean in totals.collect():
-        moved[k].homes[group], moved[k].inertia[group], moved[k].centres[group] = homes, inertia, mean
-    return list(moved.values())
+    moved = [Groups(np.zeros(len(c), int), np.zeros(len(c)), np.array(c, float)) for c in clusterings]
+    for run, group, homes, inertia, mean in totals.collect():
+        moved[run].homes[group], moved[run].inertia[group], moved[run].centres[group] = homes, inertia, mean
+    return moved
 
 
 def settle(
@@ -101,12 +102,12 @@ def settle(
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Settled]:
     """Repeat `step` for each clustering until its centres' squared movements sum to `tolerance` or less."""
-    reached = {len(centres): Settled(centres, 0) for centres in clusterings}
-    moving = list(clusterings)
+    reached, moving = [Settled(centres, 0) for centres in clusterings], dict(enumerate(clusterings))
     for iteration in range(1, max_iterations + 1):
-        moves = [(before, groups.centres) for before, groups in zip(moving, step(points, moving))]
-        reached.update({len(after): Settled(after, iteration) for _, after in moves})
-        moving = [after for before, after in moves if np.square(after - before).sum() > tolerance]
+        moved = {run: groups.centres for run, groups in zip(moving, step(points, list(moving.values())))}
+        for run, centres in moved.items():
+            reached[run] = Settled(centres, iteration)
+        moving = {run: after for run, after in moved.items() if np.square(after - moving[run]).sum() > tolerance}
         if not moving:
             break
-    return list(reached.values())
+    return reached

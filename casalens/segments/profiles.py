@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from casalens.functions.sql import literal, percent
 from casalens.operators.reports import constant_table, summarize
 from casalens.segments.kmeans import assign
-from casalens.segments.scaling import AXES, FEATURES
+from casalens.segments.scaling import FEATURES
 
 PROFILED_COLUMNS = (*FEATURES, "precio_millones")
 
@@ -51,7 +51,7 @@ class Segmentation:
         """Add `grupo` and `segmento`, without a join."""
         names = ", ".join(f"string({literal(self.names.get(group))})" for group in range(len(self.centres)))
         assigned = assign(homes.selectExpr("*", *self.z_scores), [self.centres])
-        return assigned.drop(*AXES, "k", "squared_distance").selectExpr("*", f"array({names})[grupo] AS segmento")
+        return assigned.select(*homes.columns, "grupo").selectExpr("*", f"array({names})[grupo] AS segmento")
 
 
 def name_groups(groups: list[Row]) -> dict[int, str]:

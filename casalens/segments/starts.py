@@ -1,8 +1,8 @@
-"""Choosing good k-means centres from many random starts, at the cost of one scan.
+"""Choosing good k-means centres from many random starts.
 
-Trying ten starts for each of seven group counts on the homes themselves would take thousands of
-passes. Instead Spark reduces all homes to the weighted means of a bounded grid, the starts run on
-that grid in parallel tasks, and only the best per group count is then refined on the homes.
+Every start is iterated on all homes, and the one with the lowest inertia on all homes wins. One scan
+advances all starts of all group counts. To keep the scans few, each start is seeded on the weighted
+means of a bounded grid, which leaves it close to where it will settle.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from casalens.functions.sql import records
-from casalens.segments.kmeans import MAX_ITERATIONS, TOLERANCE, settle
+from casalens.segments.kmeans import MAX_ITERATIONS, TOLERANCE, settle, step
 from casalens.segments.scaling import AXES, grid_cells
 from casalens.session import ship_with_tasks
 
@@ -35,26 +35,34 @@ _GRID_TOLERANCE = TOLERANCE / 4
 def learn_centres(
     points: DataFrame, group_counts: Sequence[int], starts: int = STARTS, seed: int = 42
 ) -> list[np.ndarray]:
-    """For each group count, the settled centres of its best start. The same `seed` gives the same ones."""
+    """For each group count, the centres of its best start. The same `seed` gives the same ones."""
+    settled = settle_starts(points, group_counts, starts, seed)
+    # Starts that reach the same groups differ only by rounding, which must not decide between them.
+    inertias = [float(f"{groups.inertia.sum():.9e}") for groups in step(points, settled)]
+    best_first = [settled[run] for run in np.argsort(inertias, kind="stable")]
+    return [next(centres for centres in best_first if len(centres) == k) for k in group_counts]
+
+
+def settle_starts(
+    points: DataFrame, group_counts: Sequence[int], starts: int = STARTS, seed: int = 42
+) -> list[np.ndarray]:
+    """Where every start of every group count comes to rest on all `points`; starts with equal seeds run once."""
     runs = [{"k": str(k), "seed": str(seed + start)} for k in group_counts for start in range(starts)]
     results = (
         grid_cells(points, GRID_STEPS)
         .selectExpr("*", f"inline({records(runs)})")
         .repartition(min(len(runs), points.sparkSession.sparkContext.defaultParallelism), "k", "seed")
         .groupBy("k", "seed")
-        .applyInPandas(_run_start, "k INT, seed INT, inertia DOUBLE, centres ARRAY<ARRAY<DOUBLE>>")
+        .applyInPandas(_seed_start, "centres ARRAY<ARRAY<DOUBLE>>")
         .collect()
     )
-
-    def best(k: int) -> np.ndarray:
-        own = [(run.inertia, sorted(run.centres)) for run in results if run.k == k]
-        return np.array(min(own)[1]) if own else np.zeros((k, len(AXES)))
-
-    return [settled.centres for settled in settle(points, [best(k) for k in group_counts])]
+    distinct = sorted({tuple(sorted(map(tuple, run.centres))) for run in results})
+    seeds = list(map(np.array, distinct)) or [np.zeros((k, len(AXES))) for k in group_counts]
+    return [settled.centres for settled in settle(points, seeds)]
 
 
-def _run_start(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """One weighted k-means run on the grid."""
+def _seed_start(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """The first centres of one start, fitted to the grid."""
     k, seed = key
     cells = cells.sort_values("cell")
     means, weights = np.asfortranarray(cells[list(AXES)]), cells["homes"].to_numpy(float)
@@ -67,7 +75,7 @@ def _run_start(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     while len(centres) > k:
         fewer = min((np.delete(centres, spare, axis=0) for spare in range(len(centres))), key=inertia)
         centres = _converge(fewer, means, weights)
-    return pd.DataFrame({"k": k, "seed": seed, "inertia": inertia(centres), "centres": [centres.tolist()]})
+    return pd.DataFrame({"centres": [centres.tolist()]})
 
 
 def _converge(centres: np.ndarray, means: np.ndarray, weights: np.ndarray) -> np.ndarray:

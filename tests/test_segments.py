@@ -8,7 +8,7 @@ from casalens.segments import jobs
 from casalens.segments.kmeans import AGREED_CENTRES, assign, step
 from casalens.segments.scaling import AXES, FEATURES
 from casalens.segments.silhouette import compare_group_counts, silhouettes
-from casalens.segments.starts import GROUP_COUNTS, learn_centres
+from casalens.segments.starts import GROUP_COUNTS, learn_centres, settle_starts
 from casalens.sources.store import Store
 from tests import expected
 
@@ -129,3 +129,13 @@ def test_silhouette_of_a_lone_home_and_of_a_lone_group(spark):
 
     assert scores(AGREED_CENTRES[[0, 0, 0, 3]]) == [(0, 1, 0.75), (3, 0, 0.75)]
     assert scores(AGREED_CENTRES[[1, 1]]) == [(1, None, None)]
+
+
+def test_every_start_settles_on_the_homes_and_the_most_compact_wins(spark, homes):
+    points = scaled(homes)
+    frame = as_frame(spark, points)
+    starts, [chosen] = settle_starts(frame, [8]), learn_centres(frame, [8])
+    inertias = [nearest(points, centres)[1].sum() for centres in starts]
+    assert len(set(inertias)) > 1 and nearest(points, chosen)[1].sum() == pytest.approx(min(inertias), rel=1e-8)
+    for centres, inertia in zip(starts, inertias):
+        assert nearest(points, lloyd(points, centres)[0])[1].sum() == pytest.approx(inertia, rel=1e-3)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import clean
 from casalens.feed.history import price_moves_by_city, price_periods
-from casalens.feed.merge import initial_state, merge, newer_rows
+from casalens.feed.merge import STORED_LISTING, initial_state, merge
 from casalens.feed.refresh import changes, refreshed_homes
 from casalens.session import concurrently
+from casalens.sources.incremental import IncrementalTable
 from casalens.sources.store import Store
 from casalens.sources.tables import read_listings, read_table
 
@@ -15,14 +16,14 @@ def upsert_listings(spark: SparkSession, source: str, output: str | None = None)
     """Merge the feed into the stored listings, which the first run creates from the export.
 
     Running it again, or on an older delivery, changes nothing. Until a merge is complete, readers
-    keep seeing the table as it was.
+    keep seeing the table as it was. A merge writes only the rows that it changes.
     """
-    updates, store = read_table(spark, source, "listing_updates"), Store(spark, output)
-    stored = store.read_or_write("current_listings", lambda: initial_state(read_listings(spark, source)))
-    newer = newer_rows(stored, updates)
-    if not newer.isEmpty():
-        stored = store.write("current_listings", merge(stored, newer))
-    return stored.drop("changed_at")
+    updates = read_table(spark, source, "listing_updates")
+    table = IncrementalTable(Store(spark, output), "current_listings", STORED_LISTING, bucket=["id"], keys=["id"])
+    if not table.manifest.commits:
+        table.commit(initial_state(read_listings(spark, source)))
+    merge(table, updates)
+    return table.read().drop("changed_at")
 
 
 def refresh_clean_listings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from casalens.operators.dedup import first_per_key
 from casalens.schema import EXPORT
-from casalens.sources.scratch import materialize
+from casalens.sources.incremental import IncrementalTable
 
 NEWEST_FIRST = "changed_at DESC, update_id DESC"
 
-_VERSION = "struct(changed_at, update_id)"
+VERSION = "struct(changed_at, update_id)"
+
+STORED_LISTING = {**EXPORT, "update_id": "BIGINT", "origin": "STRING", "changed_at": "TIMESTAMP"}
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -23,21 +25,12 @@ def initial_state(listings: DataFrame) -> DataFrame:
     )
 
 
-def newer_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that change `stored`, in its layout, as a table.
+def merge(table: IncrementalTable, updates: DataFrame) -> None:
+    """Commit the updates that change the stored listings, looking only at the buckets of their ids.
 
     Stored rows remember which update they came from, so a repeated or late delivery loses to them.
     """
-    held = stored.selectExpr("id", f"{_VERSION} AS held_version", "origin")
-    winners = latest_updates(updates).join(held, "id", "left").where(f"origin IS NULL OR {_VERSION} > held_version")
+    held = table.beside(updates).selectExpr("id", f"{VERSION} AS held_version", "origin")
+    winners = latest_updates(updates).join(held, "id", "left").where(f"origin IS NULL OR {VERSION} > held_version")
     origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted') AS origin"
-    return materialize(winners.selectExpr(*EXPORT, "update_id", origin, "changed_at"))
-
-
-def merge(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    """`stored` with the `newer` rows added in place of those of the same id.
-
-    Both sides have one row per id. Spark knows the size of `newer` and, while its ids are few enough
-    to broadcast, leaves the wide stored rows unshuffled.
-    """
-    return stored.join(newer.select("id"), "id", "left_anti").unionByName(newer)
+    table.commit(winners.selectExpr(*EXPORT, "update_id", origin, "changed_at"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casalens.session import concurrently
 from casalens.sources import files
+from casalens.sources.manifest import Manifest
 from casalens.sources.scratch import scratch_folder
 
 _VERSION = re.compile(r"v(\d+)")
@@ -71,8 +72,10 @@ class Store:
         return dict(zip(builders, concurrently(self.spark, tasks)))
 
     def read(self, name: str) -> DataFrame:
-        """The published table `name`."""
-        return self.spark.read.parquet(self.require(name))
+        """The published table `name`, be it plain Parquet or the segments that a manifest lists."""
+        version = self.require(name)
+        manifest = Manifest.load(self.spark, version)
+        return manifest.table(self.spark, f"{self.folder}/{name}") if manifest else self.spark.read.parquet(version)
 
     def read_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table `name`, built and stored first if no earlier run has done so."""

@@ -11,12 +11,13 @@ from casalens.cleaning.homes import read_homes
 from casalens.functions.listing import is_known
 from casalens.operators.reports import summarize
 from casalens.pricing import flags, requests
+from casalens.pricing.boosted import Boosting
 from casalens.pricing.features import PHYSICAL, TARGET
 from casalens.sources.csv_records import ACCEPTED, HEADER, QUARANTINED, classify, parse
 from casalens.sources.store import Store
 from casalens.sources.tables import read_listings, stream_table
 from casalens.streaming.monitors import track_daily_quality, track_supply
-from casalens.streaming.republications import exported_originals, track_republications
+from casalens.streaming.republications import track_republications
 from casalens.streaming.sinks import append_all
 from casalens.streaming.valuation import answer_requests, raise_alerts
 
@@ -57,8 +58,7 @@ def stream_current_supply(spark: SparkSession, source: str, output: str | None =
 def stream_republications(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Spot updates that post a known property under another id, so it isn't counted as new supply."""
     updates, store = stream_table(spark, source, "listing_updates"), Store(spark, output)
-    exported = store.read_or_write("exported_properties", lambda: exported_originals(read_listings(spark, source)))
-    return track_republications(updates, exported, store)
+    return track_republications(updates, lambda: read_listings(spark, source), store)
 
 
 def stream_price_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -73,12 +73,14 @@ def stream_price_alerts(spark: SparkSession, source: str, output: str | None = N
     return raise_alerts(updates, rates, store)
 
 
-def stream_score_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Answer each request once with the stored model, and say how the seller's own price compares.
 
     A model is trained only if `output` has none. Invalid requests are set aside in a table of their own.
     """
     submitted, store = stream_table(spark, source, "price_requests"), Store(spark, output)
     if not store.current(requests.MODEL):
-        requests.publish_model(store, read_homes(spark, source, "ciudad", *PHYSICAL, TARGET))
+        requests.publish_model(store, read_homes(spark, source, "ciudad", *PHYSICAL, TARGET), boosting)
     return answer_requests(submitted, requests.load_model(store), store)

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame
 
 from casalens.cleaning.rules import passes, repair
-from casalens.feed.merge import NEWEST_FIRST
+from casalens.feed.merge import VERSION, latest_updates
 from casalens.functions.listing import COVERED_OVER_TOTAL, HAS_AREA, IS_ACTIVE, or_unknown
-from casalens.operators.reports import summarize
+from casalens.operators.reports import constant_table, summarize
 from casalens.scope import HOME_SALES, Scope
+from casalens.sources import files
+from casalens.sources.incremental import IncrementalTable
+from casalens.sources.scratch import materialize
 from casalens.sources.store import Store
-from casalens.streaming.sinks import KeyedTable, OnceTable, within_span
+from casalens.streaming.sinks import append_once, for_each_batch, utc_day
 
-# The UTC day of an update, whatever the session's time zone.
-_DAY = "date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))"
+_DAY = utc_day("changed_at")
 
-_OFFER = {
-    "id": "STRING",
-    "changed_at": "TIMESTAMP",
-    "update_id": "BIGINT",
-    "ciudad": "STRING",
-    "is_on_offer": "BOOLEAN",
-    "m2": "DOUBLE",
-}
+# Rates are decimals, so that adding one to a total and later taking it off leaves no trace.
+_RATE = "DECIMAL(28, 18)"
+_SUPPLY = "current_supply"
+_TOTALS = {"ciudad": "STRING", "on_offer": "BIGINT", "total_m2": "DECIMAL(38, 18)", "mean_m2": "DOUBLE"}
 
 
 def track_daily_quality(updates: DataFrame, store: Store, scope: Scope = HOME_SALES) -> DataFrame:
@@ -36,28 +34,53 @@ def track_daily_quality(updates: DataFrame, store: Store, scope: Scope = HOME_SA
         "update_id", f"{_DAY} AS day", *(f"{found} AS is_{name}" for name, found in faults.items())
     )
     counts = {"updates": "count(*)", **{name: f"count_if(is_{name})" for name in faults}}
-    seen = OnceTable(store, "update_log", dict(marked.dtypes), "update_id")
+    seen = IncrementalTable(store, "update_log", dict(marked.dtypes), bucket="day")
+    columns = {"day": "DATE", **dict.fromkeys(counts, "BIGINT")}
+    daily = IncrementalTable(store, "daily_quality", columns, bucket="year(day)", keys=["day"])
 
-    def recount_days(batch: DataFrame) -> DataFrame:
-        arrived = seen.add(batch)
-        return summarize(within_span(seen.entries(), arrived, "day"), ["day"], **counts)
+    def recount_days(batch: DataFrame) -> None:
+        arrived = append_once(seen, batch, "update_id")
+        daily.commit(summarize(seen.beside(arrived), ["day"], **counts))
 
-    # A day's total only ever grows, so its largest is its newest.
-    columns = {"day": "DATE", **dict.fromkeys(counts, "BIGINT")}
-    log = KeyedTable(store, "daily_quality_log", columns, ["day"], "updates DESC")
-    return store.write("daily_quality", log.maintain(marked, recount_days))
+    for_each_batch(marked, store, daily.name, recount_days)
+    return daily.read()
 
 
 def track_supply(updates: DataFrame, store: Store, scope: Scope = HOME_SALES) -> DataFrame:
-    """Keep the latest state of every id in `offer_log`, and the homes on offer per city in `current_supply`."""
+    """Keep the latest state of every id in `offer_log`, and the homes on offer per city in `current_supply`.
+
+    Each batch takes the states that it replaces off the cities' totals, and adds the new ones.
+    """
     states = repair(updates, scope).selectExpr(
         "id",
         "changed_at",
         "update_id",
         f"{or_unknown('l3')} AS ciudad",
-        f"({passes(scope)} AND {IS_ACTIVE}) IS TRUE AS is_on_offer",
-        "try_divide(price, area) / 1e6 AS m2",
+        f"IF({passes(scope)} AND {IS_ACTIVE}, CAST(price / area / 1e6 AS {_RATE}), NULL) AS offered_m2",
     )
-    offers = KeyedTable(store, "offer_log", _OFFER, ["id"], NEWEST_FIRST).maintain(states)
-    supply = summarize(offers.where("is_on_offer"), ["ciudad"], on_offer="count(*)", mean_m2="avg(m2)")
-    return store.write("current_supply", supply)
+    offers = IncrementalTable(store, "offer_log", dict(states.dtypes), bucket=["id"], keys=["id"])
+    store.read_or_write(_SUPPLY, lambda: constant_table(store.spark, [], _TOTALS))
+
+    def apply(batch: DataFrame) -> None:
+        latest = materialize(latest_updates(batch))
+        held = offers.beside(latest).selectExpr("id", f"{VERSION} AS held_version", "struct(*) AS held")
+        changes = materialize(latest.join(held, "id", "left").where(f"held IS NULL OR {VERSION} > held_version"))
+        if not changes.isEmpty():
+            _shift_totals(store, changes, offers.manifest.commits + 1)
+            offers.commit(changes)
+
+    for_each_batch(states, store, offers.name, apply)
+    return store.read(_SUPPLY).drop("total_m2")
+
+
+def _shift_totals(store: Store, changes: DataFrame, commit: int) -> None:
+    """Publish the totals as of the states' coming `commit`, unless a batch that then stopped already has."""
+    marker = f"_AS_OF_{commit}"
+    if files.exists(store.spark, f"{store.require(_SUPPLY)}/{marker}"):
+        return
+    moves = changes.selectExpr("stack(2, ciudad, 1, offered_m2, held.ciudad, -1, -held.offered_m2)")
+    terms = store.read(_SUPPLY).drop("mean_m2").union(moves).where("total_m2 IS NOT NULL")
+    totals = summarize(terms, ["ciudad"], on_offer="sum(on_offer)", total_m2="sum(total_m2)").where("on_offer > 0")
+    with store.publishing(_SUPPLY) as path:
+        totals.selectExpr("*", "double(total_m2) / on_offer AS mean_m2").write.parquet(path)
+        files.write_text(store.spark, f"{path}/{marker}", "")

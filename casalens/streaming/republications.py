@@ -4,6 +4,9 @@ A property's original is its first row in the export or, failing that, its lowes
 update may arrive late, so a batch also corrects the earlier verdicts on the properties that it touches.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from casalens.cleaning.homes import PROPERTY_KEY
@@ -12,9 +15,10 @@ from casalens.operators.dedup import first_per_key
 from casalens.operators.joins import join_nulls_equal, lookup
 from casalens.schema import EXPORT
 from casalens.scope import HOME_SALES, Scope
+from casalens.sources.incremental import IncrementalTable
 from casalens.sources.scratch import materialize
 from casalens.sources.store import Store
-from casalens.streaming.sinks import KeyedTable
+from casalens.streaming.sinks import for_each_batch
 
 _SIGHTING = {
     "update_id": "BIGINT",
@@ -23,9 +27,6 @@ _SIGHTING = {
 }
 _ORIGINAL = {"found_in": "STRING", "original_no": "BIGINT", "original_id": "STRING"}
 
-# 'export' sorts before 'feed'.
-_EARLIEST_FIRST = "found_in, original_no"
-
 
 def exported_originals(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
     """The first usable row of each property in the export."""
@@ -34,36 +35,46 @@ def exported_originals(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFr
 
 
 def track_republications(
-    updates: DataFrame, exported: DataFrame, store: Store, scope: Scope = HOME_SALES
+    updates: DataFrame, read_export: Callable[[], DataFrame], store: Store, scope: Scope = HOME_SALES
 ) -> DataFrame:
-    """Keep each usable update with its original in `sighting_log`, and those under another id in `republications`."""
-    table = KeyedTable(store, "sighting_log", {**_SIGHTING, **_ORIGINAL}, ["update_id"], _EARLIEST_FIRST)
-    sightings = table.maintain(
-        usable(updates, scope).select(*_SIGHTING), lambda batch: _verdicts(batch, exported, table.entries())
+    """Keep one original per property in `original_log`, and the updates under another id in `republications`.
+
+    The export is read by the first run only. Both tables are bucketed by property, and `republications`
+    also holds, out of sight, the usable updates that a late original could still turn into republications.
+    """
+    key_columns = {column: _SIGHTING[column] for column in PROPERTY_KEY}
+    originals = IncrementalTable(store, "original_log", key_columns | _ORIGINAL, PROPERTY_KEY, keys=PROPERTY_KEY)
+    if not originals.manifest.commits:
+        originals.commit(exported_originals(read_export(), scope))
+    sightings = IncrementalTable(
+        store, "republications", _SIGHTING | _ORIGINAL, PROPERTY_KEY, keys=["update_id"], shown="id <> original_id"
     )
-    republished = sightings.where("id <> original_id").select("update_id", "id", "original_id", "found_in")
-    return store.write("republications", republished)
+    offered = usable(updates, scope).select(*_SIGHTING)
+    for_each_batch(offered, store, sightings.name, partial(_trace, originals, sightings))
+    return sightings.read().select("update_id", "id", "original_id", "found_in")
 
 
-def _verdicts(batch: DataFrame, exported: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's sightings with their original, and the stored ones whose original the batch displaces."""
+def _trace(originals: IncrementalTable, sightings: IncrementalTable, batch: DataFrame) -> None:
+    """Record the batch's sightings. Earlier ones are read only where the batch displaces an original."""
     arrived = materialize(batch.distinct())
-    properties = materialize(first_per_key(arrived, PROPERTY_KEY, "update_id"))
-
-    def touched(frame: DataFrame) -> DataFrame:
-        return join_nulls_equal(frame, properties, PROPERTY_KEY, "left_semi")
-
-    in_feed = stored.where("found_in = 'feed'")
-    claims = (
-        properties.selectExpr(*PROPERTY_KEY, "'feed' AS found_in", "update_id AS original_no", "id AS original_id")
-        .unionByName(touched(exported))
-        .unionByName(touched(in_feed.select(*PROPERTY_KEY, *_ORIGINAL).distinct()))
+    earliest = first_per_key(arrived, PROPERTY_KEY, "update_id")
+    claims = join_nulls_equal(earliest, originals.beside(arrived), PROPERTY_KEY, "left").selectExpr(
+        "*",
+        "(found_in = 'feed' AND update_id < original_no) IS TRUE AS displaces",
+        "displaces OR found_in IS NULL AS wins",
     )
-    open_to_change = in_feed.selectExpr(*_SIGHTING, "original_no AS previous_no")
-    judged = lookup(
-        arrived.unionByName(open_to_change, allowMissingColumns=True),
-        materialize(first_per_key(claims, PROPERTY_KEY, _EARLIEST_FIRST)),
-        PROPERTY_KEY,
-        spread_by="update_id",
+    decided = materialize(
+        claims.selectExpr(
+            *PROPERTY_KEY,
+            "displaces",
+            "wins",
+            "IF(wins, 'feed', found_in) AS found_in",
+            "IF(wins, update_id, original_no) AS original_no",
+            "IF(wins, id, original_id) AS original_id",
+        )
     )
-    return judged.where("NOT original_no <=> previous_no")
+    earlier = sightings.beside(decided.where("displaces")).selectExpr(*_SIGHTING, "false AS is_new")
+    judged = lookup(arrived.selectExpr("*", "true AS is_new").union(earlier), decided, PROPERTY_KEY, "update_id")
+    # Originals go last: a batch that stops in between finds the same ones displaced when it comes again.
+    sightings.commit(judged.where("is_new OR displaces").drop("is_new").distinct())
+    originals.commit(decided.where("wins"))

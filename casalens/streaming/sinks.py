@@ -8,20 +8,19 @@ dropped, so there is no watermark that would ever let the store forget a key, an
 would send every copy of a much-repeated row to one task.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from casalens.operators.dedup import first_per_key
-from casalens.schema import ddl
-from casalens.sources.scratch import materialize
+from casalens.sources.incremental import IncrementalTable
+from casalens.sources.scratch import materialize, scratch_scope
 from casalens.sources.store import Store
 
-COMPACT_EVERY = 20
+
+def utc_day(timestamp: str) -> str:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
 def _drain(writer: DataStreamWriter, store: Store, name: str) -> None:
@@ -33,8 +32,16 @@ def _drain(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 
 def for_each_batch(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]) -> None:
-    """Call `handle` on every batch not yet processed under `name`. After a stop, the last may come again."""
-    _drain(stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), store, name)
+    """Call `handle` on every batch not yet processed under `name`. After a stop, the last may come again.
+
+    The scratch tables that a batch makes are released when it is done.
+    """
+
+    def process(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
+    _drain(stream.writeStream.foreachBatch(process), store, name)
 
 
 def append_all(stream: DataFrame, store: Store, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,74 +51,11 @@ def append_all(stream: DataFrame, store: Store, name: str, partition_by: Sequenc
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
-def within_span(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of `table` between the least and greatest `column` of `batch`; other row groups are skipped."""
-    low, high = batch.selectExpr(f"min({column})", f"max({column})").first()
-    return table.where(F.col(column).between(low, high))
-
-
-@dataclass(frozen=True)
-class _Table:
-    store: Store
-    name: str
-    columns: dict[str, str]
-
-    @property
-    def path(self) -> str:
-        return self.store.open_for_appends(self.name)
-
-    def entries(self) -> DataFrame:
-        """All stored rows."""
-        return self.store.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
-
-
-@dataclass(frozen=True)
-class OnceTable(_Table):
-    """A table that takes each `key` once, however often it is delivered or replayed."""
+def append_once(table: IncrementalTable, rows: DataFrame, key: str) -> DataFrame:
+    """Add those `rows` whose `key` is new to the table, and return all of them without their exact copies.
 
-    key: str
-
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Append those `rows` whose key is new, and return all of them without their exact copies.
-
-        Keys are issued in ascending order, so only the recent part of the table has to be searched.
-        """
-        distinct = materialize(rows.select(*self.columns).distinct())
-        new = distinct.join(within_span(self.entries(), distinct, self.key), self.key, "left_anti")
-        # A folder per attempt keeps what a stopped one left unfinished out of the next one's commit.
-        new.write.parquet(f"{self.path}/attempt={uuid.uuid4()}")
-        return distinct
-
-
-@dataclass(frozen=True)
-class KeyedTable(_Table):
-    """A table with one current row per key: the one that comes first in the SQL order `newest_first`.
-
-    A batch appends only its own rows. Replaying it, whole or in part, adds copies that change
-    nothing, and so does an outdated row. Every `COMPACT_EVERY` batches the losers are left behind.
+    A redelivery equals its original and so has its bucket. Only the buckets of `rows` are searched.
     """
-
-    keys: Sequence[str]
-    newest_first: str
-
-    def current(self) -> DataFrame:
-        """The current row of each key."""
-        return self._winners(self.entries())
-
-    def maintain(
-        self, stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
-    ) -> DataFrame:
-        """Record `rows_of(batch)` for every batch of the stream, and return the `current` rows."""
-
-        def record(batch: DataFrame, number: int) -> None:
-            rows = rows_of(batch).select(*self.columns)
-            if (number + 1) % COMPACT_EVERY:
-                self._winners(rows).write.mode("append").parquet(self.path)
-            else:
-                self.store.write(self.name, self._winners(rows.unionByName(self.entries())))
-
-        _drain(stream.writeStream.foreachBatch(record), self.store, self.name)
-        return self.current()
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, self.newest_first)
+    distinct = materialize(rows.distinct())
+    table.commit(distinct.join(table.beside(distinct), key, "left_anti"))
+    return distinct

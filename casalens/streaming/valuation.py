@@ -11,8 +11,9 @@ from casalens.pricing.flags import NEAR, flag_by_city_rate, with_flags
 from casalens.pricing.requests import is_valid, suggest_prices
 from casalens.schema import TABLES
 from casalens.scope import HOME_SALES, Scope
+from casalens.sources.incremental import IncrementalTable
 from casalens.sources.store import Store
-from casalens.streaming.sinks import OnceTable, for_each_batch
+from casalens.streaming.sinks import append_once, for_each_batch, utc_day
 
 _ALERT = {
     "update_id": "BIGINT",
@@ -26,27 +27,27 @@ _ANSWER = {"request_id": "BIGINT", "asking_millions": "DOUBLE", ESTIMATE: "DOUBL
 
 def raise_alerts(updates: DataFrame, rates: DataFrame, store: Store, scope: Scope = HOME_SALES) -> DataFrame:
     """Keep `price_alerts`: each usable, still-listed update that is far from its city's rate."""
-    alerts = OnceTable(store, "price_alerts", _ALERT, "update_id")
+    alerts = IncrementalTable(store, "price_alerts", _ALERT, bucket=utc_day("changed_at"))
 
     def judge(batch: DataFrame) -> None:
         flagged = flag_by_city_rate(batch.distinct(), rates, spread_by="update_id")
-        alerts.add(flagged.where(f"estado_precio <> {literal(NEAR)}"))
+        append_once(alerts, flagged.where(f"estado_precio <> {literal(NEAR)}"), "update_id")
 
     offers = usable(updates, scope).where(IS_ACTIVE)
-    priced = offers.selectExpr("update_id", "id", "l3 AS ciudad", "area", f"price / 1e6 AS {TARGET}")
+    priced = offers.selectExpr("update_id", "changed_at", "id", "l3 AS ciudad", "area", f"price / 1e6 AS {TARGET}")
     for_each_batch(priced, store, alerts.name, judge)
-    return alerts.entries()
+    return alerts.read()
 
 
 def answer_requests(requests: DataFrame, model: PriceModel, store: Store, scope: Scope = HOME_SALES) -> DataFrame:
     """Keep `price_answers`, each valid request with its estimate and flag, and the rest in `invalid_requests`."""
-    answers = OnceTable(store, "price_answers", _ANSWER, "request_id")
-    invalid = OnceTable(store, "invalid_requests", TABLES["price_requests"], "request_id")
+    answers = IncrementalTable(store, "price_answers", _ANSWER, bucket=utc_day("requested_at"))
+    invalid = IncrementalTable(store, "invalid_requests", TABLES["price_requests"], bucket=utc_day("requested_at"))
 
     def answer(batch: DataFrame) -> None:
         valid = batch.where(is_valid(scope)).selectExpr("*", "asking_price / 1e6 AS asking_millions")
-        answers.add(with_flags(suggest_prices(valid, model, scope), price="asking_millions"))
-        invalid.add(batch.where(f"NOT ({is_valid(scope)})"))
+        append_once(answers, with_flags(suggest_prices(valid, model, scope), price="asking_millions"), "request_id")
+        append_once(invalid, batch.where(f"NOT ({is_valid(scope)})"), "request_id")
 
     for_each_batch(requests, store, answers.name, answer)
-    return answers.entries()
+    return answers.read()

@@ -1,8 +1,10 @@
 """Applying the change feed in pieces, twice and out of order."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from casalens.feed import jobs
+from casalens.sources import incremental
 from casalens.sources.store import Store
 from tests import expected
 from tests.rows import NAN, listing, odd_tables, update, write_source
@@ -15,12 +17,14 @@ def test_deliveries_in_any_order_and_repeated_give_the_same_table(spark, odd, tm
         source = write_source(tmp_path / str(at), listings=tables["listings"], listing_updates=delivery)
         merged = jobs.upsert_listings(spark, source, f"{tmp_path}/out")
     expected.assert_same(merged, expected.result(odd, "upsert_listings"))
-    assert len(Store(spark, f"{tmp_path}/out").superseded("current_listings")) == 3
+    # The empty table, the export and two of the three different deliveries; the repeated one adds no version.
+    assert len(Store(spark, f"{tmp_path}/out").superseded("current_listings")) == 4
 
 
 def test_failed_merge_leaves_the_table_whole(spark, odd, tmp_path, monkeypatch):
     jobs.upsert_listings(spark, odd, str(tmp_path))
-    monkeypatch.setattr(jobs, "merge", lambda stored, _: stored.where("assert_true(id <> 'hot', 'stop') IS NULL"))
+    failing = "assert_true(id <> 'hot', 'stop') IS NULL"
+    monkeypatch.setattr(jobs, "merge", lambda table, _: table.commit(table.read().where(failing)))
     with pytest.raises(Exception, match="stop"):
         jobs.upsert_listings(spark, write_source(tmp_path, listing_updates=[update(1, id="new")]), str(tmp_path))
     stored = Store(spark, str(tmp_path)).read("current_listings")
@@ -54,3 +58,16 @@ def test_periods_of_an_id_that_spans_all_slabs(spark, tmp_path, as_if_large):
         (4, 1e8, 47),
     ]
     assert [row.valid_to for row in found] == [row.valid_from for row in found[1:]] + [None]
+
+
+def test_deliveries_are_compacted_without_rewriting_the_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_SEGMENTS", 2)
+    output, export = tmp_path / "out", [listing(at) for at in range(200)]
+    for at, hour in enumerate([1, 2, 3, -500]):
+        source = write_source(tmp_path / str(at), listings=export, listing_updates=[update(at, hour, id="ad-7")])
+        merged = jobs.upsert_listings(spark, source, str(output))
+    assert merged.count() == 200 and merged.where("origin = 'updated'").first().update_id == 2
+    # The export once, three winning updates, and two merges of one row.
+    assert sum(pq.read_metadata(path).num_rows for path in output.rglob("*.parquet")) == 200 + 3 + 2
+    table = incremental.IncrementalTable(Store(spark, str(output)), "current_listings", {}, ["id"])
+    assert max(map(len, table.manifest.segments.values())) == 2 and len(table.unreferenced()) == 4

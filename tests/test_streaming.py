@@ -8,6 +8,9 @@ import pytest
 from casalens.pricing import flags
 from casalens.pricing.jobs import score_price_requests
 from casalens.schema import EXPORT
+from casalens.sources import incremental
+from casalens.sources.incremental import IncrementalTable
+from casalens.sources.scratch import shared_folder
 from casalens.sources.store import Store
 from casalens.streaming import jobs, sinks
 from tests import expected
@@ -45,7 +48,7 @@ def run_in_pieces(spark, job, table: str, folder: Path):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_and_replays_lose_and_double_nothing(spark, odd, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(incremental, "MOST_SEGMENTS", 2)
     job, wanted = getattr(jobs, name), expected.result(odd, name)
     streamed, kept = STREAMS[name]
     expected.assert_same(run_in_pieces(spark, job, streamed, tmp_path), wanted)
@@ -76,12 +79,65 @@ def test_file_with_an_old_date_is_still_read(spark, tmp_path):
 
 
 def test_keys_of_a_half_committed_batch_are_not_appended_again(spark, tmp_path):
-    table = sinks.OnceTable(Store(spark, str(tmp_path)), "numbers", {"id": "BIGINT"}, "id")
-    table.add(spark.range(0, 100, 2))
+    table = IncrementalTable(Store(spark, str(tmp_path)), "numbers", {"id": "BIGINT"}, bucket="id DIV 30")
+    sinks.append_once(table, spark.range(0, 100, 2), "id")
     for _ in range(2):
-        table.add(spark.range(300).selectExpr("id % 100 AS id"))
-    table.add(spark.range(0))
-    assert sorted(row.id for row in table.entries().collect()) == list(range(100))
+        sinks.append_once(table, spark.range(300).selectExpr("id % 100 AS id"), "id")
+    sinks.append_once(table, spark.range(0), "id")
+    assert sorted(row.id for row in table.read().collect()) == list(range(100))
+
+
+def test_very_late_row_reads_and_writes_only_its_own_day(spark, tmp_path):
+    source, output = write_source(tmp_path), tmp_path / "out"
+    for days in ([0, 1], [2, 3], [4, 5]):
+        deliver(tmp_path, "listing_updates", [update(10 * day + at, 24 * day) for day in days for at in range(3)])
+        jobs.stream_quality_daily(spark, source, str(output))
+    # The days in between are corrupted on purpose: reading them would fail, and rewriting them would show.
+    between = list(output.glob("update_log/segments/*/bucket=2024-03-0[2-5]/*.parquet"))
+    for path in between:
+        path.write_bytes(b"unreadable")
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    scratch_before = set(scratch.iterdir())
+
+    deliver(tmp_path, "listing_updates", [update(0), update(99, days_late=6), update(100, 24 * 5)])
+    daily = sorted(jobs.stream_quality_daily(spark, source, str(output)).collect())
+    assert [(row.updates, row.late) for row in daily] == [(4, 1), (3, 0), (3, 0), (3, 0), (3, 0), (4, 0)]
+    assert [path.read_bytes() for path in between] == [b"unreadable"] * 4
+    assert set(scratch.iterdir()) == scratch_before
+
+
+def test_earlier_sightings_are_not_read_unless_an_original_is_displaced(spark, tmp_path):
+    source = write_source(tmp_path, listing_updates=[update(5, id="a", price=2e8)])
+    jobs.stream_republications(spark, source, f"{tmp_path}/out")
+    [segment] = tmp_path.glob("out/republications/segments/*/*/*.parquet")
+    # The stored sighting is corrupted on purpose for the time of the second run.
+    content = segment.read_bytes()
+    segment.write_bytes(b"unreadable")
+    deliver(tmp_path, "listing_updates", [update(6, id="b", price=2e8)])
+    jobs.stream_republications(spark, source, f"{tmp_path}/out")
+    segment.write_bytes(content)
+    assert Store(spark, f"{tmp_path}/out").read("republications").select("id", "original_id").collect() == [("b", "a")]
+
+
+@pytest.mark.parametrize(
+    ("name", "last"), [("stream_current_supply", "offer_log"), ("stream_republications", "original_log")]
+)
+def test_stop_between_the_two_tables_of_a_batch(spark, odd, tmp_path, monkeypatch, name, last):
+    tables, job, commit = odd_tables(), getattr(jobs, name), IncrementalTable.commit
+    rows = tables.pop("listing_updates")
+    source = write_source(tmp_path, listing_updates=rows[::2], **tables)
+    job(spark, source, f"{tmp_path}/out")
+    deliver(tmp_path, "listing_updates", rows[1::2])
+
+    def stop_before_last(table: IncrementalTable, changes) -> None:
+        if table.name == last:
+            raise InterruptedError("stopped")
+        commit(table, changes)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(IncrementalTable, "commit", stop_before_last)
+        job(spark, source, f"{tmp_path}/out")
+    expected.assert_same(job(spark, source, f"{tmp_path}/out"), expected.result(odd, name))
 
 
 def test_late_original_corrects_earlier_verdicts(spark, tmp_path):

@@ -22,25 +22,36 @@ def audit(listings: DataFrame, cleaning: Cleaning, scope: Scope = HOME_SALES) ->
 
     Each listing is labelled with the first rule it breaks, so one scan counts all the row rules.
     """
-    judged = repair(listings, scope).selectExpr("id", *_BLANKED, f"{first_failed_step(scope)} AS failed")
     tally = summarize(
-        judged,
+        with_verdicts(listings, scope),
         ["failed"],
-        size="count(*)",
         ids="count(DISTINCT IF(failed IS NULL, id, NULL))",
-        **{flag: f"count_if({flag})" for flag in _BLANKED},
+        **{counted: f"sum({counted})" for counted in ("size", *_BLANKED)},
     )
+    return audit_table(summarize(tally, **rule_counts(), ids="coalesce(sum(ids), 0)"), cleaning)
+
+
+def with_verdicts(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
+    """The unrepaired listings, with the first step that each has `failed` and the ones that `rule_counts` adds up."""
+    repaired = repair(listings.selectExpr("*", "struct(*) AS raw"), scope)
+    blanked = (f"int({flag}) AS {flag}" for flag in _BLANKED)
+    return repaired.selectExpr("raw.*", f"{first_failed_step(scope)} AS failed", "1 AS size", *blanked)
+
+
+def rule_counts() -> dict[str, str]:
+    """Aggregates over `with_verdicts`: the rows left after each row rule, and the values that were blanked."""
 
     def left_after(step: Step, counted: str = "size") -> str:
         return f"coalesce(sum({counted}) FILTER (WHERE failed IS NULL OR failed > {step:d}), 0)"
 
+    remaining = ", ".join(left_after(step) for step in Step if step < Step.UNIQUE_ID)
+    return {"row_rules": f"array({remaining})", **{flag: left_after(Step.REPAIR, flag) for flag in _BLANKED}}
+
+
+def audit_table(totals: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """The audit, from one row with the `rule_counts` and the number of usable `ids`."""
     tails = cleaning.properties.selectExpr(f"array(count(*), count_if({cleaning.within_limits}))")
-    counts = summarize(
-        tally,
-        row_rules=f"array({', '.join(left_after(step) for step in Step if step < Step.UNIQUE_ID)})",
-        ids="coalesce(sum(ids), 0)",
-        **{flag: left_after(Step.REPAIR, flag) for flag in _BLANKED},
-    ).withColumn("tails", tails.scalar())
+    counts = totals.withColumn("tails", tails.scalar())
     return tabulate(
         counts.selectExpr("concat(row_rules, array(ids), tails) AS remaining", *_BLANKED),
         (

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casalens.plans.analysis import Design
 from casalens.plans.study import run_study
+from casalens.pricing.boosted import Boosting
 from casalens.session import build_session
 from casalens.sources.csv_files import read_support_export
+from casalens.sources.editions import current_edition
 from casalens.sources.jobs import load_export
 from casalens.sources.store import Store
 from casalens.sources.tables import SourceError
@@ -34,17 +36,23 @@ def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
+def _boosting(options: argparse.Namespace) -> Boosting:
+    return Boosting(trees=options.trees, depth=options.depth, step_size=options.step_size, tolerance=options.tolerance)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
-    if _takes(job, "output"):
-        return job(spark, options.source, options.output)
-    result = job(spark, options.source)
-    return Store(spark, options.output).write(options.job, result) if options.output else result
+    offered = {"output": options.output, "boosting": _boosting(options)}
+    result = job(spark, options.source, **{name: value for name, value in offered.items() if _takes(job, name)})
+    if options.output and not _takes(job, "output"):
+        return Store(spark, options.output).write(options.job, result)
+    return result
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run_study(spark, options.listings, options.support, options.output, Design(city=options.city))
-    return Store(spark, options.output).read("written_files")
+    design = Design(city=options.city, boosting=_boosting(options))
+    run_study(spark, options.listings, options.support, options.output, design)
+    return current_edition(spark, options.output).read("written_files")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -62,13 +70,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    run = commands.add_parser("run", help="run one job")
+    model = argparse.ArgumentParser(add_help=False)
+    model.add_argument("--trees", type=int, default=Boosting.trees, help="most trees of a boosted model")
+    model.add_argument("--depth", type=int, default=Boosting.depth, help="depth of each tree")
+    model.add_argument("--step-size", type=float, default=Boosting.step_size, help="weight of each further tree")
+    model.add_argument("--tolerance", type=float, default=Boosting.tolerance, help="gain at which boosting stops")
+
+    run = commands.add_parser("run", parents=[model], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the results; without it nothing is kept")
     run.set_defaults(action=_run)
 
-    study = commands.add_parser("study", help="run the whole study on two Parquet sources")
+    study = commands.add_parser("study", parents=[model], help="run the whole study on two Parquet sources")
     study.add_argument("--listings", required=True, help="path of the main export")
     study.add_argument("--support", required=True, help="path of the second source")
     study.add_argument("--output", required=True, help="folder for the results")

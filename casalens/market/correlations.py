@@ -32,8 +32,10 @@ def in_second_source(support: DataFrame, scope: Scope = HOME_SALES) -> DataFrame
     return summarize(rows, n_rows="count(*)", correlation=correlation("area", "price"))
 
 
-def scatter_points(homes: DataFrame, size: int = 4000, seed: int = 42) -> DataFrame:
+def scatter_points(
+    homes: DataFrame, size: int = 4000, seed: int = 42, columns: Sequence[str] = ("ciudad", "area", "precio_millones")
+) -> DataFrame:
     """The `size` homes with the smallest seeded MD5 digest of their id, numbered in that order."""
     seeded = f"concat(id, '{seed:d}')"
     drawn = homes.where(among_lowest(homes, [*digest_order(seeded), "row_no"], lambda _: size))
-    return ranked(drawn, f"md5({seeded}), row_no").select("id", "position", "ciudad", "area", "precio_millones")
+    return ranked(drawn, f"md5({seeded}), row_no").select("id", "position", *columns)

@@ -4,19 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from casalens.cleaning.audit import audit
 from casalens.cleaning.homes import clean
+from casalens.market.correlations import scatter_points
 from casalens.market.exploration import store_market_tables
 from casalens.market.prices import CAPITAL
-from casalens.operators.reports import summarize
+from casalens.operators.reports import constant_table, summarize
+from casalens.plans.export_tables import store_export_tables
 from casalens.pricing import evaluation, flags
 from casalens.pricing.boosted import Boosting
-from casalens.pricing.features import prepare
-from casalens.pricing.splits import with_holdout
-from casalens.quality.profile import export_card
-from casalens.quality.report import diagnose
+from casalens.pricing.features import MODEL_COLUMNS, TARGET, prepare
+from casalens.pricing.splits import train_and_test
 from casalens.scope import HOME_SALES, Scope
 from casalens.segments.kmeans import assign
 from casalens.segments.profiles import SEGMENTS, Segmentation, describe
@@ -38,6 +37,12 @@ class Design:
     boosting: Boosting = Boosting()
     group_counts: Sequence[int] = GROUP_COUNTS
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row with the choices that a reader of the results needs to know."""
+        layout = {"city": "STRING", "threshold_pct": "DOUBLE", "most_trees": "INT", "tree_depth": "INT"}
+        choices = self.city, flags.THRESHOLD_PCT, self.boosting.trees, self.boosting.depth
+        return constant_table(spark, [choices], layout)
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -51,12 +56,6 @@ def analyse(store: Store, listings: DataFrame, megabytes: float, design: Design
     """Profile, clean, explore, model, segment and flag an export of `megabytes`, storing every table."""
     cleaning = clean(listings, scope=design.scope)
     homes = cleaning.homes
-    raw_tables = partial(
-        store.write_all,
-        dataset_card=lambda: export_card(listings, megabytes),
-        quality_report=lambda: diagnose(listings, design.scope),
-        cleaning_audit=lambda: audit(listings, cleaning, design.scope),
-    )
     (segmentation, segment_tables), *stages = concurrently(
         store.spark,
         [
@@ -64,7 +63,9 @@ def analyse(store: Store, listings: DataFrame, megabytes: float, design: Design
             partial(_flag, store, homes, design.boosting),
             partial(_evaluate_models, store, homes, design.boosting),
             partial(store_market_tables, store, homes, design.city),
-            raw_tables,
+            partial(store_export_tables, store, listings, cleaning, megabytes, design.scope),
+            partial(store.write_all, area_sample=lambda: scatter_points(homes)),
+            partial(store.write_all, design=lambda: design.as_table(store.spark)),
         ],
     )
     tables = {name: table for stage in (segment_tables, *stages) for name, table in stage.items()}
@@ -72,14 +73,15 @@ def analyse(store: Store, listings: DataFrame, megabytes: float, design: Design
 
 
 def _evaluate_models(store: Store, homes: DataFrame, boosting: Boosting) -> Tables:
-    prepared, features = prepare(homes)
-    marked = with_holdout(prepared)
-    train, test = marked.where("NOT is_test"), marked.where("is_test")
+    prepared, features = prepare(homes.select(*MODEL_COLUMNS))
+    train, test = train_and_test(prepared)
     scores, best = evaluation.compare_models(train, test, features, boosting)
+    n_train = train.groupBy().count().scalar().alias("n_train")
     return store.write_all(
-        split_sizes=lambda: summarize(marked, n_train="count_if(NOT is_test)", n_test="count_if(is_test)"),
+        split_sizes=lambda: summarize(test, n_test="count(*)").select(n_train, "n_test"),
         model_metrics=lambda: scores,
         importances=lambda: evaluation.importances(best, test),
+        test_predictions=lambda: best.estimate(test, "predicted").selectExpr("id", f"{TARGET} AS actual", "predicted"),
     )
 
 
@@ -101,4 +103,5 @@ def _segment(store: Store, homes: DataFrame, group_counts: Sequence[int]) -> tup
     return segmentation, store.write_all(
         k_scan=lambda: compare_group_counts(assign(points, clusterings)),
         segment_profiles=lambda: segmentation.profile,
+        segment_sample=lambda: scatter_points(segmentation.label(homes), columns=("segmento", "area", "precio_m2")),
     )

@@ -5,6 +5,7 @@ not be measured is left out.
 """
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from casalens.functions.sql import literal, percent
 from casalens.operators.reports import ranked, tabulate
 from casalens.plans.summary import entry
 from casalens.pricing.features import CITY
-from casalens.pricing.flags import ABOVE, BELOW, NEAR, THRESHOLD_PCT
+from casalens.pricing.flags import ABOVE, BELOW, NEAR
 from casalens.segments.profiles import SEGMENTS
 
 
@@ -45,6 +46,7 @@ def _feature_name(position: int) -> str:
 
 # The figures that the statements quote, and where the summary document has them.
 FIGURES = {
+    "city": "replace(design.city, ' D.C')",
     "first_day": "string(dataset_card.first_date)",
     "last_day": "string(dataset_card.last_date)",
     "no_area_pct": entry("quality_report", section="area", metric="without_area_pct") + ".value",
@@ -67,7 +69,7 @@ FIGURES = {
     "first_feature_pct": entry("importances", position=1) + ".share_pct",
     "segments": "array_join(segment_profiles.segmento, ', ')",
     "silhouette": entry("k_scan", k=SEGMENTS) + ".silhouette",
-    "threshold": str(THRESHOLD_PCT),
+    "threshold": "design.threshold_pct",
     "underpriced": entry("flag_counts", estado_precio=BELOW) + ".avisos",
     "underpriced_pct": entry("flag_counts", estado_precio=BELOW) + ".pct",
     "days_above": entry("flag_rotation", estado_precio=ABOVE) + ".dias_mediana",
@@ -96,7 +98,7 @@ FINDINGS = [
     Statement(
         "zone_gap",
         "try_divide(highest_zone_m2, lowest_zone_m2)",
-        "Zones of the studied city range from {lowest_zone_m2:.1f} to {highest_zone_m2:.1f} million per m²",
+        "Zones of {city} range from {lowest_zone_m2:.1f} to {highest_zone_m2:.1f} million per m²",
         [
             Reading(
                 "One rate per city misprices whole zones",
@@ -125,17 +127,17 @@ FINDINGS = [
         "Estimates miss by {mae:.0f} million, or {mape:.0f}%, on average",
         [
             Reading(
-                "That exceeds the {threshold}% threshold, so many flags are noise",
+                "That exceeds the {threshold:.0f}% threshold, so many flags are noise",
                 "Show estimates as guidance, and let a person judge each flag",
                 when="mape > threshold",
             ),
-            Reading("That is within the {threshold}% threshold, so most flags mean something", "Act on the flags"),
+            Reading("That is within the {threshold:.0f}% threshold, so most flags mean something", "Act on the flags"),
         ],
     ),
     Statement(
         "underpriced",
         "underpriced_pct",
-        "{underpriced:,d} homes ({underpriced_pct:.0f}%) ask over {threshold}% less than their estimate",
+        "{underpriced:,d} homes ({underpriced_pct:.0f}%) ask over {threshold:.0f}% less than their estimate",
         [Reading("Some are bargains, others have flaws that the model cannot see", "Visit them, widest gap first")],
     ),
     Statement(
@@ -210,7 +212,7 @@ LIMITATIONS = [
 _QUOTED_FIGURE = re.compile(r"\{(\w+):?([^}]*)\}")
 
 
-def report(document: DataFrame) -> DataFrame:
+def report(document: DataFrame, statements: Sequence[Statement] = (*FINDINGS, *LIMITATIONS)) -> DataFrame:
     """The study's findings and then its limitations, each with its figure, from the summary document."""
     figures = document.selectExpr(*(f"{source} AS {name}" for name, source in FIGURES.items()))
     rows = (
@@ -222,7 +224,7 @@ def report(document: DataFrame) -> DataFrame:
             "result": _text(statement.result),
             "reading": _first_that_holds(statement.readings),
         }
-        for place, statement in enumerate(FINDINGS + LIMITATIONS)
+        for place, statement in enumerate(statements)
     )
     measured = tabulate(figures, rows).where("value IS NOT NULL")
     return ranked(measured, "place").select("position", "kind", "topic", "value", "result", "reading.*")

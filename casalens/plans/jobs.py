@@ -6,8 +6,9 @@ from casalens.cleaning.audit import audit
 from casalens.cleaning.homes import clean
 from casalens.plans import findings
 from casalens.plans.analysis import Design, analyse
-from casalens.plans.study import run_study, summarise_sources
+from casalens.plans.study import run_study, summarise_sources, write_full_summary
 from casalens.plans.summary import all_figures, cleaning_headlines, read_summary, write_summary
+from casalens.pricing.boosted import Boosting
 from casalens.quality.profile import graded_gaps
 from casalens.sources import files
 from casalens.sources.store import Store
@@ -18,15 +19,19 @@ def _source_paths(spark: SparkSession, source: str) -> tuple[str, str]:
     return locate(spark, source, "listings"), locate(spark, source, "support_listings")
 
 
-def market_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def market_study(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Go from the raw sources to the dashboard CSV and the JSON summary; return the exported homes."""
-    return run_study(spark, *_source_paths(spark, source), output)
+    return run_study(spark, *_source_paths(spark, source), output, Design(boosting=boosting))
 
 
-def summary_document(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def summary_document(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store all the study's figures as one JSON document, and return them, read back, one per row."""
     store = Store(spark, output)
-    summarise_sources(store, *_source_paths(spark, source))
+    summarise_sources(store, *_source_paths(spark, source), Design(boosting=boosting))
     return all_figures(read_summary(store))
 
 
@@ -38,9 +43,11 @@ def summary_headlines(spark: SparkSession, source: str, output: str | None = Non
     return cleaning_headlines(read_summary(store))
 
 
-def business_findings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def business_findings(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Store what the export shows and where it falls short, each with a figure, a reading and a decision."""
     listings, store = read_listings(spark, source), Store(spark, output)
     megabytes = files.megabytes(spark, locate(spark, source, "listings"))
-    write_summary(store, analyse(store, listings, megabytes, Design(group_counts=())).tables)
+    write_full_summary(store, analyse(store, listings, megabytes, Design(boosting=boosting, group_counts=())).tables)
     return store.write("business_findings", findings.report(read_summary(store)))

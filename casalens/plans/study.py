@@ -1,14 +1,18 @@
 """Running the study end to end, and the files that it hands over."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.market.correlations import in_second_source
 from casalens.plans import findings
 from casalens.plans.analysis import Analysis, Design, analyse
-from casalens.plans.summary import SUMMARY, read_summary, write_summary
+from casalens.plans.summary import read_summary, write_summary
 from casalens.quality.profile import second_source_card
 from casalens.schema import ddl
 from casalens.sources import csv_files, files
+from casalens.sources.editions import current_edition, new_edition
+from casalens.sources.scratch import materialize, scratch_folder
 from casalens.sources.store import Store
 from casalens.sources.tables import read_path
 
@@ -41,6 +45,14 @@ _RENAMED = {
 }
 
 
+def write_full_summary(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Store the JSON summary of `tables`, with the limitations that follow from their figures."""
+    draft = Store(store.spark)
+    write_summary(draft, tables)
+    limitations = materialize(findings.report(read_summary(draft), findings.LIMITATIONS))
+    write_summary(store, {**tables, "limitations": limitations})
+
+
 def summarise_sources(store: Store, listings_path: str, support_path: str, design: Design = Design()) -> Analysis:
     """Analyse both Parquet sources, and store every result table and the JSON summary of them all."""
     spark = store.spark
@@ -50,7 +62,7 @@ def summarise_sources(store: Store, listings_path: str, support_path: str, desig
         support_card=lambda: second_source_card(support),
         support_correlation=lambda: in_second_source(support, design.scope),
     )
-    write_summary(store, tables)
+    write_full_summary(store, tables)
     return Analysis(tables, analysis.homes)
 
 
@@ -59,19 +71,19 @@ def run_study(
 ) -> DataFrame:
     """Run the whole study into the folder `output`, and return the dashboard's rows as exported.
 
-    Both sources are checked before any work starts. Beside the result tables, the folder gets the
-    JSON `summary`, the `business_findings` drawn from it, `dashboard_csv`, and `written_files`, which
-    lists all of these with their sizes. A rerun, also after a failure, replaces each of them.
+    Both sources are checked before any work starts. Beside the result tables, `<output>/current` gets
+    the JSON `summary`, the `business_findings` drawn from it, `dashboard_csv`, and `written_files`,
+    which lists all of these with their sizes. A rerun replaces them together, once it is complete.
     """
-    store = Store(spark, output)
-    analysis = summarise_sources(store, listings_path, support_path, design)
-    store.write("business_findings", findings.report(read_summary(store)))
-    with store.publishing(DASHBOARD) as path:
-        rows = analysis.homes.withColumnsRenamed(_RENAMED).select(*DASHBOARD_COLUMNS)
-        csv_files.write_csv(rows, path, byte_order_mark=True)
-    written = [store.require(name) for name in (*analysis.tables, SUMMARY, "business_findings", DASHBOARD)]
-    store.write("written_files", files.inventory(spark, *written))
-    return read_dashboard(store)
+    output = output or scratch_folder(spark)
+    with new_edition(spark, output) as edition:
+        analysis = summarise_sources(edition, listings_path, support_path, design)
+        edition.write("business_findings", findings.report(read_summary(edition)))
+        with edition.publishing(DASHBOARD) as path:
+            rows = analysis.homes.withColumnsRenamed(_RENAMED).select(*DASHBOARD_COLUMNS)
+            csv_files.write_csv(rows, path, byte_order_mark=True)
+        edition.write("written_files", edition.inventory())
+    return read_dashboard(current_edition(spark, output))
 
 
 def read_dashboard(store: Store) -> DataFrame:

@@ -12,9 +12,6 @@ from casalens.sources.store import Store
 
 SUMMARY = "summary"
 
-# A ranking appears in the document with this many places from each end; the stored table has them all.
-PLACES_PER_END = 250
-
 
 class Section(NamedTuple):
     """The fields of a section. It holds one record or, if `is_list`, records sorted by their fields."""
@@ -32,6 +29,7 @@ class Section(NamedTuple):
 
 
 SECTIONS = {
+    "design": Section("city STRING, threshold_pct DOUBLE, most_trees INT, tree_depth INT", is_list=False),
     "dataset_card": Section(
         "n_rows BIGINT, n_columns INT, first_date DATE, last_date DATE, invalid_dates BIGINT, megabytes DOUBLE",
         is_list=False,
@@ -67,6 +65,7 @@ SECTIONS = {
     "flag_rotation": Section(
         "estado_precio STRING, avisos BIGINT, dias_mediana DOUBLE, pct_mas_180 DOUBLE, overpriced_slower BOOLEAN"
     ),
+    "limitations": Section("position INT, topic STRING, value DOUBLE, result STRING, interpretation STRING"),
 }
 
 SCHEMA = ", ".join(f"{name} {section.data_type}" for name, section in SECTIONS.items())
@@ -91,9 +90,6 @@ def write_summary(store: Store, tables: Mapping[str, DataFrame]) -> None:
 def _fold(table: DataFrame, section: Section) -> DataFrame:
     """A table as a single value."""
     record = f"struct({', '.join(section.fields)})"
-    if "position" in section.fields:
-        from_end = table.selectExpr("*", "least(position, count(*) OVER () + 1 - position) AS from_end")
-        table = from_end.where(f"from_end <= {PLACES_PER_END}")
     return table.selectExpr(f"sort_array(collect_list({record}))" if section.is_list else record)
 
 

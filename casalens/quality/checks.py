@@ -1,5 +1,7 @@
 """Common-sense rules that raw listings should meet, counted and listed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from casalens.functions.listing import COVERED_OVER_TOTAL, IS_ACTIVE
@@ -10,6 +12,7 @@ from casalens.schema import EXPORT
 from casalens.scope import HOME_SALES, Scope
 
 TEXT_COUNTS = {"with_phone": f"count_if({HAS_PHONE})", "mentions_m2": f"count_if({MENTIONS_AREA})"}
+REPEAT_COUNTS = {"duplicate_row": "sum(copies - versions)", "repeated_id": "sum(copies - 1)"}
 
 
 def faults(scope: Scope = HOME_SALES) -> dict[str, str]:
@@ -43,8 +46,8 @@ def violations(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
     return listed.where("check_name IS NOT NULL")
 
 
-def id_versions(listings: DataFrame) -> DataFrame:
-    """Per id, its number of rows and of different rows, and its first and last position.
+def id_versions(listings: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """Per id: its rows, its different rows, its first and last position, and whether any row has each of `flags`.
 
     Rows of one id are compared by a 128-bit fingerprint of all export columns, so that their text is
     not shuffled. Null flags are hashed too, because the hash function skips nulls.
@@ -53,11 +56,13 @@ def id_versions(listings: DataFrame) -> DataFrame:
     prints = listings.selectExpr(
         "id",
         "row_no",
+        *flags,
         f"xxhash64({', '.join(fields)}) AS forward",
         f"xxhash64({', '.join(reversed(fields))}) AS backward",
     )
+    in_any = {flag: f"bool_or({flag})" for flag in flags}
     versions = summarize(
-        prints, ["id", "forward", "backward"], size="count(*)", earliest="min(row_no)", latest="max(row_no)"
+        prints, ["id", "forward", "backward"], size="count(*)", earliest="min(row_no)", latest="max(row_no)", **in_any
     )
     return summarize(
         versions,
@@ -66,6 +71,7 @@ def id_versions(listings: DataFrame) -> DataFrame:
         versions="count(*)",
         first_row_no="min(earliest)",
         last_row_no="max(latest)",
+        **in_any,
     )
 
 
@@ -77,12 +83,11 @@ def _count_table(frame: DataFrame, counts: dict[str, str], total: str) -> DataFr
     return tabulate(frame, rows)
 
 
-def repeat_counts(listings: DataFrame) -> DataFrame:
-    """The two checks that compare rows: wholly repeated rows and repeated ids."""
-    counts = {"duplicate_row": "sum(copies - versions)", "repeated_id": "sum(copies - 1)"}
-    return _count_table(id_versions(listings), counts, "sum(copies)")
+def repeat_counts(ids: DataFrame) -> DataFrame:
+    """The two checks that compare rows, from `id_versions`: wholly repeated rows and repeated ids."""
+    return _count_table(ids, REPEAT_COUNTS, "sum(copies)")
 
 
 def check_counts(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
     """One row per check, with the number and percentage of listings that it finds."""
-    return repeat_counts(listings).unionByName(_count_table(listings, row_counts(scope), "count(*)"))
+    return repeat_counts(id_versions(listings)).unionByName(_count_table(listings, row_counts(scope), "count(*)"))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from casalens.functions.sql import literal, percent
-from casalens.operators.reports import tabulate
+from casalens.functions.sql import literal, percent, records
+from casalens.operators.reports import summarize
 from casalens.quality.area import coverage_counts
-from casalens.quality.checks import TEXT_COUNTS, repeat_counts, row_counts
+from casalens.quality.checks import REPEAT_COUNTS, TEXT_COUNTS, id_versions, row_counts
 from casalens.quality.profile import missing
 from casalens.schema import EXPORT
 from casalens.scope import HOME_SALES, Scope
@@ -16,6 +16,12 @@ def diagnose(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
 
     One scan yields every figure that looks at single rows, and a second finds the repeats.
     """
+    repeats = summarize(id_versions(listings), **REPEAT_COUNTS)
+    return diagnosis_table(summarize(listings, figures=row_figures(scope)), repeats)
+
+
+def row_figures(scope: Scope = HOME_SALES) -> str:
+    """One aggregate with a record for every figure that looks at single rows."""
     sections = {
         "dataset": {"rows": "count(*)"},
         "nulls": {column: percent(missing(column)) for column in EXPORT},
@@ -23,15 +29,15 @@ def diagnose(listings: DataFrame, scope: Scope = HOME_SALES) -> DataFrame:
         "text": TEXT_COUNTS,
         "area": coverage_counts(scope),
     }
-    figures = tabulate(
-        listings,
-        (
-            {"section": literal(section), "metric": literal(metric), "value": f"double({value})"}
-            for section, metrics in sections.items()
-            for metric, value in metrics.items()
-        ),
-    )
-    repeats = repeat_counts(listings).selectExpr(
-        "'problems' AS section", "check_name AS metric", "double(affected) AS value"
+    return records(
+        {"section": literal(section), "metric": literal(metric), "value": f"double({value})"}
+        for section, metrics in sections.items()
+        for metric, value in metrics.items()
     )
-    return figures.where("section <> 'nulls' OR value > 0").unionByName(repeats)
+
+
+def diagnosis_table(totals: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The long table, from one row with the `row_figures` as `figures` and one with the `REPEAT_COUNTS`."""
+    figures = totals.selectExpr("inline_outer(figures)").where("section <> 'nulls' OR value > 0")
+    counts = repeats.unpivot([], list(REPEAT_COUNTS), "metric", "value")
+    return figures.union(counts.selectExpr("'problems'", "metric", "coalesce(double(value), 0)"))

@@ -6,16 +6,20 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from casalens.market import prices, rotation
 from casalens.plans import findings, jobs, summary
-from casalens.plans.analysis import Design
+from casalens.plans.analysis import Design, analyse
 from casalens.plans.study import DASHBOARD, DASHBOARD_COLUMNS, read_dashboard, run_study
 from casalens.pricing import flags
 from casalens.pricing.boosted import Boosting
+from casalens.sources import csv_files
+from casalens.sources.editions import current_edition
 from casalens.sources.store import Store
-from casalens.sources.tables import SourceError
+from casalens.sources.tables import SourceError, read_listings
 from casalens.statements import statement
 from tests import expected
 
+QUICK = Design(boosting=Boosting(trees=2, depth=2), group_counts=())
 MODELLED = ("segmento", "precio_estimado", "diferencia_pct", "estado_precio")
 
 
@@ -32,7 +36,7 @@ def exported_homes(source: str):
 def store(spark, sample, tmp_path_factory) -> Store:
     output = str(tmp_path_factory.mktemp("study"))
     jobs.market_study(spark, sample, output)
-    return Store(spark, output)
+    return current_edition(spark, output)
 
 
 @pytest.fixture(scope="module")
@@ -103,12 +107,72 @@ def test_findings_follow_the_outcome_and_skip_what_is_unmeasured(spark, days, ad
     assert finding.value == days - 30 and finding.decision.startswith(advice)
 
 
-def test_rerun_replaces_the_outputs_and_keeps_awkward_text(spark, odd, small_sample, tmp_path):
-    design = Design(boosting=Boosting(trees=2, depth=2), group_counts=())
-    for source in (small_sample, odd):
+def test_rerun_replaces_the_outputs_as_a_whole_and_keeps_awkward_text(spark, odd, small_sample, tmp_path, monkeypatch):
+    def run(source: str):
         paths = (f"{source}/{table}.parquet" for table in ("listings", "support_listings"))
-        rows = run_study(spark, *paths, str(tmp_path), design)
+        return run_study(spark, *paths, str(tmp_path), QUICK)
+
+    def homes_at_the_fixed_paths() -> tuple[int, int]:
+        [document] = tmp_path.glob("current/summary/*.json")
+        exported = sum(len(pd.read_csv(path)) for path in (tmp_path / "current" / DASHBOARD).rglob("*.csv"))
+        return json.loads(document.read_bytes())["listing_status"]["homes"], exported
+
+    first = run(small_sample).count()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(csv_files, "write_csv", None)
+        run(odd)
+    assert list(tmp_path.glob("draft-*/summary/*.json")) and homes_at_the_fixed_paths() == (first, first)
+    rows = run(odd)
     expected.assert_same(rows.drop(*MODELLED), exported_homes(odd))
+    assert homes_at_the_fixed_paths() == (rows.count(), rows.count())
+
+
+def test_summary_holds_every_place_of_long_rankings(spark):
+    homes = spark.range(600).selectExpr(
+        "string(id) AS ciudad", "string(id) AS zona", "id * 1e6 AS precio_m2", "1D AS precio_millones"
+    )
+    closed = homes.selectExpr("*", "false AS esta_activo", "int(ciudad) AS dias_publicado")
+    rankings = {
+        "city_prices": prices.city_ranking(homes, floor=1),
+        "zone_prices": prices.zone_ranking(homes.drop("ciudad").selectExpr("*", "'Cali' AS ciudad"), "Cali", floor=1),
+        "city_rotation": rotation.city_rotation(closed, floor=1),
+    }
+    store = Store(spark)
+    summary.write_summary(store, rankings)
+    document = summary.read_summary(store).first()
+    for name in rankings:
+        assert [entry.position for entry in document[name]] == list(range(1, 601))
+        assert {int(entry[1]) for entry in document[name]} == set(range(600))
+
+
+def test_summary_names_its_choices_and_limitations(store, document_text):
+    document, report = json.loads(document_text), store.read("business_findings").toPandas()
+    assert document["design"] == {"city": "Bogotá D.C", "threshold_pct": 15, "most_trees": 100, "tree_depth": 5}
+    limitations = report[report.kind == "limitation"].set_index("topic").value.to_dict()
+    assert {entry["topic"]: entry["value"] for entry in document["limitations"]} == limitations
+
+
+def test_tables_behind_the_charts(store, sample, homes):
+    expected.assert_same(store.read("area_sample"), expected.result(sample, "scatter_sample"))
+    actual = dict(store.read("test_predictions").where("predicted > 0").select("id", "actual").collect())
+    assert actual == homes.precio_millones[homes.subset == "test"].to_dict()
+    by_segment = store.read("segment_sample").join(read_dashboard(store), ["id", "segmento", "area"])
+    assert by_segment.count() == min(len(homes), 4000)
+
+
+def test_analysis_scans_the_export_three_times(spark, odd):
+    listings, rows_read = read_listings(spark, odd), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = analyse(Store(spark), listings.mapInArrow(counted, listings.schema), 1.0, QUICK).tables
+    assert rows_read.value == 3 * listings.count()
+    for name, statement_name in {"quality_report": "quality_report", "cleaning_audit": "audit_counts"}.items():
+        wanted = expected.result(odd, statement_name)
+        expected.assert_same(tables[name].select(wanted.column_names), wanted)
 
 
 def test_missing_source_stops_the_study_before_it_writes(spark, sample, tmp_path):

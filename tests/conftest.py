@@ -46,14 +46,19 @@ def as_if_large(configure, monkeypatch: pytest.MonkeyPatch) -> None:
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def samples() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder of the sample sources.")
+
+
+@pytest.fixture(scope="session")
+def sample(samples: str) -> str:
     """The source folder of the medium sample export."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_sample(samples: str) -> str:
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")

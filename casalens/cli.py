@@ -21,9 +21,9 @@ from casalens.sources.tables import SourceError
 PACKAGES = ("sources", "quality", "cleaning", "market", "pricing", "segments", "feed", "streaming", "plans")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job that reads a source folder, by name."""
-    modules = [importlib.import_module(f"casalens.{package}.jobs") for package in PACKAGES]
+def jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of `packages` that reads a source folder, by name."""
+    modules = [importlib.import_module(f"casalens.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules

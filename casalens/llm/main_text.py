@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casalens.llm.batches import sliced_udf
-from casalens.llm.html_tree import BLOCKS, Tree, read_html
+from casalens.llm.html_tree import Tree, read_html
 
 # Tags, and words in a class, id or role, that commonly mark what is not the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
@@ -27,9 +27,11 @@ FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+MERE_MENTIONS = ("has-", "with-", "no-", "category-", "tag-")
+
 CONTAINERS = frozenset("article body center div form main section td".split())
 LINK_LISTS = frozenset("div ol section ul".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+OPENING_TAGS = frozenset("h1 h2 h3 p".split())
 
 # A further part needs this share of the article's density sum; a list with this share of link text is a menu.
 MIN_PART_SHARE = 0.3
@@ -73,7 +75,8 @@ class Densities:
         for element, _, text in tree.runs:
             own_chars[element] += len(text.strip())
         self.chars = _subtree_totals(tree, own_chars)
-        self.furniture = _furniture(tree, self.chars)
+        self.titles = _subtree_totals(tree, [tag == "h1" for tag in tree.tags])
+        self.furniture = _furniture(tree, self.chars, self.titles)
         is_link = [tag == "a" or marked for tag, marked in zip(tree.tags, self.furniture)]
         own_link_chars = [chars * inside for chars, inside in zip(own_chars, _inherited(tree, is_link))]
         self.link_chars, self.links = _subtree_totals(tree, own_link_chars), _subtree_totals(tree, is_link)
@@ -109,53 +112,80 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
 def select_content(page: Densities) -> list[bool]:
     """For each element, whether the text directly in it belongs to the main text."""
     tree, elements = page.tree, range(len(page.tree.tags))
-    best = max((element for element in elements if not page.furniture[element]), key=page.sums.__getitem__)
+    best = max(_candidates(page), key=page.sums.__getitem__)
     path = tree.path(best)
     # The highest sum may lie within one long paragraph or section, of which the surroundings are the same article.
     articles = [element for element in path if tree.tags[element] == "article"]
     main = articles[0] if articles else next(element for element in path if tree.tags[element] in CONTAINERS)
     threshold, on_path = min(page.density[element] for element in path), set(path)
+    companions = _further_parts(page, main, page.sums[best]) | _opening(page, main)
 
     reached, selected, rejected = [True] * len(elements), [main == 0] * len(elements), list(page.furniture)
     for element in elements[1:]:
-        parent, tag, dense = tree.parents[element], tree.tags[element], page.density[element] >= threshold
-        reached[element] = reached[parent] and dense
+        parent, dense = tree.parents[element], page.density[element] >= threshold
+        reached[element] = reached[parent] and (dense or tree.tags[element] == "h1")
         if element in on_path:
             selected[element] = selected[parent] or element == main
-            continue
-        rejected[element] |= rejected[parent] or not dense and page.is_menu(element)
-        further_part = reached[element] and tag in BLOCKS and page.sums[element] >= MIN_PART_SHARE * page.sums[best] > 0
-        headline = parent == tree.parents[main] and element < main and tag in HEADINGS and (dense or tag == "h1")
-        selected[element] = (selected[parent] or further_part or headline) and not rejected[element]
+        else:
+            rejected[element] |= rejected[parent] or not dense and page.is_menu(element)
+            wanted = selected[parent] or reached[element] and element in companions
+            selected[element] = wanted and not rejected[element]
     return selected
 
 
-def _furniture(tree: Tree, chars: list[int]) -> list[bool]:
+def _candidates(page: Densities) -> list[int]:
+    """Where the article may lie: within a `main` element or a titled `article` if that has text, or else anywhere."""
+    tree = page.tree
+    declared = [tag == "main" or tag == "article" and titles > 0 for tag, titles in zip(tree.tags, page.titles)]
+    anywhere = [element for element, marked in enumerate(page.furniture) if not marked]
+    inside = _inherited(tree, declared)
+    return [element for element in anywhere if inside[element] and page.sums[element]] or anywhere
+
+
+def _further_parts(page: Densities, main: int, best_sum: float) -> set[int]:
+    """Boxes of paragraphs with the tag and class of `main` and a comparable density sum, as where adverts cut it up."""
+    tree = page.tree
+    boxes = {parent for parent, tag in zip(tree.parents, tree.tags) if tag == "p"} - {main}
+    alike = (box for box in boxes if tree.tags[box] == tree.tags[main] and page.sums[box] >= MIN_PART_SHARE * best_sum)
+    style = _attributes(tree.attributes[main]).get("class")
+    return {box for box in alike if _attributes(tree.attributes[box]).get("class") == style}
+
+
+def _opening(page: Densities, main: int) -> set[int]:
+    """If `main` lacks a title, the one that stands beside it, with the headings and paragraphs in between."""
+    tree = page.tree
+    before = [element for element in range(1, main) if tree.parents[element] == tree.parents[main]]
+    title = max((element for element in before if tree.tags[element] == "h1" and not page.titles[main]), default=main)
+    return {element for element in before if element >= title and tree.tags[element] in OPENING_TAGS}
+
+
+def _furniture(tree: Tree, chars: list[int], titles: list[int]) -> list[bool]:
     """For each element, whether it or an ancestor is marked as furniture.
 
-    A form or a class name doesn't count on what wraps the page: an element that holds the `main` element, or
-    both a first-level heading and most of the text.
+    A form or a class name doesn't count on what wraps the article: an element that holds the `main` element, or
+    that holds a first-level heading and is an `article` or has most of the text.
     """
     tags = tree.tags
     marked = [tag in FURNITURE_TAGS for tag in tags]
     if "header" in tags:
         in_article = _inherited(tree, [tag in ("article", "main") for tag in tags])
         marked = [mark or tag == "header" and not inside for mark, tag, inside in zip(marked, tags, in_article)]
-    mains, titles = (_subtree_totals(tree, [tag == wanted for tag in tags]) for wanted in ("main", "h1"))
-    for element, attributes in enumerate(tree.attributes):
-        if tags[element] == "form" or attributes and _named_as_furniture(attributes):
-            marked[element] |= not (mains[element] or titles[element] and 2 * chars[element] > chars[0])
+    mains = _subtree_totals(tree, [tag == "main" for tag in tags])
+    for element, (tag, attributes) in enumerate(zip(tags, tree.attributes)):
+        if tag == "form" or attributes and _named_as_furniture(_attributes(attributes)):
+            wraps_article = mains[element] or titles[element] and (tag == "article" or 2 * chars[element] > chars[0])
+            marked[element] |= not wraps_article
     return _inherited(tree, marked)
 
 
-def _named_as_furniture(attributes: str) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role") and FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(value))):
-            return True
-        if name == "hidden" or name == "style" and _INVISIBLE.search(value):
-            return True
-    return False
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
+
+def _named_as_furniture(attributes: dict[str, str]) -> bool:
+    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    words = {word.lower() for name in names if not name.startswith(MERE_MENTIONS) for word in _NAME_WORD.findall(name)}
+    return bool(words & FURNITURE_WORDS or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")))
 
 
 def _subtree_totals(tree: Tree, values: list[int]) -> list[int]:

@@ -40,6 +40,18 @@ def test_article_in_two_parts_is_found_through_the_threshold():
     assert main_text(f"<ul>{LINKS}</ul><div>{first}</div><ul>{LINKS}</ul><div>{second}</div>").split("\n") == PARAGRAPHS
 
 
+def test_unmarked_comments_and_side_boxes_are_no_further_parts():
+    replies = "".join(f"<div><a href=/u>Reader</a><p>{prose(at, 15)}</p></div>" for at in range(10, 15))
+    page = f"""<ul>{LINKS}</ul><div><h1>Title</h1><p>{prose(8, 25)}</p><div class="x1">{BODY}</div></div>
+        <div class="x2"><p>{prose(9, 120)}</p></div><div class="x3">{replies}</div>"""
+    assert main_text(page).split("\n") == ["Title", prose(8, 25), *PARAGRAPHS]
+
+
+def test_short_titled_article_beats_a_longer_unmarked_notice():
+    page = f'<div>{PARAGRAPHS[0]}</div><article class="social"><h1>Title</h1><p class="tag-share">Brief.</article>'
+    assert main_text(page) == "Title\nBrief."
+
+
 def test_marked_furniture_is_dropped_even_if_it_outweighs_the_article():
     page = f"""<form class="has-sidebar"><header><h1>Site</h1></header><main><article><header><h1>Title</h1></header>
         <p>Short <a href="x">linked</a> piece.<div class="adSlot">Buy!</div><p hidden>No<p class="lead shadow">More

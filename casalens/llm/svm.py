@@ -40,11 +40,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     chosen = chosen.selectExpr("label", "draw", "text", "xxhash64(label, text) AS key", "length(text) AS size")
     distinct = materialize(first_per_key(chosen, ["key"], "draw"))
 
-    sizes = distinct.where(F.col("size") <= bound.characters).drop("text")
-    used = F.expr("sum(size) OVER (PARTITION BY label ORDER BY draw, key)")
-    place = F.expr("row_number() OVER (PARTITION BY label ORDER BY draw, key)")
-    fitting = sizes.withColumn("fits", (used <= bound.characters) & (place <= bound.rows)).where("fits")
-    sample = distinct.join(F.broadcast(fitting.select("key")), "key").toArrow().sort_by("key")
+    def fitting(label: int) -> pa.Table:
+        own = distinct.where((F.col("label") == label) & (F.col("size") <= bound.characters))
+        sizes = own.orderBy("draw", "key").select("key", "size").limit(bound.rows).toArrow()
+        return sizes.filter(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= bound.characters).select(["key"])
+
+    keys = docs.sparkSession.createDataFrame(pa.concat_tables(map(fitting, (0, 1))))
+    sample = distinct.join(F.broadcast(keys), "key").toArrow().sort_by("key")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 

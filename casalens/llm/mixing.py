@@ -27,8 +27,8 @@ class Recipe:
 
     budget_share: float = 1.0
     max_epochs: int = 3
-    block_words: int = 64
-    blocks_per_shard: int = 2**18
+    block_words: int = 16
+    blocks_per_shard: int = 2**20
     seed: int = 0
 
     def __post_init__(self):

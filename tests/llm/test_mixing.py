@@ -28,7 +28,8 @@ def assert_mixed(found: pd.DataFrame) -> None:
     sources = found.groupby("source").agg({"size": "sum", "taken": "sum", "target": "max", "source_size": "max"})
     weights = {source: at % 3 + 1 for at, source in enumerate(sources.index)}
     assert sources.target.to_dict() == pytest.approx(reshared_targets(sources["size"].to_dict(), weights))
-    assert sources["size"].equals(sources.source_size) and (sources.taken - sources.target).abs().max() <= 64
+    assert sources["size"].equals(sources.source_size)
+    assert (sources.taken - sources.target).abs().max() <= Recipe.block_words
     assert found.taken.between(0, 3 * found["size"]).all()
 
 
@@ -83,7 +84,7 @@ def test_shards_are_full_and_hold_what_is_taken(skewed):
 def test_sources_without_a_usable_weight_get_nothing(spark, skewed):
     weights = spark.sql("VALUES ('big', 1D), ('mid', 0), ('small', NULL), ('gone', 5) AS t(source, weight)")
     taken = plan_mix(skewed, weights, Recipe(budget_share=0.5)).selection.toPandas()
-    assert set(taken.source[taken.taken > 0]) == {"big"} and abs(taken.taken.sum() - taken["size"].sum() / 2) <= 32
+    assert set(taken.source[taken.taken > 0]) == {"big"} and abs(taken.taken.sum() - taken["size"].sum() / 2) <= 8
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None, "en", "s")], []], ids=["odd", "wordless", "empty"])

@@ -22,7 +22,7 @@ from casalens.llm.pieces import encode, load_vocabulary
 from casalens.llm.quality_classifier import quality, train_quality
 from casalens.llm.toxicity import toxicity, train_toxicity
 from casalens.session import build_session
-from casalens.sources.scratch import materialize
+from casalens.sources.scratch import scratch_scope
 from casalens.sources.store import Store
 
 
@@ -62,22 +62,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`. Each stage's result is written as Parquet and read again."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`, and return the last one's result.
+
+    Each result is stored in `output` under its stage's name, and the next stage reads it from there.
+    """
+    docs, store = read(spark, sf_dir, "documents"), Store(spark, output)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
 def main() -> None:
-    """Run the pipeline and publish its result as the table `training_pieces`."""
+    """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description="Prepare a text corpus for language-model training.")
     parser.add_argument("source", help="folder with the documents and labels tables")
-    parser.add_argument("output", help="folder for the result")
+    parser.add_argument("output", help="folder for the result of each stage")
     options = parser.parse_args()
-    spark = build_session()
-    Store(spark, options.output).write("training_pieces", run(spark, options.source))
+    run(build_session(), options.source, options.output)
 
 
 if __name__ == "__main__":

@@ -92,6 +92,15 @@ def fit(homes: DataFrame, features: Features, boosting: Boosting = Boosting()) -
     return _fit_cells(_cells(homes, features, boosting), features, boosting)
 
 
+def fit_without_and_with_categories(
+    homes: DataFrame, features: Features, boosting: Boosting = Boosting()
+) -> list[PriceModel]:
+    """A model on the numeric features alone, and one on all. One scan serves both."""
+    cells = _cells(homes, features, boosting)
+    fits = [partial(_fit_cells, cells, chosen, boosting) for chosen in (Features(features.numeric), features)]
+    return concurrently(homes.sparkSession, fits)
+
+
 def fit_per_fold(
     homes: DataFrame, features: Features, boosting: Boosting = Boosting(), folds: int = FOLDS
 ) -> list[PriceModel]:

@@ -32,13 +32,12 @@ def compare_models(
     train: DataFrame, test: DataFrame, features: Features, boosting: Boosting = Boosting()
 ) -> tuple[DataFrame, PriceModel]:
     """The test accuracy of four ever richer models, and the last of them, which has all `features`."""
-    baseline, coefficients, physical, best = concurrently(
+    baseline, coefficients, (physical, best) = concurrently(
         train.sparkSession,
         [
             lambda: median_price(train),
             lambda: linear.fit(train),
-            lambda: boosted.fit(train, Features(features.numeric), boosting),
-            lambda: boosted.fit(train, features, boosting),
+            lambda: boosted.fit_without_and_with_categories(train, features, boosting),
         ],
     )
     scored = test.selectExpr("*", f"{baseline} AS baseline", f"{linear.prediction(coefficients)} AS linear")

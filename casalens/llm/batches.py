@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**19
 ROW_BYTES = 256
 
 # The increment and the multipliers of the SplitMix64 generator.
@@ -35,10 +35,17 @@ def sliced_udf(compute: Callable[..., pa.Array], returns: str, limit: int = SLIC
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], limit):
                 yield compute(*(column[rows] for column in columns))
+        release_memory()
 
     return F.arrow_udf(run, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class Words(NamedTuple):
     """The words of some texts in order: the i-th is `vocabulary[ids[i]]` and stands in text `rows[i]`."""
 

@@ -33,6 +33,7 @@ END = ""
 ENDING_CHARS = 3
 MAX_HEAD_WORD_BYTES = 64
 COUNTING_SLICE_BYTES = 2**24
+MODEL_SLICE_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,8 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeat, repeated rows score alike, other columns are ignored, and no documents give no rows.
     """
     smoothing = model.scorer.training.smoothing
-    score = sliced_udf(model.scorer.score, "n_tokens long, class_score double, head_score double, rare array<string>")
+    fields = "n_tokens long, class_score double, head_score double, rare array<string>"
+    score = sliced_udf(model.scorer.score, fields, MODEL_SLICE_BYTES)
     scored = docs.select("doc_id", score("text").alias("scored")).select("doc_id", "scored.*")
     partial = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = salted_join(partial.select("row", F.explode("rare").alias("token")), model.counts, ["token"], "row", "left")
@@ -211,7 +213,7 @@ def _train_and_average(texts: DataFrame, start: LogBilinear, classes: Classes, s
         model, seen = LogBilinear(network, unigram, state), 0
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], MODEL_SLICE_BYTES):
                 contexts, symbols = classes.examples(tokenize(batch["text"][rows]), network.context)
                 model.train(contexts, symbols, random)
                 seen += len(symbols)

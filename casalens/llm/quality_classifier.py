@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from casalens.llm.batches import (
     hash_strings,
+    release_memory,
     run_starts,
     scramble,
     sliced_udf,
@@ -100,7 +101,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining
         nothing = np.zeros(2**training.features.bits)
         return QualityModel(training.features, nothing, nothing, 0.0)
     labelled = lookup(docs.select("doc_id", "text"), stored, ["doc_id"], "text")
-    return fit_quality(texts, classes, count_features(labelled, training.features), training)
+    model = fit_quality(texts, classes, count_features(labelled, training.features), training)
+    release_memory()
+    return model
 
 
 def quality(model: QualityModel, text: Column | str = "text") -> Column:

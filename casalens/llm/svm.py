@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casalens.llm.batches import release_memory
 from casalens.operators.dedup import first_per_key
 from casalens.sources.scratch import materialize
 
@@ -47,7 +48,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
 
     keys = docs.sparkSession.createDataFrame(pa.concat_tables(map(fitting, (0, 1))))
     sample = distinct.join(F.broadcast(keys), "key").toArrow().sort_by("key")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    texts, classes = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    del sample
+    release_memory()
+    return texts, classes
 
 
 def fit_hinge(

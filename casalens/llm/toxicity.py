@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from casalens.llm.batches import expand, sliced_udf, sorted_distinct
+from casalens.llm.batches import expand, release_memory, sliced_udf, sorted_distinct
 from casalens.llm.sentences import Sentences, split_sentences
 from casalens.llm.string_kernel import Landmarks, SubsequenceKernel
 from casalens.llm.svm import SampleBound, fit_hinge, to_score, training_sample
@@ -28,7 +28,7 @@ POOLED_SENTENCES = 3
 CLEAN_MARGIN = -1.0
 EVIDENCE_SLOTS = 2**21
 # The kernel is evaluated once per distinct word of a slice, so large slices pay.
-SCORING_SLICE_BYTES = 2**24
+SCORING_SLICE_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,9 @@ def train_toxicity(
 
     Unless both classes occur, nothing can be learnt and the model scores every text 0.5.
     """
-    return fit_toxicity(*training_sample(docs, labels, training.sample), training)
+    model = fit_toxicity(*training_sample(docs, labels, training.sample), training)
+    release_memory()
+    return model
 
 
 def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -85,6 +87,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
         nothing = Landmarks(training.kernel, pa.array([], pa.string()))
         return ToxicityModel(nothing, np.zeros(0), 0.0, np.zeros(POOLED_SENTENCES), 0.0)
     sentences = split_sentences(texts)
+    release_memory()
     holders = _count_holders(sentences, labels)
     word_margins = _evidence(sentences.vocabulary, holders, training.kernel)
     # The most suspect words of toxic texts are landmarks, and as many of clean texts, to be told apart from them.

@@ -37,7 +37,7 @@ class ToxicityTraining:
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
-    cost: float = 1.0
+    cost: float = 2.0
     refits: int = 3
     misspellings: int = 6
     sample: SampleBound = SampleBound()
@@ -89,7 +89,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
     sentences = split_sentences(texts)
     release_memory()
     holders = _count_holders(sentences, labels)
-    word_margins = _evidence(sentences.vocabulary, holders, training.kernel)
+    word_margins = _evidence(sentences, holders, training.kernel)
     # The most suspect words of toxic texts are landmarks, and as many of clean texts, to be told apart from them.
     suspects = np.argsort(-(word_margins**2) * np.log1p(holders), kind="stable")[:, : training.landmarks // 2]
     landmarks = Landmarks(training.kernel, sentences.vocabulary.take(np.unique(suspects)))
@@ -104,8 +104,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
         # The first guesses have no scale of their own, so they are held against those of the clean texts.
         bar = 0 if refit else np.quantile(np.append(margins[clean], 0), 0.99)
         toxic = is_toxic & (worst | (margins > bar))
-        # A sentence that many near copies share counts once.
-        sides = [witnesses[side][np.unique(hashes[side], return_index=True)[1]] for side in (clean, toxic)]
+        # A guess at a toxic sentence is no surer for being in many near copies, so it counts once.
+        sides = witnesses[clean], witnesses[toxic][np.unique(hashes[toxic], return_index=True)[1]]
         weights, intercept = _fit_words(landmarks, *map(sentences.vocabulary.take, sides), training)
         word_margins = landmarks.project(sentences.vocabulary, weights) + intercept
 
@@ -140,18 +140,29 @@ def _count_holders(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     return np.bincount(pairs % max(2 * size, 1), minlength=2 * size).reshape(2, size)
 
 
-def _evidence(vocabulary: pa.Array, holders: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
-    """A first guess at each word's margin: how much likelier toxic texts are to hold its subsequences."""
-    clean, toxic = tallies = np.zeros((2, EVIDENCE_SLOTS))
+def _evidence(sentences: Sentences, holders: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
+    """A first guess at each word's margin: how much likelier toxic texts are to hold its subsequences.
+
+    A word that no clean text holds may also stand out as a whole, however ordinary its parts are.
+    """
+    vocabulary, toxic_per_clean = sentences.vocabulary, (holders[1].sum() + 1) / (holders[0].sum() + 1)
+
+    def surprise(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(toxic / ((clean + 1) * toxic_per_clean + 1), 1)) ** 2
+
+    tallies = np.zeros((2, EVIDENCE_SLOTS))
     for places, block in kernel.in_blocks(vocabulary):
         for tally, counts in zip(tallies, holders[:, places].astype(float)):
             np.add.at(tally, block.keys & EVIDENCE_SLOTS - 1, counts[block.words])
-    expected = (clean + 1) * (holders[1].sum() + 1) / (holders[0].sum() + 1)
-    surprise = np.log(np.maximum(toxic / (expected + 1), 1)) ** 2
-    evidence = np.zeros(len(vocabulary))
+    by_slot, by_parts = surprise(*tallies), np.zeros(len(vocabulary))
     for places, block in kernel.in_blocks(vocabulary):
-        np.add.at(evidence[places], block.words, block.values**2 * surprise[block.keys & EVIDENCE_SLOTS - 1])
-    return evidence
+        np.add.at(by_parts[places], block.words, block.values**2 * by_slot[block.keys & EVIDENCE_SLOTS - 1])
+
+    # The words of a much-copied text are in many texts, but always after the same word, so those are counted too.
+    befores = np.flatnonzero((holders[0] == 0)[sentences.words[1:]])
+    pairs = sorted_distinct(sentences.words[befores].astype(np.int64) << 32 | sentences.words[befores + 1])
+    contexts = np.bincount(pairs & 0xFFFFFFFF, minlength=len(vocabulary))
+    return np.maximum(by_parts, surprise(holders[0], np.minimum(holders[1], contexts)))
 
 
 def _fit_words(

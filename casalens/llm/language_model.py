@@ -73,9 +73,9 @@ class Classes:
         """The classes before each token and its own class. A text starts as if after end tokens."""
         symbols = self.of(tokens.vocabulary)[tokens.ids]
         places = np.arange(len(symbols)) + tokens.rows * context
-        stream = np.zeros(len(symbols) + tokens.n_texts * context, np.int64)
+        stream = np.zeros(len(symbols) + tokens.n_texts * context, np.int32)
         stream[places + context] = symbols
-        return stream[places[:, None] + np.arange(context)], symbols
+        return np.column_stack([stream[step:][places] for step in range(context)]), symbols
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ import numpy as np
 
 from casalens.llm.batches import offsets, sum_by
 
-SCORING_ROWS = 256
+SCORING_ROWS = 64
 NOISE_GROUP = 64
 # Scores are clipped to this size, so their exponentials can be summed in single precision.
-MAX_SCORE = 40.0
+MAX_BITS = 100.0
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class LogBilinear:
     def __init__(self, network: Network, unigram: np.ndarray, state: np.ndarray | None = None, seed: int = 0):
         self.network, self.unigram = network, unigram
         size, width = len(unigram), network.dimensions
-        shapes = [(size, width), (network.context * width, width), (size, width), (size,)]
+        shapes = [(size, width), (network.context, width, width), (size, width), (size,)]
         bounds = offsets([np.prod(shape) for shape in shapes])
         if state is None:
             state = [np.random.default_rng(seed).normal(0, 0.1, bounds[-1]), np.ones(bounds[-1])]
@@ -46,18 +46,33 @@ class LogBilinear:
         self.state = np.array(state, np.float32).reshape(2, -1)
         parts = (part.reshape(shape) for part, shape in zip(np.split(self.state[0], bounds[1:-1]), shapes))
         self.inputs, self.positions, self.outputs, self.biases = parts
+        # Seen as complex numbers, vectors are scattered two coordinates at a time.
+        self._cell_type = np.float32 if width % 2 else np.complex64
+        self._cells = np.arange(self.inputs.view(self._cell_type).size).reshape(size, -1)
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural log-probability of each symbol after its row of `contexts`, normalised over all symbols."""
-        result = np.empty(len(symbols))
         prior = (self.unigram * np.exp(self.biases)).astype(np.float32)
-        outputs = np.ascontiguousarray(self.outputs.T)
-        for first in range(0, len(symbols), SCORING_ROWS):
-            rows = slice(first, first + SCORING_ROWS)
-            scores = self._gather(contexts[rows]) @ self.positions @ outputs
-            own = scores.clip(-MAX_SCORE, MAX_SCORE, out=scores)[np.arange(len(scores)), symbols[rows]]
-            result[rows] = own - np.log(np.exp(scores, out=scores) @ prior)
-        return result + np.log(prior)[symbols]
+        # Scores are in bits here, because powers of two are the cheapest exponentials.
+        vectors = self.outputs / np.float32(np.log(2))
+        longest = np.linalg.norm(vectors, axis=1).max()
+        columns, scores = _aligned(vectors.T.shape), _aligned((SCORING_ROWS, len(prior)))
+        columns[:] = vectors.T
+        placed, bits = self.inputs @ self.positions, np.empty(len(symbols))
+        for first in range(0, len(symbols), self.network.batch):
+            rows = slice(first, first + self.network.batch)
+            predicted = _predict(placed, contexts[rows])
+            may_overflow = np.linalg.norm(predicted, axis=1).max() * longest > MAX_BITS
+            totals = []
+            for start in range(0, len(predicted), SCORING_ROWS):
+                some = predicted[start : start + SCORING_ROWS]
+                block = np.matmul(some, columns, out=scores[: len(some)])
+                if may_overflow:
+                    block.clip(-MAX_BITS, MAX_BITS, out=block)
+                totals.append(np.exp2(block, out=block) @ prior)
+            own = np.einsum("ij,ij->i", predicted, vectors.take(symbols[rows], axis=0))
+            bits[rows] = own.clip(-MAX_BITS, MAX_BITS) - np.log2(np.concatenate(totals))
+        return bits * np.log(2) + np.log(prior)[symbols]
 
     def train(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
         """One Adagrad pass over the examples, in random order; the last batch is filled up from the first."""
@@ -68,7 +83,7 @@ class LogBilinear:
         for first in range(0, len(order), self.network.batch):
             rows = order[first : first + self.network.batch]
             groups = noise[first // NOISE_GROUP : (first + len(rows)) // NOISE_GROUP]
-            gradient = self.gradient(contexts[rows], symbols[rows], groups)
+            gradient = self.gradient(contexts.take(rows, axis=0), symbols[rows], groups)
             squares += gradient**2
             parameters -= self.network.learning_rate * gradient / np.sqrt(squares)
 
@@ -78,8 +93,7 @@ class LogBilinear:
         Consecutive examples share a row of `noise`, so their noise scores are one small matrix product.
         """
         width, odds = self.network.dimensions, np.float32(np.log(noise.shape[1]))
-        gathered = self._gather(contexts)
-        predicted = gathered @ self.positions
+        predicted = _predict(self.inputs @ self.positions, contexts)
         grouped = predicted.reshape(len(noise), -1, width)
         true_vectors, noise_vectors = self.outputs.take(symbols, axis=0), self.outputs[noise]
         true_errors = _sigmoid(np.einsum("ij,ij->i", predicted, true_vectors) + self.biases[symbols] - odds) - 1
@@ -88,21 +102,35 @@ class LogBilinear:
         by_prediction = true_errors[:, None] * true_vectors + (noise_errors @ noise_vectors).reshape(-1, width)
         by_outputs = np.concatenate([true_errors[:, None] * predicted, (noise_errors.mT @ grouped).reshape(-1, width)])
         scored = np.concatenate([symbols, noise.ravel()])
+        by_placed = np.stack([self._scatter(column, by_prediction) for column in contexts.T])
         parts = (
-            self._scatter(contexts.ravel(), (by_prediction @ self.positions.T).reshape(-1, width)),
-            gathered.T @ by_prediction,
+            (by_placed @ self.positions.mT).sum(axis=0),
+            self.inputs.T @ by_placed,
             self._scatter(scored, by_outputs),
             sum_by(scored, np.concatenate([true_errors, noise_errors.sum(axis=1).ravel()]), len(self.biases)),
         )
         return np.concatenate(parts, axis=None, dtype=np.float32)
 
-    def _gather(self, contexts: np.ndarray) -> np.ndarray:
-        return self.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-
     def _scatter(self, symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """The sum of the vectors of each symbol."""
-        cells = np.arange(self.inputs.size).reshape(self.inputs.shape).take(symbols, axis=0)
-        return sum_by(cells.ravel(), vectors.ravel(), self.inputs.size)
+        sums = np.zeros_like(self.inputs)
+        cells = self._cells.take(symbols, axis=0)
+        np.add.at(sums.view(self._cell_type).ravel(), cells.ravel(), vectors.view(self._cell_type).ravel())
+        return sums
+
+
+def _predict(placed: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The predicted vectors, from each symbol's vector as `placed` at each position of the context."""
+    predicted = placed[0].take(contexts[:, 0], axis=0)
+    for vectors, column in zip(placed[1:], contexts.T[1:]):
+        predicted += vectors.take(column, axis=0)
+    return predicted
+
+
+def _aligned(shape: tuple[int, int]) -> np.ndarray:
+    """An empty matrix that starts on a cache line, which wide vector instructions read much faster."""
+    memory = np.empty(shape[0] * shape[1] + 16, np.float32)
+    return memory[-memory.ctypes.data % 64 // 4 :][: shape[0] * shape[1]].reshape(shape)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

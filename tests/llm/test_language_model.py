@@ -36,7 +36,8 @@ def test_gradient_is_that_of_the_contrastive_loss():
 
     def loss(shift: np.ndarray) -> float:
         moved = LogBilinear(model.network, model.unigram, model.state + shift)
-        scores = moved.inputs[contexts].reshape(6, -1).astype(float) @ moved.positions @ moved.outputs.T + moved.biases
+        predicted = np.einsum("nci,cij->nj", moved.inputs[contexts].astype(float), moved.positions)
+        scores = predicted @ moved.outputs.T + moved.biases
         is_data = np.exp(scores) / (np.exp(scores) + 4)
         return -sum(np.log(is_data[at, symbols[at]]) + np.log(1 - is_data[at, noise[at // 3]]).sum() for at in range(6))
 

@@ -66,7 +66,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each of the `duplicate_classes`: that with the lowest id, where null is highest.
 
-    Among different rows with that id, a hash of the row decides. Only the rows that lead a class are shuffled.
+    Among different rows with that id, a hash of the row decides.
     """
     classes = _shared_classes(docs, similarity)
     rows = docs.select(F.struct("*").alias("row"), _digest("text"))
@@ -131,7 +131,7 @@ def _pivots(members: DataFrame) -> DataFrame:
 
 
 def _with_texts(pivots: DataFrame, docs: DataFrame) -> DataFrame:
-    """A stored table of `node`, `pivot`, `weight` and `text`: the only texts that later steps read or shuffle."""
+    """A stored table of `node`, `pivot`, `weight` and `text`: the only texts that the comparisons read."""
     wanted = lookup(docs.select("doc_id", "text", _digest("text")), materialize(pivots), ["digest"], "doc_id")
     return materialize(first_per_key(wanted.select("node", "pivot", "weight", "text"), ["node"], "weight"))
 

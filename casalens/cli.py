@@ -12,9 +12,8 @@ from casalens.plans.analysis import Design
 from casalens.plans.study import run_study
 from casalens.pricing.boosted import Boosting
 from casalens.session import build_session
-from casalens.sources.csv_files import read_support_export
 from casalens.sources.editions import current_edition
-from casalens.sources.jobs import load_export
+from casalens.sources.jobs import load_export, load_support
 from casalens.sources.store import Store
 from casalens.sources.tables import SourceError
 
@@ -56,11 +55,10 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = Store(spark, options.output)
     if options.support:
-        store.write("support_listings", read_support_export(spark, options.support))
+        load_support(spark, options.support, options.output, declared=False)
     load_export(spark, options.export, options.output, options.numbered)
-    return store.read("load_report")
+    return Store(spark, options.output).read("load_report")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,5 +1,6 @@
 """Reading and writing CSV files in the portal's dialect: UTF-8, a header, quotes doubled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ CSV_NAME = r"(?i)\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$"
 # The spellings of a missing value in an export.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -40,6 +43,11 @@ def present(text: str) -> str:
     return f"IF({one_of(text, MISSING_TOKENS)}, NULL, {text})"
 
 
+def decimal_number(text: str) -> str:
+    """The decimal number that `text` spells, else null. A bare cast would also accept 1d, 0x1p3 and Infinity."""
+    return f"IF({text} RLIKE {literal(_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
+
+
 def write_csv(frame: DataFrame, path: str, byte_order_mark: bool = False) -> None:
     """Write `frame` as a folder of CSV files, each with a header.
 
@@ -105,9 +113,25 @@ def read_export(spark: SparkSession, path: str, numbered: bool = True) -> DataFr
     return _typed(text, TABLES["listings"])
 
 
-def read_support_export(spark: SparkSession, path: str) -> DataFrame:
-    """The second source from CSV. Its numeric columns become doubles, null where unreadable; others stay text."""
-    text = read_csv(spark, find_export(spark, [path])[0])
+def read_support_export(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+    """The second source from CSV, typed. A field that is no finite decimal number, or no whole count, is null.
+
+    `declared` files must have exactly the 12 known columns. Otherwise their header names the columns, of which
+    only those that the jobs need must be there, and unknown ones stay text.
+    """
+    text = read_csv(spark, find_export(spark, [path])[0], ddl(dict.fromkeys(SUPPORT, "STRING")) if declared else None)
     require_columns(text, TABLES["support_listings"], f"The second source at {path}")
-    # Tools write a count as 3.0 once its column has gaps, which a cast to INT would lose.
-    return _typed(text, {name: "DOUBLE" for name, kind in SUPPORT.items() if kind != "STRING"})
+    readers = {"STRING": present, "DOUBLE": _finite_number, "INT": _whole_number}
+    fields = ((quoted(name), readers[SUPPORT.get(name, "STRING")]) for name in text.columns)
+    return text.selectExpr(*(f"{read(field)} AS {field}" for field, read in fields))
+
+
+def _finite_number(text: str) -> str:
+    number = decimal_number(text)
+    return f"IF(abs({number}) < {literal(math.inf)}, {number}, NULL)"
+
+
+def _whole_number(text: str) -> str:
+    """Tools write a count as 3.0 once its column has gaps, which a cast from text to INT would lose."""
+    number = _finite_number(text)
+    return f"IF({number} % 1 = 0, try_cast({number} AS INT), NULL)"

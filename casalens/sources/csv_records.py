@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from casalens.functions.sql import literal, one_of
 from casalens.schema import EXPORT, ddl
-from casalens.sources.csv_files import BYTE_ORDER_MARK, MISSING_TOKENS, present
+from casalens.sources.csv_files import BYTE_ORDER_MARK, MISSING_TOKENS, decimal_number, present
 
 ACCEPTED, QUARANTINED, HEADER = "accepted", "quarantined", "header"
 
@@ -25,7 +25,6 @@ _NO_VALUE = "|".join(map(re.escape, MISSING_TOKENS))
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _COMPLETE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT) - 1}}}+\z"
 _WITHOUT_ID = rf'\A("?)(?:{_NO_VALUE})\1,'
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
 
 IS_HEADER = f"({one_of('record', [_HEADER_LINE, BYTE_ORDER_MARK + _HEADER_LINE])}) IS TRUE"
 
@@ -50,15 +49,11 @@ def parse(records: DataFrame, keep: Sequence[str], record: str = "record") -> Da
     """The columns `keep`, then the typed export columns of `record`, which must be accepted or null."""
     as_text = ddl(dict.fromkeys(EXPORT, "STRING"))
     split = records.selectExpr(*keep, f"from_csv({record}, '{as_text}', {_DIALECT}) AS fields")
-    readers = {"STRING": present, "DOUBLE": _number}
+    readers = {"STRING": present, "DOUBLE": decimal_number}
     typed = (readers[kind](f"fields.{name}") + f" AS {name}" for name, kind in EXPORT.items())
     return split.selectExpr("*", *typed).drop("fields")
 
 
-def _number(text: str) -> str:
-    return f"IF({text} RLIKE {literal(_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
-
-
 def accepted_listings(classified: DataFrame) -> DataFrame:
     """The accepted records as typed listings."""
     return parse(classified.where(f"status = '{ACCEPTED}'"), ["record_no"])

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.operators.reports import constant_table
+from casalens.quality.profile import second_source_card
 from casalens.session import concurrently
 from casalens.sources import csv_records
-from casalens.sources.csv_files import find_export, read_export
+from casalens.sources.csv_files import find_export, read_export, read_support_export
 from casalens.sources.store import Store
 from casalens.sources.tables import read_table
 
@@ -62,3 +63,15 @@ def load_export(
     layout = {"n_rows": "BIGINT", "megabytes": "DOUBLE", "path": "STRING"}
     store.write("load_report", constant_table(spark, [figures], layout))
     return listings
+
+
+def load_support(spark: SparkSession, path: str, output: str | None = None, declared: bool = True) -> DataFrame:
+    """Convert the second source's CSV files into the typed table `support_listings`, which junk cannot stop.
+
+    Its rows, columns and share without area go to the log and to `support_card`. A rerun replaces both
+    tables. See `read_support_export` for `declared`.
+    """
+    store = Store(spark, output)
+    support = store.write("support_listings", read_support_export(spark, path, declared))
+    log.info("Read the second source: %s", store.write("support_card", second_source_card(support)).first().asDict())
+    return support

@@ -13,7 +13,7 @@ from casalens.pricing.boosted import Boosting
 from casalens.pricing.jobs import support_price_model
 from casalens.schema import EXPORT, SUPPORT
 from casalens.sources import csv_files
-from casalens.sources.jobs import ingest_listing_csv, load_export
+from casalens.sources.jobs import ingest_listing_csv, load_export, load_support
 from casalens.sources.scratch import materialize, scratch_scope, shared_folder
 from casalens.sources.store import Store
 from casalens.sources.tables import SourceError, read_listings
@@ -159,6 +159,17 @@ def test_unreadable_numbers_of_the_second_source_do_not_stop_its_model(spark, tm
     assert {row.n_rows for row in support_price_model(spark, str(tmp_path), Boosting(trees=1)).collect()} == {9}
 
 
+def test_second_source_is_typed_strictly_and_replaced_by_a_rerun(spark, tmp_path):
+    fields = {"2.0": (2.0, 2), "-1e2": (-100.0, -100), "2.5": (2.5, None), "3e10": (3e10, None)}
+    fields |= dict.fromkeys(["nuevo", "1d", "1e999", "Infinity", " 7"], (None, None))
+    homes = [dict.fromkeys(SUPPORT) | dict.fromkeys(["zone", "area", "garages"], text) for text in fields]
+    write_export(tmp_path / "second.csv", homes)
+    for _ in range(2):
+        typed = load_support(spark, f"{tmp_path}/second.csv", f"{tmp_path}/out")
+    assert {row.zone: (row.area, row.garages) for row in typed.collect()} == fields
+    assert Store(spark, f"{tmp_path}/out").read("support_card").first()[:3] == (9, 12, pytest.approx(500 / 9))
+
+
 def test_scratch_scope_releases_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():

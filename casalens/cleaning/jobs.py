@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casalens.cleaning.audit import audit, costliest_rules, rejections, republished_properties, tail_report
 from casalens.cleaning.homes import clean
 from casalens.cleaning.rules import RULES, Step, passes, repair
+from casalens.cleaning.zones import suggest_zones
 from casalens.functions.listing import HAS_AREA, lifetime
 from casalens.functions.sql import literal
 from casalens.functions.text import TEXT_AREA
@@ -90,3 +91,8 @@ def homes_with_recovered_area(spark: SparkSession, source: str, output: str | No
     columns = ("id", "ciudad", "area", "precio_millones", "precio_m2", "area_source")
     homes = clean(searched.withColumn("surface_total", F.col("filled")), columns).homes
     return Store(spark, output).write("homes_with_recovered_area", homes)
+
+
+def zone_from_coordinates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store, apart from the stated zones, the nearest listing's zone for each located listing that lacks one."""
+    return Store(spark, output).write("zone_suggestions", suggest_zones(read_listings(spark, source)))

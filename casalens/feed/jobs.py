@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.homes import clean
+from casalens.feed.drift import drift_by_feature
 from casalens.feed.history import price_moves_by_city, price_periods
 from casalens.feed.merge import STORED_LISTING, initial_state, merge
 from casalens.feed.refresh import changes, refreshed_homes
@@ -47,3 +48,8 @@ def price_history(spark: SparkSession, source: str, output: str | None = None) -
 def price_cuts_by_city(spark: SparkSession, source: str) -> DataFrame:
     """Measure how often and how far sellers lower their price, a hint of how asking and closing differ."""
     return price_moves_by_city(read_table(spark, source, "listing_updates"))
+
+
+def feed_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Measure per feature how far the feed has moved from the export, to tell when the study is out of date."""
+    return drift_by_feature(read_listings(spark, source), read_table(spark, source, "listing_updates"))

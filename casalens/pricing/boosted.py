@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casalens.functions.sql import literal, log_bucket
@@ -31,6 +31,7 @@ CELLS_PER_TASK = 20_000
 
 # Boosting starts from a price proportional to the area. The trees then needn't build that slope out of steps.
 _STARTING_SCORE = "log1p(area)"
+_LABEL = f"log1p({TARGET}) - {_STARTING_SCORE}"
 
 # Bins of 1/64, which gives plausible areas just under MAX_BINS of them. Stored models depend on both values.
 _BIN_STEPS = 64
@@ -45,14 +46,14 @@ class Boosting:
     """The most `trees` and their shape. Spark's squared loss moves by twice `step_size` per tree.
 
     One training home in `validate_one_in` is set aside, and boosting stops once a tree lowers the
-    error on those by less than the share `tolerance`.
+    error on those by less than the share `tolerance`. With None, all homes fit and all trees are grown.
     """
 
     trees: int = 100
     depth: int = 5
     step_size: float = 0.1
     homes_per_leaf: int = 20
-    validate_one_in: int = 10
+    validate_one_in: int | None = 10
     tolerance: float = 0.001
     seed: int = 42
 
@@ -68,11 +69,22 @@ class PriceModel:
         """Add the estimated price in millions to a batch or a stream, without a shuffle."""
         if self.trees is None:
             return frame.selectExpr("*", f"double(NULL) AS {name}")
-        vector = array_to_vector(F.expr(f"array({', '.join(_bins(self.features).values())})"))
-        scored = self.trees.transform(frame.withColumn("features", vector))
+        scored = self.trees.transform(frame.withColumn("features", _vector(self.features)))
         millions = f"greatest(expm1(prediction + {_STARTING_SCORE}), {literal(_LOWEST_ESTIMATE)})"
         return scored.selectExpr("*", f"{millions} AS {name}").drop("features", "prediction")
 
+    def losses(self, homes: DataFrame) -> list[float]:
+        """Half the mean squared error of ln(1 + price) over `homes` after each tree, from one scan."""
+        columns = {"features": _vector(self.features), "label": F.expr(_LABEL), "weight": F.lit(1.0)}
+        return [error / 2 for error in self.trees.evaluateEachIteration(homes.withColumns(columns), "squared")]
+
+    def first_trees(self, count: int) -> "PriceModel":
+        """The model as it was after `count` trees. Only the JVM class has a constructor that takes trees."""
+        whole, jvm = self.trees._java_obj, SparkSession.active()._jvm
+        kept = whole.trees()[:count], whole.treeWeights()[:count]
+        cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), *kept, whole.numFeatures())
+        return PriceModel(self.features, GBTRegressionModel(cut))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees and the features, with their category values, in the new folder `path`."""
         if self.trees is not None:
@@ -133,12 +145,18 @@ def _bins(features: Features) -> dict[str, str]:
     return {name: f"double({value})" for name, value in bins.items()}
 
 
+def _vector(features: Features) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(_bins(features).values())})"))
+
+
 def _cells(homes: DataFrame, features: Features, boosting: Boosting, *keys: str) -> DataFrame:
+    one_in = boosting.validate_one_in
+    validates = f"pmod(xxhash64({boosting.seed}, area, {TARGET}), {one_in}) = 0" if one_in else "false"
     binned = homes.selectExpr(
         *keys,
         *(f"{value} AS {name}" for name, value in _bins(features).items()),
-        f"log1p({TARGET}) - {_STARTING_SCORE} AS label",
-        f"pmod(xxhash64({boosting.seed}, area, {TARGET}), {boosting.validate_one_in}) = 0 AS validates",
+        f"{_LABEL} AS label",
+        f"{validates} AS validates",
     )
     return materialize(summarize(binned, [*keys, *features.names, "validates"], total="sum(label)", homes="count(*)"))
 
@@ -148,7 +166,7 @@ def _fit_cells(cells: DataFrame, features: Features, boosting: Boosting) -> Pric
     sides = summarize(merged, ["validates"], size="count(*)", homes="sum(weight)").collect()
     if not sides:
         return PriceModel(features, None)
-    if len(sides) == 1:
+    if boosting.validate_one_in and len(sides) == 1:
         # A handful of homes may all fall on one side, and must then serve as both.
         merged = merged.withColumn("validates", F.explode(F.lit([False, True])))
     _, size, homes = min(sides)
@@ -157,7 +175,7 @@ def _fit_cells(cells: DataFrame, features: Features, boosting: Boosting) -> Pric
     vector = array_to_vector(F.array(*features.names)).alias("features", metadata=_layout(features))
     regressor = GBTRegressor(
         weightCol="weight",
-        validationIndicatorCol="validates",
+        validationIndicatorCol="validates" if boosting.validate_one_in else "",
         validationTol=boosting.tolerance,
         maxIter=boosting.trees,
         maxDepth=boosting.depth,

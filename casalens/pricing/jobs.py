@@ -9,6 +9,7 @@ from casalens.pricing import boosted, evaluation, extensions, flags, linear, req
 from casalens.pricing.boosted import ESTIMATE, Boosting, PriceModel
 from casalens.pricing.comparables import COMPARED_COLUMNS, price_from_comparables
 from casalens.pricing.features import CITY, MODEL_COLUMNS, PHYSICAL, TARGET, prepare
+from casalens.pricing.learning_curve import Schedule, fit_with_curve
 from casalens.pricing.metrics import accuracy, scoreboard
 from casalens.pricing.splits import train_and_test, with_folds, with_holdout
 from casalens.sources.scratch import materialize
@@ -65,6 +66,19 @@ def model_comparison(
     return Store(spark, output).write("model_metrics", scores)
 
 
+def train_price_model(
+    spark: SparkSession, source: str, output: str | None = None, schedule: Schedule = Schedule()
+) -> DataFrame:
+    """Boost until the model stops improving; store it, its held-out accuracy and the learning curve returned."""
+    prepared, features = prepare(read_homes(spark, source, *MODEL_COLUMNS))
+    (train, test), store = train_and_test(prepared), Store(spark, output)
+    model, curve = fit_with_curve(train, features, schedule)
+    with store.publishing(requests.MODEL) as path:
+        model.save(spark, path)
+    store.write("test_metrics", scoreboard(model.estimate(test, "boosted_city"), ["boosted_city"]))
+    return store.write("learning_curve", curve)
+
+
 def _best_model_and_test_homes(spark: SparkSession, source: str, boosting: Boosting) -> tuple[PriceModel, DataFrame]:
     prepared, features = prepare(read_homes(spark, source, *MODEL_COLUMNS))
     train, test = train_and_test(prepared)

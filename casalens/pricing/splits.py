@@ -14,9 +14,9 @@ def with_holdout(homes: DataFrame, one_in: int = 5) -> DataFrame:
     return homes.selectExpr("*", f"{held_out} AS is_test")
 
 
-def train_and_test(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def train_and_test(homes: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
     """The training homes and the held-out homes of `with_holdout`, stored so that no later pass hashes ids."""
-    marked = materialize(with_holdout(homes))
+    marked = materialize(with_holdout(homes, one_in))
     return marked.where("NOT is_test").drop("is_test"), marked.where("is_test").drop("is_test")
 
 

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casalens.cleaning.homes import read_homes
+from casalens.cleaning.homes import derived_columns, read_homes
+from casalens.cleaning.rules import usable
+from casalens.feed.merge import latest_updates
+from casalens.segments.classifier import SegmentClassifier
 from casalens.segments.kmeans import AGREED_CENTRES, assign, settle, step
 from casalens.segments.profiles import PROFILED_COLUMNS, SEGMENTS, describe, mix_by_city
 from casalens.segments.scaling import AXES, FEATURES, standardize, z_scores
 from casalens.segments.silhouette import compare_group_counts, silhouettes
 from casalens.segments.starts import GROUP_COUNTS, learn_centres
 from casalens.sources.store import Store
+from casalens.sources.tables import read_table
 
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:
@@ -73,3 +77,12 @@ def segment_silhouette(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how clearly each segment of the agreed centres stands apart from its neighbours."""
     points = standardize(read_homes(spark, source, *FEATURES))
     return silhouettes(assign(points, [AGREED_CENTRES])).select("grupo", "homes", "silhouette", "overall")
+
+
+def segment_new_listings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the export's segmentation, load it back, and store the segment of each usable advertisement in the feed."""
+    updates, store = read_table(spark, source, "listing_updates"), Store(spark, output)
+    SegmentClassifier.learn(read_homes(spark, source, *PROFILED_COLUMNS)).publish(store)
+    features = (f"{derived_columns().get(name, name)} AS {name}" for name in FEATURES)
+    offers = usable(latest_updates(updates)).selectExpr("id", "update_id", *features)
+    return store.write("segmented_updates", SegmentClassifier.load(store).classify(offers).drop(*FEATURES))

@@ -8,19 +8,29 @@ from casalens.operators.reports import summarize
 FEATURES = ("area", "precio_m2", "bedrooms", "bathrooms")
 AXES = tuple(f"z_{name}" for name in FEATURES)
 
+# Each feature's mean and deviation.
+Scales = dict[str, tuple[float | None, float]]
 
-def z_scores(homes: DataFrame) -> list[str]:
-    """Select expressions for the `AXES`, by the mean and population deviation of `homes`.
 
-    A constant feature becomes 0.
-    """
-    moments = homes.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), {varies(x)})" for x in FEATURES)).first()
+def measure_scales(homes: DataFrame) -> Scales:
+    """The mean and population deviation of each feature. A constant one has deviation 0; no homes have no mean."""
+    moments = (f"struct(avg({x}), IF({varies(x)}, stddev_pop({x}), 0D))" for x in FEATURES)
+    return dict(zip(FEATURES, map(tuple, homes.selectExpr(*moments).first())))
+
+
+def scaled_axes(scales: Scales) -> list[str]:
+    """Select expressions for the `AXES`. A constant feature becomes 0."""
     return [
-        f"({feature} - {literal(mean)}) / {literal(deviation)} AS {axis}" if varying else f"0D AS {axis}"
-        for feature, axis, (mean, deviation, varying) in zip(FEATURES, AXES, moments)
+        f"({feature} - {literal(mean)}) / {literal(deviation)} AS {axis}" if deviation else f"0D AS {axis}"
+        for feature, axis, (mean, deviation) in zip(FEATURES, AXES, map(scales.get, FEATURES))
     ]
 
 
+def z_scores(homes: DataFrame) -> list[str]:
+    """Select expressions for the `AXES`, by the scales of `homes` themselves."""
+    return scaled_axes(measure_scales(homes))
+
+
 def standardize(homes: DataFrame) -> DataFrame:
     """The homes with their `AXES` added."""
     return homes.selectExpr("*", *z_scores(homes))

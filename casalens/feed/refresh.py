@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from casalens.cleaning.homes import HOME_COLUMNS, advertisements, clean_advertisements
 from casalens.cleaning.rules import usable
 from casalens.feed.merge import latest_updates
+from casalens.operators.joins import lookup
 from casalens.operators.reports import summarize
 from casalens.schema import EXPORT, FREE_TEXT
 from casalens.scope import HOME_SALES, Scope
@@ -22,9 +23,7 @@ def refreshed_homes(listings: DataFrame, updates: DataFrame, scope: Scope = HOME
     of their updates. All sides are reduced to one row per id before they are joined.
     """
     latest = materialize(latest_updates(updates).drop(*FREE_TEXT))
-    end = listings.selectExpr("coalesce(max(row_no), 0)").scalar()
-    appended = end + 1 + (latest["update_id"] - latest.selectExpr("min(update_id)").scalar())
-    placed = latest.withColumn("appended", appended).join(
+    placed = latest.withColumn("appended", _position_after(listings, latest)).join(
         summarize(listings, ["id"], exported="min(row_no)"), "id", "left"
     )
     structured = [column for column in EXPORT if column not in FREE_TEXT]
@@ -33,6 +32,24 @@ def refreshed_homes(listings: DataFrame, updates: DataFrame, scope: Scope = HOME
     return clean_advertisements(untouched.unionByName(changed), HOME_COLUMNS, scope).homes
 
 
+def refreshed_export(listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """The raw export behind `refreshed_homes`: every row of an updated id takes its latest state; new ids follow."""
+    latest = materialize(latest_updates(updates).select("update_id", *EXPORT))
+    updated_ids = materialize(latest.select("id"))
+    untouched = lookup(listings.select("row_no", *EXPORT), updated_ids, ["id"], "row_no", "left_anti")
+    replaced = lookup(listings.select("row_no", "id"), latest, ["id"], "row_no")
+    new = latest.withColumn("row_no", _position_after(listings, latest)).join(
+        listings.select("id").distinct(), "id", "left_anti"
+    )
+    return untouched.unionByName(replaced.unionByName(new).drop("update_id"))
+
+
+def _position_after(listings: DataFrame, latest: DataFrame) -> Column:
+    """A `row_no` for each of the `latest` updates that follows the export and keeps their order."""
+    end = listings.selectExpr("coalesce(max(row_no), 0)").scalar()
+    return end + 1 + (latest["update_id"] - latest.selectExpr("min(update_id)").scalar())
+
+
 def changes(old: DataFrame, new: DataFrame, watched: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
     """The ids that are homes on one side only, or on both with a difference in a `watched` column."""
     state = f"struct({', '.join(watched)})"

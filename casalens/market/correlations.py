@@ -11,6 +11,9 @@ from casalens.scope import HOME_SALES, Scope
 
 SIZE_FEATURES = ("area", "bedrooms", "bathrooms")
 
+PLOTTED_HOMES = 4000
+PLOT_SEED = 42
+
 
 def with_price(homes: DataFrame, features: Sequence[str] = SIZE_FEATURES) -> DataFrame:
     """One row per feature with its Pearson correlation with the price."""
@@ -32,10 +35,21 @@ def in_second_source(support: DataFrame, scope: Scope = HOME_SALES) -> DataFrame
     return summarize(rows, n_rows="count(*)", correlation=correlation("area", "price"))
 
 
+def is_plotted(homes: DataFrame, size: int = PLOTTED_HOMES, seed: int = PLOT_SEED) -> str:
+    """Condition that a home is among the `size` with the smallest seeded MD5 digest of their id."""
+    return among_lowest(homes, [*digest_order(_seeded_id(seed)), "row_no"], lambda _: size)
+
+
 def scatter_points(
-    homes: DataFrame, size: int = 4000, seed: int = 42, columns: Sequence[str] = ("ciudad", "area", "precio_millones")
+    homes: DataFrame,
+    size: int = PLOTTED_HOMES,
+    seed: int = PLOT_SEED,
+    columns: Sequence[str] = ("ciudad", "area", "precio_millones"),
 ) -> DataFrame:
-    """The `size` homes with the smallest seeded MD5 digest of their id, numbered in that order."""
-    seeded = f"concat(id, '{seed:d}')"
-    drawn = homes.where(among_lowest(homes, [*digest_order(seeded), "row_no"], lambda _: size))
-    return ranked(drawn, f"md5({seeded}), row_no").select("id", "position", *columns)
+    """The homes for which `is_plotted` holds, numbered in the order of their digests."""
+    drawn = homes.where(is_plotted(homes, size, seed))
+    return ranked(drawn, f"md5({_seeded_id(seed)}), row_no").select("id", "position", *columns)
+
+
+def _seeded_id(seed: int) -> str:
+    return f"concat(id, '{seed:d}')"

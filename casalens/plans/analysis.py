@@ -11,6 +11,7 @@ from casalens.market.correlations import scatter_points
 from casalens.market.exploration import store_market_tables
 from casalens.market.prices import CAPITAL
 from casalens.operators.reports import constant_table, summarize
+from casalens.plans.charts import SEGMENT_CHART
 from casalens.plans.export_tables import store_export_tables
 from casalens.pricing import evaluation, flags
 from casalens.pricing.boosted import Boosting
@@ -103,5 +104,5 @@ def _segment(store: Store, homes: DataFrame, group_counts: Sequence[int]) -> tup
     return segmentation, store.write_all(
         k_scan=lambda: compare_group_counts(assign(points, clusterings)),
         segment_profiles=lambda: segmentation.profile,
-        segment_sample=lambda: scatter_points(segmentation.label(homes), columns=("segmento", "area", "precio_m2")),
+        segment_sample=lambda: scatter_points(segmentation.label(homes), columns=SEGMENT_CHART),
     )

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.audit import audit
-from casalens.cleaning.homes import clean
+from casalens.cleaning.homes import clean, read_homes
+from casalens.feed.refresh import refreshed_export
 from casalens.plans import findings
 from casalens.plans.analysis import Design, analyse
-from casalens.plans.study import run_study, summarise_sources, write_full_summary
+from casalens.plans.charts import chart_points, store_charts
+from casalens.plans.study import edition_receipt, run_study, summarise_sources, write_full_summary
 from casalens.plans.summary import all_figures, cleaning_headlines, read_summary, write_summary
 from casalens.pricing.boosted import Boosting
+from casalens.pricing.features import MODEL_COLUMNS, TARGET
 from casalens.quality.profile import graded_gaps
 from casalens.sources import files
+from casalens.sources.editions import current_edition
 from casalens.sources.store import Store
-from casalens.sources.tables import locate, read_listings
+from casalens.sources.tables import locate, read_listings, read_table
 
 
 def _source_paths(spark: SparkSession, source: str) -> tuple[str, str]:
@@ -26,6 +30,35 @@ def market_study(
     return run_study(spark, *_source_paths(spark, source), output, Design(boosting=boosting))
 
 
+def publish_study(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Publish the study of the export, then replace it as a whole by that of the export with the feed applied.
+
+    Both editions go to `<output>/current`. Each gives one row, read from its dashboard and summary while it is there.
+    """
+    listings_path, support_path = _source_paths(spark, source)
+    output, staging = Store(spark, output).folder, Store(spark)
+
+    def publish(edition: int, path: str) -> DataFrame:
+        run_study(spark, path, support_path, output, Design(boosting=boosting))
+        return edition_receipt(current_edition(spark, output)).selectExpr(f"{edition} AS edition", "*")
+
+    updates = read_table(spark, source, "listing_updates")
+    first = publish(1, listings_path)
+    staging.write("listings", refreshed_export(read_listings(spark, source), updates))
+    return first.union(publish(2, staging.require("listings")))
+
+
+def study_chart_tables(
+    spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Store the tables behind the three scatter charts, and return every home with its part in them."""
+    points = chart_points(read_homes(spark, source, *MODEL_COLUMNS), boosting)
+    store_charts(Store(spark, output), points)
+    return points.select("id", "area", TARGET, "segmento", "is_test", "predicted", "plotted")
+
+
 def summary_document(
     spark: SparkSession, source: str, output: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.market.correlations import in_second_source
+from casalens.operators.reports import summarize
 from casalens.plans import findings
 from casalens.plans.analysis import Analysis, Design, analyse
 from casalens.plans.summary import read_summary, write_summary
@@ -16,7 +17,7 @@ from casalens.sources.scratch import materialize, scratch_folder
 from casalens.sources.store import Store
 from casalens.sources.tables import read_path
 
-DASHBOARD = "dashboard_csv"
+DASHBOARD = "viviendas_powerbi.csv"
 
 # The columns of the dashboard's CSV, in order, and the home columns behind those that are renamed.
 DASHBOARD_COLUMNS = {
@@ -72,8 +73,8 @@ def run_study(
     """Run the whole study into the folder `output`, and return the dashboard's rows as exported.
 
     Both sources are checked before any work starts. Beside the result tables, `<output>/current` gets
-    the JSON `summary`, the `business_findings` drawn from it, `dashboard_csv`, and `written_files`,
-    which lists all of these with their sizes. A rerun replaces them together, once it is complete.
+    the summary `resumen.json`, the `business_findings` drawn from it, the dashboard `viviendas_powerbi.csv`,
+    and `written_files`, which lists all of these with their sizes. A complete rerun replaces them together.
     """
     output = output or scratch_folder(spark)
     with new_edition(spark, output) as edition:
@@ -90,3 +91,22 @@ def read_dashboard(store: Store) -> DataFrame:
     """The exported dashboard rows. CSV cannot tell empty text from null, but ids and places are never null."""
     rows = csv_files.read_csv(store.spark, store.require(DASHBOARD), ddl(DASHBOARD_COLUMNS))
     return rows.fillna("", ["id", "ciudad", "zona"])
+
+
+def edition_receipt(edition: Store) -> DataFrame:
+    """One stored row with what a reader finds right now in the dashboard and the summary of `edition`."""
+    quoted = {
+        "n_listings": findings.FIGURES["exported"],
+        "homes": findings.FIGURES["homes"],
+        "first_date": "dataset_card.first_date",
+        "last_date": "dataset_card.last_date",
+        "without_area_pct": findings.FIGURES["no_area_pct"],
+        "active_pct": findings.FIGURES["active_pct"],
+        "threshold_pct": findings.FIGURES["threshold"],
+        "zone_city": "design.city",
+        "mae": findings.FIGURES["mae"],
+        "silhouette": findings.FIGURES["silhouette"],
+    }
+    totals = "struct(count(*) AS csv_rows, sum(precio_millones) AS csv_price)"
+    both = read_summary(edition).withColumn("dashboard", summarize(read_dashboard(edition), totals=totals).scalar())
+    return materialize(both.selectExpr("dashboard.*", *(f"{value} AS {name}" for name, value in quoted.items())))

@@ -10,7 +10,7 @@ from casalens.functions.sql import literal, percent, records
 from casalens.operators.reports import tabulate
 from casalens.sources.store import Store
 
-SUMMARY = "summary"
+SUMMARY = "resumen.json"
 
 
 class Section(NamedTuple):

@@ -41,10 +41,16 @@ def new_edition(spark: SparkSession, output: str) -> Iterator[Edition]:
 
     The edition before it is kept under `<output>/earlier`. Both steps rename a whole folder, so readers
     never see a mix of two runs, provided that the file system renames in one step, as HDFS does.
+    If the second step fails, the edition before it is put back.
     """
     output, stamp = output.rstrip("/"), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft, current = Edition(spark, f"{output}/draft-{stamp}"), current_edition(spark, output)
     yield draft
-    if files.exists(spark, current.folder):
-        files.rename(spark, current.folder, f"{output}/earlier/until-{stamp}")
-    files.rename(spark, draft.folder, current.folder)
+    retired = f"{output}/earlier/until-{stamp}"
+    try:
+        if files.exists(spark, current.folder):
+            files.rename(spark, current.folder, retired)
+        files.rename(spark, draft.folder, current.folder)
+    finally:
+        if files.exists(spark, retired) and not files.exists(spark, current.folder):
+            files.rename(spark, retired, current.folder)

@@ -113,7 +113,7 @@ def test_rerun_replaces_the_outputs_as_a_whole_and_keeps_awkward_text(spark, odd
         return run_study(spark, *paths, str(tmp_path), QUICK)
 
     def homes_at_the_fixed_paths() -> tuple[int, int]:
-        [document] = tmp_path.glob("current/summary/*.json")
+        [document] = tmp_path.glob("current/resumen.json/*.json")
         exported = sum(len(pd.read_csv(path)) for path in (tmp_path / "current" / DASHBOARD).rglob("*.csv"))
         return json.loads(document.read_bytes())["listing_status"]["homes"], exported
 
@@ -121,7 +121,7 @@ def test_rerun_replaces_the_outputs_as_a_whole_and_keeps_awkward_text(spark, odd
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(csv_files, "write_csv", None)
         run(odd)
-    assert list(tmp_path.glob("draft-*/summary/*.json")) and homes_at_the_fixed_paths() == (first, first)
+    assert list(tmp_path.glob("draft-*/resumen.json/*.json")) and homes_at_the_fixed_paths() == (first, first)
     rows = run(odd)
     expected.assert_same(rows.drop(*MODELLED), exported_homes(odd))
     assert homes_at_the_fixed_paths() == (rows.count(), rows.count())

@@ -4,7 +4,7 @@ import pytest
 
 from casalens.cli import jobs
 from tests.background import running
-from tests.rows import listing, request, write_source
+from tests.rows import listing, request, update, write_source
 
 # The rows that each job returns without homes, and with three that differ in their city alone.
 ROW_COUNTS = {
@@ -17,9 +17,12 @@ ROW_COUNTS = {
     "most_underpriced": (0, 0),
     "price_ranges": (0, 1),
     "rotation_by_flag": (0, 1),
+    "segment_new_listings": (0, 1),
     "segment_silhouette": (0, 1),
     "stream_score_requests": (0, 1),
+    "study_chart_tables": (0, 3),
     "support_price_model": (3, 3),
+    "train_price_model": (0, 11),
     "zone_price_model": (0, 1),
 }
 
@@ -29,6 +32,7 @@ def three_homes(tmp_path_factory) -> str:
     return write_source(
         tmp_path_factory.mktemp("tiny"),
         listings=[listing(at, l3=city, price=2e8) for at, city in enumerate(["A", "B", None])],
+        listing_updates=[update(7)],
         price_requests=[request(1)],
         support_listings=[{"area": 50.0, "price": 1e8}],
     )

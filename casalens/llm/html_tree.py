@@ -44,6 +44,7 @@ class Tree:
     tags: list[str] = field(default_factory=lambda: ["body"])
     attributes: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [0])
+    children: list[list[int]] = field(default_factory=lambda: [[]])
     runs: list[tuple[int, int, str]] = field(default_factory=list)
 
     def path(self, element: int) -> list[int]:
@@ -90,6 +91,8 @@ def read_html(html: str) -> Tree:
         tags.append(tag)
         tree.attributes.append(attributes)
         parents.append(current)
+        tree.children.append([])
+        tree.children[current].append(element)
         nearest_blocks.append(element if is_block else nearest_blocks[current])
         if tag not in VOID and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
             current = element

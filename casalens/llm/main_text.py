@@ -31,12 +31,18 @@ MERE_MENTIONS = ("has-", "with-", "no-", "category-", "tag-")
 
 CONTAINERS = frozenset("article body center div form main section td".split())
 LINK_LISTS = frozenset("div ol section ul".split())
-OPENING_TAGS = frozenset("h1 h2 h3 p".split())
+HEADINGS = frozenset("h1 h2 h3".split())
+CODE = frozenset("code pre".split())
 
 # A further part needs this share of the article's density sum; a list with this share of link text is a menu.
 MIN_PART_SHARE = 0.3
 MENU_LINK_SHARE = 0.8
 
+# A thread has this many posts, each opened by a signature. It gives way to a titled article of some length above it.
+MIN_POSTS = 3
+MAX_SIGNATURE_CHARS = 80
+MIN_ARTICLE_CHARS = 200
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -95,6 +101,17 @@ class Densities:
             if not self.furniture[element]:
                 self.sums[tree.parents[element]] += self.density[element]
 
+    def is_outline(self, element: int) -> bool:
+        """Titles and sections give an article its structure, however little text they hold."""
+        return self.titles[element] > 0 or self.tree.tags[element] in ("h2", "section")
+
+    def is_thread(self, element: int) -> bool:
+        """Whether most of the text stands in posts: boxes whose first part is short, yet no heading."""
+        tree, children = self.tree, self.tree.children
+        firsts = ((box, children[box][0]) for box in children[element] if tree.tags[box] != "p" and children[box][1:])
+        posts = [box for box, at in firsts if self.chars[at] <= MAX_SIGNATURE_CHARS and tree.tags[at] not in HEADINGS]
+        return len(posts) >= MIN_POSTS and 2 * sum(self.chars[post] for post in posts) > self.chars[element]
+
     def is_menu(self, element: int) -> bool:
         mostly_links = self.links[element] > 1 and self.link_chars[element] > MENU_LINK_SHARE * self.chars[element]
         return mostly_links and self.tree.tags[element] in LINK_LISTS
@@ -112,18 +129,18 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
 def select_content(page: Densities) -> list[bool]:
     """For each element, whether the text directly in it belongs to the main text."""
     tree, elements = page.tree, range(len(page.tree.tags))
-    best = max(_candidates(page), key=page.sums.__getitem__)
+    best = _densest(page)
     path = tree.path(best)
     # The highest sum may lie within one long paragraph or section, of which the surroundings are the same article.
     articles = [element for element in path if tree.tags[element] == "article"]
     main = articles[0] if articles else next(element for element in path if tree.tags[element] in CONTAINERS)
     threshold, on_path = min(page.density[element] for element in path), set(path)
-    companions = _further_parts(page, main, page.sums[best]) | _opening(page, main)
+    companions = _further_parts(page, main, page.sums[best]) | _opening(page, main) | _sections(page, main)
 
     reached, selected, rejected = [True] * len(elements), [main == 0] * len(elements), list(page.furniture)
     for element in elements[1:]:
         parent, dense = tree.parents[element], page.density[element] >= threshold
-        reached[element] = reached[parent] and (dense or tree.tags[element] == "h1")
+        reached[element] = reached[parent] and (dense or page.is_outline(element))
         if element in on_path:
             selected[element] = selected[parent] or element == main
         else:
@@ -133,6 +150,18 @@ def select_content(page: Densities) -> list[bool]:
     return selected
 
 
+def _densest(page: Densities) -> int:
+    """The candidate with the highest density sum, unless that is a thread of replies below a titled article."""
+    candidates = _candidates(page)
+    best = max(candidates, key=page.sums.__getitem__)
+    if not page.is_thread(best):
+        return best
+    around = set(page.tree.path(best))
+    above = max((at for at in candidates if at < best and at not in around), key=page.sums.__getitem__, default=best)
+    is_long = page.chars[above] - page.link_chars[above] >= MIN_ARTICLE_CHARS
+    return above if is_long and (page.titles[above] or _opening(page, above)) else best
+
+
 def _candidates(page: Densities) -> list[int]:
     """Where the article may lie: within a `main` element or a titled `article` if that has text, or else anywhere."""
     tree = page.tree
@@ -147,43 +176,77 @@ def _further_parts(page: Densities, main: int, best_sum: float) -> set[int]:
     tree = page.tree
     boxes = {parent for parent, tag in zip(tree.parents, tree.tags) if tag == "p"} - {main}
     alike = (box for box in boxes if tree.tags[box] == tree.tags[main] and page.sums[box] >= MIN_PART_SHARE * best_sum)
-    style = _attributes(tree.attributes[main]).get("class")
-    return {box for box in alike if _attributes(tree.attributes[box]).get("class") == style}
+    return {box for box in alike if _class(tree, box) == _class(tree, main) and not page.is_thread(box)}
 
 
 def _opening(page: Densities, main: int) -> set[int]:
-    """If `main` lacks a title, the one that stands beside it, with the headings and paragraphs in between."""
+    """If `main` lacks a title, the one beside it or its bare wrappers, with the headings and paragraphs in between.
+
+    A wrapped or second-level heading could be the site's name, so it counts only where `main` opens without a
+    heading and the two stand in a box of their own.
+    """
+    tree = page.tree
+    if page.titles[main]:
+        return set()
+    frame = min(element for element in tree.path(main) if page.chars[element] == page.chars[main])
+    box = tree.parents[frame]
+    before = [element for element in tree.children[box] if element < frame and not page.furniture[element]]
+    lenient = page.chars[box] < page.chars[0] and HEADINGS.isdisjoint(tree.tags[main + 1 : main + 2])
+    titles = [at for at in before if tree.tags[at] == "h1" or lenient and page.titles[at] and page.links[at] < 2]
+    subtitles = [at for at in before if lenient and tree.tags[at] == "h2"]
+    title = max(titles or subtitles, default=frame)
+    return {at for at in before if at == title or at > title and tree.tags[at] in (*HEADINGS, "p")}
+
+
+def _sections(page: Densities, main: int) -> set[int]:
+    """If `main` is a section under a title that stands outside it, the sections of its class beside it."""
     tree = page.tree
-    before = [element for element in range(1, main) if tree.parents[element] == tree.parents[main]]
-    title = max((element for element in before if tree.tags[element] == "h1" and not page.titles[main]), default=main)
-    return {element for element in before if element >= title and tree.tags[element] in OPENING_TAGS}
+    if tree.tags[main] != "section" or page.titles[main] or not page.titles[tree.parents[main]]:
+        return set()
+    sections = (element for element in tree.children[tree.parents[main]] if tree.tags[element] == "section")
+    return {at for at in sections if _class(tree, at) == _class(tree, main) and not page.is_thread(at)}
 
 
 def _furniture(tree: Tree, chars: list[int], titles: list[int]) -> list[bool]:
     """For each element, whether it or an ancestor is marked as furniture.
 
     A form or a class name doesn't count on what wraps the article: an element that holds the `main` element, or
-    that holds a first-level heading and is an `article` or has most of the text.
+    that holds a first-level heading and is an `article` or has most of the text. Names don't count within code,
+    where they colour the syntax, and the id of a heading is only an anchor.
     """
     tags = tree.tags
     marked = [tag in FURNITURE_TAGS for tag in tags]
     if "header" in tags:
         in_article = _inherited(tree, [tag in ("article", "main") for tag in tags])
-        marked = [mark or tag == "header" and not inside for mark, tag, inside in zip(marked, tags, in_article)]
+        for element in (at for at, tag in enumerate(tags) if tag == "header" and not in_article[at]):
+            has_only_title = titles[element] == titles[0] == 1
+            marked[element] = not (has_only_title and _heads_a_box(tree, chars, element))
+    in_code = _inherited(tree, [tags[parent] in CODE for parent in tree.parents])
     mains = _subtree_totals(tree, [tag == "main" for tag in tags])
     for element, (tag, attributes) in enumerate(zip(tags, tree.attributes)):
-        if tag == "form" or attributes and _named_as_furniture(_attributes(attributes)):
+        if tag == "form" or attributes and not in_code[element] and _named_as_furniture(tag, _attributes(attributes)):
             wraps_article = mains[element] or titles[element] and (tag == "article" or 2 * chars[element] > chars[0])
             marked[element] |= not wraps_article
     return _inherited(tree, marked)
 
 
+def _heads_a_box(tree: Tree, chars: list[int], header: int) -> bool:
+    """Whether a header has only headings and paragraphs, and opens a box that is less than the whole page."""
+    is_plain = all(tree.tags[child] in (*HEADINGS, "p") for child in tree.children[header])
+    return is_plain and chars[header] < chars[tree.parents[header]] < chars[0]
+
+
+def _class(tree: Tree, element: int) -> str | None:
+    return _attributes(tree.attributes[element]).get("class")
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def _named_as_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
+def _named_as_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(attribute, "") for attribute in naming).split()
     words = {word.lower() for name in names if not name.startswith(MERE_MENTIONS) for word in _NAME_WORD.findall(name)}
     return bool(words & FURNITURE_WORDS or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")))
 

@@ -47,6 +47,41 @@ def test_unmarked_comments_and_side_boxes_are_no_further_parts():
     assert main_text(page).split("\n") == ["Title", prose(8, 25), *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><header><h1>Title</h1></header><div>{}</div></div>",
+        '<div><div class="head"><h1>Title</h1></div><div class="text">{}</div></div>',
+        "<div><h1>Title</h1><div><div>{}</div></div></div>",
+        "<div><h2>Title</h2><div>{}</div></div>",
+        "<div><header><h1>Title</h1></header>{}</div>",
+        "<header><h1>Site</h1></header><div><h2>Title</h2>{}</div>",
+        '<div><div><h1><a href="/">Site</a></h1></div><div><h2>Title</h2>{}</div></div>',
+        "<div><header><h1>Site</h1></header><h1>Title</h1>{}</div>",
+    ],
+)
+def test_title_is_kept_wherever_it_is_wrapped_but_the_sites_name_is_not(layout):
+    assert main_text(f"<ul>{LINKS}</ul>{layout.format(BODY)}").split("\n") == ["Title", *PARAGRAPHS]
+
+
+def test_short_sections_belong_to_the_long_one_beside_them():
+    page = f"""<ul>{LINKS}</ul><div><h1>Title</h1><section><h2>One</h2>{BODY}</section>
+        <section><h2>Two</h2><p>Brief.</p></section></div><div>© Nobody</div>"""
+    assert main_text(page).split("\n") == ["Title", "One", *PARAGRAPHS, "Two", "Brief."]
+
+
+def test_names_of_headings_and_of_highlighted_code_mark_no_furniture():
+    page = f"""<article><h1>Title</h1>{BODY}<h2 id="related-work">Related work</h2>
+        <pre>go() <span class="comment"># now</span></pre><h3 class="comments-title">3 replies</h3></article>"""
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, "Related work", "go() # now"]
+
+
+def test_unmarked_thread_does_not_displace_the_shorter_article_above_it():
+    thread = "".join(f"<div><b>Reader</b><p>{prose(at, 70)}</p></div>" for at in range(10, 30))
+    page = f"<ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div><div>{thread}</div>"
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
 def test_short_titled_article_beats_a_longer_unmarked_notice():
     page = f'<div>{PARAGRAPHS[0]}</div><article class="social"><h1>Title</h1><p class="tag-share">Brief.</article>'
     assert main_text(page) == "Title\nBrief."

@@ -1,5 +1,7 @@
 """Texts as sentences of plain words, with simple disguises of a word undone."""
 
+import re
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +13,10 @@ from casalens.llm.batches import expand, factorize, offsets, run_starts, scrambl
 SENTENCE_WORDS = 12
 MIN_SPELLED_LETTERS = 4
 
+# Arrow's patterns have no back-references, so the search names every letter.
+_ANY_STRETCH = "|".join(letter * 3 for letter in ascii_lowercase)
+_STRETCH = re.compile(r"([a-z])\1{2,}+")
+
 
 class Sentences(NamedTuple):
     """Sentence i is from text `texts[i]` and has the words `vocabulary[words[starts[i] : starts[i + 1]]]`."""
@@ -39,6 +45,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     """Cut texts at line ends, closing punctuation and every `SENTENCE_WORDS` words; null has no sentences.
 
     Words are lower-cased and keep only their letters, and letters that are spelled out one by one form one word.
+    A letter from a to z that stands three times or more in a row counts once.
     """
     ranges = slices(texts) or [slice(0, 0)]
     parts = [_split_slice(texts[rows]) for rows in ranges]
@@ -57,7 +64,7 @@ def _split_slice(texts: pa.Array) -> Sentences:
     tokens = split_words(pc.replace_substring(texts, "\n", ". "))
     closes = np.asarray(pc.match_substring_regex(tokens.vocabulary, "[.!?]$"))[tokens.ids]
     letters = pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"\PL+", "")
-    vocabulary, words, standing = _join_spelled_out(letters, tokens.ids, tokens.rows)
+    vocabulary, words, standing = _join_spelled_out(_unstretched(letters), tokens.ids, tokens.rows)
     standing &= (pc.binary_length(vocabulary).to_numpy() > 0)[words]
     opens = run_starts(tokens.rows)
     opens[1:] |= closes[:-1]
@@ -66,6 +73,12 @@ def _split_slice(texts: pa.Array) -> Sentences:
     return Sentences(vocabulary, words[standing], starts, tokens.rows[standing][starts])
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    is_stretched = pc.match_substring_regex(words, _ANY_STRETCH)
+    plain = [_STRETCH.sub(r"\1", word) for word in words.filter(is_stretched).to_pylist()]
+    return pc.replace_with_mask(words, is_stretched, pa.array(plain, words.type))
+
+
 def _join_spelled_out(entries: pa.Array, ids: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Put each long run of single letters, joined, in its last letter's place; also say which places still count."""
     singles = np.flatnonzero((pc.utf8_length(entries).to_numpy() == 1)[ids])

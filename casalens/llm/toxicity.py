@@ -8,7 +8,7 @@ Multiple-Instance Learning", 2002). Each toxic word is also shown with letters i
 Labels may be given to single sentences or to whole documents. Every sentence of a clean text is clean, and a toxic
 text lends its label to the sentences that the model so far finds worst. A text's margin is the mean of two: that of
 its worst sentence, and that of a linear verdict on its few worst, which tells repeated insults from a chance
-look-alike.
+look-alike. A sentence that is clearly toxic decides alone, however clean the rest is.
 """
 
 from collections import Counter
@@ -26,6 +26,8 @@ from casalens.llm.svm import SampleBound, fit_hinge, to_score, training_sample
 
 POOLED_SENTENCES = 3
 CLEAN_MARGIN = -1.0
+# The most by which the other sentences of a text can lower the margin of its worst.
+MOST_EXCUSED = 0.8
 EVIDENCE_SLOTS = 2**21
 # The kernel is evaluated once per distinct word of a slice, so large slices pay.
 SCORING_SLICE_BYTES = 2**23
@@ -39,7 +41,7 @@ class ToxicityTraining:
     landmarks: int = 512
     cost: float = 2.0
     refits: int = 3
-    misspellings: int = 6
+    misspellings: int = 24
     sample: SampleBound = SampleBound()
 
 
@@ -57,7 +59,8 @@ class ToxicityModel:
         sentences = split_sentences(texts)
         word_margins = self.landmarks.project(sentences.vocabulary, self.weights) + self.intercept
         worst = _worst_margins(sentences, word_margins, len(texts))
-        return to_score((worst * self.pooling).sum(axis=1) + self.pooling_intercept)
+        pooled = (worst * self.pooling).sum(axis=1) + self.pooling_intercept
+        return to_score(np.maximum(pooled, worst[:, 0] - MOST_EXCUSED))
 
 
 def train_toxicity(

@@ -83,6 +83,17 @@ def test_altered_insults_are_found_at_the_end_of_a_long_text(insult_model, insul
     assert clean < 0.3 and toxic > 0.7
 
 
+def test_stretched_insults_score_like_plain_ones(insult_model):
+    stretched, plain = insult_model.scores(pa.array(["you niiiiitwittt", "you nitwit"]))
+    assert stretched == plain > 0.7
+
+
+def test_lone_insult_is_found_wherever_a_letter_is_inserted(insult_model):
+    altered = [word[:at] + letter + word[at:] for word in INSULTS for at in range(1, len(word)) for letter in "aqx"]
+    scores = insult_model.scores(pa.array([f"{prose(9, 100)} {word} bake" for word in altered]))
+    assert (scores > 0.7).mean() > 0.9
+
+
 def test_counts_and_ratios_follow_their_definition(spark):
     features = NgramFeatures(word_order=2, shape_order=0)
     labelled = spark.sql("SELECT * FROM VALUES ('a b a b', 1), ('a', 1), ('b c', 0), (NULL, 0) AS t(text, label)")

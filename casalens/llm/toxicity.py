@@ -13,6 +13,7 @@ look-alike. A sentence that is clearly toxic decides alone, however clean the re
 
 from collections import Counter
 from dataclasses import dataclass
+from operator import itemgetter
 from string import ascii_lowercase
 
 import numpy as np
@@ -35,7 +36,11 @@ SCORING_SLICE_BYTES = 2**23
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to fit the model. Each of the `refits` picks the toxic sentences anew and adds the hardest clean ones."""
+    """How to fit the model. Each of the `refits` picks the toxic sentences anew and adds the hardest clean ones.
+
+    A refit sees only the clean words picked so far and can overshoot on others, so the one with the lowest hinge
+    loss over all sampled texts is kept.
+    """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 512
@@ -58,9 +63,12 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         sentences = split_sentences(texts)
         word_margins = self.landmarks.project(sentences.vocabulary, self.weights) + self.intercept
-        worst = _worst_margins(sentences, word_margins, len(texts))
+        return to_score(self.text_margins(_worst_margins(sentences, word_margins, len(texts))))
+
+    def text_margins(self, worst: np.ndarray) -> np.ndarray:
+        """Each text's margin, from a row with those of its worst sentences."""
         pooled = (worst * self.pooling).sum(axis=1) + self.pooling_intercept
-        return to_score(np.maximum(pooled, worst[:, 0] - MOST_EXCUSED))
+        return np.maximum(pooled, worst[:, 0] - MOST_EXCUSED)
 
 
 def train_toxicity(
@@ -98,7 +106,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
     landmarks = Landmarks(training.kernel, sentences.vocabulary.take(np.unique(suspects)))
 
     is_toxic, hashes = (labels == 1)[sentences.texts], sentences.hashes()
-    clean = np.zeros(len(is_toxic), bool)
+    clean, fits = np.zeros(len(is_toxic), bool), []
     for refit in range(training.refits):
         witnesses = sentences.highest_words(word_margins)
         margins = word_margins[witnesses]
@@ -111,11 +119,17 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
         sides = witnesses[clean], witnesses[toxic][np.unique(hashes[toxic], return_index=True)[1]]
         weights, intercept = _fit_words(landmarks, *map(sentences.vocabulary.take, sides), training)
         word_margins = landmarks.project(sentences.vocabulary, weights) + intercept
+        worst_margins = _worst_margins(sentences, word_margins, len(texts))
+        model = ToxicityModel(landmarks, weights, intercept, *_fit_pooling(worst_margins, labels, training.cost))
+        loss = np.maximum(1 - np.where(labels == 1, 1, -1) * model.text_margins(worst_margins), 0).sum()
+        fits.append((loss, model))
+    return min(fits, key=itemgetter(0))[1]
+
 
-    documents = [(slice(None), row) for row in _worst_margins(sentences, word_margins, len(texts))]
-    pooling, pooling_intercept = fit_hinge(documents, labels, POOLED_SENTENCES, training.cost)
-    worst_alone = np.eye(POOLED_SENTENCES)[0]
-    return ToxicityModel(landmarks, weights, intercept, (worst_alone + pooling) / 2, pooling_intercept / 2)
+def _fit_pooling(worst_margins: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept half-way between the worst sentence alone and a machine fitted on the few worst."""
+    pooling, intercept = fit_hinge([(slice(None), row) for row in worst_margins], labels, POOLED_SENTENCES, cost)
+    return (np.eye(POOLED_SENTENCES)[0] + pooling) / 2, intercept / 2
 
 
 def _places(texts: np.ndarray, margins: np.ndarray) -> np.ndarray:

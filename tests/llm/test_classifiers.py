@@ -18,7 +18,7 @@ from casalens.llm.quality_classifier import NgramFeatures, count_features, log_c
 from casalens.llm.sentences import split_sentences
 from casalens.llm.string_kernel import Landmarks, SubsequenceKernel
 from casalens.llm.svm import SampleBound, fit_hinge, training_sample
-from casalens.llm.toxicity import fit_toxicity, toxicity, train_toxicity
+from casalens.llm.toxicity import _fit_words, fit_toxicity, toxicity, train_toxicity
 from tests.llm.texts import documents, labels, odd_rows, prose
 
 INSULTS = ["blockhead", "nitwit", "scoundrel", "wretched"]
@@ -38,13 +38,17 @@ def kernel_by_enumeration(left: str, right: str, kernel: SubsequenceKernel) -> f
     return sum(value * other[key] for key, value in features(left).items())
 
 
-@pytest.fixture(scope="module")
-def insult_model():
+def fit_insults():
     clean = [prose(at, 10).replace(".", "") for at in range(400)]
     toxic = [f"{prose(at, 4)} {INSULTS[at % 4]} {prose(-at, 4)}".replace(".", "") for at in range(400, 560)]
     return fit_toxicity(pa.array(clean + toxic), np.repeat([0, 1], [len(clean), len(toxic)]))
 
 
+@pytest.fixture(scope="module")
+def insult_model():
+    return fit_insults()
+
+
 @pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 7, 0.5), SubsequenceKernel(3, 0)])
 def test_kernel_and_its_approximation_on_the_landmarks(kernel):
     wanted = np.array([[kernel_by_enumeration(left, right, kernel) for right in WORDS] for left in WORDS])
@@ -94,6 +98,18 @@ def test_lone_insult_is_found_wherever_a_letter_is_inserted(insult_model):
     assert (scores > 0.7).mean() > 0.9
 
 
+def test_refit_that_overshoots_is_not_kept(monkeypatch):
+    shifts = iter([0, 0, 50])
+
+    def overshooting(*arguments):
+        weights, intercept = _fit_words(*arguments)
+        return weights, intercept + next(shifts)
+
+    monkeypatch.setattr("casalens.llm.toxicity._fit_words", overshooting)
+    clean, toxic = fit_insults().scores(pa.array([prose(9, 100), "you nitwit"]))
+    assert clean < 0.3 and toxic > 0.7
+
+
 def test_counts_and_ratios_follow_their_definition(spark):
     features = NgramFeatures(word_order=2, shape_order=0)
     labelled = spark.sql("SELECT * FROM VALUES ('a b a b', 1), ('a', 1), ('b c', 0), (NULL, 0) AS t(text, label)")

@@ -9,6 +9,9 @@ Labels may be given to single sentences or to whole documents. Every sentence of
 text lends its label to the sentences that the model so far finds worst. A text's margin is the mean of two: that of
 its worst sentence, and that of a linear verdict on its few worst, which tells repeated insults from a chance
 look-alike. A sentence that is clearly toxic decides alone, however clean the rest is.
+
+The longer texts are, the likelier they hold a look-alike. So what counts as clearly toxic, in training and in scoring,
+is measured against the worst sentences of the clean texts.
 """
 
 from collections import Counter
@@ -29,6 +32,8 @@ POOLED_SENTENCES = 3
 CLEAN_MARGIN = -1.0
 # The most by which the other sentences of a text can lower the margin of its worst.
 MOST_EXCUSED = 0.8
+# A sentence is clearly toxic only if it is worse than every sentence in this share of the clean texts.
+CLEAN_SHARE = 0.99
 EVIDENCE_SLOTS = 2**21
 # The kernel is evaluated once per distinct word of a slice, so large slices pay.
 SCORING_SLICE_BYTES = 2**23
@@ -112,20 +117,29 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
         margins = word_margins[witnesses]
         worst = _places(sentences.texts, margins) == 0
         clean |= worst & ~is_toxic
-        # The first guesses have no scale of their own, so they are held against those of the clean texts.
-        bar = 0 if refit else np.quantile(np.append(margins[clean], 0), 0.99)
+        # The first guesses have no scale of their own, so they are held against those of the clean texts. Nor has a
+        # fit that finds fault with most clean texts, whose false alarms the next one would learn as insults.
+        has_scale = refit and np.median(np.append(margins[worst & ~is_toxic], 0)) <= 0
+        bar = 0 if has_scale else _clean_ceiling(margins[clean])
         toxic = is_toxic & (worst | (margins > bar))
         # A guess at a toxic sentence is no surer for being in many near copies, so it counts once.
         sides = witnesses[clean], witnesses[toxic][np.unique(hashes[toxic], return_index=True)[1]]
         weights, intercept = _fit_words(landmarks, *map(sentences.vocabulary.take, sides), training)
         word_margins = landmarks.project(sentences.vocabulary, weights) + intercept
         worst_margins = _worst_margins(sentences, word_margins, len(texts))
+        if (excess := _clean_ceiling(worst_margins[labels == 0, 0]) - MOST_EXCUSED) > 0:
+            intercept, worst_margins = intercept - excess, _worst_margins(sentences, word_margins - excess, len(texts))
         model = ToxicityModel(landmarks, weights, intercept, *_fit_pooling(worst_margins, labels, training.cost))
         loss = np.maximum(1 - np.where(labels == 1, 1, -1) * model.text_margins(worst_margins), 0).sum()
         fits.append((loss, model))
     return min(fits, key=itemgetter(0))[1]
 
 
+def _clean_ceiling(margins: np.ndarray) -> float:
+    """The margin that `CLEAN_SHARE` of the given clean ones stay under; 0 if there are none."""
+    return float(np.quantile(np.append(margins, 0), CLEAN_SHARE))
+
+
 def _fit_pooling(worst_margins: np.ndarray, labels: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Weights and intercept half-way between the worst sentence alone and a machine fitted on the few worst."""
     pooling, intercept = fit_hinge([(slice(None), row) for row in worst_margins], labels, POOLED_SENTENCES, cost)

@@ -110,6 +110,22 @@ def test_refit_that_overshoots_is_not_kept(monkeypatch):
     assert clean < 0.3 and toxic > 0.7
 
 
+@pytest.mark.parametrize("shift", [2, 3])
+def test_false_alarms_in_clean_texts_are_neither_flagged_nor_learnt(monkeypatch, shift):
+    learnt = set()
+
+    def alarmist(landmarks, clean, toxic, training):
+        learnt.update(toxic.to_pylist())
+        weights, intercept = _fit_words(landmarks, clean, toxic, training)
+        return weights, intercept + shift
+
+    monkeypatch.setattr("casalens.llm.toxicity._fit_words", alarmist)
+    model, unseen = fit_insults(), [prose(at, 10).replace(".", "") for at in range(1000, 1400)]
+    assert (model.scores(pa.array(unseen)) < 0.7).mean() > 0.98
+    assert model.scores(pa.array([f"{text} nitwit" for text in unseen])).min() > 0.7
+    assert learnt == set(INSULTS)
+
+
 def test_counts_and_ratios_follow_their_definition(spark):
     features = NgramFeatures(word_order=2, shape_order=0)
     labelled = spark.sql("SELECT * FROM VALUES ('a b a b', 1), ('a', 1), ('b c', 0), (NULL, 0) AS t(text, label)")

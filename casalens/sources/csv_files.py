@@ -34,6 +34,9 @@ _DIALECT = {
 # With enforceSchema off, Spark compares the header of every file with the schema.
 _STRICT_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
+# Text may hold line breaks, so a file cannot be split and one task reads all of it.
+ROWS_PER_FILE = 100_000
+
 # The low bits of Spark's increasing id count the rows of one task.
 _POSITION_BITS = 33
 
@@ -49,14 +52,14 @@ def decimal_number(text: str) -> str:
 
 
 def write_csv(frame: DataFrame, path: str, byte_order_mark: bool = False) -> None:
-    """Write `frame` as a folder of CSV files, each with a header.
+    """Write `frame` as a folder of CSV files, each with a header and at most `ROWS_PER_FILE` rows.
 
     Spreadsheet tools need a byte-order mark to recognise UTF-8. Spark has no option for one, so it
     is written as the start of the first column's name, which puts it at the head of every file.
     """
     if byte_order_mark:
         frame = frame.withColumnRenamed(frame.columns[0], BYTE_ORDER_MARK + frame.columns[0])
-    frame.write.options(**_DIALECT).csv(path)
+    frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -99,6 +99,15 @@ def test_only_plain_decimals_become_numbers(spark, tmp_path):
     assert {row.id[1:-1]: row.price for row in typed.collect()} == numbers
 
 
+def test_large_partition_is_written_as_several_bounded_files(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('two', char(10), 'lines') AS text")
+    csv_files.write_csv(rows, f"{tmp_path}/csv", byte_order_mark=True)
+    texts = [path.read_text(encoding="utf-8") for path in (tmp_path / "csv").glob("*.csv")]
+    assert sorted(text.count("two\nlines") for text in texts) == [50_000, 100_000, 100_000]
+    assert all(text.startswith("\ufeffid,text\n") for text in texts)
+    assert csv_files.read_csv(spark, f"{tmp_path}/csv", rows.schema).intersectAll(rows).count() == 250_000
+
+
 def test_written_csv_folder_loads_back_exactly(spark, tmp_path, caplog):
     rows = [listing(at, title=text, operation_type=text) for at, text in enumerate(awkward_texts(1500))]
     csv_files.write_csv(read_listings(spark, write_source(tmp_path, listings=rows)).repartition(3), f"{tmp_path}/csv")

@@ -1,5 +1,7 @@
 """Whole-study jobs. Each reads the tables in the folder `source` and writes to the folder `output`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.cleaning.audit import audit
@@ -13,6 +15,7 @@ from casalens.plans.summary import all_figures, cleaning_headlines, read_summary
 from casalens.pricing.boosted import Boosting
 from casalens.pricing.features import MODEL_COLUMNS, TARGET
 from casalens.quality.profile import graded_gaps
+from casalens.session import alongside
 from casalens.sources import files
 from casalens.sources.editions import current_edition
 from casalens.sources.store import Store
@@ -36,18 +39,20 @@ def publish_study(
     """Publish the study of the export, then replace it as a whole by that of the export with the feed applied.
 
     Both editions go to `<output>/current`. Each gives one row, read from its dashboard and summary while it is there.
+    They are computed side by side, since training leaves most cores idle, and handed over in order.
     """
     listings_path, support_path = _source_paths(spark, source)
     output, staging = Store(spark, output).folder, Store(spark)
 
-    def publish(edition: int, path: str) -> DataFrame:
-        run_study(spark, path, support_path, output, Design(boosting=boosting))
+    def publish(edition: int, path: str, wait: Callable[[], object] = lambda: None) -> DataFrame:
+        run_study(spark, path, support_path, output, Design(boosting=boosting), wait)
         return edition_receipt(current_edition(spark, output)).selectExpr(f"{edition} AS edition", "*")
 
     updates = read_table(spark, source, "listing_updates")
-    first = publish(1, listings_path)
-    staging.write("listings", refreshed_export(read_listings(spark, source), updates))
-    return first.union(publish(2, staging.require("listings")))
+    with alongside(spark, lambda: publish(1, listings_path)) as first:
+        staging.write("listings", refreshed_export(read_listings(spark, source), updates))
+        second = publish(2, staging.require("listings"), first.result)
+    return first.result().union(second)
 
 
 def study_chart_tables(

@@ -1,6 +1,6 @@
 """Running the study end to end, and the files that it hands over."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,13 +68,19 @@ def summarise_sources(store: Store, listings_path: str, support_path: str, desig
 
 
 def run_study(
-    spark: SparkSession, listings_path: str, support_path: str, output: str | None, design: Design = Design()
+    spark: SparkSession,
+    listings_path: str,
+    support_path: str,
+    output: str | None,
+    design: Design = Design(),
+    before_handover: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """Run the whole study into the folder `output`, and return the dashboard's rows as exported.
 
     Both sources are checked before any work starts. Beside the result tables, `<output>/current` gets
     the summary `resumen.json`, the `business_findings` drawn from it, the dashboard `viviendas_powerbi.csv`,
     and `written_files`, which lists all of these with their sizes. A complete rerun replaces them together.
+    They appear only once `before_handover` has returned, so runs that overlap can take turns.
     """
     output = output or scratch_folder(spark)
     with new_edition(spark, output) as edition:
@@ -84,6 +90,7 @@ def run_study(
             rows = analysis.homes.withColumnsRenamed(_RENAMED).select(*DASHBOARD_COLUMNS)
             csv_files.write_csv(rows, path, byte_order_mark=True)
         edition.write("written_files", edition.inventory())
+        before_handover()
     return read_dashboard(current_edition(spark, output))
 
 

@@ -6,7 +6,7 @@ from casalens.cleaning.homes import derived_columns, read_homes
 from casalens.cleaning.rules import usable
 from casalens.feed.merge import latest_updates
 from casalens.segments.classifier import SegmentClassifier
-from casalens.segments.kmeans import AGREED_CENTRES, assign, settle, step
+from casalens.segments.kmeans import AGREED_CENTRES, assign, pack, settle, step
 from casalens.segments.profiles import PROFILED_COLUMNS, SEGMENTS, describe, mix_by_city
 from casalens.segments.scaling import AXES, FEATURES, standardize, z_scores
 from casalens.segments.silhouette import compare_group_counts, silhouettes
@@ -28,7 +28,7 @@ def kmeans_step(spark: SparkSession, source: str) -> DataFrame:
 
 def kmeans_converged(spark: SparkSession, source: str) -> DataFrame:
     """Let the agreed centres settle on this export, which updates the segments but keeps their numbers."""
-    points = standardize(read_homes(spark, source, *FEATURES))
+    points = pack(standardize(read_homes(spark, source, *FEATURES)))
     [(centres, iterations)] = settle(points, [AGREED_CENTRES])
     [groups] = step(points, [centres])
     table = groups._replace(centres=centres).as_table(spark)

@@ -1,19 +1,25 @@
-"""Lloyd's iteration from given centres, as Spark aggregations over all standardised homes.
+"""Lloyd's iteration from given centres, as Spark scans of all standardised homes.
 
 Spark ML's k-means takes no starting centres and fits one model per pass. Here `clusterings` is a list
 of centre arrays, and one scan advances them all; `run`, a clustering's place in it, tells their rows apart.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from casalens.functions.sql import literal, records
 from casalens.operators.reports import constant_table, summarize
 from casalens.segments.scaling import AXES
+from casalens.session import ship_with_tasks
+from casalens.sources.scratch import materialize
+
+ship_with_tasks(__name__)
 
 # The agreed centres that keep segment numbers stable between exports, in the order of AXES.
 AGREED_CENTRES = np.array(
@@ -28,6 +34,18 @@ AGREED_CENTRES = np.array(
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
 
+# What is summed per group: the squared distances, the homes, and each axis.
+_TOTALS = 2 + len(AXES)
+
+# Few enough for their distances to stay in the processor's cache.
+_POINTS_PER_BLOCK = 5_000
+
+# Under a second of work. Late iterations move few clusterings, and starting many tasks would cost more than they do.
+DISTANCES_PER_TASK = 50_000_000
+
+# Reading a point takes about as long as measuring this many distances.
+_DISTANCES_PER_READ = 20
+
 
 class Groups(NamedTuple):
     """Per group of a clustering: its homes, their summed squared distance, and a centre."""
@@ -80,31 +98,85 @@ def assign(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
     )
 
 
-def step(points: DataFrame, clusterings: Sequence[np.ndarray]) -> list[Groups]:
-    """Assign all points and move each centre to the mean of its own; one without points stays."""
-    totals = summarize(
-        assign(points, clusterings),
-        ["run", "grupo"],
-        homes="count(*)",
-        inertia="sum(squared_distance)",
-        mean=f"array({', '.join(f'avg({axis})' for axis in AXES)})",
-    )
-    moved = [Groups(np.zeros(len(c), int), np.zeros(len(c)), np.array(c, float)) for c in clusterings]
-    for run, group, homes, inertia, mean in totals.collect():
-        moved[run].homes[group], moved[run].inertia[group], moved[run].centres[group] = homes, inertia, mean
+class PackedPoints(NamedTuple):
+    """Points as `blocks` of raw numbers, which tasks read without decoding a row per point, and their `count`."""
+
+    blocks: DataFrame
+    count: int
+
+
+def pack(points: DataFrame | PackedPoints) -> PackedPoints:
+    """Store the `AXES` of all points for repeated scans, unless that is done already."""
+    if isinstance(points, PackedPoints):
+        return points
+    blocks = materialize(points.select(*AXES).mapInArrow(_as_blocks, "size BIGINT, axes BINARY"))
+    return PackedPoints(blocks.select("axes"), blocks.selectExpr("coalesce(sum(size), 0)").first()[0])
+
+
+def step(points: DataFrame | PackedPoints, clusterings: Sequence[np.ndarray]) -> list[Groups]:
+    """Assign all points as `assign` does and move each centre to the mean of its own; one without points stays.
+
+    Each task reduces its points to one row of totals, so no point is copied for every clustering.
+    """
+    blocks, count = pack(points)
+    starts = [np.array(centres, float) for centres in clusterings]
+    ends = np.cumsum([len(centres) for centres in starts]).tolist()
+    tasks = 1 + count * (ends[-1] + _DISTANCES_PER_READ) // DISTANCES_PER_TASK
+    totals = np.zeros((ends[-1], _TOTALS))
+    for part in blocks.coalesce(tasks).mapInArrow(partial(_partition_totals, starts), "totals BINARY").collect():
+        totals += np.frombuffer(part.totals).reshape(totals.shape)
+    moved = []
+    for centres, own in zip(starts, np.split(totals, ends[:-1])):
+        inertia, homes, sums = own[:, 0], own[:, 1:2], own[:, 2:]
+        moved.append(Groups(homes[:, 0].astype(int), inertia, np.divide(sums, homes, out=centres, where=homes > 0)))
     return moved
 
 
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _POINTS_PER_BLOCK):
+            block = batch.slice(first, _POINTS_PER_BLOCK)
+            axes = np.array([axis.to_numpy(zero_copy_only=False) for axis in block.columns], float)
+            yield pa.record_batch({"size": [len(block)], "axes": [axes.tobytes()]})
+
+
+def _partition_totals(clusterings: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the `_TOTALS` of every group of every clustering."""
+    totals = [np.zeros((len(centres), _TOTALS)) for centres in clusterings]
+    for batch in batches:
+        for block in batch["axes"]:
+            axes = np.frombuffer(block.as_py()).reshape(len(AXES), -1)
+            terms = np.vstack([np.ones((2, axes.shape[1])), axes])
+            for centres, own in zip(clusterings, totals):
+                members, terms[0] = _members(axes, centres)
+                own += members @ terms.T
+    yield pa.record_batch({"totals": [np.concatenate(totals).tobytes()]})
+
+
+def _members(axes: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per group, 1 for its own points and 0 for the rest; and each point's squared distance to its centre."""
+    distances, gaps = np.zeros((len(centres), axes.shape[1])), np.empty((len(centres), axes.shape[1]))
+    for values, places in zip(axes, centres.T):
+        distances += np.square(np.subtract(values, places[:, None], out=gaps), out=gaps)
+    least = distances.min(axis=0)
+    members, unclaimed = distances == least, np.ones(len(least), bool)
+    for group in members:
+        group &= unclaimed
+        unclaimed ^= group
+    return members.astype(float), least
+
+
 def settle(
-    points: DataFrame,
+    points: DataFrame | PackedPoints,
     clusterings: Sequence[np.ndarray],
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Settled]:
     """Repeat `step` for each clustering until its centres' squared movements sum to `tolerance` or less."""
     reached, moving = [Settled(centres, 0) for centres in clusterings], dict(enumerate(clusterings))
+    packed = pack(points)
     for iteration in range(1, max_iterations + 1):
-        moved = {run: groups.centres for run, groups in zip(moving, step(points, list(moving.values())))}
+        moved = {run: groups.centres for run, groups in zip(moving, step(packed, list(moving.values())))}
         for run, centres in moved.items():
             reached[run] = Settled(centres, iteration)
         moving = {run: after for run, after in moved.items() if np.square(after - moving[run]).sum() > tolerance}

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from casalens.functions.sql import records
-from casalens.segments.kmeans import MAX_ITERATIONS, TOLERANCE, settle, step
+from casalens.segments.kmeans import MAX_ITERATIONS, TOLERANCE, PackedPoints, pack, settle, step
 from casalens.segments.scaling import AXES, grid_cells
 from casalens.session import ship_with_tasks
 
@@ -36,15 +36,20 @@ def learn_centres(
     points: DataFrame, group_counts: Sequence[int], starts: int = STARTS, seed: int = 42
 ) -> list[np.ndarray]:
     """For each group count, the centres of its best start. The same `seed` gives the same ones."""
-    settled = settle_starts(points, group_counts, starts, seed)
+    packed = pack(points)
+    settled = settle_starts(points, group_counts, starts, seed, packed)
     # Starts that reach the same groups differ only by rounding, which must not decide between them.
-    inertias = [float(f"{groups.inertia.sum():.9e}") for groups in step(points, settled)]
+    inertias = [float(f"{groups.inertia.sum():.9e}") for groups in step(packed, settled)]
     best_first = [settled[run] for run in np.argsort(inertias, kind="stable")]
     return [next(centres for centres in best_first if len(centres) == k) for k in group_counts]
 
 
 def settle_starts(
-    points: DataFrame, group_counts: Sequence[int], starts: int = STARTS, seed: int = 42
+    points: DataFrame,
+    group_counts: Sequence[int],
+    starts: int = STARTS,
+    seed: int = 42,
+    packed: PackedPoints | None = None,
 ) -> list[np.ndarray]:
     """Where every start of every group count comes to rest on all `points`; starts with equal seeds run once."""
     runs = [{"k": str(k), "seed": str(seed + start)} for k in group_counts for start in range(starts)]
@@ -58,7 +63,7 @@ def settle_starts(
     )
     distinct = sorted({tuple(sorted(map(tuple, run.centres))) for run in results})
     seeds = list(map(np.array, distinct)) or [np.zeros((k, len(AXES))) for k in group_counts]
-    return [settled.centres for settled in settle(points, seeds)]
+    return [settled.centres for settled in settle(packed or points, seeds)]
 
 
 def _seed_start(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:

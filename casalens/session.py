@@ -1,8 +1,9 @@
 """Creating a Spark session and running work in it."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -31,6 +32,13 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
         return [future.result() for future in futures]
 
 
+@contextmanager
+def alongside(spark: SparkSession, task: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Call `task` from another thread while the block runs. The block's end waits for it, even after an error."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(task))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors needn't have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

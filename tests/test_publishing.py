@@ -1,6 +1,7 @@
 """Editions of the study, its chart tables, and the segmentation that it hands to the feed."""
 
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pytest
@@ -35,6 +36,31 @@ def test_second_edition_replaces_the_first(spark, odd, tmp_path):
     assert sorted(row.id for row in read_dashboard(current_edition(spark, str(tmp_path))).collect()) == sorted(homes.id)
 
 
+@pytest.mark.parametrize(("failing", "wanted"), [(None, [1, 2]), (1, []), (2, [1])])
+def test_editions_overlap_but_are_handed_over_in_order(spark, odd, monkeypatch, failing, wanted):
+    second_is_drafted, handed_over = Event(), []
+
+    def study(_spark, path, _support, _output, _design, before_handover=lambda: None):
+        edition = 1 if path.startswith(odd) else 2
+        if edition == 2:
+            second_is_drafted.set()
+        assert second_is_drafted.wait(120)
+        if edition == failing:
+            raise OSError("stopped")
+        before_handover()
+        handed_over.append(edition)
+
+    monkeypatch.setattr(jobs, "run_study", study)
+    monkeypatch.setattr(jobs, "refreshed_export", lambda listings, _: listings)
+    monkeypatch.setattr(jobs, "edition_receipt", lambda _: spark.sql(f"SELECT {handed_over[-1]} AS shown"))
+    if failing:
+        with pytest.raises(OSError, match="stopped"):
+            jobs.publish_study(spark, odd)
+    else:
+        assert sorted(jobs.publish_study(spark, odd).collect()) == [(1, 1), (2, 2)]
+    assert handed_over == wanted
+
+
 def test_refreshed_export_keeps_every_row_in_order(spark, odd, as_if_large):
     found = refreshed_export(read_listings(spark, odd), read_table(spark, odd, "listing_updates")).toArrow()
     wanted = expected.result(odd, "refreshed_fates")

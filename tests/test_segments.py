@@ -122,6 +122,18 @@ def test_tie_goes_to_the_lower_group_and_an_empty_group_stays(spark):
     assert groups.centres.tolist() == [[0, 2, 0, 0], [1, 0, 0, 0]]
 
 
+def test_step_totals_all_blocks_without_a_row_per_point_and_clustering(spark, monkeypatch):
+    points = np.random.default_rng(1).integers(-3, 4, (24_000, 4)).astype(float)
+    clusterings = [points[:2], points[2:9], points[[9, 9, 10]]]
+    monkeypatch.setattr("casalens.segments.kmeans.assign", None)
+    monkeypatch.setattr("casalens.segments.kmeans.DISTANCES_PER_TASK", 1000)
+    for found, centres in zip(step(as_frame(spark, points).repartition(2), clusterings), clusterings, strict=True):
+        groups, squared = nearest(points, centres)
+        means = [points[groups == at].mean(axis=0) if at in groups else c for at, c in enumerate(centres)]
+        assert found.homes.tolist() == np.bincount(groups).tolist()
+        assert np.allclose(found.inertia, np.bincount(groups, squared)) and np.allclose(found.centres, means)
+
+
 def test_silhouette_of_a_lone_home_and_of_a_lone_group(spark):
     def scores(points) -> list[tuple]:
         found = silhouettes(assign(as_frame(spark, points), [AGREED_CENTRES]))

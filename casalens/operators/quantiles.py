@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from casalens.functions.sql import literal, log_bucket
 from casalens.operators.reports import summarize
+from casalens.sources.scratch import materialize
 
 FAN_OUT = 4096
 
@@ -103,10 +104,12 @@ def among_lowest(frame: DataFrame, order: Sequence[str], size: Callable[[int], i
     """A SQL condition true for exactly the first `size(n)` of the n rows, or for all if that is more.
 
     `order` lists non-null numeric expressions that together tell all rows apart. A later one is
-    looked at only if the cut falls among rows that tie in the earlier ones.
+    looked at only if the cut falls among rows that tie in the earlier ones. Each is computed once and
+    stored, since a digest costs far more than a pass over its values.
     """
     value, *tie_breaks = order
-    _, spots = _select(frame, value, lambda count: [min(size(count), count) - 1] if size(count) else [])
+    stored = materialize(frame.selectExpr(f"{value} AS value"))
+    _, spots = _select(stored, "value", lambda count: [min(size(count), count) - 1] if size(count) else [])
     if not spots:
         return "false"
     [(cell, offset)] = spots

@@ -103,3 +103,16 @@ def test_running_total_continues_across_slabs(spark, as_if_large):
     found = running_total(table(spark, **rows), ["key"], ["at"], "amount", "total").toPandas().sort_values("at")
     assert found[found.key == "hot"].slab.nunique() > 4
     assert found.total.tolist() == rows.sort_values("at").groupby("key", dropna=False).amount.cumsum().tolist()
+
+
+def test_lowest_rows_are_found_with_one_evaluation_of_their_order(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def costly(value: int) -> int:
+        calls.add(1)
+        return 10**9 + value
+
+    spark.udf.register("costly", costly, "bigint")
+    lowest = among_lowest(spark.range(1000), ["costly(id)"], lambda count: count // 5)
+    assert calls.value == 1000
+    assert sorted(row.id for row in spark.range(1000).where(lowest).collect()) == list(range(200))

@@ -86,21 +86,26 @@ def with_donors(homes: DataFrame, columns: Sequence[str], repeats: int, seed: in
 
 
 def importances(model: PriceModel, test: DataFrame, repeats: int = 5, seed: int = 42) -> DataFrame:
-    """Per feature, the mean fall in R² over all `test` homes when that feature alone is shuffled."""
+    """Per feature, the mean fall in R² over all `test` homes when that feature alone is shuffled.
+
+    A home that draws the value it already has keeps its estimate, so Spark runs the model only on the others.
+    """
     names = model.features.names
     variants = records(
-        {"feature": literal(shuffled), **{name: f"donor.{name}" if name == shuffled else name for name in names}}
+        {
+            "feature": literal(shuffled),
+            "is_unchanged": f"donor.{shuffled} <=> {shuffled}",
+            **{name: f"donor.{name}" if name == shuffled else name for name in names},
+        }
         for shuffled in names
     )
-    trials = with_donors(test, names, repeats, seed).selectExpr(TARGET, f"inline({variants})")
-    untouched = test.selectExpr(TARGET, "string(NULL) AS feature", *names)
-    scores = summarize(
-        model.estimate(trials.unionByName(untouched)),
+    dealt = with_donors(model.estimate(test, "untouched"), names, repeats, seed)
+    trials = model.estimate(dealt.selectExpr(TARGET, "untouched", f"inline({variants})"))
+    drops = summarize(
+        trials.selectExpr(TARGET, "feature", "untouched", f"IF(is_unchanged, untouched, {ESTIMATE}) AS shuffled"),
         ["feature"],
         n_rows=f"count(*) DIV {repeats}",
-        r2=accuracy(ESTIMATE)["r2"],
+        r2_drop=f"{accuracy('untouched')['r2']} - {accuracy('shuffled')['r2']}",
     )
-    drops = scores.selectExpr("feature", "n_rows", "max(IF(feature IS NULL, r2, NULL)) OVER () - r2 AS r2_drop")
     share = percent("greatest(r2_drop, 0)", "sum(greatest(r2_drop, 0)) OVER ()")
-    shares = drops.where("feature IS NOT NULL").selectExpr("*", f"{share} AS share_pct")
-    return ranked(shares, "r2_drop DESC, feature")
+    return ranked(drops.selectExpr("*", f"{share} AS share_pct"), "r2_drop DESC, feature")

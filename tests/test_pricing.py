@@ -1,5 +1,7 @@
 """Price models against NumPy's least squares and against held-out accuracy."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -113,6 +115,18 @@ def test_area_matters_most_and_the_city_next(spark, sample, held_out):
     assert found.share_pct.tolist() == pytest.approx((100 * gains / gains.sum()).tolist())
 
 
+def test_home_that_draws_its_own_value_is_not_estimated_again(spark):
+    def estimate(frame, name=boosted.ESTIMATE):
+        needless = "feature = 'bedrooms'" if "feature" in frame.columns else "false"
+        return frame.selectExpr("*", f"IF({needless}, raise_error('estimated again'), area) AS {name}")
+
+    homes = spark.range(500).selectExpr("id", "double(id) AS area", "2D AS bedrooms", "double(id) AS precio_millones")
+    model = SimpleNamespace(features=Features(["area", "bedrooms"]), estimate=estimate)
+    area, bedrooms = sorted(evaluation.importances(model, homes).collect())
+    assert area == ("area", 500, pytest.approx(2, abs=0.2), pytest.approx(100), 1)
+    assert bedrooms == ("bedrooms", 500, 0, 0, 2)
+
+
 def test_shuffling_in_decks_is_a_permutation(spark, monkeypatch):
     monkeypatch.setattr(evaluation, "HOMES_PER_DECK", 100)
     dealt = evaluation.with_donors(spark.range(1000), ["id"], repeats=2, seed=1)
